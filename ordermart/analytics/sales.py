@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import month_of
 from ordermart.functions.values import count_sum, money_sum, ratio
+from ordermart.operators.cleaning import union_by_name
 from ordermart.operators.joins import lookup
 from ordermart.operators.latest import first_per_key
 from ordermart.plans.current import (
@@ -104,11 +105,18 @@ def sales_per_place(paid: DataFrame, aliases: DataFrame, cities: DataFrame) -> D
     placed = first_per_key(
         apply_place_aliases(paid, aliases), LINE, ["province NULLS LAST", "city NULLS LAST"]
     )
-    totals = placed.rollup(*CITIES.keys).agg(
-        F.expr("decode(grouping_id(), 0, 'city', 1, 'province', 'total') AS level"),
-        F.expr("count(DISTINCT order_id) AS orders"),
-        F.expr("count(*) AS lines"),
-        money_sum("amount_payable", "amount"),
+    # A rollup of no rows has no total, so a row that counts for nothing is added.
+    nothing = paid.sparkSession.sql("SELECT string(NULL) AS order_id")
+    totals = (
+        union_by_name([placed.select(*CITIES.keys, "order_id", "amount_payable"), nothing])
+        .rollup(*CITIES.keys)
+        .agg(
+            F.expr("decode(grouping_id(), 0, 'city', 1, 'province', 'total') AS level"),
+            F.expr("count(DISTINCT order_id) AS orders"),
+            F.expr("count(order_id) AS lines"),
+            money_sum("amount_payable", "amount"),
+        )
+        .where("lines > 0 OR level = 'total'")
     )
     populations = (
         cities.where("population > 0")

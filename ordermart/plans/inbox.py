@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.functions.paths import file_path, shop_of
 from ordermart.functions.quoting import literals
-from ordermart.schemas import EXPORTS, LOOKUPS, ORDERS, REFUNDS, Dataset
+from ordermart.schemas import EXPORTS, LOOKUPS, MISSING_TOKENS, ORDERS, REFUNDS, Dataset
 from ordermart.sources.catalog import restore_inbox
 from ordermart.sources.csv_files import clean_header, read_headers, scan_csv, to_cells
 from ordermart.sources.downloads import find_files
@@ -53,12 +55,14 @@ def scan_csv_files(
     spark: SparkSession,
     data_dir: str,
     keyword: str = ORDERS.keyword,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
     header_row: int = 0,
     encoding: str = "utf-8",
 ) -> DataFrame:
     """Every non-null cell of the files that match a keyword; ``scan_csv`` gives the wide table."""
     root = restore_inbox(spark, data_dir)
-    return to_cells(scan_csv(spark, root, keyword, header_row=header_row, encoding=encoding))
+    form = {"header_row": header_row, "encoding": encoding}
+    return to_cells(scan_csv(spark, root, keyword, missing_tokens, must_match=False, **form))
 
 
 def scan_legacy_files(
@@ -70,7 +74,6 @@ def scan_legacy_files(
 ) -> DataFrame:
     """The text of archived refund files, which have title rows and an older encoding."""
     root = restore_inbox(spark, data_dir)
-    rows = scan_csv(
-        spark, root, keyword, header_row=header_row, encoding=encoding, columns=REFUNDS.columns
-    )
+    form = {"header_row": header_row, "encoding": encoding}
+    rows = scan_csv(spark, root, keyword, columns=REFUNDS.columns, must_match=False, **form)
     return rows.select(file_path().alias("file_path"), "source_seq", *REFUNDS.columns)

@@ -8,6 +8,7 @@ line, and append. Whatever is rejected or unreadable is written to a quarantine
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -26,9 +27,9 @@ from ordermart.operators.cleaning import (
 )
 from ordermart.operators.latest import latest_per_key
 from ordermart.plans.current import LINE, net_settlements
-from ordermart.schemas import FILE_ORDER, ORDERS, REFUNDS, SETTLEMENTS, Export
+from ordermart.schemas import EXPORTS, FILE_ORDER, ORDERS, REFUNDS, SETTLEMENTS, Export
 from ordermart.session import run_together
-from ordermart.sources.catalog import DEFAULT_YEAR, conform_store, read_table, restore_inbox
+from ordermart.sources.catalog import DEFAULT_YEAR, Stores, conform_store, read_table, restore_inbox
 from ordermart.sources.csv_files import read_dataset
 from ordermart.sources.database import Database, DatabaseTable, embedded_database, overlong_columns
 from ordermart.sources.tables import ParquetTable, Store
@@ -203,11 +204,22 @@ class Warehouse:
             return self.spark.createDataFrame([], export.store_schema)
         return conform_store(store.read(), export)
 
+    def read_all(self) -> Stores:
+        return Stores(*map(self.read, EXPORTS))
+
+    def start_with(self, table: DataFrame, export: Export) -> None:
+        """Begin a store with a copy of an existing table, unless it has been begun already."""
+        store = self.store(export)
+        if not store.exists():
+            rows = conform_store(table, export)
+            require_columns(rows, export.store_columns, export.store)
+            store.append(rows.selectExpr("row_id", *export.store_columns), "starting-rows")
+
     def load(self, rows: DataFrame, export: Export, options: LoadOptions) -> None:
         """Load text rows; see ``run_load``."""
         run_load(rows, export, self.store(export), self.quarantine(export), options)
 
-    def load_files(self, root: str, exports: list[Export], options: LoadOptions) -> None:
+    def load_files(self, root: str, exports: Sequence[Export], options: LoadOptions) -> None:
         """Load each export's files below ``root`` in turn.
 
         Nothing is written unless every export has files. With a label, a restart reads only the

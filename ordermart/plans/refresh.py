@@ -29,8 +29,6 @@ from ordermart.sources.catalog import (
 from ordermart.sources.tables import KeyedTable
 from ordermart.workspace import new_folder, stage
 
-_STARTING_ROWS = "starting-rows"
-
 
 def grow_stores(
     warehouse: Warehouse,
@@ -44,9 +42,8 @@ def grow_stores(
     """
 
     def grow(export: Export, start: DataFrame | None) -> DataFrame:
-        store = warehouse.store(export)
-        if start is not None and not store.exists():
-            store.append(start, _STARTING_ROWS)
+        if start is not None:
+            warehouse.start_with(start, export)
         warehouse.load(exports[export], export, options)
         return warehouse.read(export)
 
@@ -112,7 +109,7 @@ def refresh_mart_increment(
 
     def store_first_mart() -> None:
         if not mart.exists():
-            mart.replace(mart_rows(read_stores(spark, data_dir), lookups), _STARTING_ROWS)
+            mart.replace(mart_rows(read_stores(spark, data_dir), lookups))
 
     load = partial(_grow_copies, warehouse, data_dir, LoadOptions(year, label=label))
     stores, _ = run_together(spark, load, store_first_mart)

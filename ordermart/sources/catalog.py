@@ -62,7 +62,8 @@ def conform_store(table: DataFrame, export: Export) -> DataFrame:
     """Give a store from a database, or from other tools, the names and types of the jobs.
 
     Chinese column names are translated. Without a ``row_id`` the order of insertion is unknown, so
-    a hash of the row stands in and ties fall the same way in every run.
+    a hash of the row stands in and ties fall the same way in every run. It is negative, so rows
+    loaded later come after.
     """
     table = table.withColumnsRenamed({field.header: field.name for field in export.store_fields})
     found = dict(table.dtypes)
@@ -73,7 +74,8 @@ def conform_store(table: DataFrame, export: Export) -> DataFrame:
         for field in export.store_fields
         if found.get(field.name, field.kind.value) != field.kind.value
     }
-    row_id = "bigint(row_id)" if "row_id" in found else f"xxhash64({quote_all(found)})"
+    hashed = f"-1 - shiftrightunsigned(xxhash64({quote_all(found)}), 1)"
+    row_id = "bigint(row_id)" if "row_id" in found else hashed
     return table.withColumns({**converted, "row_id": F.expr(row_id)})
 
 
@@ -98,13 +100,18 @@ def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups(*run_together(spark, *reads))
 
 
-def scan_lookups(spark: SparkSession, root: str) -> Lookups:
-    """The lookups from their CSV files, anywhere below a download folder."""
+def import_lookups(
+    spark: SparkSession, root: str, data_dir: str, label: str | None = None
+) -> Lookups:
+    """Copy the lookups from their CSV files below ``root`` into a data folder, and return them."""
 
-    def scan(lookup: Lookup) -> DataFrame:
-        return prepare_lookup(read_dataset(spark, root, lookup, keep_unknown=True), lookup)
+    def copy(lookup: Lookup) -> None:
+        table = table_in(spark, data_dir, lookup.name)
+        if not table.has(label):
+            table.replace(read_dataset(spark, root, lookup, keep_unknown=True), label)
 
-    return Lookups(*run_together(spark, *(partial(scan, lookup) for lookup in LOOKUPS)))
+    run_together(spark, *(partial(copy, lookup) for lookup in LOOKUPS))
+    return read_lookups(spark, data_dir)
 
 
 def restore_inbox(spark: SparkSession, data_dir: str) -> str:

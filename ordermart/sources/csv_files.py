@@ -7,6 +7,7 @@ each record is then aligned by the header of its own file.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def read_csv_files(
     keep_unknown: bool = True,
     names_by_header: Mapping[str, str] | None = None,
     paths: Sequence[str] | None = None,
+    must_match: bool = True,
 ) -> DataFrame:
     """The records of all files below ``root`` that match ``keyword``, as text and as written.
 
@@ -73,11 +75,11 @@ def read_csv_files(
     ``source_seq``, the position after the header. Then come ``columns`` and, if ``keep_unknown``,
     every other column of any file. A cell that a file or a record lacks is null; of two columns
     with one name the first counts. ``names_by_header`` translates header names, and ``paths``
-    limits the scan to the given files.
+    limits the scan to the given files. With ``must_match``, finding no file is an error.
     """
     require_folder(spark, root)
     lines = read_lines(spark, paths or [root], encoding, matching_options([keyword]))
-    if lines.isEmpty() and not lines.inputFiles():
+    if must_match and lines.isEmpty() and not lines.inputFiles():
         raise NoMatchingFilesError(f"No CSV file below {root} has {keyword!r} in its name")
     records = assemble_records(lines).withColumn("cells", split_cells("record"))
 
@@ -159,15 +161,10 @@ def scan_csv(
     root: str,
     keyword: str,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    header_row: int = 0,
-    encoding: str = "utf-8",
-    columns: Sequence[str] = (),
+    **options: Any,
 ) -> DataFrame:
-    """``read_csv_files`` with all columns, cleaned of missing tokens, blank rows and repeats."""
-    rows = read_csv_files(
-        spark, root, keyword, header_row=header_row, encoding=encoding, columns=columns
-    )
-    return clean_rows(rows, missing_tokens)
+    """``read_csv_files`` with its ``options``, less missing tokens, blank rows and repeats."""
+    return clean_rows(read_csv_files(spark, root, keyword, **options), missing_tokens)
 
 
 def to_cells(rows: DataFrame) -> DataFrame:

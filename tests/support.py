@@ -27,12 +27,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
-    return repr(exact), [(value is None, f"{value:.6e}" if value else "") for value in _floats(row)]
-
-
-def _floats(row: Sequence) -> list:
-    return [value for value in row if isinstance(value, float | None)]
+    """Exact values first, so that noise in a double cannot change the order of different rows."""
+    exact = [() if value is None else (0 if isinstance(value, float) else value,) for value in row]
+    return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
 def _tuples(table: pa.Table, columns: Sequence[str]) -> list[tuple]:
