@@ -125,6 +125,21 @@ def audit_sample(deals: DataFrame, one_in: int) -> DataFrame:
     )
 
 
+def nickname_variants(deals: DataFrame) -> DataFrame:
+    """Nicknames that differ only in case or white space, each with the spelling on most deals."""
+    spellings = (
+        deals.groupBy("affiliate")
+        .agg(F.expr("count(*) AS deals"), money_sum("net_commission"))
+        .selectExpr("*", r"lower(regexp_replace(affiliate, r'[\s\p{Z}]', '')) AS folded")
+    )
+    people = spellings.groupBy("folded").agg(
+        F.expr("min_by(affiliate, struct(-deals, affiliate)) AS usual_spelling"),
+        F.expr("count(*) AS spellings"),
+        money_sum("net_commission", "combined_commission"),
+    )
+    return lookup(spellings, people, ["folded"]).where("spellings > 1").drop("folded")
+
+
 def affiliate_monthly_statement(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -151,3 +166,8 @@ def affiliate_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
     """A sample of every affiliate's deals that an outside auditor can reproduce."""
     return audit_sample(net_commissions(spark, data_dir), one_in)
+
+
+def affiliate_nickname_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Affiliates whose commission is split over several spellings of one nickname."""
+    return nickname_variants(net_commissions(spark, data_dir))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cells import parse_cell
 from ordermart.functions.values import money_sum
+from ordermart.operators.joins import lookup
+from ordermart.operators.running import running_sum, with_range_block
 from ordermart.plans.current import read_lines, read_paid_lines
 from ordermart.plans.enrich import attach_one_product
 from ordermart.schemas import COUPONS, PRODUCTS, Kind
@@ -68,6 +70,43 @@ def totals_per_promotion(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread_vouchers(lines: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Share each order's voucher among its lines by their amounts, exactly to the cent.
+
+    The running total of the shares is cut to cents rather than each share, so nothing is lost.
+    Lines without a positive amount get nothing, unless all lack one; then all count the same.
+    """
+    vouchers = coupons.groupBy("order_id").agg(F.expr("max(voucher_amount) AS voucher_amount"))
+    weighted = with_range_block(
+        lookup(lines.select("order_id", "sub_order_id", "amount_payable"), vouchers, ["order_id"])
+        .where("voucher_amount IS NOT NULL")
+        .selectExpr("*", "greatest(amount_payable, 0.00) AS weight"),
+        ["order_id", "sub_order_id"],
+        "stretch",
+    )
+    running = {"weight_so_far": "weight", "lines_so_far": "1"}
+    counted = running_sum(weighted, ["order_id"], ["sub_order_id"], running, block="stretch")
+    totals = weighted.groupBy("order_id").agg(
+        F.expr("sum(weight) AS order_weight"), F.expr("count(*) AS order_lines")
+    )
+
+    def cents_up_to(weight: str, line: str) -> str:
+        by_weight = f"100 * voucher_amount * ({weight}) DIV order_weight"
+        return f"IF(order_weight > 0, {by_weight}, 100 * voucher_amount * ({line}) DIV order_lines)"
+
+    cents = (
+        f"{cents_up_to('weight_so_far', 'lines_so_far')} - "
+        f"{cents_up_to('weight_so_far - weight', 'lines_so_far - 1')}"
+    )
+    return lookup(counted, totals, ["order_id"]).selectExpr(
+        "order_id",
+        "sub_order_id",
+        "amount_payable",
+        "voucher_amount",
+        f"CAST(({cents}) * 0.01 AS DECIMAL(19, 2)) AS voucher_share",
+    )
+
+
 def markdown_elasticities(paid: DataFrame, products: DataFrame) -> DataFrame:
     """Per product group, the least-squares line of log quantity on log price ratio."""
     priced = paid.where("quantity > 0 AND purchase_price > 0 AND list_price > 0")
@@ -97,3 +136,8 @@ def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity bought responds to markdowns in each product group."""
     products = read_lookup(spark, data_dir, PRODUCTS)
     return markdown_elasticities(read_paid_lines(spark, data_dir), products)
+
+
+def voucher_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's share of its order's voucher, so that margins per item bear a fair part."""
+    return spread_vouchers(read_lines(spark, data_dir), read_lookup(spark, data_dir, COUPONS))

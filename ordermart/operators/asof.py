@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ordermart.functions.quoting import quote, quote_all
+from ordermart.operators.joins import matching
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.running import running_max
 
@@ -29,7 +30,8 @@ def join_as_of(
     """
     group = [quote(key) for key in keys]
     added = [name for name in versions.columns if name not in keys]
-    known = latest_per_key(versions, [*keys, version_time], version_order).selectExpr(
+    needed = matching(versions, events, keys)
+    known = latest_per_key(needed, [*keys, version_time], version_order).selectExpr(
         *group,
         f"{quote(version_time)} AS _time",
         "false AS _is_event",

@@ -90,17 +90,16 @@ def pad_marker(df: DataFrame, marker: str = FAILED_FETCH, block_rows: int = 10_0
     That value may be null, and a marker without any becomes null. Files are worked on in blocks
     of ``block_rows``, so a long one spreads over many tasks.
     """
-    columns = data_columns(df)
-    # Wrapped in a struct, a null cell is a value to carry down, while a marker is skipped.
-    fetched = {
-        f"_above_{index}": f"IF({quote(name)} <=> {literal(marker)}, NULL, "
-        f"named_struct('cell', {quote(name)}))"
+    columns, mark = data_columns(df), literal(marker)
+    # Marker and null trade places for the scan, so that markers are skipped and nulls carried down.
+    swapped = {
+        f"_above_{index}": f"IF({quote(name)} = {mark}, NULL, coalesce({quote(name)}, {mark}))"
         for index, name in enumerate(columns)
     }
     padded = running_last(
-        df, SOURCE_FILE, ["source_seq"], fetched, block=f"source_seq DIV {block_rows:d}"
+        df, SOURCE_FILE, ["source_seq"], swapped, block=f"source_seq DIV {block_rows:d}"
     )
-    cells = (f"{above}.cell AS {quote(name)}" for above, name in zip(fetched, columns))
+    cells = (f"nullif({above}, {mark}) AS {quote(name)}" for above, name in zip(swapped, columns))
     return padded.selectExpr(*FILE_ORDER, *cells)
 
 

@@ -77,6 +77,7 @@ class HourlySales(StreamJob):
     """
 
     keys = ("shop", "hour_start")
+    reads = (*LINE, *SNAPSHOT_ORDER, "shop", "paid_at", "amount_payable", "refund_amount")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -122,6 +123,7 @@ class UnmappedProducts(StreamJob):
     """The items and SKUs of arriving snapshots that have no product group."""
 
     keys = PRODUCTS.keys
+    reads = (*PRODUCTS.keys, *SNAPSHOT_ORDER, "item_title")
 
     def __init__(self, spark: SparkSession, folder: str | None, products: DataFrame):
         super().__init__(spark, folder)
@@ -156,6 +158,7 @@ class OverdueShipments(StreamJob):
     """
 
     keys = LINE
+    reads = (*LINE, "downloaded_at", "row_id", "shop", "paid_at", "shipped_at", "closed_at")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, hours: int = 48):
         super().__init__(spark, folder)
@@ -197,7 +200,8 @@ def stream_order_load(
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the snapshots as a stream and return the board of hourly sales."""
-    return HourlySales(spark, output).replay(store_feed(spark, data_dir, ORDERS))
+    job = HourlySales(spark, output)
+    return job.replay(store_feed(spark, data_dir, ORDERS, job.reads))
 
 
 def stream_unmapped_products(
@@ -205,11 +209,12 @@ def stream_unmapped_products(
 ) -> DataFrame:
     """Replay the snapshots as a stream and return the products that still need a group."""
     job = UnmappedProducts(spark, output, read_lookup(spark, data_dir, PRODUCTS))
-    return job.replay(store_feed(spark, data_dir, ORDERS))
+    return job.replay(store_feed(spark, data_dir, ORDERS, job.reads))
 
 
 def stream_overdue_shipments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the snapshots as a stream and return the alerts for late shipments."""
-    return OverdueShipments(spark, output).replay(store_feed(spark, data_dir, ORDERS))
+    job = OverdueShipments(spark, output)
+    return job.replay(store_feed(spark, data_dir, ORDERS, job.reads))
