@@ -27,6 +27,15 @@ PRIOR_MEMBERS = 5  # Imaginary members who sell nothing, so that tiny circles co
 GENERAL_WEIGHT = 0.05
 
 
+def items_sold(deals: DataFrame) -> DataFrame:
+    """One row per affiliate and item that they have sold."""
+    return (
+        deals.where("item_id IS NOT NULL")
+        .groupBy("affiliate", "item_id")
+        .agg(F.expr("count(*) AS deals"), F.expr("max(settled_at) AS last_settled_at"))
+    )
+
+
 def circle_members(sold: DataFrame) -> DataFrame:
     """``affiliate``, ``circle`` (null for the general one) and how many items they sell."""
     order = ["deals DESC", "last_settled_at DESC", "item_id"]
@@ -58,11 +67,7 @@ def circle_scores(sold: DataFrame, members: DataFrame) -> DataFrame:
 
 def recommend_items(deals: DataFrame, top: int) -> DataFrame:
     """For each affiliate, the ``top`` best-scoring items among those that they have not sold."""
-    sold = stage(
-        deals.where("item_id IS NOT NULL")
-        .groupBy("affiliate", "item_id")
-        .agg(F.expr("count(*) AS deals"), F.expr("max(settled_at) AS last_settled_at"))
-    )
+    sold = stage(items_sold(deals))
     members = stage(circle_members(sold))
     ranked = running_sum(
         circle_scores(sold, members), ["circle"], ["-score", "item_id"], {"rank": "1"}

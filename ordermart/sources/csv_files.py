@@ -6,6 +6,7 @@ each record is then aligned by the header of its own file.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -104,7 +105,7 @@ def read_csv_files(
             *(f"get(cells, positions[{index}])" for index in range(len(names))),
         )
     )
-    return _with_names(aligned, [*FILE_ORDER, *names])
+    return aligned.toDF(*_column_names([*FILE_ORDER, *names]))
 
 
 def _header_names(headers: DataFrame) -> list[str]:
@@ -121,19 +122,18 @@ def _header_names(headers: DataFrame) -> list[str]:
     return [row.name for row in found]
 
 
-def _with_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the columns. Spark ignores case, so a name that clashes gets trailing underscores."""
-    unique: dict[str, str] = {}
+def _column_names(names: Sequence[str]) -> list[str]:
+    """Spark ignores case and needs a name, so clashing and empty names get a number: ``a (2)``.
+
+    Cleaned header names hold no spaces, so the part before the space is always the header's.
+    """
+    seen: Counter[str] = Counter()
+    columns = []
     for name in names:
-        name = name or "_"
-        while name.lower() in unique:
-            name += "_"
-        unique[name.lower()] = name
-    df = df.toDF(*unique.values())
-    for name, column in zip(names, unique.values()):
-        if name != column:
-            df = df.withColumn(column, df[quote(column)].alias(column, metadata={"header": name}))
-    return df
+        seen[name.lower()] += 1
+        number = seen[name.lower()]
+        columns.append(name if name and number == 1 else f"{name} ({number})")
+    return columns
 
 
 def read_dataset(
@@ -170,7 +170,7 @@ def scan_csv(
 def to_cells(rows: DataFrame) -> DataFrame:
     """Scanned rows in long form: one row per non-null cell, under its header name."""
     columns = data_columns(rows)
-    names = [rows.schema[column].metadata.get("header", column) for column in columns]
+    names = [column.partition(" ")[0] for column in columns]
     cells = f"CAST(array({', '.join(map(quote, columns))}) AS ARRAY<STRING>)"
     return (
         rows.select(

@@ -109,8 +109,9 @@ def split_cells(record: str) -> Column:
     """The unquoted cells of a record, as an array of as many as it has."""
     text = quote(record)
     written = f"regexp_extract_all(',' || {text}, {literal(f',({_CELL})')}, 1)"
-    quoted = literal(rf'\A"({_IN_QUOTES})"?')
-    unquoted = f"""replace(regexp_replace(cell, {quoted}, '$1'), '""', '"')"""
+    quoted = literal(rf'(?s)\A"({_IN_QUOTES})"?(.*)')
+    inside, trailing = (f"regexp_extract(cell, {quoted}, {group})" for group in (1, 2))
+    unquoted = f"""replace({inside}, '""', '"') || {trailing}"""
     return F.expr(
         f"""IF(contains({text}, '"'),
                transform({written}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)),

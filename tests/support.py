@@ -88,6 +88,12 @@ def parse_csv(content: bytes, encoding: str = "utf-8-sig") -> list[list[str]]:
     return [record for record in csv.reader(text) if record]
 
 
+def read_csv_folder(folder: Path) -> list[dict[str, str]]:
+    """The rows of a written CSV dataset, with its files in the order of their names."""
+    files = (parse_csv(path.read_bytes()) for path in sorted(folder.glob("*.csv")))
+    return [dict(zip(records[0], record)) for records in files for record in records[1:]]
+
+
 def inbox_records(
     data_dir: str | Path, keyword: str, encoding: str = "utf-8-sig"
 ) -> dict[str, list[list[str]]]:
