@@ -95,23 +95,13 @@ def quarantine_entries(checked: DataFrame, export: Export) -> DataFrame:
 
     ``content`` is the row as JSON, or the text of the cell.
     """
-    cells = checked.selectExpr(*FILE_ORDER, "inline(malformed)").selectExpr(
-        f"{literal(export.name)} AS dataset",
-        *FILE_ORDER,
-        "'cell' AS scope",
-        "'malformed ' || problem || ' in ' || column_name AS reason",
-        "cell AS content",
-    )
-    return _rejected_entries(checked, export).unionByName(cells)
-
-
-def _rejected_entries(checked: DataFrame, export: Export) -> DataFrame:
-    return checked.where("rejection IS NOT NULL").selectExpr(
-        f"{literal(export.name)} AS dataset",
-        *FILE_ORDER,
-        "'row' AS scope",
-        "rejection AS reason",
-        f"to_json(struct({quote_all(export.store_columns)})) AS content",
+    as_json = f"to_json(struct({quote_all(export.store_columns)}))"
+    row = f"struct('row' AS scope, rejection AS reason, {as_json} AS content)"
+    reason = "'malformed ' || bad.problem || ' in ' || bad.column_name"
+    cell = f"struct('cell' AS scope, {reason} AS reason, bad.cell AS content)"
+    entries = f"IF(rejection IS NULL, array(), array({row})) || transform(malformed, bad -> {cell})"
+    return checked.where("rejection IS NOT NULL OR size(malformed) > 0").selectExpr(
+        f"{literal(export.name)} AS dataset", *FILE_ORDER, f"inline({entries})"
     )
 
 
@@ -160,9 +150,10 @@ def store_checked(
     accepted, entries = accepted_rows(checked, export), quarantine_entries(checked, export)
     if table.limits_text:
         reason = F.concat(F.lit("over-long text in "), F.get(overlong_columns(accepted), 0))
-        measured = checkpoint(accepted.withColumn("rejection", reason))
+        no_cells = F.array().cast(checked.schema["malformed"].dataType)
+        measured = checkpoint(accepted.withColumns({"rejection": reason, "malformed": no_cells}))
         accepted = measured.where("rejection IS NULL")
-        entries = entries.unionByName(_rejected_entries(measured, export))
+        entries = entries.unionByName(quarantine_entries(measured, export))
 
     def append() -> None:
         table.append(with_row_ids(accepted, export, table.last_row_id()), label)

@@ -146,33 +146,42 @@ def run_mart(
     The batch holds ``mart`` and the four reports as CSV, the mart's ``profile``, and
     ``mart.parquet`` for further queries. They appear together or not at all.
     """
+    spark = stores.orders.sparkSession
+    write = partial(_write_outputs, stores, lookups, chinese_headers)
+    return read_table(spark, BatchFolder(spark, output).publish(write, label).path, "mart")
+
+
+def _write_outputs(stores: Stores, lookups: Lookups, chinese_headers: bool, folder: str) -> None:
     spark = stores.orders.sparkSession
     headers, names = (MART_HEADERS, REPORT_NAMES) if chinese_headers else ({}, {})
 
-    def write(folder: str) -> None:
-        def save(name: str, df: DataFrame) -> None:
-            write_csv(df, f"{folder}/{names.get(name, name)}", headers)
-
-        def save_mart() -> None:
-            mart = numbered_mart(stores, lookups)
-            run_together(
-                spark,
-                lambda: save("profile", profile_during(mart, partial(save, "mart"))),
-                lambda: mart.write.parquet(f"{folder}/mart.parquet"),
-                lambda: save("affiliate_roster", sort_rows(affiliate_roster(mart), ["affiliate"])),
-                lambda: save("unmapped_places", unmapped_places(mart)),
-                lambda: save("unmapped_products", unmapped_products(mart)),
-            )
-
-        # This report precedes the place and product joins. Reading its few columns again costs
-        # less than storing the wide rows halfway.
-        def save_unclassified() -> None:
-            save("unclassified_orders", unclassified_orders(promoted_lines(stores, lookups)))
-
-        run_together(spark, save_mart, save_unclassified)
-
-    batch = BatchFolder(spark, output).publish(write, label)
-    return read_table(spark, batch.path, "mart")
+    def save(name: str, df: DataFrame) -> None:
+        write_csv(df, f"{folder}/{names.get(name, name)}", headers)
+
+    def save_table_and_reports(mart: DataFrame) -> None:
+        mart.write.parquet(f"{folder}/mart.parquet")
+        stored = read_table(spark, folder, "mart")
+        reports = {
+            "affiliate_roster": sort_rows(affiliate_roster(stored), ["affiliate"]),
+            "unmapped_places": unmapped_places(stored),
+            "unmapped_products": unmapped_products(stored),
+        }
+        run_together(spark, *(partial(save, name, rows) for name, rows in reports.items()))
+
+    def save_mart() -> None:
+        mart = numbered_mart(stores, lookups)
+        run_together(
+            spark,
+            lambda: save("profile", profile_during(mart, partial(save, "mart"))),
+            lambda: save_table_and_reports(mart),
+        )
+
+    # This report precedes the place and product joins. Reading its few columns again costs less
+    # than storing the wide rows halfway.
+    def save_unclassified() -> None:
+        save("unclassified_orders", unclassified_orders(promoted_lines(stores, lookups)))
+
+    run_together(spark, save_mart, save_unclassified)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:

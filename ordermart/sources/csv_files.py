@@ -18,11 +18,10 @@ from ordermart.errors import NoMatchingFilesError, OrderMartError
 from ordermart.functions.paths import file_path
 from ordermart.functions.quoting import literal, literals, quote
 from ordermart.operators.cleaning import clean_rows, data_columns
-from ordermart.operators.joins import lookup
 from ordermart.schemas import FILE_ORDER, MISSING_TOKENS, Dataset
 from ordermart.sources.downloads import matching_options, require_folder, with_lineage
 from ordermart.sources.filesystem import escape_glob
-from ordermart.sources.records import assemble_records, first_records, read_lines, split_cells
+from ordermart.sources.records import WHOLE_FILE_BYTES, CsvRecords
 
 # More distinct header names than this means that files without a header are being read.
 _MAX_COLUMNS = 2000
@@ -51,10 +50,8 @@ def clean_header(cells: str, names_by_header: Mapping[str, str] | None = None) -
 def read_headers(spark: SparkSession, root: str, keyword: str) -> DataFrame:
     """``file_path`` and ``header``, the cells of the first record, of matching UTF-8 files."""
     require_folder(spark, root)
-    lines = read_lines(spark, [root], "utf-8", matching_options([keyword]))
-    return with_lineage(first_records(lines), root).select(
-        "file_path", split_cells("record").alias("header")
-    )
+    headers = CsvRecords(spark, [root], matching_options([keyword])).headers()
+    return with_lineage(headers, root).select("file_path", "header")
 
 
 def read_csv_files(
@@ -69,6 +66,7 @@ def read_csv_files(
     names_by_header: Mapping[str, str] | None = None,
     paths: Sequence[str] | None = None,
     must_match: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of all files below ``root`` that match ``keyword``, as text and as written.
 
@@ -79,32 +77,25 @@ def read_csv_files(
     limits the scan to the given files. With ``must_match``, finding no file is an error.
     """
     require_folder(spark, root)
-    lines = read_lines(spark, paths or [root], encoding, matching_options([keyword]))
-    if must_match and lines.isEmpty() and not lines.inputFiles():
+    options = matching_options([keyword])
+    files = CsvRecords(spark, paths or [root], options, header_row, encoding, whole_file_bytes)
+    if must_match and not files.has_files():
         raise NoMatchingFilesError(f"No CSV file below {root} has {keyword!r} in its name")
-    records = assemble_records(lines).withColumn("cells", split_cells("record"))
-
-    headers = with_lineage(records.where(f"record_no = {header_row + 1:d}"), root)
-    headers = headers.withColumn("names", clean_header("cells", names_by_header))
-    names = list(dict.fromkeys([*columns, *(_header_names(headers) if keep_unknown else [])]))
-
-    wanted = f"CAST(array({literals(names)}) AS ARRAY<STRING>)"
-    layouts = headers.selectExpr(
-        "uri",
-        "source_dir",
-        "source_file",
-        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions",
-    )
-    aligned = (
-        lookup(records.where(f"record_no > {header_row + 1:d}"), layouts, ["uri"])
-        .where("source_file IS NOT NULL")
-        .selectExpr(
-            "source_dir",
-            "source_file",
-            f"record_no - {header_row + 1:d}",
-            *(f"get(cells, positions[{index}])" for index in range(len(names))),
-        )
-    )
+
+    def named(headers: DataFrame) -> DataFrame:
+        cleaned = clean_header("header", names_by_header)
+        return with_lineage(headers, root).withColumn("names", cleaned)
+
+    unknown = _header_names(named(files.headers())) if keep_unknown else []
+    names = list(dict.fromkeys([*columns, *unknown]))
+
+    def with_positions(headers: DataFrame) -> DataFrame:
+        wanted = f"CAST(array({literals(names)}) AS ARRAY<STRING>)"
+        positions = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
+        return named(headers).withColumn("positions", F.expr(positions)).drop("names", "file_path")
+
+    cells = (f"get(cells, positions[{index}])" for index in range(len(names)))
+    aligned = files.rows(with_positions).selectExpr(*FILE_ORDER, *cells)
     return aligned.toDF(*_column_names([*FILE_ORDER, *names]))
 
 

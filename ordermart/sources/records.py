@@ -1,30 +1,31 @@
-"""Numbered CSV records from files that are read in parallel splits.
+"""Cutting CSV files of any size into numbered records.
 
-Buyer messages hold line breaks. For those Spark's CSV source needs ``multiLine``, which reads each
-file in a single task, rewrites line ends inside cells and does not number the records. So the files
-are read as lines of text instead, and windows put the lines of a record together again.
-
-Whether a line starts inside a quoted cell depends on all lines before it. Each line, and then each
-split, is therefore summed up as ``ends``: the state after it (0 outside quotes, 1 inside) for
-either state before it. Chaining the summaries of a file's splits tells each where it really starts.
+Buyer messages hold line breaks. For those Spark's CSV source needs ``multiLine``, which gives even
+the largest file to a single task, rewrites line ends inside cells and does not number the records.
+So files are read as text. One of ordinary size is a single value, cut up without a shuffle. A
+larger one is read in parallel splits, and windows put the lines of each record together again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import literal, quote
-from ordermart.operators.latest import first_per_key
+from ordermart.operators.joins import lookup
 from ordermart.session import temporary_settings
 from ordermart.sources.filesystem import escape_glob
-from ordermart.workspace import checkpoint, stage
+from ordermart.workspace import stage
+
+# Files above this size are split over tasks.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # A quote opens a cell only at its start; elsewhere, as in 12" wide, it is plain text.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_IN_QUOTES}"?)?+[^,]*+'
+_CELL = rf'(?:"{_IN_QUOTES}"?)?+[^,\n]*+'
+_NEXT_RECORD = rf"(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
 _ENDS_IN_QUOTES = literal(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
 _HAS_CONTENT = r"line NOT IN ('', '\r')"
 
@@ -35,33 +36,111 @@ _ANY_CHARSET = {
 }
 
 
-def read_lines(
-    spark: SparkSession, paths: Sequence[str], encoding: str, options: Mapping[str, str]
-) -> DataFrame:
-    """The decoded ``line``s of files, in the order of ``uri``, ``split`` and ``line_no``.
+class CsvRecords:
+    """The records of the files at ``paths``, of which ``header_row`` precede each file's header.
 
-    The encoding must spell line feeds as ASCII does, like UTF-8 and GBK. Bytes that do not decode
-    read as U+FFFD, and a UTF-8 byte-order mark is skipped.
+    Empty lines are not records. The encoding must spell line feeds as ASCII does, like UTF-8 and
+    GBK. Bytes that do not decode read as U+FFFD, and a byte-order mark is skipped.
     """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        options: Mapping[str, str],
+        header_row: int = 0,
+        encoding: str = "utf-8",
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+    ):
+        def read(size: str, **form: object) -> DataFrame:
+            files = spark.read.options(**options).text(list(map(escape_glob, paths)), **form)
+            return _decoded(files.where(f"_metadata.file_size {size}"), encoding)
+
+        self._header_no = header_row + 1
+        self._small = read(f"<= {whole_file_bytes:d}", wholetext=True).selectExpr(
+            "uri", r"IF(startswith(text, '﻿'), substring(text, 2), text) AS text"
+        )
+        lines = read(f"> {whole_file_bytes:d}", lineSep="\n").withColumnRenamed("text", "line")
+        self._large = None if lines.isEmpty() else _assemble_records(lines)
+
+    def has_files(self) -> bool:
+        """Whether there is any file, even an empty one."""
+        return not self._small.isEmpty() or bool(self._small.inputFiles())
+
+    def headers(self) -> DataFrame:
+        """``uri`` and ``header``, an array of cells, of each file. It is null if there is none."""
+        small = self._small_headers().drop("text")
+        return small if self._large is None else small.unionByName(self._large_headers())
+
+    def rows(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The records after the headers, as ``source_seq`` from 1 and ``cells``.
+
+        ``describe`` adds columns to a frame like ``headers``. Each record gets those of its file.
+        """
+        records = f"regexp_extract_all(text, {literal(_NEXT_RECORD)}, 1)"
+        rows = (
+            describe(self._small_headers())
+            .selectExpr("* EXCEPT (text, header)", f"posexplode({records}) AS (record_no, record)")
+            .withColumn("record_no", F.expr("record_no + 1L"))
+        )
+        if self._large is not None:
+            files = stage(describe(self._large_headers()).selectExpr("* EXCEPT (header)"))
+            large = lookup(self._large, files.withColumn("described", F.lit(True)), ["uri"])
+            rows = rows.unionByName(large.where("described").drop("described"))
+        return (
+            rows.withColumn("source_seq", F.expr(f"record_no - {self._header_no:d}"))
+            .where("source_seq > 0")
+            .withColumn("cells", _split_cells("record"))
+        )
+
+    def _small_headers(self) -> DataFrame:
+        nth_record = literal(rf"\A(?:{_NEXT_RECORD}){{{self._header_no:d}}}")
+        return (
+            self._small.selectExpr("*", f"regexp_extract(text, {nth_record}, 1) AS record")
+            .withColumn("header", F.when(F.expr("record != ''"), _split_cells("record")))
+            .drop("record")
+        )
+
+    def _large_headers(self) -> DataFrame:
+        headers = self._large.where(f"record_no = {self._header_no:d}")
+        return headers.select("uri", _split_cells("record").alias("header"))
+
+
+def _decoded(files: DataFrame, encoding: str) -> DataFrame:
+    """The ``text`` of a text scan, with the ``uri`` of its file and the offset of its ``split``."""
     if "\n".encode(encoding) != b"\n":
         raise ValueError(f"Files in {encoding} cannot be split at line feeds")
-    text = spark.read.options(**options).text([escape_glob(path) for path in paths], lineSep="\n")
-    with temporary_settings(spark, {} if _is_utf8(encoding) else _ANY_CHARSET):
-        decoded = f"decode(binary(value), {literal(encoding)})"
-        return text.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line_no",
-            f"{'make_valid_utf8(value)' if _is_utf8(encoding) else decoded} AS line",
+    is_utf8 = encoding.lower() in ("utf-8", "utf8")
+    text = "make_valid_utf8(value)" if is_utf8 else f"decode(binary(value), {literal(encoding)})"
+    with temporary_settings(files.sparkSession, {} if is_utf8 else _ANY_CHARSET):
+        return files.selectExpr(
+            "_metadata.file_path AS uri", "_metadata.file_block_start AS split", f"{text} AS text"
         )
 
 
-def _is_utf8(encoding: str) -> bool:
-    return encoding.lower() in ("utf-8", "utf8")
+def _split_cells(record: str) -> Column:
+    """The unquoted cells of a record, as an array of as many as it has."""
+    line = quote(record)
+    text = rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    written = f"regexp_extract_all(',' || {text}, {literal(f',({_CELL})')}, 1)"
+    quoted = literal(rf'(?s)\A"({_IN_QUOTES})"?(.*)')
+    inside, trailing = (f"regexp_extract(cell, {quoted}, {group})" for group in (1, 2))
+    unquoted = f"""replace({inside}, '""', '"') || {trailing}"""
+    return F.expr(
+        f"""IF(contains({line}, '"'),
+               transform({written}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)),
+               split({text}, ','))"""
+    )
+
 
+def _assemble_records(lines: DataFrame) -> DataFrame:
+    """From the lines of split files, one row per ``record`` with ``uri`` and ``record_no``.
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """One row per ``record``, with ``uri`` and ``record_no`` from 1. Empty lines are none."""
+    Whether a line starts inside a quoted cell depends on all lines before it. Each line, and then
+    each split, is therefore summed up as ``ends``: the state after it (0 outside quotes, 1 inside)
+    for either state before it. Chaining the summaries of a file's splits tells each how it starts.
+    """
+    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
     lines = _with_start_states(_with_end_states(lines), "uri, split", "line_no")
     splits = lines.groupBy("uri", "split").agg(
         F.expr(f"max_by({_for_both_states('ends[starts[{}]]')}, line_no) AS ends"),
@@ -92,31 +171,9 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     joined = (
         numbered.where("NOT whole")
         .groupBy("uri", "record_no")
-        .agg(F.expr(rf"array_join({parts}, '\n') AS line"))
-    )
-    return _as_records(numbered.where("whole").select(joined.columns).unionByName(joined))
-
-
-def first_records(lines: DataFrame) -> DataFrame:
-    """The first record of each file. Other lines are shuffled only if one has several lines."""
-    first = checkpoint(first_per_key(lines.where(_HAS_CONTENT), ["uri"], ["split", "line_no"]))
-    if first.where(f"line RLIKE {_ENDS_IN_QUOTES}").isEmpty():
-        return _as_records(first.selectExpr("*", "1L AS record_no"))
-    return assemble_records(lines).where("record_no = 1")
-
-
-def split_cells(record: str) -> Column:
-    """The unquoted cells of a record, as an array of as many as it has."""
-    text = quote(record)
-    written = f"regexp_extract_all(',' || {text}, {literal(f',({_CELL})')}, 1)"
-    quoted = literal(rf'(?s)\A"({_IN_QUOTES})"?(.*)')
-    inside, trailing = (f"regexp_extract(cell, {quoted}, {group})" for group in (1, 2))
-    unquoted = f"""replace({inside}, '""', '"') || {trailing}"""
-    return F.expr(
-        f"""IF(contains({text}, '"'),
-               transform({written}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)),
-               split({text}, ','))"""
+        .agg(F.expr(rf"array_join({parts}, '\n') AS record"))
     )
+    return numbered.where("whole").selectExpr("uri", "record_no", "line AS record").union(joined)
 
 
 def _for_both_states(template: str) -> str:
@@ -149,8 +206,3 @@ def _with_start_states(parts: DataFrame, partition: str, order: str) -> DataFram
         .selectExpr("*", _for_both_states("int((nvl(settled, {}) + flips) % 2)") + " AS starts")
         .drop("flips", "settled")
     )
-
-
-def _as_records(lines: DataFrame) -> DataFrame:
-    without_return = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    return lines.selectExpr("uri", "record_no", f"{without_return} AS record")

@@ -204,7 +204,7 @@ class KeyedTable:
             # Only keys changed since the oldest batch are gathered, not those of the whole table.
             key = f"struct({', '.join(map(quote, self.keys))})"
             changed = (
-                log.where(f"_batch > {live[0].number}")
+                self._log.read_batches(live[1:])
                 .groupBy(F.expr(f"{key} AS _changed_key"))
                 .agg(F.expr("max(_batch) AS _changed_in"))
             )

@@ -14,9 +14,10 @@ from ordermart.expected import expected_sql
 from ordermart.plans import inbox, loads
 from ordermart.schemas import EXPORTS, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import temporary_settings
+from ordermart.sources.catalog import restore_inbox
 from ordermart.sources.csv_files import read_dataset, read_written_csv, scan_csv, write_csv
 from ordermart.sources.downloads import find_files, unpack_files
-from ordermart.sources.records import assemble_records, first_records, read_lines, split_cells
+from ordermart.sources.records import CsvRecords
 from ordermart.streaming.ingest import stream_file_ingest
 from tests.support import (
     assert_matches_sql,
@@ -117,35 +118,51 @@ def test_ledger_of_watched_files(spark, data_dir):
     assert_matches_sql(stream_file_ingest(spark, data_dir), inbox_database(data_dir), ledger)
 
 
-def test_records_survive_any_split_border(spark, tmp_path):
+BOTH_WAYS = pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["split", "whole"])
+
+
+@BOTH_WAYS
+def test_random_text_gives_the_records_of_pythons_reader(spark, tmp_path, whole_file_bytes):
     random = Random(1)
     pieces = ["a", "中", ",", ",", '"', '"', '""', " ", "\\", "\n", "\n", "\r\n"]
     files = {f"{number}.csv": "".join(random.choices(pieces, k=400)) + "z" for number in range(8)}
-    expected = [
-        (name, number, record)
-        for name, text in files.items()
-        for number, record in enumerate(parse_csv(text.encode()), start=1)
-    ]
+    parsed = {name: parse_csv(text.encode()) for name, text in files.items()}
 
-    def cells(records):
-        named = records.selectExpr("substring_index(uri, '/', -1) AS name", "*")
-        return named.select("name", "record_no", split_cells("record"))
+    def named(headers):
+        return headers.selectExpr("*", "substring_index(uri, '/', -1) AS name")
 
+    # Splits this short put borders everywhere, also inside quoted cells.
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 37}):
-        lines = read_lines(spark, [write_files(tmp_path, files)], "utf-8", {})
-        assert lines.select("uri", "split").distinct().count() > 10 * len(files)
-        assert_rows(cells(assemble_records(lines)), expected)
-        assert_rows(cells(first_records(lines)), [row for row in expected if row[1] == 1])
+        root = write_files(tmp_path, files)
+        records = CsvRecords(spark, [root], {}, header_row=2, whole_file_bytes=whole_file_bytes)
+    assert_rows(
+        named(records.headers()).select("name", "header"),
+        [(name, rows[2]) for name, rows in parsed.items()],
+    )
+    assert_rows(
+        records.rows(named).select("name", "source_seq", "cells"),
+        [(name, *row) for name, rows in parsed.items() for row in enumerate(rows[3:], start=1)],
+    )
+
+
+@pytest.mark.parametrize("form", [{"keyword": "维权"}, {"keyword": "archive", "encoding": "GBK"}])
+def test_large_and_small_files_are_read_alike(spark, awkward_data, form):
+    root = restore_inbox(spark, awkward_data)
+    mixed = scan_csv(spark, root, whole_file_bytes=2500, **form)
+    assert "Union" in mixed._jdf.queryExecution().logical().toString()
+    assert_rows(mixed, rows_of(scan_csv(spark, root, **form)))
 
 
-def test_a_very_long_cell_is_read_whole(spark, tmp_path):
+@BOTH_WAYS
+def test_a_very_long_cell_is_read_whole(spark, tmp_path, whole_file_bytes):
     cell = 'say "hi",\n' * 3000 + '"' * 50_000
-    root = write_files(tmp_path, {"k.csv": 'a,b\n"' + cell.replace('"', '""') + '",end\n'})
-    assert rows_of(scan_csv(spark, root, "k"), "a", "b") == [(cell, "end")]
+    root = write_files(tmp_path, {"k.csv": 'a,b\n"' + cell.replace('"', '""') + '",end\n\r\n\n'})
+    rows = scan_csv(spark, root, "k", whole_file_bytes=whole_file_bytes)
+    assert rows_of(rows, "a", "b") == [(cell, "end")]
 
 
 def test_the_wide_table_aligns_columns_by_cleaned_name(spark, tmp_path):
-    files = {"o/a/k1.csv": "x,y\n1,2\n?,?\n", "o/b/k2.csv": "﻿y,' x',z\n3,--\n"}
+    files = {"o/a/k1.csv": "x,y\n1,2\n?,?\n", "o/b/k2.csv": "\ufeffy,' x',z\n3,--\n"}
     rows = scan_csv(spark, write_files(tmp_path / "in [1]", files), "k", missing_tokens=["?"])
     assert rows.columns == ["source_dir", "source_file", "source_seq", "x", "y", "z"]
     assert_rows(rows, [("o/a", "k1.csv", 1, "1", "2", None), ("o/b", "k2.csv", 1, "--", "3", None)])
