@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup
 from ordermart.plans.current import read_paid_lines
 from ordermart.plans.enrich import attach_one_product
 from ordermart.schemas import ORDERS, PRODUCTS, SETTLEMENTS
 from ordermart.sources.catalog import read_lookup, read_table
 from ordermart.sources.tables import ParquetTable
-from ordermart.workspace import new_folder
+from ordermart.workspace import checkpoint, new_folder
 
 COUNTED_IDS = {"orders": "order_id", "lines": "sub_order_id", "item_count": "item_id"}
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
@@ -75,9 +74,10 @@ def heavy_keys(snapshots: DataFrame, settlements: DataFrame, min_percent: int) -
     """
     keys = snapshots.selectExpr("stack(2, 'item', item_id, 'city', city) AS (kind, key_value)")
     keys = keys.union(settlements.selectExpr("'affiliate'", "affiliate")).dropna()
-    counts = keys.groupBy("kind", "key_value").agg(F.expr("count(*) AS estimated_rows"))
-    totals = counts.groupBy("kind").agg(F.expr("sum(estimated_rows) AS total_rows"))
-    return lookup(counts, totals, ["kind"], null_safe=True).where(
+    counts = checkpoint(keys.groupBy("kind", "key_value").agg(F.expr("count(*) AS estimated_rows")))
+    totals = dict(counts.groupBy("kind").sum("estimated_rows").collect())
+    total = ", ".join(f"'{kind}', {totals.get(kind, 0)}L" for kind in ("item", "city", "affiliate"))
+    return counts.selectExpr("*", f"map({total})[kind] AS total_rows").where(
         f"100 * estimated_rows >= {min_percent:d} * total_rows"
     )
 

@@ -19,10 +19,9 @@ from ordermart import analytics, models, plans, streaming
 from ordermart.errors import OrderMartError
 from ordermart.plans.export import run_export
 from ordermart.plans.loads import LoadOptions, Warehouse
-from ordermart.plans.mart import run_mart
+from ordermart.plans.refresh import publish_mart, refresh_from_downloads
 from ordermart.schemas import EXPORTS, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import build_session
-from ordermart.sources.catalog import import_lookups
 from ordermart.sources.csv_files import read_dataset, write_csv
 from ordermart.sources.database import Database, DatabaseTable
 from ordermart.streaming.ingest import SettlementIngest, watch_files
@@ -30,6 +29,7 @@ from ordermart.streaming.ingest import SettlementIngest, watch_files
 Query = Callable[[SparkSession, str], DataFrame]
 
 _STORES = {export.store: export for export in EXPORTS}
+_READERS = {bool: json.loads, int: int, float: float, date: date.fromisoformat, str: str}
 
 _ARGUMENTS = {
     "downloads": {"help": "folder with the CSV files, as <folder>/<shop>/<file>"},
@@ -47,6 +47,7 @@ _ARGUMENTS = {
     "--jdbc-url": {"help": "JDBC address of the database that holds the stores"},
     "--jdbc-properties": {"type": Path, "help": "JSON file with the login and other properties"},
     "--csv": {"help": "new folder to write the result to; without it, the first rows are shown"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "--once": {"action": "store_true", "help": "load what is there now, then stop"},
 }
 _CLEANING = ("--year", "--strict", "--pad-failed-fetches")
@@ -69,6 +70,22 @@ def find_queries() -> dict[str, Query]:
     return found
 
 
+def _parameter(function: Query, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as a parameter of a query, of the same type as its default."""
+    readers = {
+        name: _READERS.get(type(parameter.default), str)
+        for name, parameter in inspect.signature(function).parameters.items()
+        if type(parameter.default) in _READERS or name == "output"
+    }
+    name, _, text = setting.partition("=")
+    if name not in readers:
+        raise OrderMartError(f"{function.__name__} takes: {', '.join(readers) or 'nothing'}")
+    try:
+        return name, readers[name](text)
+    except ValueError as error:
+        raise OrderMartError(f"{name}: {error}") from error
+
+
 def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(args.year, args.strict, args.pad_failed_fetches, args.label)
 
@@ -97,16 +114,12 @@ def load_affiliates(args: argparse.Namespace) -> None:
 
 def build_mart(args: argparse.Namespace) -> None:
     """Publish the mart and its reports from the stores and the lookup files."""
-    warehouse = _warehouse(args)
-    lookups = import_lookups(warehouse.spark, args.downloads, warehouse.folder, args.label)
-    output = f"{warehouse.folder}/mart"
-    run_mart(warehouse.read_all(), lookups, output, args.label, args.chinese_headers)
+    publish_mart(_warehouse(args), args.downloads, args.label, args.chinese_headers)
 
 
 def refresh(args: argparse.Namespace) -> None:
     """Run all three loads, then build the mart."""
-    _warehouse(args).load_files(args.downloads, EXPORTS, _options(args))
-    build_mart(args)
+    refresh_from_downloads(_warehouse(args), args.downloads, _options(args), args.chinese_headers)
 
 
 def export_orders(args: argparse.Namespace) -> None:
@@ -140,7 +153,8 @@ def query(args: argparse.Namespace) -> None:
     function = find_queries().get(args.name)
     if function is None:
         raise OrderMartError(f"There is no query {args.name!r}; 'list' shows them all")
-    result = function(build_session(), args.data_dir)
+    parameters = dict(_parameter(function, setting) for setting in args.set)
+    result = function(build_session(), args.data_dir, **parameters)
     if args.csv:
         write_csv(result, args.csv)
     else:
@@ -164,7 +178,7 @@ _COMMANDS = {
     ),
     "import-table": (import_table, ["table", "warehouse", "store", *_DATABASE]),
     "watch-settlements": (watch_settlements, ["downloads", "warehouse", "--once"]),
-    "query": (query, ["name", "data_dir", "--csv"]),
+    "query": (query, ["name", "data_dir", "--set", "--csv"]),
     "list": (list_queries, []),
 }
 

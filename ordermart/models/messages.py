@@ -2,8 +2,8 @@
 
 Messages are short lists of requests, such as "leave it at the door, no invoice". They are split
 into phrases, and a phrase that recurs in enough orders is a request. Phrases that nearly always
-come together are two halves of one request and share a topic. No list of topics is given, so new
-ones turn up by themselves, each named by its commonest wording.
+come together, or differ only in width or Unicode form, share a topic. No list of topics is given,
+so new ones turn up by themselves, each named by its commonest wording.
 """
 
 from __future__ import annotations
@@ -50,7 +50,10 @@ def discover_topics(phrases: DataFrame, min_orders: int) -> DataFrame:
     halves = neighbours.where(
         f"together >= {_TOGETHER_SHARE} * orders AND together >= {_TOGETHER_SHARE} * orders_after"
     )
-    requests = connected_components(halves.selectExpr("phrase AS node", "follows AS other"))
+    folded = recurring.selectExpr("phrase AS node", "collate(phrase, 'UNICODE_CI') AS folded")
+    least = folded.groupBy("folded").agg(F.expr("min(node) AS other"))
+    respelled = lookup(folded, least, ["folded"]).select("node", "other")
+    requests = connected_components(respelled.union(halves.select("phrase", "follows")))
     labelled = lookup(recurring, requests.toDF("phrase", "label"), ["phrase"]).withColumn(
         "label", F.coalesce("label", "phrase")
     )

@@ -116,7 +116,7 @@ def score_affiliates(counts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def suspicious_affiliates(spark: SparkSession, data_dir: str, threshold: float = 10) -> DataFrame:
+def suspicious_affiliates(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Every affiliate's suspicion score, to pick commissions for review.
 
     A score of 10 means that the counts fit the affiliate's own rates about 22,000 times better than

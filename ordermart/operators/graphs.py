@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     whatever its shape. Finished components drop out of later passes.
     """
     edges = stage(edges.select("node", "other").where("node != other"))
-    renamings = [_least_neighbours(edges, seed=0)]
+    # The first pass goes by name alone, which folds a star around its least node in one step.
+    renamings = [_least_neighbours(edges, draw="0")]
     while not (edges := stage(_rename_ends(edges, renamings[-1]))).isEmpty():
-        renamings.append(_least_neighbours(edges, seed=len(renamings)))
+        renamings.append(_least_neighbours(edges, draw=f"xxhash64({len(renamings)}, {{}})"))
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
@@ -33,8 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS label)" for end in ("node", "other"))
+def _least_neighbours(edges: DataFrame, draw: str) -> DataFrame:
+    """Each node's ``label``: itself or the neighbour that is least by the SQL template ``draw``."""
+    ends = (f"struct({draw.format(end)} AS draw, {end} AS label)" for end in ("node", "other"))
     return (
         edges.selectExpr("explode(array(node, other)) AS end", f"least({', '.join(ends)}) AS best")
         .groupBy(F.expr("end AS node"))

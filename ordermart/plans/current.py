@@ -85,8 +85,12 @@ def read_paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_order_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compact the order store to the current version of each line."""
-    return save_table(read_lines(spark, data_dir), output, "current-lines")
+    """Compact the order store to the current version of each line.
+
+    The written table keeps ``row_id``, so it can serve as an order store itself.
+    """
+    compacted = latest_per_key(read_table(spark, data_dir, ORDERS.store), LINE, SNAPSHOT_ORDER)
+    return save_table(compacted, output, "current-lines").drop("row_id")
 
 
 def net_commissions(spark: SparkSession, data_dir: str) -> DataFrame:

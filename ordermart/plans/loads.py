@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.errors import MalformedValuesError
+from ordermart.errors import MalformedValuesError, OrderMartError
 from ordermart.functions.paths import download_time, shop_of
 from ordermart.functions.quoting import literal, quote_all
 from ordermart.operators.cleaning import (
@@ -31,7 +31,7 @@ from ordermart.schemas import EXPORTS, FILE_ORDER, ORDERS, REFUNDS, SETTLEMENTS,
 from ordermart.session import run_together
 from ordermart.sources.catalog import DEFAULT_YEAR, Stores, conform_store, read_table, restore_inbox
 from ordermart.sources.csv_files import read_dataset
-from ordermart.sources.database import Database, DatabaseTable, embedded_database, overlong_columns
+from ordermart.sources.database import Database, DatabaseTable, default_database, overlong_columns
 from ordermart.sources.tables import ParquetTable, Store
 from ordermart.workspace import checkpoint, new_folder
 
@@ -179,6 +179,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: Database | None = None):
         self.spark, self.folder, self.database = spark, folder, database
+        self.mart_folder = f"{folder}/mart"
 
     def store(self, export: Export) -> Store:
         if self.database:
@@ -196,6 +197,9 @@ class Warehouse:
         return conform_store(store.read(), export)
 
     def read_all(self) -> Stores:
+        """All three stores. Shops without affiliates need only have loaded their orders."""
+        if not self.store(ORDERS).exists():
+            raise OrderMartError(f"No orders have been loaded into the warehouse {self.folder}")
         return Stores(*map(self.read, EXPORTS))
 
     def start_with(self, table: DataFrame, export: Export) -> None:
@@ -299,8 +303,8 @@ def database_round_trip(
 ) -> DataFrame:
     """Load the waiting orders into a SQL database and read back the reporting columns.
 
-    Without a ``database``, a local session uses an embedded one.
+    Without a ``database``, that of ``default_database`` is used.
     """
-    database = database or embedded_database(spark, new_folder(spark, "database"))
+    database = database or default_database(spark)
     loaded = _load_table(spark, data_dir, ORDERS, output, LoadOptions(year), database)
     return loaded.selectExpr(*REPORTING_COLUMNS)

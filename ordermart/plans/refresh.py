@@ -21,6 +21,7 @@ from ordermart.sources.catalog import (
     DEFAULT_YEAR,
     Lookups,
     Stores,
+    import_lookups,
     read_lookups,
     read_stores,
     read_table,
@@ -52,6 +53,23 @@ def grow_stores(
     return Stores(*run_together(warehouse.spark, *loads))
 
 
+def publish_mart(
+    warehouse: Warehouse, root: str, label: str | None = None, chinese_headers: bool = False
+) -> DataFrame:
+    """Build the mart of a warehouse with the lookup files below ``root``, and return it."""
+    stores = warehouse.read_all()
+    lookups = import_lookups(warehouse.spark, root, warehouse.folder, label)
+    return run_mart(stores, lookups, warehouse.mart_folder, label, chinese_headers)
+
+
+def refresh_from_downloads(
+    warehouse: Warehouse, root: str, options: LoadOptions, chinese_headers: bool = False
+) -> DataFrame:
+    """The daily run: load all files below ``root``, then publish the mart and return it."""
+    warehouse.load_files(root, EXPORTS, options)
+    return publish_mart(warehouse, root, options.label, chinese_headers)
+
+
 def rebuild_touched_orders(
     mart: KeyedTable, stores: Stores, arrived: Stores, lookups: Lookups, label: str | None = None
 ) -> DataFrame:
@@ -92,7 +110,7 @@ def full_refresh(
     """Load all waiting exports into copies of the stores, then rebuild the mart and reports."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
     stores = _grow_copies(warehouse, data_dir, LoadOptions(year, label=label))
-    return run_mart(stores, read_lookups(spark, data_dir), f"{warehouse.folder}/mart", label)
+    return run_mart(stores, read_lookups(spark, data_dir), warehouse.mart_folder, label)
 
 
 def refresh_mart_increment(

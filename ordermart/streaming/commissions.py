@@ -70,7 +70,7 @@ class AffiliateBursts(StreamJob):
     """Each affiliate's sessions of deals, with ``is_burst`` on the long ones.
 
     State is kept per time slot rather than per affiliate, which spreads a busy one over all tasks.
-    Since a late deal can join two sessions, those of a touched affiliate are rebuilt from the slots.
+    As a late deal can join two sessions, those of a touched affiliate are rebuilt from the slots.
     """
 
     keys = ("affiliate",)

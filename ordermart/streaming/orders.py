@@ -176,7 +176,8 @@ class OverdueShipments(StreamJob):
         ).where(f"finished OR downloaded_at - paid_at > INTERVAL '{self._hours:d}' HOUR")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = self._sightings.append(batch, label)
+        distinct = first_per_key(batch, [*LINE, "downloaded_at", "finished"], ["row_id"])
+        arrived = self._sightings.append(distinct, label)
         sightings = matching(self._sightings.read(), arrived, LINE)
         raised = first_per_key(
             sightings.where("NOT finished"), LINE, ["downloaded_at", "row_id"]

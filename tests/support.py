@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermart.schemas import FILE_ORDER, MISSING_TOKENS, Export
+from ordermart.schemas import EXPORTS, FILE_ORDER, MISSING_TOKENS, Export
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
@@ -127,3 +127,12 @@ def inbox_as_export(data_dir: str | Path, export: Export) -> pa.Table:
             rows.append({**named_cells(records[0], record), **lineage})
     types = {name: pa.string() for name in (*FILE_ORDER, *export.columns)}
     return pa.Table.from_pylist(rows, pa.schema({**types, "source_seq": pa.int64()}))
+
+
+def inbox_database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A database in which the archived files take the place of the export tables."""
+    connection = database_of(data_dir)
+    for export in EXPORTS:
+        connection.execute(f"DROP VIEW {export.name}")
+        connection.register(export.name, inbox_as_export(data_dir, export))
+    return connection

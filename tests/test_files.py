@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from ordermart.errors import NoMatchingFilesError
 from ordermart.expected import expected_sql
 from ordermart.plans import inbox, loads
-from ordermart.schemas import EXPORTS, ORDERS, REFUNDS, SETTLEMENTS
+from ordermart.schemas import ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import temporary_settings
 from ordermart.sources.catalog import restore_inbox
 from ordermart.sources.csv_files import read_dataset, read_written_csv, scan_csv, write_csv
@@ -22,9 +22,8 @@ from ordermart.streaming.ingest import stream_file_ingest
 from tests.support import (
     assert_matches_sql,
     assert_rows,
-    database_of,
     frame,
-    inbox_as_export,
+    inbox_database,
     inbox_records,
     named_cells,
     parse_csv,
@@ -48,15 +47,6 @@ def cleaned_records(records: list[list[str]]) -> dict[int, dict[str, str]]:
     return kept
 
 
-def inbox_database(data_dir: str):
-    """A database in which the archived files take the place of the export tables."""
-    connection = database_of(data_dir)
-    for export in EXPORTS:
-        connection.execute(f"DROP VIEW {export.name}")
-        connection.register(export.name, inbox_as_export(data_dir, export))
-    return connection
-
-
 def test_scanned_cells(spark, data_dir):
     expected = [
         (path, position, name, cell)
@@ -169,7 +159,10 @@ def test_the_wide_table_aligns_columns_by_cleaned_name(spark, tmp_path):
 
 
 def test_chinese_and_english_headers_mean_the_same_columns(spark, tmp_path):
-    files = {"1.xlsx.csv": "'子订单号', SKU ID\n007,a\n", "2.xlsx.csv": "sku_id,sub_order_id\nb,8\n"}
+    files = {
+        "1.xlsx.csv": "'子订单号', SKU ID\n007,a\n",
+        "2.xlsx.csv": "sku_id,sub_order_id\nb,8\n",
+    }
     rows = read_dataset(spark, write_files(tmp_path, files), ORDERS)
     assert_rows(rows.select("sub_order_id", "sku_id"), [("007", "a"), ("8", "b")])
 

@@ -99,10 +99,22 @@ def test_from_downloads_to_mart_and_reports(spark, tmp_path, stores):
 def test_the_command_line_explains_itself(spark, tmp_path, capsys):
     assert main(["load-orders", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "has 'xlsx' in its name" in capsys.readouterr().err
+    assert main(["query", "download_gaps", str(tmp_path), "--set", "days=3"]) == 1
+    assert "download_gaps takes: hours, year" in capsys.readouterr().err
+    assert main(["build-mart", str(tmp_path), str(tmp_path / "out")]) == 1
+    assert "No orders have been loaded" in capsys.readouterr().err
     assert main(["list"]) == 0
     assert "daily_shop_sales" in capsys.readouterr().out
 
 
+def test_compacting_again_changes_nothing(spark, awkward_data, tmp_path):
+    output = f"output={tmp_path}/{ORDERS.store}.parquet"
+    for data_dir in (awkward_data, str(tmp_path)):
+        assert main(["query", "current_order_lines", data_dir, "--set", output]) == 0
+    compacted = read_table(spark, str(tmp_path), ORDERS.store).drop("row_id")
+    assert_matches_sql(compacted, database_of(awkward_data), expected_sql("current_order_lines"))
+
+
 def test_the_mart_is_the_same_and_in_order_over_many_tasks(many_partitions, awkward_data, tmp_path):
     built = mart.build_mart(many_partitions, awkward_data, str(tmp_path))
     assert_matches_sql(built, database_of(awkward_data), expected_sql("build_mart"))

@@ -37,7 +37,8 @@ def test_refund_scores_rank_later_refunds_high(spark, large_data):
 
 
 def test_refund_scores_ignore_the_outcomes_of_scored_lines(spark, awkward_data):
-    paid, products = read_paid_lines(spark, awkward_data), read_lookup(spark, awkward_data, PRODUCTS)
+    paid = read_paid_lines(spark, awkward_data)
+    products = read_lookup(spark, awkward_data, PRODUCTS)
     altered = "IF(ordered_at < '2024-06-01', refund_amount, 1) AS refund_amount"
     scores = [
         rows_of(refunds.score_refunds(lines, products, date(2024, 6, 1)).drop("refunded"))
@@ -241,7 +242,7 @@ def test_sketches_stay_small_and_close_and_ignore_repeats(spark):
         "string(id) AS sub_order_id",
         "string(NULL) AS item_id",
     )
-    parts = [summaries.daily_sketches(snapshots.where(f"id {rule}")) for rule in ("< 15e4", "> 5e4")]
+    parts = [summaries.daily_sketches(snapshots.where(f"id {cut}")) for cut in ("< 15e4", "> 5e4")]
     whole = summaries.daily_sketches(snapshots)
     assert len(whole.first().lines) < 70_000
 

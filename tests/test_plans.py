@@ -29,7 +29,7 @@ def plan_of(df) -> str:
         affiliates.commission_audit_sample,
     ],
 )
-def test_nothing_is_forced_through_python_a_broadcast_or_one_task(many_partitions, tiny_data, query):
+def test_no_python_forced_broadcast_or_single_task(many_partitions, tiny_data, query):
     plan = plan_of(query(many_partitions, tiny_data))
     assert not re.findall(r"Python|Pandas|Broadcast|Cartesian|SinglePartition", plan)
 

@@ -10,8 +10,15 @@ import pytest
 
 from ordermart.errors import SetupError
 from ordermart.schemas import REFUNDS
+from ordermart.session import temporary_settings
 from ordermart.sources.catalog import conform_store
-from ordermart.sources.database import Database, DatabaseTable, column_types, embedded_database
+from ordermart.sources.database import (
+    Database,
+    DatabaseTable,
+    column_types,
+    default_database,
+    embedded_database,
+)
 from ordermart.sources.tables import KeyedTable, ParquetTable
 from ordermart.workspace import shared_root
 from tests.support import assert_rows, frame, rows_of
@@ -108,9 +115,13 @@ def test_a_table_of_other_tools_is_given_our_names_and_types(spark, database):
     assert found == [("007\t", datetime(2024, 9, 1), Decimal("1.50"), True)]
 
 
-def test_logins_stay_out_of_logs():
+def test_the_session_may_name_the_database_whose_login_stays_out_of_logs(spark):
     # This login is made up for the test.
-    assert "secret" not in repr(Database("jdbc:x?password=secret", {"password": "secret"}))
+    login = {"spark.ordermart.jdbc.url": "jdbc:x?secret", "spark.ordermart.jdbc.password": "secret"}
+    with temporary_settings(spark, login):
+        database = default_database(spark)
+    assert database == Database("jdbc:x?secret", {"password": "secret"})
+    assert "secret" not in repr(database)
 
 
 def test_a_cluster_gets_no_machine_local_folder_or_database():
