@@ -24,7 +24,8 @@ from ordermart.schemas import EXPORTS, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import build_session
 from ordermart.sources.csv_files import read_dataset, write_csv
 from ordermart.sources.database import Database, DatabaseTable
-from ordermart.streaming.ingest import SettlementIngest, watch_files
+from ordermart.sources.downloads import watch_files
+from ordermart.streaming.ingest import SettlementIngest
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -38,6 +38,24 @@ def lookup(
     return _join(df, dimension, on, "left")
 
 
+def lookup_with_default(df: DataFrame, dimension: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A null-safe ``lookup`` for a key that is null on most rows.
+
+    Those rows are known to be hot, so they are salted by column ``spread_by`` over all shuffle
+    partitions, and only the dimension's entries without a key are copied to each salt.
+    """
+    salts = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_default = f"{quote(on)} IS NULL"
+    salt = f"IF({is_default}, int(pmod(xxhash64({quote(spread_by)}), {salts})), 0)"
+    every_salt = f"explode(sequence(0, IF({is_default}, {salts - 1}, 0)))"
+    return _join(
+        df.selectExpr("*", f"{salt} AS _salt"),
+        dimension.selectExpr("*", f"{every_salt} AS _salt"),
+        [on, "_salt"],
+        "left",
+    ).drop("_salt")
+
+
 def matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``; null matches null."""
     return _join(df, keys.select(*on).distinct(), on, "left_semi")

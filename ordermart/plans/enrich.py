@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
 from ordermart.functions.values import concat_key, sku_or_default, yes_no
-from ordermart.operators.joins import lookup, override
+from ordermart.operators.joins import lookup, lookup_with_default, override
 from ordermart.operators.latest import flag_latest, keep_on_last_row
 from ordermart.plans.current import DEAL_AMOUNTS, LINE, read_lines
-from ordermart.schemas import AFFILIATES, CITIES, COUPONS, PLACE_ALIASES, PRODUCTS
+from ordermart.schemas import CITIES, COUPONS, PLACE_ALIASES, PRODUCTS
 from ordermart.sources.catalog import read_lookup
 
 DEAL_COLUMNS = ("affiliate", "leader", "settled_at", *(f"net_{name}" for name in DEAL_AMOUNTS))
@@ -44,7 +44,7 @@ def attach_coupons(lines: DataFrame, coupons: DataFrame) -> DataFrame:
 
 def attach_affiliates(lines: DataFrame, affiliates: DataFrame) -> DataFrame:
     """Add the affiliate's attributes. An entry without a nickname describes direct sales."""
-    return lookup(lines, affiliates, AFFILIATES.keys, null_safe=True)
+    return lookup_with_default(lines, affiliates, "affiliate", spread_by="sub_order_id")
 
 
 def presence_flags(lines: DataFrame, flags: Mapping[str, str] = FLAGS) -> DataFrame:

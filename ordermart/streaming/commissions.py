@@ -22,7 +22,8 @@ from ordermart.plans.current import (
 )
 from ordermart.schemas import REFUNDS, SETTLEMENTS
 from ordermart.sources.tables import KeyedTable
-from ordermart.streaming.job import StreamJob, consume, store_feed
+from ordermart.streaming.job import StreamJob, consume
+from ordermart.streaming.replay import replay_stores
 
 
 class NetCommissions(StreamJob):
@@ -104,19 +105,18 @@ def stream_net_commissions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay settlements and claims as two streams and return what is owed per line."""
-    feeds = (store_feed(spark, data_dir, export) for export in (SETTLEMENTS, REFUNDS))
-    return NetCommissions(spark, output).replay(*feeds)
+    return replay_stores(NetCommissions(spark, output), data_dir, SETTLEMENTS, REFUNDS)
 
 
 def stream_daily_commissions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the settlements as a stream and return the totals per affiliate and day."""
-    return DailyCommissions(spark, output).replay(store_feed(spark, data_dir, SETTLEMENTS))
+    return replay_stores(DailyCommissions(spark, output), data_dir, SETTLEMENTS)
 
 
 def stream_affiliate_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the settlements as a stream and return the sessions; a burst may be a campaign."""
-    return AffiliateBursts(spark, output).replay(store_feed(spark, data_dir, SETTLEMENTS))
+    return replay_stores(AffiliateBursts(spark, output), data_dir, SETTLEMENTS)

@@ -18,7 +18,8 @@ from ordermart.plans.loads import LoadOptions, accepted_rows, check_export, quar
 from ordermart.schemas import FILE_ORDER, ORDERS, PRODUCTS, SOURCE_FILE
 from ordermart.sources.catalog import DEFAULT_YEAR, read_lookup, read_table
 from ordermart.sources.tables import KeyedTable, ParquetTable
-from ordermart.streaming.job import StreamJob, TableFeed, store_feed
+from ordermart.streaming.job import StreamJob
+from ordermart.streaming.replay import TableFeed, replay, replay_stores
 from ordermart.workspace import stage
 
 
@@ -195,14 +196,13 @@ def stream_order_load(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Replay the waiting order exports file by file and return the current lines."""
-    feed = TableFeed(read_table(spark, data_dir, ORDERS.name), ORDERS.text_schema, SOURCE_FILE)
-    return OrderLoad(spark, output, year).replay(feed)
+    job, rows = OrderLoad(spark, output, year), read_table(spark, data_dir, ORDERS.name)
+    return replay(job, TableFeed(rows, ORDERS.text_schema, f"{job.folder}/replay", SOURCE_FILE))
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the snapshots as a stream and return the board of hourly sales."""
-    job = HourlySales(spark, output)
-    return job.replay(store_feed(spark, data_dir, ORDERS, job.reads))
+    return replay_stores(HourlySales(spark, output), data_dir, ORDERS)
 
 
 def stream_unmapped_products(
@@ -210,12 +210,11 @@ def stream_unmapped_products(
 ) -> DataFrame:
     """Replay the snapshots as a stream and return the products that still need a group."""
     job = UnmappedProducts(spark, output, read_lookup(spark, data_dir, PRODUCTS))
-    return job.replay(store_feed(spark, data_dir, ORDERS, job.reads))
+    return replay_stores(job, data_dir, ORDERS)
 
 
 def stream_overdue_shipments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the snapshots as a stream and return the alerts for late shipments."""
-    job = OverdueShipments(spark, output)
-    return job.replay(store_feed(spark, data_dir, ORDERS, job.reads))
+    return replay_stores(OverdueShipments(spark, output), data_dir, ORDERS)

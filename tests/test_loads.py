@@ -86,7 +86,7 @@ def test_the_affiliate_load_resumes_between_its_two_writes(spark, tmp_path, monk
         warehouse.load_files(root, [SETTLEMENTS, REFUNDS], LoadOptions(label=label))
 
     def state():
-        stores = warehouse.read_all()[1:]
+        stores = warehouse.read(SETTLEMENTS), warehouse.read(REFUNDS)
         owed = rows_of(net_settlements(*stores), "sub_order_id", "net_commission")
         return [store.count() for store in stores], owed
 

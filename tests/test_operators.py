@@ -17,7 +17,7 @@ from ordermart.operators.asof import join_as_of
 from ordermart.operators.fuzzy import join_within_distance
 from ordermart.operators.graphs import follow_chains, linked_groups
 from ordermart.operators.itemsets import frequent_sets
-from ordermart.operators.joins import lookup, matching, not_matching, override
+from ordermart.operators.joins import lookup, lookup_with_default, matching, not_matching, override
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.ordering import number_rows, sort_rows
 from ordermart.operators.percentiles import exact_percentiles
@@ -79,6 +79,15 @@ def test_lookups_multiply_rows_and_match_null_only_on_request(spark):
     assert_rows(not_matching(facts, entries, ["k"]), [("b",)])
 
 
+def test_rows_without_a_key_get_each_default_once_and_spread_evenly(many_partitions):
+    facts = many_partitions.range(7000).selectExpr("id", "IF(id = 0, 'a', NULL) AS k")
+    entries = frame(many_partitions, "k string, v int", [("a", 1), (None, 2), (None, 3)])
+    joined = lookup_with_default(facts, entries, "k", spread_by="id")
+    assert_rows(joined.groupBy("v").count(), [(1, 1), (2, 6999), (3, 6999)])
+    per_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task)[0] < 14000 / 3
+
+
 def test_an_override_replaces_all_columns_or_none(spark):
     rows = frame(spark, "k string, p string, c string", [(k, "P", "C") for k in "abc"])
     mapping = frame(spark, "key string, mp string, mc string", [("a", "Q", None), ("b", None, "D")])

@@ -12,18 +12,15 @@ from pyspark.errors import StreamingQueryException
 from ordermart.expected import expected_sql
 from ordermart.schemas import ORDERS, PRODUCTS, REFUNDS, SETTLEMENTS, SOURCE_FILE
 from ordermart.sources.catalog import read_lookup, read_table
+from ordermart.sources.downloads import watch_files
 from ordermart.sources.filesystem import FileSystem
 from ordermart.streaming.commissions import AffiliateBursts, DailyCommissions, NetCommissions
-from ordermart.streaming.ingest import SettlementIngest, watch_files
-from ordermart.streaming.job import TableFeed
+from ordermart.streaming.ingest import SettlementIngest
 from ordermart.streaming.orders import HourlySales, OrderLoad, OverdueShipments, UnmappedProducts
+from ordermart.streaming.replay import TableFeed, replay_stores, store_feed
 from tests.support import assert_matches_sql, assert_rows, database_of, frame, rows_of, write_files
 
 
-def run_once(job, *streams):
-    job.start(*streams, availableNow=True).awaitTermination()
-
-
 def run_stopping_after_every_write(job, streams, monkeypatch) -> int:
     """Restart the job until it gets through; return how often it was stopped."""
     rename = FileSystem.rename
@@ -36,7 +33,7 @@ def run_stopping_after_every_write(job, streams, monkeypatch) -> int:
         patch.setattr(FileSystem, "rename", rename_then_stop)
         for stops in range(5):
             try:
-                run_once(job, *streams)
+                job.catch_up(*streams)
                 return stops
             except StreamingQueryException as error:
                 assert "stopped by the test" in str(error)
@@ -55,32 +52,29 @@ CASES = {
 def check_with_stops(job, feeds, data_dir, statement, monkeypatch):
     streams = [feed.stream() for feed in feeds]
     assert all(feed.deliver() for feed in feeds)
-    run_once(job, *streams)
+    job.catch_up(*streams)
     assert all(feed.deliver() for feed in feeds)
     assert run_stopping_after_every_write(job, streams, monkeypatch) > 0
     assert_matches_sql(job.result(), database_of(data_dir), expected_sql(statement))
 
 
-def halves(spark, data_dir, export):
-    return TableFeed(read_table(spark, data_dir, export.store), export.store_schema, deliveries=2)
-
-
 @pytest.mark.parametrize("statement", CASES)
 def test_stops_neither_lose_nor_double_rows(spark, awkward_data, statement, monkeypatch):
     job_class, exports = CASES[statement]
-    feeds = [halves(spark, awkward_data, export) for export in exports]
-    check_with_stops(job_class(spark), feeds, awkward_data, statement, monkeypatch)
+    job = job_class(spark)
+    feeds = [store_feed(job, awkward_data, export, deliveries=2) for export in exports]
+    check_with_stops(job, feeds, awkward_data, statement, monkeypatch)
 
 
 def test_the_product_report_survives_stops(spark, awkward_data, monkeypatch):
     job = UnmappedProducts(spark, None, read_lookup(spark, awkward_data, PRODUCTS))
-    feeds = [halves(spark, awkward_data, ORDERS)]
+    feeds = [store_feed(job, awkward_data, ORDERS, deliveries=2)]
     check_with_stops(job, feeds, awkward_data, "stream_unmapped_products", monkeypatch)
 
 
 def test_the_order_load_survives_stops_and_quarantines_once(spark, awkward_data, monkeypatch):
     job, rows = OrderLoad(spark, None, 2024), read_table(spark, awkward_data, ORDERS.name)
-    feed = TableFeed(rows, ORDERS.text_schema, SOURCE_FILE, deliveries=2)
+    feed = TableFeed(rows, ORDERS.text_schema, f"{job.folder}/replay", SOURCE_FILE, deliveries=2)
     check_with_stops(job, [feed], awkward_data, "load_orders", monkeypatch)
     assert_matches_sql(
         job.quarantine.read().selectExpr("count_if(scope = 'row') AS rejected"),
@@ -89,11 +83,18 @@ def test_the_order_load_survives_stops_and_quarantines_once(spark, awkward_data,
     )
 
 
+def test_a_replay_resumes_after_a_delivery_that_was_never_processed(spark, awkward_data, tmp_path):
+    folder = str(tmp_path / "job [1]")
+    assert store_feed(DailyCommissions(spark, folder), awkward_data, SETTLEMENTS, 1).deliver()
+    result = replay_stores(DailyCommissions(spark, folder), awkward_data, SETTLEMENTS)
+    assert_matches_sql(result, database_of(awkward_data), expected_sql("stream_daily_commissions"))
+
+
 def results_after_each(spark, job, export, folder, batches):
     """The job's table after each of the batches of store rows."""
     for rows in batches:
         frame(spark, export.store_schema, rows).write.mode("append").parquet(str(folder))
-        run_once(job, spark.readStream.schema(export.store_schema).parquet(str(folder)))
+        job.catch_up(spark.readStream.schema(export.store_schema).parquet(str(folder)))
         yield sorted(rows_of(job.result()))
 
 
@@ -124,13 +125,13 @@ def test_each_watched_file_is_loaded_once_however_old(spark, tmp_path, monkeypat
     root = write_files(tmp_path / "in", {"a/s/结算明细_1.csv": text})
     job = SettlementIngest(spark, str(tmp_path / "out"), root)
     files = watch_files(spark, root, SETTLEMENTS.keyword)
-    run_once(job, files)
+    job.catch_up(files)
 
     write_files(tmp_path / "in", {"a/s/结算明细_2.csv": text})
     os.utime(f"{root}/a/s/结算明细_2.csv", (1e9, 1e9))
     assert run_stopping_after_every_write(job, [files], monkeypatch) > 0
     write_files(tmp_path / "in", {"a/s/结算明细_3.csv": ""})
-    run_once(job, files)
+    job.catch_up(files)
 
     assert_rows(job.warehouse.read(SETTLEMENTS).select("shop", "commission"), [("s", 2)] * 2)
     assert_rows(job.result().select("loaded_rows", "commission"), [(1, 2), (1, 2), (0, 0)])
