@@ -145,7 +145,8 @@ def watch_settlements(args: argparse.Namespace) -> None:
     spark = build_session()
     files = watch_files(spark, args.downloads, SETTLEMENTS.keyword)
     trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
-    job = SettlementIngest(spark, args.warehouse, args.downloads)
+    folder = f"{args.warehouse}/settlement_ingest"
+    job = SettlementIngest(spark, folder, args.downloads, Warehouse(spark, args.warehouse))
     job.start(files, **trigger).awaitTermination()
 
 

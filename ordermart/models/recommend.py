@@ -74,10 +74,13 @@ def recommend_items(deals: DataFrame, top: int) -> DataFrame:
     )
     # However many of a circle's best items are the affiliate's own, this many ranks hold enough
     # others, so the result is the same as if all items had been scored.
-    wanted = members.selectExpr("*", f"explode(sequence(1L, items_sold + {top:d})) AS rank")
+    deepest = f"items_sold + {top:d}"
+    # Ranks are fetched in pages of growing length, which keeps both a page and their number small.
+    wanted = members.selectExpr("*", f"explode(sequence(1L, floor(sqrt({deepest})))) AS page")
+    pages = ranked.selectExpr("*", "floor(sqrt(rank)) AS page")
     scores = (
-        lookup(wanted, ranked, ["circle", "rank"], null_safe=True)
-        .where("item_id IS NOT NULL")
+        lookup(wanted, pages, ["circle", "page"], null_safe=True)
+        .where(f"rank <= {deepest}")
         .groupBy("affiliate", "item_id")
         .agg(F.expr("max(score) AS score"))
     )

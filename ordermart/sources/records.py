@@ -58,7 +58,7 @@ class CsvRecords:
 
         self._header_no = header_row + 1
         self._small = read(f"<= {whole_file_bytes:d}", wholetext=True).selectExpr(
-            "uri", r"IF(startswith(text, '﻿'), substring(text, 2), text) AS text"
+            "uri", r"IF(startswith(text, '\ufeff'), substring(text, 2), text) AS text"
         )
         lines = read(f"> {whole_file_bytes:d}", lineSep="\n").withColumnRenamed("text", "line")
         self._large = None if lines.isEmpty() else _assemble_records(lines)

@@ -9,6 +9,7 @@ This needs a file system that renames folders atomically, and one writer per fol
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -22,6 +23,8 @@ from ordermart.operators.cleaning import union_by_name
 from ordermart.sources.filesystem import FileSystem, escape_glob
 from ordermart.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 _BATCH_NAME = re.compile(r"batch-(\d+)-(full|more)-([\w.-]+)")
 
 
@@ -95,6 +98,7 @@ class BatchFolder:
         unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
         write(unfinished)
         self._fs.rename(unfinished, f"{self.path}/{name}")
+        logger.info("Published %s/%s", self.path, name)
         return Batch(number, full, label, f"{self.path}/{name}")
 
 

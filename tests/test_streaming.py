@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermart.expected import expected_sql
+from ordermart.plans.loads import Warehouse
 from ordermart.schemas import ORDERS, PRODUCTS, REFUNDS, SETTLEMENTS, SOURCE_FILE
 from ordermart.sources.catalog import read_lookup, read_table
 from ordermart.sources.downloads import watch_files
@@ -135,3 +136,13 @@ def test_each_watched_file_is_loaded_once_however_old(spark, tmp_path, monkeypat
 
     assert_rows(job.warehouse.read(SETTLEMENTS).select("shop", "commission"), [("s", 2)] * 2)
     assert_rows(job.result().select("loaded_rows", "commission"), [(1, 2), (1, 2), (0, 0)])
+
+
+def test_two_watched_folders_can_feed_one_store(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    for name in ("a", "b"):
+        text = f"affiliate,settled_at\n{name},2024-6-1\n"
+        root = write_files(tmp_path / name, {"结算明细.csv": text})
+        job = SettlementIngest(spark, None, root, warehouse)
+        job.catch_up(watch_files(spark, root, SETTLEMENTS.keyword))
+    assert rows_of(warehouse.read(SETTLEMENTS).orderBy("row_id"), "affiliate") == [("a",), ("b",)]
