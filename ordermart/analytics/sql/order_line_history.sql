@@ -6,6 +6,7 @@ WITH starts AS (
             lag((order_id, status, amount_payable, refund_status, refund_amount))
             OVER (PARTITION BY sub_order_id ORDER BY downloaded_at)
 )
-SELECT *, (row_number() OVER along)::INTEGER AS period_no, lead(valid_from) OVER along AS valid_to
+SELECT sub_order_id, (row_number() OVER along)::INTEGER AS period_no,
+       valid_from, lead(valid_from) OVER along AS valid_to, * EXCLUDE (sub_order_id, valid_from)
 FROM starts
 WINDOW along AS (PARTITION BY sub_order_id ORDER BY valid_from)

@@ -6,7 +6,9 @@ WITH items AS (
     WHERE item_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY shop, month ORDER BY amount DESC, item_id))::INTEGER
-          AS "position"
+SELECT shop, month,
+       (row_number() OVER (PARTITION BY shop, month ORDER BY amount DESC, item_id))::INTEGER
+       AS "position",
+       item_id, item_title, amount, units
 FROM items
 QUALIFY "position" <= 10

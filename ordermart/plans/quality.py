@@ -17,6 +17,7 @@ from ordermart.operators.cleaning import (
     nullify_tokens,
     pad_marker,
     parse_and_report,
+    require_columns,
     union_by_name,
 )
 from ordermart.operators.latest import latest_per_key
@@ -27,7 +28,6 @@ from ordermart.plans.current import (
     latest_settlements,
     with_line_ids,
 )
-from ordermart.plans.loads import LoadOptions, clean_export
 from ordermart.schemas import (
     EXPORTS,
     FILE_ORDER,
@@ -56,30 +56,41 @@ DISAGREEMENTS = {
 
 
 def faulty_cells(rows: DataFrame, export: Export) -> DataFrame:
-    """Each cell that is malformed or too long to store, also in rows that a load would drop."""
-    checked = parse_and_report(clean_export(rows, export, LoadOptions()), export.kinds)
+    """Each cell that is malformed or too long to store, also in rows that a load would drop.
+
+    A repeated row is reported once. Repeats are sought among the faulty rows only, so the sound
+    ones are never shuffled.
+    """
+    require_columns(rows, [*FILE_ORDER, *export.columns], export.name)
+    texts = nullify_tokens(rows).selectExpr("*", f"struct({quote_all(data_columns(rows))}) AS _row")
+    checked = parse_and_report(clear_marker(texts) if export.snapshots else texts, export.kinds)
     too_long = ", ".join(
         f"IF(length({quote(name)}) > {MAX_TEXT_LENGTH}, named_struct("
         f"'column_name', {literal(name)}, 'problem', 'too_long', 'cell', {quote(name)}), NULL)"
         for name, kind in export.kinds.items()
         if kind is Kind.TEXT
     )
-    return checked.selectExpr(
+    faults = checked.selectExpr(
         f"{literal(export.name)} AS dataset",
         *FILE_ORDER,
+        "_row",
         f"inline(malformed || array_compact(array({too_long})))",
     )
+    return distinct_per_file(faults).drop("_row")
 
 
 def audit_order_files(rows: DataFrame, year: int) -> DataFrame:
     """Per file, how many rows a load finds blank, repeated, rejected, superseded or keeps."""
-    distinct = distinct_per_file(nullify_tokens(rows), count_as="copies").selectExpr(
+    cells = quote_all(data_columns(rows))
+    # Rows are only counted, so a SHA-256 digest is shuffled in place of their 56 cells.
+    digested = nullify_tokens(rows).selectExpr(
         *FILE_ORDER,
-        "copies",
         "order_id",
         "sub_order_id",
-        f"coalesce({quote_all(data_columns(rows))}) IS NULL AS blank",
+        f"coalesce({cells}) IS NULL AS blank",
+        f"unhex(sha2(to_json(array({cells})), 256)) AS digest",
     )
+    distinct = distinct_per_file(digested, count_as="copies").drop("digest")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in ORDERS.required)
     sorted_out = checkpoint(
         clear_marker(distinct)

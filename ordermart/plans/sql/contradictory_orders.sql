@@ -1,3 +1,4 @@
+SELECT order_id, finding, lines
 FROM (
     SELECT order_id, count(*) AS lines, unnest([
         if(count(DISTINCT shop) > 1, 'differing shop', NULL),

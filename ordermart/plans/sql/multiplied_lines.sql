@@ -5,7 +5,7 @@ WITH repeated AS (
     GROUP BY ALL
     HAVING count(*) > 1
 )
-SELECT * EXCLUDE (affiliate),
+SELECT order_id, sub_order_id, mart_rows,
        (SELECT greatest(count(*), 1) FROM (${cleaned_coupons}) c
         WHERE c.order_id = r.order_id) AS by_coupons,
        (SELECT greatest(count(*), 1) FROM (${cleaned_affiliates}) a
@@ -13,5 +13,6 @@ SELECT * EXCLUDE (affiliate),
        (SELECT count(*) FROM (${correct_places}) g
         WHERE g.sub_order_id = r.sub_order_id) AS by_places,
        (SELECT count(*) FROM (${classify_products}) p
-        WHERE p.sub_order_id = r.sub_order_id) AS by_products
+        WHERE p.sub_order_id = r.sub_order_id) AS by_products,
+       overstated_amount
 FROM repeated r

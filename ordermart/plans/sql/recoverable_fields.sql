@@ -7,7 +7,7 @@ WITH texts AS (
                     'province', 'city', 'district', 'purchase_price', 'amount_payable'])::VARCHAR
     FROM order_store
 )
-SELECT * EXCLUDE (age)
+SELECT sub_order_id, column_name, last_known_value, known_at
 FROM (
     UNPIVOT texts ON COLUMNS(* EXCLUDE (sub_order_id, known_at, age))
     INTO NAME column_name VALUE last_known_value

@@ -1,3 +1,4 @@
+SELECT sub_order_id, finding, affiliate, commission, returned_commission
 FROM (
     SELECT sub_order_id, affiliate, commission, returned_commission, unnest([
         CASE WHEN s.row_id IS NOT NULL AND l.order_id IS NULL THEN 'no_line' END,

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from ordermart.schemas import EXPORTS, FILE_ORDER, MISSING_TOKENS, Export
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A small frame of tuples or dicts; a dict leaves the columns that it lacks null."""
@@ -67,11 +69,11 @@ def database_of(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Equal to the result of a statement in columns and rows, whatever their order."""
+    """Equal to the result of a statement in columns and types, and in rows in any order."""
     result = connection.execute(sql)
-    names = [column[0] for column in result.description]
-    assert sorted(df.columns) == sorted(names)
-    assert_rows(_tuples(df.toArrow(), names), result.fetchall())
+    types = {name: str(sql_type).lower() for name, sql_type, *_ in result.description}
+    assert df.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types.items()]
+    assert_rows(_tuples(df.toArrow(), list(types)), result.fetchall())
 
 
 def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:

@@ -80,7 +80,7 @@ def test_the_order_load_survives_stops_and_quarantines_once(spark, awkward_data,
     assert_matches_sql(
         job.quarantine.read().selectExpr("count_if(scope = 'row') AS rejected"),
         database_of(awkward_data),
-        f"SELECT sum(rejected_rows) AS rejected FROM ({expected_sql('load_audit_by_file')})",
+        f"SELECT sum(rejected_rows)::BIGINT rejected FROM ({expected_sql('load_audit_by_file')})",
     )
 
 
