@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
@@ -15,14 +15,14 @@ from ordermart.workspace import checkpoint
 _PARTITION_STRIDE = 2**33
 
 
-def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last; text sorts by code point."""
-    return df.orderBy(*(F.asc_nulls_last(quote(name)) for name in columns))
+def nulls_last(columns: Sequence[str]) -> list[Column]:
+    """Ascending sort terms with nulls last."""
+    return [F.asc_nulls_last(quote(name)) for name in columns]
 
 
-def sort_within_partitions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``sort_rows`` without a shuffle, for a frame whose partitions are already in order."""
-    return df.sortWithinPartitions(*(F.asc_nulls_last(quote(name)) for name in columns))
+def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort ascending with nulls last; text sorts by code point."""
+    return df.orderBy(*nulls_last(columns))
 
 
 def number_rows(ordered: DataFrame, name: str = "row_no") -> DataFrame:

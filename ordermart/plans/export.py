@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.cleaning import parse_and_report, require_columns
+from ordermart.operators.cleaning import data_columns, parse_and_report, require_columns
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.ordering import sort_rows
 from ordermart.operators.profiling import profile, profile_during
@@ -23,13 +23,17 @@ _KINDS = {name: Kind.NUMBER if kind is Kind.MONEY else kind for name, kind in OR
 def latest_orders_for_export(rows: DataFrame, options: LoadOptions) -> DataFrame:
     """The latest row of each line with every source column, unknown ones included."""
     require_columns(rows, ORDERS.columns, ORDERS.name)
-    typed = parse_and_report(clean_export(rows, ORDERS, options), _KINDS)
+    # Unknown columns go by other names meanwhile, in case one is called "shop" or the like.
+    unknown = [name for name in data_columns(rows) if name not in ORDERS.columns]
+    aliases = {name: f"_unknown_{index}" for index, name in enumerate(unknown)}
+    cleaned = clean_export(rows.withColumnsRenamed(aliases), ORDERS, options)
+    typed = parse_and_report(cleaned, _KINDS)
     if options.strict:
         typed = checkpoint(typed)
         stop_on_malformed(typed)
     complete = typed.drop("malformed", "shop").dropna(subset=list(ORDERS.required))
     latest = latest_per_key(complete, LINE, [*ORDERS.version_order, "image_url", *FILE_ORDER])
-    return latest.drop("downloaded_at", *FILE_ORDER)
+    return latest.drop("downloaded_at", *FILE_ORDER).toDF(*data_columns(rows))
 
 
 def run_export(

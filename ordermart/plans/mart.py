@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.functions.quoting import quote
 from ordermart.operators.latest import latest_per_key
-from ordermart.operators.ordering import number_rows, sort_rows, sort_within_partitions
+from ordermart.operators.ordering import nulls_last, number_rows, sort_rows
 from ordermart.operators.profiling import profile_during, profile_values
 from ordermart.plans import enrich
 from ordermart.plans.current import latest_orders, net_commissions, net_settlements
@@ -52,21 +52,20 @@ def enriched_lines(stores: Stores, lookups: Lookups) -> DataFrame:
 def mart_rows(stores: Stores, lookups: Lookups) -> DataFrame:
     """The mart without its order and numbers, which spares the sort."""
     rows = _attach_all(enrich.mark_last_lines(_lines(stores)), stores, lookups)
-    return enrich.count_voucher_once(rows, _order_within_line(rows))
+    return enrich.count_voucher_once(rows, ["voucher_amount", *_looked_up_columns(rows)])
 
 
 def numbered_mart(stores: Stores, lookups: Lookups) -> DataFrame:
     """The mart, sorted by order time, order and line, and numbered from 0 in ``row_no``."""
     rows = _attach_all(enrich.mark_last_lines(_lines(stores)), stores, lookups)
-    within_line = _order_within_line(rows)
-    # One range shuffle serves both the voucher window and the sort.
     line_order = ["_undated", "ordered_at", "order_id", "sub_order_id"]
-    ranged = rows.selectExpr("*", "ordered_at IS NULL AS _undated").repartitionByRange(*line_order)
-    counted = enrich.count_voucher_once(
-        ranged.selectExpr("*", "voucher_amount AS _joined_voucher"), within_line, line_order
-    )
-    ordered = sort_within_partitions(counted, [*line_order, "_joined_voucher", *within_line[1:]])
-    return number_rows(ordered.drop("_undated", "_joined_voucher"))
+    row_order = ["_voucher", *_looked_up_columns(rows)]
+    keyed = rows.selectExpr("*", "ordered_at IS NULL AS _undated", "voucher_amount AS _voucher")
+    # The voucher window asks for the very order of the mart, so both share one shuffle and sort.
+    ranged = keyed.repartitionByRange(*line_order)
+    counted = enrich.count_voucher_once(ranged, row_order, line_order)
+    ordered = counted.sortWithinPartitions(*line_order, *nulls_last(row_order))
+    return number_rows(ordered.drop("_undated", "_voucher"))
 
 
 def _lines(stores: Stores) -> DataFrame:
@@ -102,10 +101,10 @@ def _with_distinct_extras(lookups: Lookups) -> Lookups:
     return Lookups(*renamed)
 
 
-def _order_within_line(rows: DataFrame) -> list[str]:
-    """How the rows of a line with several lookup matches sort: by voucher, then by the rest."""
+def _looked_up_columns(rows: DataFrame) -> list[str]:
+    """The columns that order a line's several matches after their voucher amounts, by name."""
     same_on_all = {*LINE_COLUMNS, *enrich.DEAL_COLUMNS, "_last_line"} - {"province", "city"}
-    return ["voucher_amount", *sorted(set(rows.columns) - same_on_all - {"voucher_amount"})]
+    return sorted(set(rows.columns) - same_on_all - {"voucher_amount"})
 
 
 def affiliate_roster(lines: DataFrame) -> DataFrame:

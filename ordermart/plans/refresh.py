@@ -77,7 +77,8 @@ def rebuild_touched_orders(
 
     ``mart`` is keyed by ``order_id``, and ``stores`` already hold the arrived rows. Whole orders
     are rebuilt because a voucher may move to another line. An order that a line has left is
-    touched as well as the one that it has joined.
+    touched as well as the one that it has joined. Edits to the lookups reach only the rebuilt
+    orders, so they call for a full refresh.
     """
     settlements, refunds = with_line_ids(stores.settlements), with_line_ids(stores.refunds)
     arrivals = (arrived.orders, with_line_ids(arrived.settlements), with_line_ids(arrived.refunds))

@@ -114,10 +114,7 @@ class HourlySales(StreamJob):
             .groupBy(*self.keys)
             .agg(count_sum("lines"), money_sum("amount"), money_sum("refunds"))
         )
-        self.table.upsert(totals, label)
-
-    def result(self) -> DataFrame:
-        return self.table.read().where("lines > 0")
+        self.table.upsert(totals.where("lines > 0"), label, also_clear=totals.where("lines = 0"))
 
 
 class UnmappedProducts(StreamJob):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import SetupError
 from ordermart.session import is_local
+from ordermart.sources.filesystem import escape_glob
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,4 +49,4 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     path = new_folder(spark, "stage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(escape_glob(path))

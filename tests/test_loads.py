@@ -21,9 +21,10 @@ FILE = "order_export06010900.xlsx.csv"
 
 
 def order_rows(spark, *rows):
+    """Text rows of one file, with an unknown column whose name the jobs also use themselves."""
     shared = {"source_dir": "orders/shop", "source_file": FILE, "order_id": "A"}
     numbered = [{**shared, "source_seq": seq, **row} for seq, row in enumerate(rows, start=1)]
-    return frame(spark, f"{ORDERS.text_schema}, gift_note string", numbered)
+    return frame(spark, f"{ORDERS.text_schema}, shop string", numbered)
 
 
 def test_rejected_rows_and_malformed_cells_are_quarantined(spark, tmp_path):
@@ -114,7 +115,7 @@ def test_the_export_is_sorted_unrounded_and_keeps_unknown_columns(many_partition
     rows = order_rows(
         many_partitions,
         *({"sub_order_id": str(number), "price": "1.005"} for number in range(30)),
-        {"sub_order_id": "007", "gift_note": note},
+        {"sub_order_id": "007", "shop": note},
         {"sub_order_id": "007", "image_url": "loses to a missing link"},
     )
     run_export(rows, str(tmp_path), LoadOptions(2024), chinese_headers=True)
@@ -122,6 +123,6 @@ def test_the_export_is_sorted_unrounded_and_keeps_unknown_columns(many_partition
     batch = Path(BatchFolder(many_partitions, str(tmp_path)).latest().path)
     written = read_csv_folder(batch / "orders")
     assert [row["子订单号"] for row in written] == sorted([*map(str, range(30)), "007"])
-    assert (written[0]["价格"], written[1]["gift_note"]) == ("1.005", note)
+    assert (written[0]["价格"], written[1]["shop"]) == ("1.005", note)
     counts = {row["column_name"]: row["non_null"] for row in read_csv_folder(batch / "profile")}
-    assert (counts["order_id"], counts["price"], counts["gift_note"]) == ("31", "30", "1")
+    assert (counts["order_id"], counts["price"], counts["shop"]) == ("31", "30", "1")

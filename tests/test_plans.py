@@ -52,11 +52,11 @@ def test_the_export_shuffles_its_rows_twice(many_partitions, tiny_data):
     assert plan_of(export.profile_order_export(many_partitions, tiny_data)).count("hashpart") == 2
 
 
-def test_voucher_and_sort_share_the_last_shuffle(many_partitions, tiny_data, monkeypatch):
+def test_voucher_and_row_order_share_one_shuffle_and_sort(many_partitions, tiny_data, monkeypatch):
     monkeypatch.setattr(mart, "number_rows", plan_of)
     inputs = read_stores(many_partitions, tiny_data), read_lookups(many_partitions, tiny_data)
-    shuffles = re.findall(r"Exchange (\w+)", mart.numbered_mart(*inputs))
-    assert shuffles[0] == "rangepartitioning" and "rangepartitioning" not in shuffles[1:]
+    after_shuffle, before = mart.numbered_mart(*inputs).split("Exchange rangepartitioning")
+    assert re.findall(r"- (Exchange|Sort) ", after_shuffle) == ["Sort"] and "Join" in before
 
 
 @pytest.mark.parametrize("join", [lookup, matching])
