@@ -100,13 +100,13 @@ def quarantine_entries(checked: DataFrame, export: Export) -> DataFrame:
     reason = "'malformed ' || bad.problem || ' in ' || bad.column_name"
     cell = f"struct('cell' AS scope, {reason} AS reason, bad.cell AS content)"
     entries = f"IF(rejection IS NULL, array(), array({row})) || transform(malformed, bad -> {cell})"
-    return checked.where("rejection IS NOT NULL OR size(malformed) > 0").selectExpr(
+    return checked.selectExpr(
         f"{literal(export.name)} AS dataset", *FILE_ORDER, f"inline({entries})"
     )
 
 
 def stop_on_malformed(checked: DataFrame, shown: int = 5) -> None:
-    """Raise, with a few examples, if any row has ``malformed`` cells."""
+    """Raise, with a few examples, if any of the checkpointed rows has ``malformed`` cells."""
     examples = checked.selectExpr(*FILE_ORDER, "inline(malformed)").take(shown)
     if examples:
         lines = (

@@ -22,10 +22,11 @@ from ordermart.workspace import stage
 # Files above this size are split over tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# A quote opens a cell only at its start; elsewhere, as in 12" wide, it is plain text.
+# A quote opens a cell only at its start; elsewhere, as in 12" wide, it is plain text. All
+# repetitions are possessive, so matching takes linear time and no stack, however long a cell is.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:"{_IN_QUOTES}"?)?+[^,\n]*+'
-_NEXT_RECORD = rf"(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
+_NEXT_RECORD = rf"(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"  # After any empty lines.
 _ENDS_IN_QUOTES = literal(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
 _HAS_CONTENT = r"line NOT IN ('', '\r')"
 
