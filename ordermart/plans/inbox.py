@@ -12,6 +12,7 @@ from ordermart.schemas import EXPORTS, LOOKUPS, MISSING_TOKENS, ORDERS, REFUNDS,
 from ordermart.sources.catalog import restore_inbox
 from ordermart.sources.csv_files import clean_header, read_headers, scan_csv, to_cells
 from ordermart.sources.downloads import find_files
+from ordermart.sources.tables import save_table
 
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -54,15 +55,17 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_files(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     keyword: str = ORDERS.keyword,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     header_row: int = 0,
     encoding: str = "utf-8",
 ) -> DataFrame:
-    """Every non-null cell of the files that match a keyword; ``scan_csv`` gives the wide table."""
+    """Write the files that match a keyword as one wide text table; return its non-null cells."""
     root = restore_inbox(spark, data_dir)
     form = {"header_row": header_row, "encoding": encoding}
-    return to_cells(scan_csv(spark, root, keyword, missing_tokens, must_match=False, **form))
+    wide = scan_csv(spark, root, keyword, missing_tokens, must_match=False, **form)
+    return to_cells(save_table(wide, output, "scanned-files"))
 
 
 def scan_legacy_files(

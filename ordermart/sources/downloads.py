@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.errors import NoMatchingFilesError
 from ordermart.functions.paths import directory_of, name_of, relative_path
 from ordermart.functions.quoting import literals
-from ordermart.sources.filesystem import FileSystem, escape_glob
+from ordermart.sources.filesystem import FileSystem, escape_glob, input_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -54,7 +54,7 @@ def find_files(spark: SparkSession, root: str, keywords: Sequence[str]) -> DataF
     files = spark.read.load(escape_glob(root), "binaryFile", **matching_options(keywords))
     sized = files.selectExpr("_metadata.file_path AS uri", "length")
     # A scan gives no row for an empty file, but Spark's listing has its name.
-    names = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    names = pa.table({"uri": pa.array(input_files(files), pa.string())})
     listed = spark.createDataFrame(names).selectExpr("uri", "0L AS length")
     return (
         with_lineage(sized.unionByName(listed), root)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(text: str) -> str:
@@ -12,10 +13,23 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
 
 
+def _texts(spark: SparkSession, java_array: Any) -> list[str]:
+    """The paths in a Java array, fetched in one call rather than in two per element."""
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
+    joined = paths.mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()``, quick enough for a million files."""
+    return _texts(df.sparkSession, df._jdf.inputFiles())
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,7 +47,10 @@ class FileSystem:
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names in ``folder`` that match a glob; none if there is no such folder."""
         found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
-        return sorted(status.getPath().getName() for status in found or [])
+        if found is None:
+            return []
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(path.rpartition("/")[2] for path in _texts(self._spark, paths))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.quoting import literal, quote
 from ordermart.operators.joins import lookup
 from ordermart.session import temporary_settings
-from ordermart.sources.filesystem import escape_glob
+from ordermart.sources.filesystem import escape_glob, input_files
 from ordermart.workspace import stage
 
 # Files above this size are split over tasks.
@@ -66,7 +66,7 @@ class CsvRecords:
 
     def has_files(self) -> bool:
         """Whether there is any file, even an empty one."""
-        return not self._small.isEmpty() or bool(self._small.inputFiles())
+        return bool(input_files(self._small))
 
     def headers(self) -> DataFrame:
         """``uri`` and ``header``, an array of cells, of each file. It is null if there is none."""

@@ -25,6 +25,9 @@ from ordermart.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+# Batches after which a table that streams write to is folded into one.
+COMPACT_AFTER = 50
+
 _BATCH_NAME = re.compile(r"batch-(\d+)-(full|more)-([\w.-]+)")
 
 
@@ -136,8 +139,19 @@ class ParquetTable(BatchFolder):
         return self.spark.read.parquet(*(escape_glob(batch.path) for batch in batches))
 
     def last_row_id(self) -> int:
-        """The greatest ``row_id``; 0 for an empty or absent table."""
-        return (self.read().agg(F.max("row_id")).first()[0] or 0) if self.exists() else 0
+        """The greatest ``row_id``; 0 for an empty or absent table.
+
+        Ids rise from batch to batch, so only the newest batch that has rows is read.
+        """
+        for batch in reversed(self.live_batches()):
+            if (last := _greatest_row_id(self.read_batches([batch]))) is not None:
+                return last
+        return (_greatest_row_id(self.read()) or 0) if self.exists() else 0
+
+    def compact(self, after: int = COMPACT_AFTER) -> None:
+        """Fold the table into one batch if it consists of at least ``after``."""
+        if len(self.live_batches()) >= after:
+            self.replace(self.read())
 
     def live_batches(self) -> list[Batch]:
         """The batches that make up the table now: the last full one and all after it."""
@@ -157,6 +171,10 @@ class ParquetTable(BatchFolder):
         return written.selectExpr(*map(quote, df.columns))
 
 
+def _greatest_row_id(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("row_id")).first()[0]
+
+
 class KeyedTable:
     """A table whose rows are replaced key by key, at a cost that follows the size of the change.
 
@@ -165,7 +183,11 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
     ):
         self.keys = list(keys)
         self._log = ParquetTable(spark, path)

@@ -175,6 +175,7 @@ class OverdueShipments(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         distinct = first_per_key(batch, [*LINE, "downloaded_at", "finished"], ["row_id"])
+        self._sightings.compact()
         arrived = self._sightings.append(distinct, label)
         sightings = matching(self._sightings.read(), arrived, LINE)
         raised = first_per_key(

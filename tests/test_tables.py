@@ -70,6 +70,17 @@ def test_existing_parquet_is_the_start_of_a_table(spark, tmp_path):
     assert_rows(table.read(), [(1, 1), (2, 2), (3, 3)])
 
 
+def test_compaction_and_empty_batches_keep_rows_ids_and_labels(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.append(frame(spark, "row_id bigint", [(-7,), (-9,)]), "first")
+    table.append(frame(spark, "row_id bigint", []))
+    for after, batches in ((3, 2), (2, 1)):
+        table.compact(after)
+        assert (len(table.live_batches()), table.last_row_id()) == (batches, -7)
+    assert table.has("first")
+    assert_rows(table.read(), [(-7,), (-9,)])
+
+
 def test_a_label_cannot_lead_elsewhere(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         ParquetTable(spark, str(tmp_path)).append(spark.range(1), "../x")
