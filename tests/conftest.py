@@ -17,6 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": 4,
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Room for the tests that lose shuffle output on purpose.
+        "spark.stage.maxConsecutiveAttempts": 100,
         # A zone with daylight saving, so that any detour of a time through it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
