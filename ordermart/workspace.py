@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,17 @@ from ordermart.sources.filesystem import escape_glob
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
         if not is_local(spark):
             raise SetupError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="ordermart-")
-    if context.getCheckpointDir() is None:
+    root = root.rstrip("/")
+    # The context reads the setting only when it starts, and may have been pointed elsewhere since.
+    if in_use is None or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
