@@ -137,13 +137,17 @@ def sales_per_group_and_month(paid: DataFrame, products: DataFrame) -> DataFrame
     """Monthly sales per product group, in single pieces, with growth on the month before."""
     by_month = "OVER (PARTITION BY product_group ORDER BY month)"
     previous = f"IF(lag(month) {by_month} = add_months(month, -1), lag(amount) {by_month}, NULL)"
+    # Totalling per SKU first sends a best seller through the join once a month, not once a line.
+    skus = paid.groupBy(*PRODUCTS.keys, month_of("paid_at").alias("month")).agg(
+        F.expr("count(*) AS lines"), money_sum("amount_payable", "amount"), count_sum("quantity")
+    )
     return (
-        attach_one_product(paid, products)
-        .groupBy("product_group", month_of("paid_at").alias("month"))
+        attach_one_product(skus, products)
+        .groupBy("product_group", "month")
         .agg(
-            F.expr("count(*) AS lines"),
-            money_sum("amount_payable", "amount"),
-            F.expr("coalesce(sum(quantity * coalesce(bundle_size, 1)), 0) AS pieces"),
+            count_sum("lines"),
+            money_sum("amount"),
+            F.expr("sum(quantity * coalesce(bundle_size, 1)) AS pieces"),
         )
         .withColumn("growth_ratio", ratio("amount", previous))
     )
@@ -151,14 +155,15 @@ def sales_per_group_and_month(paid: DataFrame, products: DataFrame) -> DataFrame
 
 def refund_reasons(paid: DataFrame, products: DataFrame) -> DataFrame:
     """Refunds per product group and reason, with their rate and rank within the group."""
+    skus = paid.groupBy(*PRODUCTS.keys, "refund_reason").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count(refund_amount) AS refunded_lines"),
+        money_sum("refund_amount", "refunds"),
+    )
     counts = checkpoint(
-        attach_one_product(paid, products)
+        attach_one_product(skus, products)
         .groupBy("product_group", "refund_reason")
-        .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("count(refund_amount) AS refunded_lines"),
-            money_sum("refund_amount", "refunds"),
-        )
+        .agg(count_sum("lines"), count_sum("refunded_lines"), money_sum("refunds"))
     )
     # Reasons are free text and may be many, so the window ranks their distinct counts instead.
     tie = ["product_group", "refunded_lines"]
