@@ -1,8 +1,8 @@
 """What the snapshot log says about the past.
 
 The log is first cut down to one *version* per line and download. That step is safe for any number
-of repeats. Download times are whole minutes, so the windows after it hold at most one row per minute
-of a line's life, however large its share of the log.
+of repeats. Download times are whole minutes, so the windows after it hold at most one row per
+minute of a line's life, however large its share of the log.
 """
 
 from __future__ import annotations

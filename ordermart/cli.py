@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import analytics, models, plans, streaming
 from ordermart.errors import OrderMartError
+from ordermart.operators.cleaning import union_by_name
 from ordermart.plans.export import run_export
+from ordermart.plans.inbox import header_drift, stop_on_missing_columns
 from ordermart.plans.loads import LoadOptions, Warehouse
 from ordermart.plans.refresh import publish_mart, refresh_from_downloads
-from ordermart.schemas import EXPORTS, ORDERS, REFUNDS, SETTLEMENTS
+from ordermart.schemas import EXPORTS, LOOKUPS, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import build_session
 from ordermart.sources.csv_files import read_dataset, write_csv
 from ordermart.sources.database import Database, DatabaseTable
@@ -41,7 +43,7 @@ _ARGUMENTS = {
     "table": {"help": "name of the table in the database"},
     "store": {"choices": list(_STORES), "help": "the store to begin"},
     "--year": {"type": int, "default": date.today().year, "help": "year of the downloads"},
-    "--strict": {"action": "store_true", "help": "stop on a malformed value"},
+    "--strict": {"action": "store_true", "help": "stop on a malformed value or absent column"},
     "--pad-failed-fetches": {"action": "store_true", "help": "fill them from the row above"},
     "--label": {"help": "name of this run; give it again to resume a stopped run"},
     "--chinese-headers": {"action": "store_true", "help": "name columns and reports in Chinese"},
@@ -98,10 +100,27 @@ def _database(args: argparse.Namespace) -> Database | None:
     return Database(args.jdbc_url, properties)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.csv:
+        write_csv(result, args.csv)
+    else:
+        result.show(truncate=60)
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, _database(args))
 
 
+def check_downloads(args: argparse.Namespace) -> None:
+    """List the files that the jobs would read, with the columns that each lacks or adds."""
+    spark = build_session()
+    reports = (
+        header_drift(spark, args.downloads, dataset).selectExpr(f"'{dataset.name}' AS dataset", "*")
+        for dataset in (*EXPORTS, *LOOKUPS)
+    )
+    _deliver(union_by_name(reports), args)
+
+
 def load_orders(args: argparse.Namespace) -> None:
     """Append the order files to the order store."""
     _warehouse(args).load_files(args.downloads, [ORDERS], _options(args))
@@ -126,6 +145,8 @@ def refresh(args: argparse.Namespace) -> None:
 def export_orders(args: argparse.Namespace) -> None:
     """Publish one deduplicated, sorted export of the order files."""
     rows = read_dataset(build_session(), args.downloads, ORDERS, keep_unknown=True)
+    if args.strict:
+        stop_on_missing_columns(rows.sparkSession, args.downloads, ORDERS)
     run_export(rows, args.output, _options(args), args.chinese_headers)
 
 
@@ -156,11 +177,7 @@ def query(args: argparse.Namespace) -> None:
     if function is None:
         raise OrderMartError(f"There is no query {args.name!r}; 'list' shows them all")
     parameters = dict(_parameter(function, setting) for setting in args.set)
-    result = function(build_session(), args.data_dir, **parameters)
-    if args.csv:
-        write_csv(result, args.csv)
-    else:
-        result.show()
+    _deliver(function(build_session(), args.data_dir, **parameters), args)
 
 
 def list_queries(args: argparse.Namespace) -> None:
@@ -170,6 +187,7 @@ def list_queries(args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
+    "check-downloads": (check_downloads, ["downloads", "--csv"]),
     "load-orders": (load_orders, [*_WAREHOUSE, *_CLEANING]),
     "load-affiliates": (load_affiliates, [*_WAREHOUSE, "--strict"]),
     "build-mart": (build_mart, [*_WAREHOUSE, "--chinese-headers"]),

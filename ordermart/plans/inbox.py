@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.errors import MissingColumnsError
 from ordermart.functions.paths import file_path, shop_of
 from ordermart.functions.quoting import literals
 from ordermart.schemas import EXPORTS, LOOKUPS, MISSING_TOKENS, ORDERS, REFUNDS, Dataset
@@ -42,6 +43,23 @@ def header_drift(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     )
 
 
+def stop_on_missing_columns(
+    spark: SparkSession, root: str, dataset: Dataset, shown: int = 5
+) -> None:
+    """Raise, with a few examples, if a non-empty file lacks a column that the jobs keep."""
+    needed = f"array_intersect(split(missing_columns, ','), array({literals(dataset.kept_kinds)}))"
+    examples = (
+        header_drift(spark, root, dataset)
+        .where("header_cells > 0")
+        .selectExpr("file_path", f"array_join({needed}, ', ') AS lacking")
+        .where("lacking != ''")
+        .take(shown)
+    )
+    if examples:
+        lines = (f"{row.file_path} lacks {row.lacking}" for row in examples)
+        raise MissingColumnsError("\n  ".join(["Files lack needed columns, among them:", *lines]))
+
+
 def find_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the download folder that each job would read."""
     return catalogue(spark, restore_inbox(spark, data_dir))

@@ -27,6 +27,7 @@ from ordermart.operators.cleaning import (
 )
 from ordermart.operators.latest import latest_per_key
 from ordermart.plans.current import LINE, net_settlements
+from ordermart.plans.inbox import stop_on_missing_columns
 from ordermart.schemas import EXPORTS, FILE_ORDER, ORDERS, REFUNDS, SETTLEMENTS, Export
 from ordermart.session import run_together
 from ordermart.sources.catalog import DEFAULT_YEAR, Stores, conform_store, read_table, restore_inbox
@@ -52,9 +53,9 @@ class LoadOptions:
     """How to load.
 
     ``year`` completes the download times in file names. It may be a column expression, for a
-    folder that spans several years. ``strict`` stops on a malformed value instead of nulling it.
-    ``pad_failed_fetches`` fills a failed fetch from the row above instead of nulling it. A load
-    with a ``label`` happens once per table, however often it is started.
+    folder that spans several years. ``strict`` stops on a malformed value, or a column that a file
+    lacks, instead of reading null. ``pad_failed_fetches`` fills a failed fetch from the row above
+    instead of nulling it. A load with a ``label`` happens once per table, however often it starts.
     """
 
     year: int | Column = field(default_factory=lambda: date.today().year)
@@ -226,6 +227,9 @@ class Warehouse:
             if not self.store(export).has(options.label)
             or not self.quarantine(export).has(options.label)
         }
+        if options.strict:
+            for export in waiting:
+                stop_on_missing_columns(self.spark, root, export)
         for export, rows in waiting.items():
             self.load(rows, export, options)
 

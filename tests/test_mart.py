@@ -107,6 +107,19 @@ def test_the_command_line_explains_itself(spark, tmp_path, capsys):
     assert "daily_shop_sales" in capsys.readouterr().out
 
 
+def test_a_file_in_the_wrong_encoding_is_found_before_loading(spark, tmp_path, capsys):
+    files = {"o/s/1.xlsx.csv": ORDER_HEADER.encode("gbk"), "o/s/2.xlsx.csv": "", "coupon.csv": "a"}
+    downloads = write_files(tmp_path / "in", files)
+    assert main(["check-downloads", downloads, "--csv", str(tmp_path / "check")]) == 0
+    found = columns_of(tmp_path / "check", "dataset", "header_cells")
+    assert sorted(found) == ["coupons,1", "order_exports,0", "order_exports,10"]
+
+    assert main(["load-orders", downloads, str(tmp_path / "out"), "--strict"]) == 1
+    message = capsys.readouterr().err
+    assert "1.xlsx.csv lacks amount_payable" in message and "2.xlsx.csv" not in message
+    assert not (tmp_path / "out").exists()
+
+
 def test_compacting_again_changes_nothing(spark, awkward_data, tmp_path):
     output = f"output={tmp_path}/{ORDERS.store}.parquet"
     for data_dir in (awkward_data, str(tmp_path)):
