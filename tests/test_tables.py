@@ -107,7 +107,7 @@ def test_the_database_keeps_values_and_drops_the_copies_of_a_retried_task(spark,
     rows = [
         (1, "🙂" * 512, Decimal("99999999999999999.99"), datetime(2024, 3, 10, 2, 30)),
         (2, " 007 ", Decimal("-0.01"), None),
-        (3, None, None, datetime(1999, 1, 1)),
+        (3, None, None, datetime(1, 1, 1)),
     ]
     schema = "row_id bigint, text string, amount decimal(19,2), at timestamp_ntz"
     table = DatabaseTable(spark, database, "kept")
@@ -116,6 +116,26 @@ def test_the_database_keeps_values_and_drops_the_copies_of_a_retried_task(spark,
     assert table.read().rdd.getNumPartitions() > 1
 
 
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(usual)
+
+
+@pytest.mark.usefixtures("jvm_in_new_york")
+def test_times_are_stored_as_written_whatever_the_zone_of_the_jvm(spark, database):
+    skipped, repeated = datetime(2024, 3, 10, 2, 30, 0, 250), datetime(2024, 11, 3, 1, 30)
+    rows = list(enumerate([skipped, repeated, datetime(2024, 11, 3, 5, 30), None]))
+    table = DatabaseTable(spark, database, "times")
+    table.append(frame(spark, "row_id bigint, at timestamp_ntz", rows))
+    assert_rows(table.read(), rows)
+    hours = spark.read.jdbc(database.url, '(SELECT HOUR("at") AS h FROM times) stored')
+    assert_rows(hours, zip([2, 1, 5, None]))
+
+
 def test_a_table_of_other_tools_is_given_our_names_and_types(spark, database):
     schema = "`淘宝子订单编号` string, `维权完成时间` string, `应退回佣金` double"
     frame(spark, schema, [("007\t", "2024-9-1", 1.5)]).write.jdbc(database.url, "older")
