@@ -11,12 +11,13 @@ compare with ``<=>``, which Spark partitions differently from the bare key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.quoting import quote
+from ordermart.functions.quoting import quote, quote_all
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -38,6 +39,45 @@ def lookup(
     return _join(df, dimension, on, "left")
 
 
+def hot_keys(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would overload a task, each with the number of salts it needs.
+
+    A key is hot if it holds over half of an even task's share of the rows. There are thus fewer
+    than two per shuffle partition, and no more than that is collected.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.selectExpr(f"xxhash64({quote_all(on)}) AS key").rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(2 * tasks))
+    share = largest.pop(None, 0) / tasks
+    return {key: math.ceil(8 * rows / share) for key, rows in largest.items() if 2 * rows > share}
+
+
+def salted_lookup(
+    df: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    hot: Mapping[int, int] | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A ``lookup`` that spreads the rows of each hot key over many tasks, by column ``spread_by``.
+
+    Only the dimension's entries for hot keys are copied. ``hot`` is a result of ``hot_keys``;
+    without it ``df`` is counted here, and should be cheap to read twice.
+    """
+    hot = hot_keys(df, on) if hot is None else hot
+    if not hot:
+        return lookup(df, dimension, on, null_safe)
+    table = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    salts = f"coalesce(try_element_at(map({table}), xxhash64({quote_all(on)})), 1)"
+    return lookup(
+        df.selectExpr("*", f"pmod(hash({quote(spread_by)}), {salts}) AS _salt"),
+        dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),
+        [*on, "_salt"],
+        null_safe,
+    ).drop("_salt")
+
+
 def lookup_with_default(df: DataFrame, dimension: DataFrame, on: str, spread_by: str) -> DataFrame:
     """A null-safe ``lookup`` for a key that is null on most rows.
 

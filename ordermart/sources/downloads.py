@@ -6,7 +6,6 @@ with case mattering, and no segment of its path below the root starts with ``_``
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -88,7 +87,7 @@ def unpack_files(archive: DataFrame, root: str) -> None:
     """
     file_system = FileSystem(archive.sparkSession, root)
     file_system.make_folder(root)
-    uri = re.sub("^s3[an]:", "s3:", file_system.uri(root))
+    uri = file_system.arrow_uri(root)
 
     # Self-contained, so that executors need not have this package installed.
     def write_files(rows: Iterator[tuple[str, bytes]]) -> None:

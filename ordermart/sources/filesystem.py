@@ -40,6 +40,10 @@ class FileSystem:
         """The absolute, percent-encoded address of ``path``."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The address under which tasks reach ``path`` through Arrow's file systems."""
+        return re.sub("^s3[an]:", "s3:", self.uri(path))
+
     def depth(self, path: str) -> int:
         """The number of segments in the absolute form of ``path``."""
         return self._fs.makeQualified(self._path(path)).depth()
