@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
 from ordermart.operators.joins import lookup
-from ordermart.workspace import stage
+from ordermart.workspace import stage, staged
 
 
+@staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give the nodes of the edges ``(node, other)`` a ``label`` that linked nodes share.
 
@@ -54,6 +55,7 @@ def _rename_ends(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     )
 
 
+@staged
 def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     """Group the members that share a value of ``link``, directly or through a chain of others.
 
@@ -78,6 +80,7 @@ def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     return lookup(members, groups, ["label"]).drop("label").withColumnRenamed("node", member)
 
 
+@staged
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Follow the steps ``(node, next)``, at most one per node, until there is no further one.
 

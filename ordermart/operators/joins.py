@@ -6,7 +6,8 @@ Nothing here forces a broadcast. Spark broadcasts the right side only while its
 In a shuffled join, adaptive execution splits the partition of a hot key over many tasks, but only
 if both sides have a shuffle of their own and no later step relies on the join's partitioning. A
 plain equi-join with an aggregate on the same key fails that test. These functions therefore always
-compare with ``<=>``, which Spark partitions differently from the bare key.
+compare with ``<=>``, which Spark partitions differently from the bare key. ``salted_lookup`` goes
+further and does not depend on adaptive execution at all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.quoting import quote, quote_all
+from ordermart.functions.quoting import quote
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -39,6 +40,11 @@ def lookup(
     return _join(df, dimension, on, "left")
 
 
+def _key_hash(on: Sequence[str]) -> str:
+    """A hash of the key as text, which is the same whether a side holds it as int or as long."""
+    return f"xxhash64({', '.join(f'string({quote(name)})' for name in on)})"
+
+
 def hot_keys(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that would overload a task, each with the number of salts it needs.
 
@@ -46,56 +52,46 @@ def hot_keys(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
     than two per shuffle partition, and no more than that is collected.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.selectExpr(f"xxhash64({quote_all(on)}) AS key").rollup("key").count()
+    counts = df.selectExpr(f"{_key_hash(on)} AS key").rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).take(2 * tasks))
     share = largest.pop(None, 0) / tasks
     return {key: math.ceil(8 * rows / share) for key, rows in largest.items() if 2 * rows > share}
 
 
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is within its limit for a broadcast."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def salted_lookup(
     df: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
     spread_by: str,
-    hot: Mapping[int, int] | None = None,
+    counted: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """A ``lookup`` that spreads the rows of each hot key over many tasks, by column ``spread_by``.
 
-    Only the dimension's entries for hot keys are copied. ``hot`` is a result of ``hot_keys``;
-    without it ``df`` is counted here, and should be cheap to read twice.
+    Only the dimension's entries for hot keys are copied. The keys are counted first, unless a side
+    is so small that no task can be overloaded. ``counted`` may name a frame with about the same
+    keys as ``df`` that is cheaper to read.
     """
-    hot = hot_keys(df, on) if hot is None else hot
+    counted = df if counted is None else counted
+    hot = {} if _is_small(dimension) or _is_small(counted) else hot_keys(counted, on)
     if not hot:
         return lookup(df, dimension, on, null_safe)
     table = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    salts = f"coalesce(try_element_at(map({table}), xxhash64({quote_all(on)})), 1)"
+    salts = f"coalesce(try_element_at(map({table}), {_key_hash(on)}), 1)"
     return lookup(
-        df.selectExpr("*", f"pmod(hash({quote(spread_by)}), {salts}) AS _salt"),
+        df.selectExpr("*", f"int(pmod(xxhash64({quote(spread_by)}), {salts})) AS _salt"),
         dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),
         [*on, "_salt"],
         null_safe,
     ).drop("_salt")
 
 
-def lookup_with_default(df: DataFrame, dimension: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """A null-safe ``lookup`` for a key that is null on most rows.
-
-    Those rows are known to be hot, so they are salted by column ``spread_by`` over all shuffle
-    partitions, and only the dimension's entries without a key are copied to each salt.
-    """
-    salts = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_default = f"{quote(on)} IS NULL"
-    salt = f"IF({is_default}, int(pmod(xxhash64({quote(spread_by)}), {salts})), 0)"
-    every_salt = f"explode(sequence(0, IF({is_default}, {salts - 1}, 0)))"
-    return _join(
-        df.selectExpr("*", f"{salt} AS _salt"),
-        dimension.selectExpr("*", f"{every_salt} AS _salt"),
-        [on, "_salt"],
-        "left",
-    ).drop("_salt")
-
-
 def matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``; null matches null."""
     return _join(df, keys.select(*on).distinct(), on, "left_semi")

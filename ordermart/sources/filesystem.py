@@ -20,9 +20,9 @@ def _texts(spark: SparkSession, java_array: Any) -> list[str]:
     return joined.split("\0") if joined else []
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()``, quick enough for a million files."""
-    return _texts(df.sparkSession, df._jdf.inputFiles())
+def has_input_files(df: DataFrame) -> bool:
+    """Whether a scan has listed any file, even an empty one. No path leaves the JVM."""
+    return len(df._jdf.inputFiles()) > 0
 
 
 class FileSystem:
@@ -56,6 +56,14 @@ class FileSystem:
         paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         return sorted(path.rpartition("/")[2] for path in _texts(self._spark, paths))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Only for scratch folders that this very run has made."""
+        self._fs.delete(self._path(folder), True)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -7,13 +7,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import SetupError
 from ordermart.session import is_local
-from ordermart.sources.filesystem import escape_glob
+from ordermart.sources.filesystem import FileSystem, escape_glob
+
+# The folders that ``stage`` has made inside the innermost ``scratch`` block.
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,6 +59,41 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     that of a streaming batch may have adaptive execution turned off.
     """
     spark = spark or df.sparkSession
+    return _store(df, spark, _new_stage_folder(spark))
+
+
+def _new_stage_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "stage")
+    _staged_folders.get([]).append(path)
+    return path
+
+
+def _store(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what is staged inside a ``with`` block when it ends; no frame of it may be read later."""
+    folders: list[str] = []
+    token = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(token)
+        for folder in folders:
+            FileSystem(spark, folder).remove(folder)
+
+
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame stage its result and free all that it staged on the way."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        spark = df.sparkSession
+        path = _new_stage_folder(spark)
+        with scratch(spark):
+            return _store(operator(df, *args, **options), spark, path)
+
+    return run
