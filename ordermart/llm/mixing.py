@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import hot_keys, lookup, salted_lookup
+from ordermart.operators.joins import lookup, salted_lookup
 from ordermart.operators.ordering import number_rows, sort_rows
 from ordermart.operators.running import running_sum
 from ordermart.workspace import stage
@@ -138,10 +138,9 @@ def mix_sources(
         draw.alias("draw"),
     )
     items = stage(rows.drop("row"))
-    hot = hot_keys(items, ["source"])
 
     def with_plan(df: DataFrame, plan: DataFrame) -> DataFrame:
-        return salted_lookup(df, plan, ["source"], "draw", hot, null_safe=True)
+        return salted_lookup(df, plan, ["source"], "draw", counted=items, null_safe=True)
 
     shares = _allocate(items, weights, budget, max_copies)
     plan = stage(lookup(shares, _cut_offs(with_plan(items, shares)), ["source"], null_safe=True))
