@@ -11,15 +11,16 @@ from ordermart.functions.paths import file_path, shop_of
 from ordermart.functions.quoting import literals
 from ordermart.schemas import EXPORTS, LOOKUPS, MISSING_TOKENS, ORDERS, REFUNDS, Dataset
 from ordermart.sources.catalog import restore_inbox
-from ordermart.sources.csv_files import clean_header, read_headers, scan_csv, to_cells
+from ordermart.sources.csv_files import Added, CsvFiles, clean_header, open_csv_files, open_dataset
 from ordermart.sources.downloads import find_files
 from ordermart.sources.tables import save_table
 
+_KEYWORDS = [dataset.keyword for dataset in (*EXPORTS, *LOOKUPS)]
+
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Which job would read which file below ``root``, with its shop and size."""
-    files = find_files(spark, root, [dataset.keyword for dataset in (*EXPORTS, *LOOKUPS)])
-    return files.select(
+    return find_files(spark, root, _KEYWORDS).select(
         "keyword", "source_dir", "source_file", shop_of().alias("shop"), "size_bytes"
     )
 
@@ -27,7 +28,8 @@ def catalogue(spark: SparkSession, root: str) -> DataFrame:
 def header_drift(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     """Per file of a dataset: its header's size, respelled names, and missing and extra columns."""
     files = find_files(spark, root, [dataset.keyword]).select("file_path")
-    headers = files.join(read_headers(spark, root, dataset.keyword), "file_path", "left")
+    found = open_dataset(spark, root, dataset, must_match=False).headers
+    headers = files.join(found.select("file_path", "header"), "file_path", "left")
     expected = f"array({literals(dataset.columns)})"
     return (
         headers.selectExpr("file_path", "coalesce(header, array()) AS header")
@@ -43,15 +45,11 @@ def header_drift(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     )
 
 
-def stop_on_missing_columns(
-    spark: SparkSession, root: str, dataset: Dataset, shown: int = 5
-) -> None:
+def stop_on_missing_columns(files: CsvFiles, dataset: Dataset, shown: int = 5) -> None:
     """Raise, with a few examples, if a non-empty file lacks a column that the jobs keep."""
-    needed = f"array_intersect(split(missing_columns, ','), array({literals(dataset.kept_kinds)}))"
+    needed = f"sort_array(array_except(array({literals(dataset.kept_kinds)}), names))"
     examples = (
-        header_drift(spark, root, dataset)
-        .where("header_cells > 0")
-        .selectExpr("file_path", f"array_join({needed}, ', ') AS lacking")
+        files.headers.selectExpr("file_path", f"array_join({needed}, ', ') AS lacking")
         .where("lacking != ''")
         .take(shown)
     )
@@ -82,8 +80,9 @@ def scan_csv_files(
     """Write the files that match a keyword as one wide text table; return its non-null cells."""
     root = restore_inbox(spark, data_dir)
     form = {"header_row": header_row, "encoding": encoding}
-    wide = scan_csv(spark, root, keyword, missing_tokens, must_match=False, **form)
-    return to_cells(save_table(wide, output, "scanned-files"))
+    files = open_csv_files(spark, root, [keyword], must_match=False, **form).cleaned(missing_tokens)
+    save_table(files.table(), output, "scanned-files")
+    return files.cells()
 
 
 def scan_legacy_files(
@@ -96,5 +95,12 @@ def scan_legacy_files(
     """The text of archived refund files, which have title rows and an older encoding."""
     root = restore_inbox(spark, data_dir)
     form = {"header_row": header_row, "encoding": encoding}
-    rows = scan_csv(spark, root, keyword, columns=REFUNDS.columns, must_match=False, **form)
+    files = open_csv_files(spark, root, [keyword], must_match=False, **form)
+    rows = files.cleaned().table(REFUNDS.columns, Added.DROP)
     return rows.select(file_path().alias("file_path"), "source_seq", *REFUNDS.columns)
+
+
+def damaged_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that are cut off, undecodable, short or too long, with their line numbers."""
+    root = restore_inbox(spark, data_dir, "download_files")
+    return open_csv_files(spark, root, _KEYWORDS, must_match=False).damage()

@@ -8,23 +8,22 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from enum import Enum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.errors import NoMatchingFilesError, OrderMartError
-from ordermart.functions.paths import file_path
+from ordermart.errors import NoMatchingFilesError
 from ordermart.functions.quoting import literal, literals, quote
-from ordermart.operators.cleaning import clean_rows, data_columns
-from ordermart.schemas import FILE_ORDER, MISSING_TOKENS, Dataset
-from ordermart.sources.downloads import matching_options, require_folder, with_lineage
-from ordermart.sources.filesystem import escape_glob
-from ordermart.sources.records import WHOLE_FILE_BYTES, CsvRecords
-
-# More distinct header names than this means that files without a header are being read.
-_MAX_COLUMNS = 2000
+from ordermart.operators.joins import salted_lookup
+from ordermart.schemas import FILE_ORDER, MISSING_TOKENS, SOURCE_FILE, Dataset
+from ordermart.sources.downloads import is_visible, matching_options, require_folder, with_lineage
+from ordermart.sources.filesystem import escape_glob, has_input_files
+from ordermart.sources.records import read_records, scan_lines
+from ordermart.workspace import stage
 
 # The form that spreadsheets expect: quotes are doubled, spaces kept, and times have no "T".
 _SPREADSHEET_FORM = {
@@ -36,6 +35,31 @@ _SPREADSHEET_FORM = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# A number without an exponent; no double has more places than these.
+_PLAIN_DECIMAL = "0.0" + "#" * 339
+
+
+@dataclass(frozen=True)
+class CsvForm:
+    """How the files of a dataset are written.
+
+    ``keyword`` replaces the dataset's own in file names, ``header_row`` records precede the header,
+    and a whole cell that equals one of ``missing_tokens`` means null.
+    """
+
+    keyword: str | None = None
+    encoding: str = "utf-8"
+    header_row: int = 0
+    missing_tokens: Sequence[str] = MISSING_TOKENS
+
+
+class Added(Enum):
+    """What becomes of the columns that files add to the wanted ones."""
+
+    KEEP = "each is a column"
+    COMPARE = "they are one column, added_cells, by which records count as different"
+    DROP = "they are ignored"
+
 
 def clean_header(cells: str, names_by_header: Mapping[str, str] | None = None) -> Column:
     """The names meant by an array of header cells: without spaces and quote marks, translated."""
@@ -47,70 +71,148 @@ def clean_header(cells: str, names_by_header: Mapping[str, str] | None = None) -
     return F.expr(names)
 
 
-def read_headers(spark: SparkSession, root: str, keyword: str) -> DataFrame:
-    """``file_path`` and ``header``, the cells of the first record, of matching UTF-8 files."""
-    require_folder(spark, root)
-    headers = CsvRecords(spark, [root], matching_options([keyword])).headers()
-    return with_lineage(headers, root).select("file_path", "header")
+def _texts(values: Sequence[str]) -> str:
+    return f"CAST(array({literals(values)}) AS ARRAY<STRING>)"
+
 
+def _cells_under(names: str, missing_tokens: Sequence[str]) -> str:
+    """A record's cell for each of an array of names; null for a null name or a missing token."""
+    is_missing = f"get(cells, at) IN ({literals(missing_tokens)})" if missing_tokens else "false"
+    cell = f"IF(name IS NULL OR {is_missing}, NULL, get(cells, at))"
+    return f"transform({names}, (name, at) -> {cell})"
 
-def read_csv_files(
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files cut into ``records``, beside one row per file with its place and header.
+
+    In ``headers``, ``header`` has the cells as written and ``names`` their meaning. Of two columns
+    with one name the first counts, so the second is named null. ``source_seq`` counts the records
+    after the header from 1, and is 0 for the header itself.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+
+    def cleaned(self, missing_tokens: Sequence[str] = MISSING_TOKENS) -> CsvFiles:
+        """These files less missing tokens, blank records and repeats within a file."""
+        distinct = (
+            self._rows_with("names")
+            .selectExpr(
+                "uri",
+                "source_seq",
+                f"explode(array({_cells_under('names', missing_tokens)})) AS cells",
+            )
+            .where("exists(cells, cell -> cell IS NOT NULL)")
+            .groupBy("uri", "cells")
+            .agg(F.expr("min(source_seq) AS source_seq"))
+        )
+        return CsvFiles(self.headers, stage(distinct))
+
+    def table(
+        self,
+        columns: Sequence[str] = (),
+        added: Added = Added.KEEP,
+        missing_tokens: Sequence[str] = MISSING_TOKENS,
+    ) -> DataFrame:
+        """The records as ``source_dir``, ``source_file``, ``source_seq`` and text ``columns``.
+
+        A cell that a file or a record lacks is null. ``missing_tokens`` apply only to compared
+        cells. Only keeping the added columns needs their names on the driver.
+        """
+        names = list(dict.fromkeys([*columns, *(self._names() if added is Added.KEEP else ())]))
+        positions = f"transform({_texts(names)}, name -> int(array_position(names, name)) - 1)"
+        per_file = [*SOURCE_FILE, f"{positions} AS positions"]
+        cells = [f"get(cells, positions[{index}])" for index in range(len(names))]
+        if added is Added.COMPARE:
+            others = f"transform(names, name -> IF(array_contains({_texts(names)}, name), NULL, name))"
+            per_file.append(f"IF(array_max({others}) IS NULL, NULL, {others}) AS others")
+            filled = _cells_under("others", missing_tokens)
+            cells.append(f"IF(array_max({filled}) IS NULL, NULL, to_json({filled}))")
+            names.append("added_cells")
+        aligned = self._rows_with(*per_file).selectExpr(*FILE_ORDER, *cells)
+        return aligned.toDF(*_column_names([*FILE_ORDER, *names]))
+
+    def cells(self) -> DataFrame:
+        """The long form: one row per non-null cell, under its own file's name for it."""
+        return (
+            self._rows_with("file_path", "names")
+            .selectExpr(
+                "file_path", "source_seq", "inline(arrays_zip(names, cells)) AS (column_name, cell)"
+            )
+            .dropna()
+        )
+
+    def damage(self) -> DataFrame:
+        """One row per uncleaned record or header and ``problem`` that calls for a new download."""
+        problems = {
+            "short": "size(cells) < header_cells",
+            "surplus": "size(cells) > header_cells",
+            "undecodable": r"exists(cells, cell -> contains(cell, '\uFFFD'))",
+            "cut_off": "cut_off",
+        }
+        found = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in problems.items())
+        records = self._rows_with("file_path", "size(header) AS header_cells", first_seq=0)
+        return records.selectExpr(
+            "file_path",
+            "source_seq",
+            f"explode(array_compact(array({found}))) AS problem",
+            "line_no",
+            "size(cells) AS cells",
+            "header_cells",
+        )
+
+    def _rows_with(self, *per_file: str, first_seq: int = 1) -> DataFrame:
+        """The records with some expressions on their file's header; a large file is spread out."""
+        records = self.records.where(f"source_seq >= {first_seq:d}")
+        files = self.headers.selectExpr("uri", *per_file)
+        return salted_lookup(records, files, ["uri"], "source_seq", counted=records.select("uri"))
+
+    def _names(self) -> list[str]:
+        """The distinct names of all headers, ordered by where they stand on average."""
+        found = (
+            self.headers.selectExpr("posexplode(names) AS (position, name)")
+            .dropna()
+            .groupBy("name")
+            .agg(F.expr("avg(position) AS position"))
+            .collect()
+        )
+        return [name for name, _ in sorted(found, key=lambda row: (row.position, row.name))]
+
+
+def open_csv_files(
     spark: SparkSession,
     root: str,
-    keyword: str,
+    keywords: Sequence[str],
     *,
     header_row: int = 0,
     encoding: str = "utf-8",
-    columns: Sequence[str] = (),
-    keep_unknown: bool = True,
     names_by_header: Mapping[str, str] | None = None,
     paths: Sequence[str] | None = None,
     must_match: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of all files below ``root`` that match ``keyword``, as text and as written.
+) -> CsvFiles:
+    """Read each file below ``root`` that matches one of ``keywords``, once.
 
-    ``header_row`` records precede the header. Rows start with ``source_dir``, ``source_file`` and
-    ``source_seq``, the position after the header. Then come ``columns`` and, if ``keep_unknown``,
-    every other column of any file. A cell that a file or a record lacks is null; of two columns
-    with one name the first counts. ``names_by_header`` translates header names, and ``paths``
-    limits the scan to the given files. With ``must_match``, finding no file is an error.
+    ``header_row`` records precede the header. ``names_by_header`` translates header names, and
+    ``paths`` limits the scan to the given files. With ``must_match``, finding no file is an error.
     """
     require_folder(spark, root)
-    options = matching_options([keyword])
-    files = CsvRecords(spark, paths or [root], options, header_row, encoding, whole_file_bytes)
-    if must_match and not files.has_files():
-        raise NoMatchingFilesError(f"No CSV file below {root} has {keyword!r} in its name")
-
-    def named(headers: DataFrame) -> DataFrame:
-        cleaned = clean_header("header", names_by_header)
-        return with_lineage(headers, root).withColumn("names", cleaned)
-
-    unknown = _header_names(named(files.headers())) if keep_unknown else []
-    names = list(dict.fromkeys([*columns, *unknown]))
-
-    def with_positions(headers: DataFrame) -> DataFrame:
-        wanted = f"CAST(array({literals(names)}) AS ARRAY<STRING>)"
-        positions = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
-        return named(headers).withColumn("positions", F.expr(positions)).drop("names", "file_path")
-
-    cells = (f"get(cells, positions[{index}])" for index in range(len(names)))
-    aligned = files.rows(with_positions).selectExpr(*FILE_ORDER, *cells)
-    return aligned.toDF(*_column_names([*FILE_ORDER, *names]))
-
-
-def _header_names(headers: DataFrame) -> list[str]:
-    """The distinct names of all headers, ordered by where they stand on average."""
-    found = (
-        headers.selectExpr("posexplode(names) AS (position, name)")
-        .groupBy("name")
-        .agg(F.expr("avg(position) AS position"))
-        .orderBy("position", "name")
-        .take(_MAX_COLUMNS + 1)
+    lines = scan_lines(spark, paths or [root], matching_options(keywords))
+    if must_match and not has_input_files(lines):
+        wanted = " or ".join(map(repr, keywords))
+        raise NoMatchingFilesError(f"No CSV file below {root} has {wanted} in its name")
+    visible = lines.where(is_visible(spark, root, F.col("_metadata.file_path")))
+    records = read_records(visible, encoding).withColumn(
+        "source_seq", F.col("record_no") - (header_row + 1)
+    )
+    first_only = "transform(names, (name, at) -> IF(array_position(names, name) > at, name, NULL))"
+    headers = (
+        with_lineage(records.where(f"record_no = {header_row + 1:d}"), root)
+        .selectExpr("uri", "file_path", *SOURCE_FILE, "cells AS header")
+        .withColumn("names", clean_header("header", names_by_header))
+        .withColumn("names", F.expr(first_only))
     )
-    if len(found) > _MAX_COLUMNS:
-        raise OrderMartError(f"The headers hold over {_MAX_COLUMNS} names; is header_row right?")
-    return [row.name for row in found]
+    return CsvFiles(stage(headers), records.drop("record_no"))
 
 
 def _column_names(names: Sequence[str]) -> list[str]:
@@ -127,26 +229,29 @@ def _column_names(names: Sequence[str]) -> list[str]:
     return columns
 
 
-def read_dataset(
-    spark: SparkSession,
-    root: str,
-    dataset: Dataset,
-    *,
-    keep_unknown: bool = False,
-    paths: Sequence[str] | None = None,
-) -> DataFrame:
-    """The uncleaned rows of a known dataset, whose files have Chinese or English headers."""
-    return read_csv_files(
+def open_dataset(
+    spark: SparkSession, root: str, dataset: Dataset, form: CsvForm | None = None, **options: Any
+) -> CsvFiles:
+    """``open_csv_files`` for a known dataset, whose files have Chinese or English headers."""
+    form = form or CsvForm()
+    return open_csv_files(
         spark,
         root,
-        dataset.keyword,
-        columns=dataset.columns,
-        keep_unknown=keep_unknown,
+        [form.keyword or dataset.keyword],
+        header_row=form.header_row,
+        encoding=form.encoding,
         names_by_header=dataset.names_by_header,
-        paths=paths,
+        **options,
     )
 
 
+def read_dataset(
+    spark: SparkSession, root: str, dataset: Dataset, added: Added = Added.KEEP, **options: Any
+) -> DataFrame:
+    """The uncleaned rows of a known dataset, from files of the usual form."""
+    return open_dataset(spark, root, dataset, **options).table(dataset.columns, added)
+
+
 def scan_csv(
     spark: SparkSession,
     root: str,
@@ -154,37 +259,24 @@ def scan_csv(
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     **options: Any,
 ) -> DataFrame:
-    """``read_csv_files`` with its ``options``, less missing tokens, blank rows and repeats."""
-    return clean_rows(read_csv_files(spark, root, keyword, **options), missing_tokens)
-
-
-def to_cells(rows: DataFrame) -> DataFrame:
-    """Scanned rows in long form: one row per non-null cell, under its header name."""
-    columns = data_columns(rows)
-    names = [column.partition(" ")[0] for column in columns]
-    cells = f"CAST(array({', '.join(map(quote, columns))}) AS ARRAY<STRING>)"
-    return (
-        rows.select(
-            file_path().alias("file_path"),
-            "source_seq",
-            F.expr(f"posexplode({cells}) AS (position, cell)"),
-        )
-        .where("cell IS NOT NULL")
-        .selectExpr(
-            "file_path",
-            "source_seq",
-            f"string(array({literals(names)})[position]) AS column_name",
-            "cell",
-        )
-    )
+    """The cleaned records of ``open_csv_files`` with its ``options``, with every column."""
+    return open_csv_files(spark, root, [keyword], **options).cleaned(missing_tokens).table()
 
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write a new folder of CSV files, each with a header, translated by ``headers`` if given.
 
-    The files of a sorted frame are in order by name.
+    Numbers are plain decimals, unrounded. The files of a sorted frame are in order by name.
     """
-    named = df.toDF(*((headers or {}).get(name, name) for name in df.columns))
+
+    def written(column: str, data_type: str) -> str:
+        if data_type != "double":
+            return column
+        plain = f"format_number({column}, '{_PLAIN_DECIMAL}')"
+        return f"IF(contains(string({column}), 'E'), {plain}, string({column}))"
+
+    cells = df.selectExpr(*(written(quote(name), data_type) for name, data_type in df.dtypes))
+    named = cells.toDF(*((headers or {}).get(name, name) for name in df.columns))
     named.write.options(**_SPREADSHEET_FORM).csv(path)
 
 

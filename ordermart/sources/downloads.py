@@ -6,19 +6,23 @@ with case mattering, and no segment of its path below the root starts with ``_``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.errors import NoMatchingFilesError
 from ordermart.functions.paths import directory_of, name_of, relative_path
 from ordermart.functions.quoting import literals
-from ordermart.sources.filesystem import FileSystem, escape_glob, input_files
+from ordermart.sources.filesystem import FileSystem, escape_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Downloads are filed as <folder>/<shop>, now and then with folders below that.
+_DEALT_LEVELS = 3
+
 
 def matching_options(keywords: Sequence[str]) -> dict[str, str]:
     """Reader options under which Spark opens only files that match one of the keywords."""
@@ -31,17 +35,63 @@ def require_folder(spark: SparkSession, root: str) -> None:
         raise NoMatchingFilesError(f"There is no download folder {root}")
 
 
+def is_visible(spark: SparkSession, root: str, uri: Column) -> Column:
+    """Whether no segment of a path below ``root`` is hidden; Spark itself would read ``_a=b``."""
+    depth = FileSystem(spark, root).depth(root)
+    return ~uri.rlike(rf"^[^/]*+(//[^/]*+)?+(/[^/]++){{{depth},}}/[_.]")
+
+
+def _with_folder_and_name(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {"source_dir": directory_of("file_path"), "source_file": name_of("file_path")}
+    )
+
+
 def with_lineage(df: DataFrame, root: str) -> DataFrame:
     """Add ``file_path``, ``source_dir`` and ``source_file``, relative to ``root``, from ``uri``.
 
-    Rows of hidden paths are dropped; Spark skips most of them itself, but not ``_a=b``.
+    Rows of hidden paths are dropped.
     """
-    depth = FileSystem(df.sparkSession, root).depth(root)
-    return (
-        df.withColumn("file_path", relative_path("uri", depth))
-        .where("file_path NOT RLIKE '(^|/)[_.]'")
-        .withColumns({"source_dir": directory_of("file_path"), "source_file": name_of("file_path")})
-    )
+    spark = df.sparkSession
+    path = relative_path("uri", FileSystem(spark, root).depth(root))
+    visible = df.where(is_visible(spark, root, F.col("uri")))
+    return _with_folder_and_name(visible.withColumn("file_path", path))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of each file below ``root``, empty ones too, but no hidden.
+
+    Tasks list the folders, through Arrow's file systems. After each of the first levels, the
+    folders found are dealt out afresh; below those, a task walks a folder to its end.
+    """
+    uri = FileSystem(spark, root).arrow_uri(root)
+
+    # Self-contained, so that executors need not have this package installed.
+    def open_folders(batches: Iterable[pa.RecordBatch], to_end: bool) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.drop_null()
+            folders = batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
+            while folders:
+                folder = folders.pop()
+                found = store.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+                shown = [entry for entry in found if not entry.base_name.startswith(("_", "."))]
+                sizes = {folder + entry.base_name: entry.size for entry in shown if entry.is_file}
+                below = [f"{folder}{e.base_name}/" for e in shown if e.type == fs.FileType.Directory]
+                if to_end:
+                    folders += below
+                else:
+                    sizes.update(dict.fromkeys(below))
+                yield pa.record_batch([list(sizes), list(sizes.values())], schema=batch.schema)
+
+    # A folder is an entry without a size.
+    entries = spark.range(1, numPartitions=1).selectExpr("'' file_path", "bigint(NULL) size_bytes")
+    for _ in range(_DEALT_LEVELS):
+        entries = entries.mapInArrow(partial(open_folders, to_end=False), entries.schema)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return entries.mapInArrow(partial(open_folders, to_end=True), entries.schema)
 
 
 def find_files(spark: SparkSession, root: str, keywords: Sequence[str]) -> DataFrame:
@@ -50,17 +100,10 @@ def find_files(spark: SparkSession, root: str, keywords: Sequence[str]) -> DataF
     The other columns are ``file_path``, ``source_dir``, ``source_file`` and ``size_bytes``.
     """
     require_folder(spark, root)
-    files = spark.read.load(escape_glob(root), "binaryFile", **matching_options(keywords))
-    sized = files.selectExpr("_metadata.file_path AS uri", "length")
-    # A scan gives no row for an empty file, but Spark's listing has its name.
-    names = pa.table({"uri": pa.array(input_files(files), pa.string())})
-    listed = spark.createDataFrame(names).selectExpr("uri", "0L AS length")
     return (
-        with_lineage(sized.unionByName(listed), root)
-        .groupBy("file_path", "source_dir", "source_file")
-        .agg(F.expr("max(length) AS size_bytes"))
+        _with_folder_and_name(list_files(spark, root))
         .selectExpr(f"explode(array({literals(keywords)})) AS keyword", "*")
-        .where("contains(source_file, keyword)")
+        .where("contains(source_file, keyword) AND contains(source_file, '.csv')")
     )
 
 

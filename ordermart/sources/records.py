@@ -1,35 +1,37 @@
-"""Cutting CSV files of any size into numbered records.
+"""Finding and numbering the records of CSV files across splits.
 
 Buyer messages hold line breaks. For those Spark's CSV source needs ``multiLine``, which gives even
 the largest file to a single task, rewrites line ends inside cells and does not number the records.
-So files are read as text. One of ordinary size is a single value, cut up without a shuffle. A
-larger one is read in parallel splits, and windows put the lines of each record together again.
+So files of every size are read as lines of text, in parallel splits, and windows put the lines of
+each record together again. Spark's own CSV parser then reads the cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.quoting import literal, quote
-from ordermart.operators.joins import lookup
+from ordermart.functions.quoting import literal
 from ordermart.session import temporary_settings
-from ordermart.sources.filesystem import escape_glob, input_files
+from ordermart.sources.filesystem import escape_glob
 from ordermart.workspace import stage
 
-# Files above this size are split over tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
 # A quote opens a cell only at its start; elsewhere, as in 12" wide, it is plain text. All
 # repetitions are possessive, so matching takes linear time and no stack, however long a cell is.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_IN_QUOTES}"?)?+[^,\n]*+'
-_NEXT_RECORD = rf"(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"  # After any empty lines.
+_CELL = rf'(?:"{_IN_QUOTES}"?)?+[^,]*+'
 _ENDS_IN_QUOTES = literal(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
 _HAS_CONTENT = r"line NOT IN ('', '\r')"
 
+_SPLIT = ("uri", "file_size", "split")
+
+# Spark's parser needs a fixed number of columns, so a record is handed to it this many at a time.
+_PARSER_COLUMNS = 64
+# Quotes are doubled. Nothing escapes that, where by default a NUL would and so get lost.
+_PARSER_OPTIONS = r"""map('escape', '"', 'charToEscapeQuoteEscaping', '\uFFFF')"""
+
 # Without these, Spark decodes only a few character sets and fails on a bad byte.
 _ANY_CHARSET = {
     "spark.sql.legacy.javaCharsets": "true",
@@ -37,144 +39,139 @@ _ANY_CHARSET = {
 }
 
 
-class CsvRecords:
-    """The records of the files at ``paths``, of which ``header_row`` precede each file's header.
+def scan_lines(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+    """The undecoded lines of the files at ``paths``, which are listed once, here."""
+    return spark.read.options(**options).text(list(map(escape_glob, paths)), lineSep="\n")
 
-    Empty lines are not records. The encoding must spell line feeds as ASCII does, like UTF-8 and
-    GBK. Bytes that do not decode read as U+FFFD, and a byte-order mark is skipped.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        paths: Sequence[str],
-        options: Mapping[str, str],
-        header_row: int = 0,
-        encoding: str = "utf-8",
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
-        def read(size: str, **form: object) -> DataFrame:
-            files = spark.read.options(**options).text(list(map(escape_glob, paths)), **form)
-            return _decoded(files.where(f"_metadata.file_size {size}"), encoding)
-
-        self._header_no = header_row + 1
-        self._small = read(f"<= {whole_file_bytes:d}", wholetext=True).selectExpr(
-            "uri", r"IF(startswith(text, '\ufeff'), substring(text, 2), text) AS text"
-        )
-        lines = read(f"> {whole_file_bytes:d}", lineSep="\n").withColumnRenamed("text", "line")
-        self._large = None if lines.isEmpty() else _assemble_records(lines)
-
-    def has_files(self) -> bool:
-        """Whether there is any file, even an empty one."""
-        return bool(input_files(self._small))
-
-    def headers(self) -> DataFrame:
-        """``uri`` and ``header``, an array of cells, of each file. It is null if there is none."""
-        small = self._small_headers().drop("text")
-        return small if self._large is None else small.unionByName(self._large_headers())
-
-    def rows(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The records after the headers, as ``source_seq`` from 1 and ``cells``.
-
-        ``describe`` adds columns to a frame like ``headers``. Each record gets those of its file.
-        """
-        records = f"regexp_extract_all(text, {literal(_NEXT_RECORD)}, 1)"
-        rows = (
-            describe(self._small_headers())
-            .selectExpr("* EXCEPT (text, header)", f"posexplode({records}) AS (record_no, record)")
-            .withColumn("record_no", F.expr("record_no + 1L"))
-        )
-        if self._large is not None:
-            files = stage(describe(self._large_headers()).selectExpr("* EXCEPT (header)"))
-            large = lookup(self._large, files.withColumn("described", F.lit(True)), ["uri"])
-            rows = rows.unionByName(large.where("described").drop("described"))
-        return (
-            rows.withColumn("source_seq", F.expr(f"record_no - {self._header_no:d}"))
-            .where("source_seq > 0")
-            .withColumn("cells", _split_cells("record"))
-        )
+def read_records(lines: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """One row per record of ``scan_lines``, with its file's ``uri`` and the array of its ``cells``.
 
-    def _small_headers(self) -> DataFrame:
-        nth_record = literal(rf"\A(?:{_NEXT_RECORD}){{{self._header_no:d}}}")
-        return (
-            self._small.selectExpr("*", f"regexp_extract(text, {nth_record}, 1) AS record")
-            .withColumn("header", F.when(F.expr("record != ''"), _split_cells("record")))
-            .drop("record")
+    ``record_no`` and ``line_no``, that of its first line, count from 1 in each file. Empty lines
+    are not records. A file that ends inside a quoted cell ends it there, and the record is
+    ``cut_off``. The encoding must spell line feeds as ASCII does, like UTF-8 and GBK. Bytes that do
+    not decode read as U+FFFD, as does the non-character U+FFFF, and a byte-order mark is skipped.
+    """
+    numbered = stage(_number_lines(_decoded(lines, encoding)))
+    whole = numbered.where("whole").selectExpr(
+        "uri", "record_no", "line_no", "cut_off", "text AS record"
+    )
+    # Only records of several lines are shuffled again.
+    joined = (
+        numbered.where("NOT whole")
+        .groupBy("uri", "record_no")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr("bool_or(cut_off) AS cut_off"),
+            F.expr("array_join(sort_array(collect_list((line_no, text))).text, '') AS record"),
         )
-
-    def _large_headers(self) -> DataFrame:
-        headers = self._large.where(f"record_no = {self._header_no:d}")
-        return headers.select("uri", _split_cells("record").alias("header"))
+    )
+    return _with_cells(whole.unionByName(joined))
 
 
-def _decoded(files: DataFrame, encoding: str) -> DataFrame:
-    """The ``text`` of a text scan, with the ``uri`` of its file and the offset of its ``split``."""
+def _decoded(lines: DataFrame, encoding: str) -> DataFrame:
     if "\n".encode(encoding) != b"\n":
         raise ValueError(f"Files in {encoding} cannot be split at line feeds")
     is_utf8 = encoding.lower() in ("utf-8", "utf8")
     text = "make_valid_utf8(value)" if is_utf8 else f"decode(binary(value), {literal(encoding)})"
-    with temporary_settings(files.sparkSession, {} if is_utf8 else _ANY_CHARSET):
-        return files.selectExpr(
-            "_metadata.file_path AS uri", "_metadata.file_block_start AS split", f"{text} AS text"
+    with temporary_settings(lines.sparkSession, {} if is_utf8 else _ANY_CHARSET):
+        return lines.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_size",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "octet_length(value) + 1L AS bytes",
+            f"{text} AS line",
         )
 
 
-def _split_cells(record: str) -> Column:
-    """The unquoted cells of a record, as an array of as many as it has."""
-    line = quote(record)
-    text = rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-    written = f"regexp_extract_all(',' || {text}, {literal(f',({_CELL})')}, 1)"
-    quoted = literal(rf'(?s)\A"({_IN_QUOTES})"?(.*)')
-    inside, trailing = (f"regexp_extract(cell, {quoted}, {group})" for group in (1, 2))
-    unquoted = f"""replace({inside}, '""', '"') || {trailing}"""
-    return F.expr(
-        f"""IF(contains({line}, '"'),
-               transform({written}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)),
-               split({text}, ','))"""
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Put the array of its ``cells`` in place of each ``record``, whose quotes are all closed."""
+    quoted = literal(f'"(?<![^,]"){_IN_QUOTES}"')
+    outline = f"""IF(contains(record, '"'), regexp_replace(record, {quoted}, '"'), record)"""
+    width = "octet_length(outline) - octet_length(replace(outline, ',')) + 1"
+    regular = f"""IF(',' || outline RLIKE ',"[^,]', {_closing_quotes_last("record")}, record)"""
+    # The parser takes U+FFFF for the end of its input.
+    readable = rf"replace({regular}, '\uFFFF', '\uFFFD')"
+    padded = f"{readable} || repeat(',', pmod(-width, {_PARSER_COLUMNS}))"
+
+    portion = literal(f",({_CELL}(?:,{_CELL}){{{_PARSER_COLUMNS - 1}}})")
+    portions = (
+        f"IF(width <= {_PARSER_COLUMNS}, array(text), regexp_extract_all(',' || text, {portion}))"
+    )
+    schema = ", ".join(f"c{index} string" for index in range(_PARSER_COLUMNS))
+    parsed = f"transform({portions}, portion -> from_csv(portion, '{schema}', {_PARSER_OPTIONS}))"
+    listed = ", ".join(f"coalesce(row.c{index}, '')" for index in range(_PARSER_COLUMNS))
+    cells = f"slice(flatten(transform({parsed}, row -> array({listed}))), 1, width)"
+    return (
+        records.selectExpr("*", f"{outline} AS outline")
+        .selectExpr("*", f"{width} AS width")
+        .selectExpr("*", f"{padded} AS text")
+        # As a generator, so that no later filter on a cell is pushed down and parses again.
+        .selectExpr("* EXCEPT (record, outline, width, text)", f"explode(array({cells})) AS cells")
     )
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """From the lines of split files, one row per ``record`` with ``uri`` and ``record_no``.
+def _closing_quotes_last(record: str) -> str:
+    """Rewrite each cell like ``"a"b`` as ``"ab"``, which is how spreadsheets read it."""
+    cells = f"regexp_extract_all(',' || {record}, {literal(f',({_CELL})')})"
+    quoted = literal(rf'(?s)\A("{_IN_QUOTES})"(.*)')
+    opened, trailing = (f"regexp_extract(cell, {quoted}, {group})" for group in (1, 2))
+    closed = f"""concat({opened}, replace({trailing}, '"', '""'), '"')"""
+    return f"""array_join(transform({cells}, cell -> IF(cell LIKE '"%', {closed}, cell)), ',')"""
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """The ``text`` that each line adds to its record, and whether that is the ``whole`` record.
 
     Whether a line starts inside a quoted cell depends on all lines before it. Each line, and then
     each split, is therefore summed up as ``ends``: the state after it (0 outside quotes, 1 inside)
     for either state before it. Chaining the summaries of a file's splits tells each how it starts.
     """
-    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
-    lines = _with_start_states(_with_end_states(lines), "uri, split", "line_no")
-    splits = lines.groupBy("uri", "split").agg(
-        F.expr(f"max_by({_for_both_states('ends[starts[{}]]')}, line_no) AS ends"),
+    split = ", ".join(_SPLIT)
+    lines = _with_start_states(_with_end_states(lines), split, "place")
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.expr(f"max_by({_for_both_states('ends[starts[{}]]')}, place) AS ends"),
         F.expr(f"{_for_both_states(f'count_if(starts[{{}}] = 0 AND {_HAS_CONTENT})')} AS records"),
+        F.expr("count(*) AS lines"),
+        F.expr("sum(bytes) AS bytes"),
     )
+    earlier = _over_earlier("uri", "split")
     entries = _with_start_states(splits, "uri", "split").selectExpr(
-        "uri",
-        "split",
+        *_SPLIT,
         "starts[0] AS entry",
-        f"coalesce(sum(records[starts[0]]) {_over_earlier('uri', 'split')}, 0) AS records_before",
+        f"coalesce(sum(records[starts[0]]) {earlier}, 0) AS records_before",
+        f"coalesce(sum(lines) {earlier}, 0) AS lines_before",
+        f"coalesce(sum(bytes) {earlier}, 0) AS bytes_before",
+        "sum(lines) OVER (PARTITION BY uri) AS last_line_no",
     )
-    in_split = "OVER (PARTITION BY uri, split ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    numbered = stage(
-        lines.join(entries, ["uri", "split"])
+    so_far = f"OVER (PARTITION BY {split} ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    # The bytes of all lines fall short of the file's only by a byte-order mark, and exceed them
+    # only by a last line feed that is not there.
+    text = r"""CASE WHEN cut_off THEN concat(line, IF(bytes_left IN (0, 3), '\n', ''), '"')
+                    WHEN ends[state] = 1 THEN line || '\n'
+                    WHEN endswith(line, '\r') THEN left(line, length(line) - 1)
+                    ELSE line END"""
+    return (
+        lines.join(entries, list(_SPLIT))
         .selectExpr("*", "starts[entry] AS state")
+        .selectExpr(
+            "*",
+            f"records_before + count_if(state = 0 AND {_HAS_CONTENT}) {so_far} AS record_no",
+            f"lines_before + count(*) {so_far} AS line_no",
+            f"file_size - bytes_before - sum(bytes) {so_far} AS bytes_left",
+        )
         .where(f"state = 1 OR {_HAS_CONTENT}")
+        .selectExpr("*", "ends[state] = 1 AND line_no = last_line_no AS cut_off")
         .selectExpr(
             "uri",
-            f"records_before + count_if(state = 0) {in_split} AS record_no",
-            "state = 0 AND ends[0] = 0 AS whole",
-            "split",
+            "record_no",
             "line_no",
-            "line",
+            "cut_off",
+            "state = 0 AND ends[0] = 0 AS whole",
+            f"{text} AS text",
         )
     )
-    # Only records of several lines are shuffled again.
-    parts = "sort_array(collect_list(struct(split, line_no, line))).line"
-    joined = (
-        numbered.where("NOT whole")
-        .groupBy("uri", "record_no")
-        .agg(F.expr(rf"array_join({parts}, '\n') AS record"))
-    )
-    return numbered.where("whole").selectExpr("uri", "record_no", "line AS record").union(joined)
 
 
 def _for_both_states(template: str) -> str:

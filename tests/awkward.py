@@ -172,8 +172,24 @@ def _inbox(random: Random) -> pa.Table:
     return pa.table({"file_path": list(files), "file_bytes": list(files.values())})
 
 
+def _downloads(random: Random, tables: dict[str, pa.Table]) -> pa.Table:
+    """The inbox with a file that broke off, and each lookup slightly edited in two files."""
+    files = dict(zip(*tables["inbox_files"].to_pydict().values()))
+    files["in/b/order_export04020000.xlsx.csv"] = '订单号,子订单号,省\r\n\r\n1,1,"甲\r\n省\r\n'.encode()
+    for lookup in LOOKUPS:
+        names = tables[lookup.name].column_names
+        rows = [row for row in tables[lookup.name].to_pylist() if random.random() < 0.9]
+        rows += _text_rows(random, lookup, 2, tuple(names[len(lookup.fields) :]))
+        for number, part in enumerate((rows[:-4], rows[-5:])):
+            text = io.StringIO()
+            header = [*(lookup.headers_by_name.get(name, name) for name in names), "备注"]
+            csv.writer(text).writerows([header, *(row.values() for row in part)])
+            files[f"lists/{lookup.keyword}_{number}.csv"] = text.getvalue().encode()
+    return pa.table({"file_path": list(files), "file_bytes": list(files.values())})
+
+
 def write_awkward_folder(folder: Path, seed: int) -> str:
-    """Write all twelve tables and return the folder."""
+    """Write all thirteen tables and return the folder."""
     random = Random(seed)
     tables = {"inbox_files": _inbox(random)}
     for export, stored, waiting in zip(EXPORTS, (600, 300, 150), (30, 20, 15)):
@@ -184,6 +200,7 @@ def write_awkward_folder(folder: Path, seed: int) -> str:
         rows = _text_rows(random, lookup, count, extra)
         schema = pa.schema({name: pa.string() for name in rows[0]})
         tables[lookup.name] = pa.Table.from_pylist(rows, schema)
+    tables["download_files"] = _downloads(random, tables)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

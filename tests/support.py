@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermart.schemas import EXPORTS, FILE_ORDER, MISSING_TOKENS, Export
+from ordermart.schemas import EXPORTS, FILE_ORDER, MISSING_TOKENS, Dataset
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -97,13 +97,13 @@ def read_csv_folder(folder: Path) -> list[dict[str, str]]:
 
 
 def inbox_records(
-    data_dir: str | Path, keyword: str, encoding: str = "utf-8-sig"
+    data_dir: str | Path, keyword: str, encoding: str = "utf-8-sig", archive: str = "inbox_files"
 ) -> dict[str, list[list[str]]]:
     """The records of each archived file that matches a keyword, by path."""
     return {
         path: parse_csv(content, encoding)
         for path, content in _tuples(
-            pq.read_table(f"{data_dir}/inbox_files.parquet"), ["file_path", "file_bytes"]
+            pq.read_table(f"{data_dir}/{archive}.parquet"), ["file_path", "file_bytes"]
         )
         if keyword in path.rpartition("/")[2]
         and ".csv" in path.rpartition("/")[2]
@@ -111,30 +111,68 @@ def inbox_records(
     }
 
 
-def named_cells(header: Sequence[str], record: Sequence[str]) -> dict[str, str]:
+def named_cells(
+    header: Sequence[str], record: Sequence[str], meanings: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """A record's cells that have a value, by cleaned header name; the first of a name counts."""
     cells: dict[str, str] = {}
-    for name, cell in zip(header, record):
-        cells.setdefault(re.sub("[ '\"]", "", name), cell)
+    for written, cell in zip(header, record):
+        name = re.sub("[ '\"]", "", written)
+        cells.setdefault((meanings or {}).get(name, name), cell)
     return {name: cell for name, cell in cells.items() if cell not in MISSING_TOKENS}
 
 
-def inbox_as_export(data_dir: str | Path, export: Export) -> pa.Table:
-    """The archived files of an export in the shape of its table, read without Spark."""
+def files_as_table(files: Mapping[str, list], dataset: Dataset, columns: Sequence[str]) -> pa.Table:
+    """The records of ``inbox_records`` as a table, with all further cells as one, ``added``."""
     rows = []
-    for path, records in inbox_records(data_dir, export.keyword).items():
+    for path, records in files.items():
         folder, _, name = path.rpartition("/")
         for position, record in enumerate(records[1:], start=1):
+            cells = named_cells(records[0], record, dataset.names_by_header)
+            added = [item for item in cells.items() if item[0] not in columns]
             lineage = dict(zip(FILE_ORDER, (folder, name, position)))
-            rows.append({**named_cells(records[0], record), **lineage})
-    types = {name: pa.string() for name in (*FILE_ORDER, *export.columns)}
+            rows.append({**cells, **lineage, "added": repr(added) if added else None})
+    types = {name: pa.string() for name in (*FILE_ORDER, *columns, "added")}
     return pa.Table.from_pylist(rows, pa.schema({**types, "source_seq": pa.int64()}))
 
 
-def inbox_database(data_dir: str) -> duckdb.DuckDBPyConnection:
+def replace_table(connection: duckdb.DuckDBPyConnection, name: str, rows: pa.Table) -> None:
+    connection.execute(f"DROP VIEW {name}")
+    connection.register(name, rows)
+
+
+def inbox_database(
+    data_dir: str, added_count: bool = True, archive: str = "inbox_files"
+) -> duckdb.DuckDBPyConnection:
     """A database in which the archived files take the place of the export tables."""
     connection = database_of(data_dir)
     for export in EXPORTS:
-        connection.execute(f"DROP VIEW {export.name}")
-        connection.register(export.name, inbox_as_export(data_dir, export))
+        files = inbox_records(data_dir, export.keyword, archive=archive)
+        rows = files_as_table(files, export, export.columns)
+        replace_table(connection, export.name, rows if added_count else rows.drop("added"))
     return connection
+
+
+def use_lookup_files(connection: duckdb.DuckDBPyConnection, data_dir: str, lookup: Dataset) -> None:
+    """Put a lookup's downloaded files in place of its table; equal rows of two files both stay."""
+    columns = connection.table(lookup.name).columns
+    files = inbox_records(data_dir, lookup.keyword, archive="download_files")
+    rows = [
+        {**row, "added": repr((row["source_dir"], row["source_file"], row["added"]))}
+        for row in files_as_table(files, lookup, columns).to_pylist()
+        if any(row[name] for name in (*columns, "added"))
+    ]
+    schema = pa.schema(dict.fromkeys([*columns, "added"], pa.string()))
+    replace_table(connection, lookup.name, pa.Table.from_pylist(rows, schema))
+
+
+def data_folder(folder: Path, source: str, **replaced: DataFrame | str) -> str:
+    """A data folder with the tables of ``source``, but some from frames or other folders."""
+    folder.mkdir(parents=True)
+    for path in Path(source).glob("*.parquet"):
+        rows = replaced.get(path.stem, source)
+        if isinstance(rows, DataFrame):
+            rows.write.parquet(str(folder / path.name))
+        else:
+            (folder / path.name).symlink_to(Path(rows) / path.name)
+    return str(folder)

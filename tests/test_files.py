@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -12,21 +15,29 @@ from hypothesis import strategies as st
 from ordermart.errors import NoMatchingFilesError
 from ordermart.expected import expected_sql
 from ordermart.plans import inbox, loads
-from ordermart.schemas import ORDERS, REFUNDS, SETTLEMENTS
+from ordermart.schemas import EXPORTS, LOOKUPS, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import temporary_settings
 from ordermart.sources.catalog import restore_inbox
-from ordermart.sources.csv_files import read_dataset, read_written_csv, scan_csv, write_csv
+from ordermart.sources.csv_files import (
+    open_csv_files,
+    read_dataset,
+    read_written_csv,
+    scan_csv,
+    write_csv,
+)
 from ordermart.sources.downloads import find_files, unpack_files
-from ordermart.sources.records import CsvRecords
 from ordermart.streaming.ingest import stream_file_ingest
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    database_of,
+    files_as_table,
     frame,
     inbox_database,
     inbox_records,
     named_cells,
     parse_csv,
+    replace_table,
     rows_of,
     write_files,
 )
@@ -82,7 +93,8 @@ def test_header_drift(spark, data_dir):
 
 def test_order_load_from_files(spark, data_dir):
     loaded = loads.load_orders_from_files(spark, data_dir)
-    assert_matches_sql(loaded, inbox_database(data_dir), expected_sql("load_orders"))
+    connection = inbox_database(data_dir, added_count=False)
+    assert_matches_sql(loaded, connection, expected_sql("load_orders"))
 
 
 def test_affiliate_load_from_files(spark, data_dir):
@@ -108,47 +120,106 @@ def test_ledger_of_watched_files(spark, data_dir):
     assert_matches_sql(stream_file_ingest(spark, data_dir), inbox_database(data_dir), ledger)
 
 
-BOTH_WAYS = pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["split", "whole"])
+def test_archived_refunds_join_the_current_ones(spark, data_dir):
+    connection, expected = database_of(data_dir), []
+    for keyword, encoding, titles in ((REFUNDS.keyword, "utf-8-sig", 0), ("archive", "gbk", 2)):
+        files = inbox_records(data_dir, keyword, encoding)
+        files = {path: records[titles:] for path, records in files.items()}
+        replace_table(connection, REFUNDS.name, files_as_table(files, REFUNDS, REFUNDS.columns))
+        expected += connection.execute(expected_sql("load_refunds")).fetchall()
+    assert_rows(loads.backfill_archived_refunds(spark, data_dir), expected)
+
+
+def damage_by_python(path: str, content: bytes) -> list[tuple]:
+    # A further record is swallowed by the last one if that was left open.
+    cut_off = len(parse_csv(content + b"\nend")) == len(parse_csv(content))
+    reader = csv.reader(io.StringIO(content.decode("utf-8-sig", "replace"), newline="\n"))
+    ends = [(record, reader.line_num) for record in reader]
+    records = [(record, end + 1) for (record, _), (_, end) in zip(ends, [(0, 0), *ends]) if record]
+    found = []
+    for seq, (record, line_no) in enumerate(records):
+        sizes = len(record), len(records[0][0])
+        problems = {
+            "short": sizes[0] < sizes[1],
+            "surplus": sizes[0] > sizes[1],
+            "undecodable": "\uFFFD" in "".join(record),
+            "cut_off": cut_off and seq == len(records) - 1,
+        }
+        found += [(path, seq, name, line_no, *sizes) for name in filter(problems.get, problems)]
+    return found
+
+
+def test_damaged_records(spark, data_dir):
+    contents = dict(zip(*pq.read_table(f"{data_dir}/download_files.parquet").to_pydict().values()))
+    paths = {
+        path
+        for dataset in (*EXPORTS, *LOOKUPS)
+        for path in inbox_records(data_dir, dataset.keyword, archive="download_files")
+    }
+    expected = [row for path in paths for row in damage_by_python(path, contents[path])]
+    assert len({row[2] for row in expected}) == 4
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        assert_rows(inbox.damaged_file_records(spark, data_dir), expected)
 
 
-@BOTH_WAYS
-def test_random_text_gives_the_records_of_pythons_reader(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", [37, 10**8], ids=["many splits", "one split"])
+def test_random_text_gives_the_records_of_pythons_reader(spark, tmp_path, split_bytes):
     random = Random(1)
-    pieces = ["a", "中", ",", ",", '"', '"', '""', " ", "\\", "\n", "\n", "\r\n"]
-    files = {f"{number}.csv": "".join(random.choices(pieces, k=400)) + "z" for number in range(8)}
+    pieces = ["a", "中", ",", ",", '"', '"', '""', " ", "\\", "\n", "\n", "\r\n", "#", "\0", "\t"]
+    files = {f"{number}.csv": "".join(random.choices(pieces, k=400)) for number in range(8)}
     parsed = {name: parse_csv(text.encode()) for name, text in files.items()}
 
-    def named(headers):
-        return headers.selectExpr("*", "substring_index(uri, '/', -1) AS name")
-
-    # Splits this short put borders everywhere, also inside quoted cells.
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 37}):
-        root = write_files(tmp_path, files)
-        records = CsvRecords(spark, [root], {}, header_row=2, whole_file_bytes=whole_file_bytes)
+    # Short splits put borders everywhere, also inside quoted cells.
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = open_csv_files(spark, write_files(tmp_path, files), [""], header_row=2)
     assert_rows(
-        named(records.headers()).select("name", "header"),
+        found.headers.select("source_file", "header"),
         [(name, rows[2]) for name, rows in parsed.items()],
     )
     assert_rows(
-        records.rows(named).select("name", "source_seq", "cells"),
-        [(name, *row) for name, rows in parsed.items() for row in enumerate(rows[3:], start=1)],
+        found.records.selectExpr("substring_index(uri, '/', -1)", "source_seq", "cells"),
+        [(name, *row) for name, rows in parsed.items() for row in enumerate(rows, start=-2)],
+    )
+
+
+def test_a_file_cut_off_anywhere_keeps_its_last_cell_as_written(spark, tmp_path):
+    text = 'a,b\r\n1,"two\r\n\r\n""lines""\n"\r\n'
+    files = {
+        f"{end}{len(mark)}.csv": mark + text[:end]
+        for end in range(1, len(text) + 1)
+        for mark in ("", "\uFEFF")
+    }
+    records = open_csv_files(spark, write_files(tmp_path, files), [""]).records
+    assert_rows(
+        records.selectExpr("substring_index(uri, '/', -1)", "cells"),
+        [(name, row) for name, content in files.items() for row in parse_csv(content.encode())],
     )
 
 
 @pytest.mark.parametrize("form", [{"keyword": "维权"}, {"keyword": "archive", "encoding": "GBK"}])
-def test_large_and_small_files_are_read_alike(spark, awkward_data, form):
+def test_files_are_read_alike_in_one_split_or_several(spark, many_partitions, awkward_data, form):
     root = restore_inbox(spark, awkward_data)
-    mixed = scan_csv(spark, root, whole_file_bytes=2500, **form)
-    assert "Union" in mixed._jdf.queryExecution().logical().toString()
-    assert_rows(mixed, rows_of(scan_csv(spark, root, **form)))
+    with temporary_settings(many_partitions, {"spark.sql.files.maxPartitionBytes": 1500}):
+        split = scan_csv(many_partitions, root, **form)
+    assert_rows(split, rows_of(scan_csv(spark, root, **form)))
 
 
-@BOTH_WAYS
-def test_a_very_long_cell_is_read_whole(spark, tmp_path, whole_file_bytes):
+def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     cell = 'say "hi",\n' * 3000 + '"' * 50_000
     root = write_files(tmp_path, {"k.csv": 'a,b\n"' + cell.replace('"', '""') + '",end\n\r\n\n'})
-    rows = scan_csv(spark, root, "k", whole_file_bytes=whole_file_bytes)
-    assert rows_of(rows, "a", "b") == [(cell, "end")]
+    assert rows_of(scan_csv(spark, root, "k"), "a", "b") == [(cell, "end")]
+
+
+def test_there_may_be_any_number_of_columns(spark, tmp_path):
+    names = {f"k{n}.csv": [f"c{n}_{at}" for at in range(width)] for n, width in enumerate([64, 2100])}
+    files = {
+        path: ",".join(own) + "\n" + ",".join(f'"{name},"' for name in own)
+        for path, own in names.items()
+    }
+    found = open_csv_files(spark, write_files(tmp_path, files), ["k"]).cleaned()
+    expected = [(path, 1, name, f"{name},") for path, own in names.items() for name in own]
+    assert_rows(found.cells(), expected)
+    assert_rows(found.table().select("c0_63", "c1_2099"), [("c0_63,", None), (None, "c1_2099,")])
 
 
 def test_the_wide_table_aligns_columns_by_cleaned_name(spark, tmp_path):
@@ -168,7 +239,7 @@ def test_chinese_and_english_headers_mean_the_same_columns(spark, tmp_path):
 
 
 def test_which_files_match(spark, tmp_path):
-    matching = {"维权.csv.bak": "x", "a/b/c/x.csv.维权": "xy", "维权 +%.csv": ""}
+    matching = {"维权.csv.bak": "x", "a/b/c/d/e/x.csv.维权": "xy", "维权 +%.csv": ""}
     others = ["维权.CSV", "_维权.csv", ".a/维权.csv", "_a=b/维权.csv", "维权/a.csv"]
     root = write_files(tmp_path, {**matching, **dict.fromkeys(others, "x")})
     assert_rows(
@@ -205,3 +276,10 @@ def test_written_text_comes_back_unchanged(spark, tmp_path_factory, rows):
     assert_rows(read_written_csv(spark, str(folder), schema), rows)
     records = [row for path in folder.glob("*.csv") for row in parse_csv(path.read_bytes())[1:]]
     assert_rows([[cell or None for cell in record] for record in records], rows)
+
+
+def test_numbers_are_written_as_plain_unrounded_decimals(spark, tmp_path):
+    texts = ["12345678.9", "0.0005", "-10000000.0", "0.30000000000000004", f"0.{'0' * 299}1", "1.5"]
+    write_csv(frame(spark, "amount double", zip(map(float, texts))), str(tmp_path / "out"))
+    files = (tmp_path / "out").glob("*.csv")
+    assert_rows([row for path in files for row in parse_csv(path.read_bytes())[1:]], zip(texts))
