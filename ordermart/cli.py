@@ -22,12 +22,13 @@ from ordermart.plans.export import run_export
 from ordermart.plans.inbox import header_drift, stop_on_missing_columns
 from ordermart.plans.loads import LoadOptions, Warehouse
 from ordermart.plans.refresh import publish_mart, refresh_from_downloads
-from ordermart.schemas import EXPORTS, LOOKUPS, ORDERS, REFUNDS, SETTLEMENTS
+from ordermart.schemas import EXPORTS, LOOKUPS, MISSING_TOKENS, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import build_session
-from ordermart.sources.csv_files import read_dataset, write_csv
+from ordermart.sources.csv_files import CsvForm, open_dataset, write_csv
 from ordermart.sources.database import Database, DatabaseTable
 from ordermart.sources.downloads import watch_files
 from ordermart.streaming.ingest import SettlementIngest
+from ordermart.workspace import scratch
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -41,21 +42,34 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of tables, such as a warehouse"},
     "name": {"help": "a query, as 'list' shows them"},
     "table": {"help": "name of the table in the database"},
-    "store": {"choices": list(_STORES), "help": "the store to begin"},
+    "store": {"choices": list(_STORES), "help": "one of the three stores"},
     "--year": {"type": int, "default": date.today().year, "help": "year of the downloads"},
     "--strict": {"action": "store_true", "help": "stop on a malformed value or absent column"},
     "--pad-failed-fetches": {"action": "store_true", "help": "fill them from the row above"},
     "--label": {"help": "name of this run; give it again to resume a stopped run"},
+    "--keyword": {"help": "what the names of the files contain, if not the usual word"},
+    "--encoding": {"default": "utf-8", "help": "encoding of the exports, such as GBK"},
+    "--header-row": {"type": int, "default": 0, "help": "records that precede their header"},
+    "--missing-token": {"action": "append", "help": "a cell that means null, instead of the usual"},
     "--chinese-headers": {"action": "store_true", "help": "name columns and reports in Chinese"},
     "--jdbc-url": {"help": "JDBC address of the database that holds the stores"},
     "--jdbc-properties": {"type": Path, "help": "JSON file with the login and other properties"},
+    "--table-name": {
+        "action": "append",
+        "nargs": 2,
+        "default": [],
+        "metavar": ("STORE", "TABLE"),
+        "help": "the database table that holds a store",
+    },
+    "--split": {"action": "append", "metavar": "SQL", "help": "a condition for one task's rows"},
     "--csv": {"help": "new folder to write the result to; without it, the first rows are shown"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "--once": {"action": "store_true", "help": "load what is there now, then stop"},
 }
-_CLEANING = ("--year", "--strict", "--pad-failed-fetches")
+_FORM = ("--encoding", "--header-row", "--missing-token")
+_CLEANING = ("--year", "--strict", "--pad-failed-fetches", *_FORM)
 _DATABASE = ("--jdbc-url", "--jdbc-properties")
-_WAREHOUSE = ("downloads", "warehouse", "--label", *_DATABASE)
+_WAREHOUSE = ("downloads", "warehouse", "--label", *_DATABASE, "--table-name")
 
 
 def find_queries() -> dict[str, Query]:
@@ -90,7 +104,9 @@ def _parameter(function: Query, setting: str) -> tuple[str, object]:
 
 
 def _options(args: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(args.year, args.strict, args.pad_failed_fetches, args.label)
+    tokens = args.missing_token or MISSING_TOKENS
+    form = CsvForm(getattr(args, "keyword", None), args.encoding, args.header_row, tokens)
+    return LoadOptions(args.year, args.strict, args.pad_failed_fetches, args.label, form)
 
 
 def _database(args: argparse.Namespace) -> Database | None:
@@ -108,7 +124,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, _database(args))
+    table_names = dict(args.table_name)
+    if unknown := table_names.keys() - _STORES.keys():
+        raise OrderMartError(f"{min(unknown)!r} is none of the stores: {', '.join(_STORES)}")
+    return Warehouse(build_session(), args.warehouse, _database(args), table_names)
 
 
 def check_downloads(args: argparse.Namespace) -> None:
@@ -128,13 +147,18 @@ def load_orders(args: argparse.Namespace) -> None:
 
 def load_affiliates(args: argparse.Namespace) -> None:
     """Append the settlement and refund files to their stores."""
-    options = LoadOptions(strict=args.strict, label=args.label)
-    _warehouse(args).load_files(args.downloads, [SETTLEMENTS, REFUNDS], options)
+    _warehouse(args).load_files(args.downloads, [SETTLEMENTS, REFUNDS], _options(args))
+
+
+def load(args: argparse.Namespace) -> None:
+    """Append the files of one store, which may have another keyword, as archives do."""
+    _warehouse(args).load_files(args.downloads, [_STORES[args.store]], _options(args))
 
 
 def build_mart(args: argparse.Namespace) -> None:
     """Publish the mart and its reports from the stores and the lookup files."""
-    publish_mart(_warehouse(args), args.downloads, args.label, args.chinese_headers)
+    options = LoadOptions(strict=args.strict, label=args.label)
+    publish_mart(_warehouse(args), args.downloads, options, args.chinese_headers)
 
 
 def refresh(args: argparse.Namespace) -> None:
@@ -144,10 +168,12 @@ def refresh(args: argparse.Namespace) -> None:
 
 def export_orders(args: argparse.Namespace) -> None:
     """Publish one deduplicated, sorted export of the order files."""
-    rows = read_dataset(build_session(), args.downloads, ORDERS, keep_unknown=True)
-    if args.strict:
-        stop_on_missing_columns(rows.sparkSession, args.downloads, ORDERS)
-    run_export(rows, args.output, _options(args), args.chinese_headers)
+    spark, options = build_session(), _options(args)
+    with scratch(spark):
+        files = open_dataset(spark, args.downloads, ORDERS, options.form)
+        if args.strict:
+            stop_on_missing_columns(files, ORDERS)
+        run_export(files.table(ORDERS.columns), args.output, options, args.chinese_headers)
 
 
 def import_table(args: argparse.Namespace) -> None:
@@ -158,7 +184,8 @@ def import_table(args: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), args.warehouse)
     if warehouse.store(export).exists():
         raise OrderMartError(f"{args.warehouse} already has a table {args.store}")
-    warehouse.start_with(DatabaseTable(warehouse.spark, database, args.table).read(), export)
+    table = DatabaseTable(warehouse.spark, database, args.table, args.split)
+    warehouse.take_over(table.read(), export)
 
 
 def watch_settlements(args: argparse.Namespace) -> None:
@@ -189,14 +216,15 @@ def list_queries(args: argparse.Namespace) -> None:
 _COMMANDS = {
     "check-downloads": (check_downloads, ["downloads", "--csv"]),
     "load-orders": (load_orders, [*_WAREHOUSE, *_CLEANING]),
-    "load-affiliates": (load_affiliates, [*_WAREHOUSE, "--strict"]),
-    "build-mart": (build_mart, [*_WAREHOUSE, "--chinese-headers"]),
+    "load-affiliates": (load_affiliates, [*_WAREHOUSE, *_CLEANING]),
+    "load": (load, [*_WAREHOUSE, "store", "--keyword", *_CLEANING]),
+    "build-mart": (build_mart, [*_WAREHOUSE, "--strict", "--chinese-headers"]),
     "refresh": (refresh, [*_WAREHOUSE, *_CLEANING, "--chinese-headers"]),
     "export-orders": (
         export_orders,
         ["downloads", "output", "--label", *_CLEANING, "--chinese-headers"],
     ),
-    "import-table": (import_table, ["table", "warehouse", "store", *_DATABASE]),
+    "import-table": (import_table, ["table", "warehouse", "store", *_DATABASE, "--split"]),
     "watch-settlements": (watch_settlements, ["downloads", "warehouse", "--once"]),
     "query": (query, ["name", "data_dir", "--set", "--csv"]),
     "list": (list_queries, []),

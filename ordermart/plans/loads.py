@@ -8,7 +8,7 @@ line, and append. Whatever is rejected or unreadable is written to a quarantine
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -24,17 +24,19 @@ from ordermart.operators.cleaning import (
     pad_marker,
     parse_and_report,
     require_columns,
+    union_by_name,
 )
+from ordermart.operators.joins import not_matching
 from ordermart.operators.latest import latest_per_key
 from ordermart.plans.current import LINE, net_settlements
 from ordermart.plans.inbox import stop_on_missing_columns
 from ordermart.schemas import EXPORTS, FILE_ORDER, ORDERS, REFUNDS, SETTLEMENTS, Export
 from ordermart.session import run_together
 from ordermart.sources.catalog import DEFAULT_YEAR, Stores, conform_store, read_table, restore_inbox
-from ordermart.sources.csv_files import read_dataset
+from ordermart.sources.csv_files import Added, CsvForm, open_dataset
 from ordermart.sources.database import Database, DatabaseTable, default_database, overlong_columns
-from ordermart.sources.tables import ParquetTable, Store
-from ordermart.workspace import checkpoint, new_folder
+from ordermart.sources.tables import ParquetTable, Store, content_label, label_of
+from ordermart.workspace import checkpoint, new_folder, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -56,18 +58,22 @@ class LoadOptions:
     folder that spans several years. ``strict`` stops on a malformed value, or a column that a file
     lacks, instead of reading null. ``pad_failed_fetches`` fills a failed fetch from the row above
     instead of nulling it. A load with a ``label`` happens once per table, however often it starts.
+    ``form`` describes the files, and ``added`` says whether records that differ only in columns
+    which a file adds count as different.
     """
 
     year: int | Column = field(default_factory=lambda: date.today().year)
     strict: bool = False
     pad_failed_fetches: bool = False
     label: str | None = None
+    form: CsvForm = field(default_factory=CsvForm)
+    added: Added = Added.COMPARE
 
 
 def clean_export(rows: DataFrame, export: Export, options: LoadOptions) -> DataFrame:
     """Cleaned text rows without failed fetches, with ``shop`` and any ``downloaded_at``."""
     require_columns(rows, [*FILE_ORDER, *export.kept_kinds], export.name)
-    cleaned = clean_rows(rows)
+    cleaned = clean_rows(rows, options.form.missing_tokens)
     if export.snapshots:
         cleaned = pad_marker(cleaned) if options.pad_failed_fetches else clear_marker(cleaned)
         cleaned = cleaned.withColumn("downloaded_at", download_time(options.year))
@@ -140,6 +146,14 @@ def run_load(
     store_checked(checked, export, table, quarantine, options.label)
 
 
+def _check_lengths(rows: DataFrame) -> DataFrame:
+    """Typed rows as ``check_export`` gives them, with a ``rejection`` for over-long text."""
+    too_long = overlong_columns(rows.drop(*FILE_ORDER))
+    reason = F.concat(F.lit("over-long text in "), F.get(too_long, 0))
+    no_cells = F.array().cast("array<struct<column_name: string, problem: string, cell: string>>")
+    return checkpoint(rows.withColumns({"rejection": reason, "malformed": no_cells}))
+
+
 def store_checked(
     checked: DataFrame, export: Export, table: Store, quarantine: ParquetTable, label: str | None
 ) -> None:
@@ -150,9 +164,7 @@ def store_checked(
     """
     accepted, entries = accepted_rows(checked, export), quarantine_entries(checked, export)
     if table.limits_text:
-        reason = F.concat(F.lit("over-long text in "), F.get(overlong_columns(accepted), 0))
-        no_cells = F.array().cast(checked.schema["malformed"].dataType)
-        measured = checkpoint(accepted.withColumns({"rejection": reason, "malformed": no_cells}))
+        measured = _check_lengths(accepted)
         accepted = measured.where("rejection IS NULL")
         entries = entries.unionByName(quarantine_entries(measured, export))
 
@@ -176,15 +188,25 @@ class Warehouse:
     """Where loads go: the stores as Parquet in ``folder`` or in a ``database``.
 
     Quarantine tables are always in the folder. With Parquet stores it is also a data folder.
+    ``table_names`` gives a store another name in the database, such as that of an existing table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: Database | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: Database | None = None,
+        table_names: Mapping[str, str] | None = None,
+    ):
         self.spark, self.folder, self.database = spark, folder, database
         self.mart_folder = f"{folder}/mart"
+        self._table_names = table_names or {}
 
     def store(self, export: Export) -> Store:
         if self.database:
-            return DatabaseTable(self.spark, self.database, export.store)
+            name = self._table_names.get(export.store, export.store)
+            headers = {each.name: each.header for each in export.store_fields}
+            return DatabaseTable(self.spark, self.database, name, headers=headers)
         return ParquetTable(self.spark, f"{self.folder}/{export.store}.parquet")
 
     def quarantine(self, export: Export) -> ParquetTable:
@@ -203,13 +225,30 @@ class Warehouse:
             raise OrderMartError(f"No orders have been loaded into the warehouse {self.folder}")
         return Stores(*map(self.read, EXPORTS))
 
-    def start_with(self, table: DataFrame, export: Export) -> None:
-        """Begin a store with a copy of an existing table, unless it has been begun already."""
+    def take_over(self, table: DataFrame, export: Export, label: str = "starting-rows") -> None:
+        """Copy the rows of an existing table that the store lacks into it, once per label.
+
+        A new store keeps their ids; in any other they come after its own rows, in their order.
+        """
         store = self.store(export)
-        if not store.exists():
-            rows = conform_store(table, export)
-            require_columns(rows, export.store_columns, export.store)
-            store.append(rows.selectExpr("row_id", *export.store_columns), "starting-rows")
+        if store.has(label):
+            return
+        rows = conform_store(table, export)
+        require_columns(rows, export.store_columns, export.store)
+        rows = rows.selectExpr("row_id", *export.store_columns)
+        if store.limits_text:
+            place = ["'' AS source_dir", f"'{export.store}' AS source_file", "row_id AS source_seq"]
+            measured = _check_lengths(rows.selectExpr("*", *place))
+            self.quarantine(export).append(quarantine_entries(measured, export), label)
+            rows = measured.where("rejection IS NULL").select(*rows.columns)
+        if store.exists():
+            digest = f"unhex(sha2(to_json(struct({quote_all(export.store_columns)})), 256)) AS _row"
+            new = not_matching(
+                rows.selectExpr("*", digest), self.read(export).selectExpr(digest), ["_row"]
+            )
+            row_id = f"{store.last_row_id() + 1:d}L + monotonically_increasing_id() AS row_id"
+            rows = new.orderBy("row_id").selectExpr(row_id, *export.store_columns)
+        store.append(rows, label)
 
     def load(self, rows: DataFrame, export: Export, options: LoadOptions) -> None:
         """Load text rows; see ``run_load``."""
@@ -221,17 +260,19 @@ class Warehouse:
         Nothing is written unless every export has files. With a label, a restart reads only the
         files of the loads that are still open.
         """
-        waiting = {
-            export: read_dataset(self.spark, root, export)
-            for export in exports
-            if not self.store(export).has(options.label)
-            or not self.quarantine(export).has(options.label)
-        }
-        if options.strict:
-            for export in waiting:
-                stop_on_missing_columns(self.spark, root, export)
-        for export, rows in waiting.items():
-            self.load(rows, export, options)
+        with scratch(self.spark):
+            waiting = {
+                export: open_dataset(self.spark, root, export, options.form)
+                for export in exports
+                if not self.store(export).has(options.label)
+                or not self.quarantine(export).has(options.label)
+            }
+            if options.strict:
+                for export, files in waiting.items():
+                    stop_on_missing_columns(files, export)
+            for export, files in waiting.items():
+                rows = files.table(export.columns, options.added, options.form.missing_tokens)
+                self.load(rows, export, options)
 
 
 def waiting_rows(spark: SparkSession, data_dir: str, export: Export, year: int) -> DataFrame:
@@ -284,20 +325,65 @@ def load_orders_from_files(
 ) -> DataFrame:
     """Load the order files of the download folder and return the order store."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
-    warehouse.load_files(restore_inbox(spark, data_dir), [ORDERS], LoadOptions(year))
+    options = LoadOptions(year, added=Added.DROP)
+    warehouse.load_files(restore_inbox(spark, data_dir), [ORDERS], options)
     return warehouse.read(ORDERS).drop("row_id")
 
 
+def _inbox_label(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """A label that follows the inbox's content. A folder of its own has seen no run before."""
+    return content_label(read_table(spark, data_dir, "inbox_files")) if output else "first"
+
+
 def load_affiliate_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, label: str = "inbox"
+    spark: SparkSession, data_dir: str, output: str | None = None, label: str | None = None
 ) -> DataFrame:
-    """Load the settlement files, then the refund files, and return what is owed per line."""
+    """Load the settlement files, then the refund files, and return what is owed per line.
+
+    Without a ``label``, a run on the same files resumes the last one, and new files start another.
+    """
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
-    root = restore_inbox(spark, data_dir)
-    warehouse.load_files(root, [SETTLEMENTS, REFUNDS], LoadOptions(label=label))
+    options = LoadOptions(label=label or _inbox_label(spark, data_dir, output))
+    warehouse.load_files(restore_inbox(spark, data_dir), [SETTLEMENTS, REFUNDS], options)
     return net_settlements(warehouse.read(SETTLEMENTS), warehouse.read(REFUNDS))
 
 
+def backfill_archived_refunds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    keyword: str = "archive",
+    header_row: int = 2,
+    encoding: str = "GBK",
+) -> DataFrame:
+    """Load the current refund files, then the archived ones, into one store; return its rows."""
+    warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
+    root, content = restore_inbox(spark, data_dir), _inbox_label(spark, data_dir, output)
+    for form in (CsvForm(), CsvForm(keyword, encoding, header_row)):
+        warehouse.load_files(root, [REFUNDS], LoadOptions(label=label_of(content, form), form=form))
+    return warehouse.read(REFUNDS).drop("row_id")
+
+
+def stored_versions(stores: Stores) -> DataFrame:
+    """Every row of the three stores, with its ids, the time of its version and its main amount."""
+    versions = {
+        "orders": ("downloaded_at", "amount_payable"),
+        "settlements": ("settled_at", "commission"),
+        "refunds": ("claim_completed_at", "returned_commission"),
+    }
+    return union_by_name(
+        rows.selectExpr(
+            f"'{dataset}' AS dataset",
+            "shop",
+            "order_id",
+            "sub_order_id",
+            f"{time} AS version_at",
+            f"{amount} AS amount",
+        )
+        for rows, (dataset, (time, amount)) in zip(stores, versions.items())
+    )
+
+
 def database_round_trip(
     spark: SparkSession,
     data_dir: str,

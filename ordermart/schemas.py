@@ -123,6 +123,10 @@ class Lookup(Dataset):
     keys: tuple[str, ...]
     extensible: bool = True
 
+    @property
+    def has_numbers(self) -> bool:
+        return any(kind is not Kind.TEXT for kind in self.kept_kinds.values())
+
 
 # The keywords and headers below are those of the marketplace's files and the shops' lists.
 ORDERS = Export(

@@ -1,27 +1,35 @@
 """The inputs of the jobs, by name.
 
 A *data folder* holds one Parquet table ``<name>.parquet`` per input: the three stores, the three
-exports that wait to be loaded, the five lookups, and ``inbox_files``, an archived download folder.
-A job reads only those that it needs.
+exports that wait to be loaded, the five lookups, and two archived download folders: ``inbox_files``
+with exports, and ``download_files`` with lookups too. A job reads only those that it needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.errors import MalformedValuesError
 from ordermart.functions.cells import parse_cell
-from ordermart.functions.quoting import quote_all
-from ordermart.operators.cleaning import clean_rows, parse_columns, require_columns
+from ordermart.functions.quoting import literal, quote_all
+from ordermart.operators.cleaning import (
+    clean_rows,
+    parse_and_report,
+    parse_columns,
+    require_columns,
+    union_by_name,
+)
 from ordermart.schemas import EXPORTS, FILE_ORDER, LOOKUPS, Export, Kind, Lookup
 from ordermart.session import run_together
 from ordermart.sources.csv_files import read_dataset
 from ordermart.sources.downloads import unpack_files
 from ordermart.sources.tables import ParquetTable
-from ordermart.workspace import new_folder
+from ordermart.workspace import new_folder, scratch
 
 # The year assumed for the downloads of a data folder, as their names hold none.
 DEFAULT_YEAR = 2024
@@ -91,31 +99,70 @@ def prepare_lookup(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return typed.drop(*FILE_ORDER, *(field.name for field in lookup.fields if not field.kept))
 
 
+def malformed_cells(texts: Mapping[Lookup, DataFrame]) -> DataFrame:
+    """The cells of uncleaned lookups that ``prepare_lookup`` cannot read, with their row's key."""
+
+    def findings(lookup: Lookup, rows: DataFrame) -> DataFrame:
+        require_columns(rows, lookup.kept_kinds, lookup.name)
+        first, second, *_ = *lookup.keys, "string(NULL)"
+        return parse_and_report(clean_rows(rows), lookup.kept_kinds).selectExpr(
+            f"{literal(lookup.name)} AS lookup",
+            f"{first} AS key_1",
+            f"{second} AS key_2",
+            "inline(malformed)",
+        )
+
+    return union_by_name(findings(*entry) for entry in texts.items() if entry[0].has_numbers)
+
+
+def stop_on_malformed_lookups(texts: Mapping[Lookup, DataFrame], shown: int = 5) -> None:
+    """Raise, with a few examples, if ``malformed_cells`` finds any."""
+    lines = [
+        f"{row.lookup} {row.key_1!r}: {row.cell!r} in {row.column_name} is no {row.problem}"
+        for row in malformed_cells(texts).take(shown)
+    ]
+    if lines:
+        raise MalformedValuesError("\n  ".join(["Malformed lookup values, among them:", *lines]))
+
+
+def read_numeric_lookups(spark: SparkSession, data_dir: str) -> dict[Lookup, DataFrame]:
+    """The uncleaned text of the lookups that hold numbers."""
+    return {each: read_table(spark, data_dir, each.name) for each in LOOKUPS if each.has_numbers}
+
+
 def read_lookup(spark: SparkSession, data_dir: str, lookup: Lookup) -> DataFrame:
     return prepare_lookup(read_table(spark, data_dir, lookup.name), lookup)
 
 
-def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
+def read_lookups(spark: SparkSession, data_dir: str, strict: bool = False) -> Lookups:
+    """All five lookups. With ``strict``, a malformed number is an error instead of null."""
+    if strict:
+        stop_on_malformed_lookups(read_numeric_lookups(spark, data_dir))
     reads = (partial(read_lookup, spark, data_dir, lookup) for lookup in LOOKUPS)
     return Lookups(*run_together(spark, *reads))
 
 
 def import_lookups(
-    spark: SparkSession, root: str, data_dir: str, label: str | None = None
+    spark: SparkSession, root: str, data_dir: str, label: str | None = None, strict: bool = False
 ) -> Lookups:
-    """Copy the lookups from their CSV files below ``root`` into a data folder, and return them."""
+    """Copy the lookups from their CSV files below ``root`` into a data folder, and return them.
 
-    def copy(lookup: Lookup) -> None:
-        table = table_in(spark, data_dir, lookup.name)
-        if not table.has(label):
-            table.replace(read_dataset(spark, root, lookup, keep_unknown=True), label)
-
-    run_together(spark, *(partial(copy, lookup) for lookup in LOOKUPS))
+    With ``strict``, a malformed number stops this before anything is written.
+    """
+    tables = [table_in(spark, data_dir, lookup.name) for lookup in LOOKUPS]
+    if not all(table.has(label) for table in tables):
+        with scratch(spark):
+            reads = (partial(read_dataset, spark, root, lookup) for lookup in LOOKUPS)
+            texts = run_together(spark, *reads)
+            if strict:
+                stop_on_malformed_lookups(dict(zip(LOOKUPS, texts)))
+            copies = (partial(table.replace, rows, label) for table, rows in zip(tables, texts))
+            run_together(spark, *copies)
     return read_lookups(spark, data_dir)
 
 
-def restore_inbox(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the archived download folder of a data folder, and return where it now lies."""
+def restore_inbox(spark: SparkSession, data_dir: str, archive: str = "inbox_files") -> str:
+    """Unpack an archived download folder of a data folder, and return where it now lies."""
     root = new_folder(spark, "inbox")
-    unpack_files(read_table(spark, data_dir, "inbox_files"), root)
+    unpack_files(read_table(spark, data_dir, archive), root)
     return root

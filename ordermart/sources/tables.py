@@ -9,6 +9,7 @@ This needs a file system that renames folders atomically, and one writer per fol
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import uuid
@@ -18,19 +19,32 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.quoting import quote
+from ordermart.functions.quoting import quote, quote_all
 from ordermart.operators.cleaning import union_by_name
+from ordermart.operators.latest import latest_per_key
 from ordermart.sources.filesystem import FileSystem, escape_glob
 from ordermart.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-# Batches after which a table that streams write to is folded into one.
+# Batches after which a table that streams write to is considered for folding into one.
 COMPACT_AFTER = 50
 
 _BATCH_NAME = re.compile(r"batch-(\d+)-(full|more)-([\w.-]+)")
 
 
+def label_of(*parts: object) -> str:
+    """A label that is the same whenever the ``parts`` are."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
+def content_label(df: DataFrame) -> str:
+    """A label that changes with the columns and rows of a table, but not with their layout."""
+    nulls = ", ".join(f"{quote(name)} IS NULL" for name in df.columns)
+    hashes = f"sum(CAST(xxhash64({quote_all(df.columns)}, {nulls}) AS DECIMAL(28, 0)))"
+    return label_of(df.dtypes, *df.selectExpr("count(*)", hashes).first())
+
+
 class Store(Protocol):
     """What a load needs of the table that it appends to."""
 
@@ -85,6 +99,15 @@ class BatchFolder:
     def has(self, label: str | None) -> bool:
         return self.find(label) is not None
 
+    def label_for(self, content: str) -> str:
+        """The label under which ``content`` becomes the latest batch, or already is."""
+        labels = [batch.label for batch in self.batches()]
+        is_current = labels and labels[-1].rpartition("-")[0] == content
+        return labels[-1] if is_current else f"{content}-{len(labels) + 1}"
+
+    def size(self, batch: Batch) -> int:
+        return self._fs.size(batch.path)
+
     def next_number(self) -> int:
         return max((batch.number for batch in self.batches()), default=0) + 1
 
@@ -179,7 +202,12 @@ class KeyedTable:
     """A table whose rows are replaced key by key, at a cost that follows the size of the change.
 
     Changes are appended, and reading keeps the rows of each key's newest batch. A key may have
-    several rows and may be null. After ``compact_after`` batches the table is written afresh.
+    several rows and may be null. With ``newest_by``, a key has one row instead: its greatest by
+    those columns, in whichever batch. Files are sorted by ``sort_by``, so that a read with a
+    condition on it skips most of their pages.
+
+    Every ``compact_after`` batches the table is written afresh, but only if the changes have
+    outgrown what they change. Rewriting thus costs at most twice what was written.
     """
 
     def __init__(
@@ -188,10 +216,16 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        newest_by: Sequence[str] = (),
+        sort_by: str | None = None,
     ):
         self.keys = list(keys)
         self._log = ParquetTable(spark, path)
-        self._compact_after = compact_after
+        self._compact_after, self._newest_by, self._sort_by = compact_after, newest_by, sort_by
+
+    def labels(self) -> list[str]:
+        """The labels of all writes, oldest first."""
+        return [batch.label for batch in self._log.batches()]
 
     def exists(self) -> bool:
         return self._log.exists()
@@ -206,12 +240,12 @@ class KeyedTable:
 
         The earlier rows of the keys in ``also_clear`` go as well, even if no row replaces them.
         """
-        if len(self._log.live_batches()) >= self._compact_after:
+        if self._is_worth_compacting():
             self.compact()
         changes = rows.selectExpr("*", "false AS _cleared")
         if also_clear is not None:
-            cleared = also_clear.selectExpr(*map(quote, self.keys), "true AS _cleared")
-            changes = union_by_name([changes, cleared])
+            cleared = also_clear.selectExpr("*", "true AS _cleared")
+            changes = union_by_name([changes, cleared]).selectExpr(*map(quote, changes.columns))
         return self._visible(self._log.append(self._numbered(changes), label))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -223,14 +257,22 @@ class KeyedTable:
         """Fold all changes into one batch, so that reading needs no join."""
         self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, where: str = "true") -> DataFrame:
+        """The current rows, or those of them that meet the SQL condition ``where``.
+
+        It is applied to the stored changes, so it must hold for all that replaces or clears a row
+        for which it holds. Any condition on the keys does.
+        """
         live = self._log.live_batches()
-        log = self._log.read_batches(live)
-        if len(live) > 1:
+        log = self._log.read_batches(live).where(where)
+        if len(live) > 1 and self._newest_by:
+            log = latest_per_key(log, self.keys, [*self._newest_by, "_batch"])
+        elif len(live) > 1:
             # Only keys changed since the oldest batch are gathered, not those of the whole table.
-            key = f"struct({', '.join(map(quote, self.keys))})"
+            key = f"struct({quote_all(self.keys)})"
             changed = (
                 self._log.read_batches(live[1:])
+                .where(where)
                 .groupBy(F.expr(f"{key} AS _changed_key"))
                 .agg(F.expr("max(_batch) AS _changed_in"))
             )
@@ -238,7 +280,16 @@ class KeyedTable:
             log = log.join(changed, superseded, "left_anti")
         return self._visible(log)
 
+    def _is_worth_compacting(self) -> bool:
+        live = self._log.live_batches()
+        if not live or len(live) % self._compact_after:
+            return False
+        first, *changes = map(self._log.size, live)
+        return sum(changes) >= first
+
     def _numbered(self, changes: DataFrame) -> DataFrame:
+        if self._sort_by:
+            changes = changes.sortWithinPartitions(self._sort_by)
         return changes.selectExpr("*", f"{self._log.next_number()}L AS _batch")
 
     @staticmethod

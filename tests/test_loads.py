@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pytest
 
+from ordermart.cli import main
 from ordermart.errors import MalformedValuesError, MissingColumnsError, NoMatchingFilesError
 from ordermart.plans.current import net_settlements
 from ordermart.plans.export import run_export
-from ordermart.plans.loads import LoadOptions, Warehouse
+from ordermart.plans.loads import LoadOptions, Warehouse, load_affiliate_files
 from ordermart.schemas import FAILED_FETCH, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.sources.database import embedded_database
 from ordermart.sources.tables import BatchFolder
@@ -110,6 +111,40 @@ def test_the_affiliate_load_resumes_between_its_two_writes(spark, tmp_path, monk
     assert state() == ([2, 2], [("A1", 7)])
 
 
+def test_new_affiliate_files_are_loaded_into_a_used_folder_and_old_ones_are_not(spark, tmp_path):
+    for day in (1, 2):
+        files = {
+            "a/s/结算明细.csv": f"sub_order_id,affiliate,settled_at\nA{day},u,2024-6-1\n",
+            "a/s/维权.csv": "",
+        }
+        rows = [(path, text.encode()) for path, text in files.items()]
+        archive = frame(spark, "file_path string, file_bytes binary", rows)
+        archive.write.parquet(f"{tmp_path}/{day}/inbox_files.parquet")
+    for day in (1, 2, 2):
+        owed = load_affiliate_files(spark, f"{tmp_path}/{day}", f"{tmp_path}/out")
+    assert_rows(owed.select("sub_order_id"), [("A1",), ("A2",)])
+    assert Warehouse(spark, f"{tmp_path}/out").read(SETTLEMENTS).count() == 2
+
+
+def test_records_that_differ_only_in_an_added_column_are_both_loaded(spark, tmp_path):
+    notes = ["a", "b", "b", "", "--"]
+    text = "affiliate,settled_at,note\n" + "".join(f"u,2024-6-1,{note}\n" for note in notes)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    root = write_files(tmp_path / "in", {"结算明细.csv": text})
+    warehouse.load_files(root, [SETTLEMENTS], LoadOptions())
+    assert warehouse.read(SETTLEMENTS).count() == 3
+
+
+def test_files_with_title_rows_in_another_encoding_are_loaded(spark, tmp_path):
+    text = "存档\n\n单位:元\n维权状态,维权完成时间,应退回佣金\n成功,2024-6-1,无\n"
+    root = write_files(tmp_path / "in", {"a/店/old.csv": text.encode("gbk")})
+    form = ["--keyword", "old", "--encoding", "GBK", "--header-row", "2", "--missing-token", "无"]
+    assert main(["load", root, str(tmp_path / "out"), REFUNDS.store, *form]) == 0
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    stored = rows_of(warehouse.read(REFUNDS), "shop", "claim_status", "returned_commission")
+    assert stored == [("店", "成功", None)] and warehouse.quarantine(REFUNDS).read().isEmpty()
+
+
 def test_the_export_is_sorted_unrounded_and_keeps_unknown_columns(many_partitions, tmp_path):
     note = ' a, "b"\n\\ '
     rows = order_rows(

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from ordermart.errors import SetupError
-from ordermart.schemas import REFUNDS
-from ordermart.session import temporary_settings
+from ordermart.errors import MissingColumnsError, SetupError
+from ordermart.operators.graphs import connected_components
+from ordermart.plans.loads import LoadOptions, Warehouse
+from ordermart.schemas import ORDERS, REFUNDS, Kind
+from ordermart.session import run_together, temporary_settings
 from ordermart.sources.catalog import conform_store
 from ordermart.sources.database import (
     Database,
@@ -19,8 +23,8 @@ from ordermart.sources.database import (
     default_database,
     embedded_database,
 )
-from ordermart.sources.tables import KeyedTable, ParquetTable
-from ordermart.workspace import shared_root
+from ordermart.sources.tables import KeyedTable, ParquetTable, content_label
+from ordermart.workspace import scratch, shared_root, stage
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -98,6 +102,110 @@ def test_keyed_tables_replace_all_rows_of_a_key(spark, tmp_path, compact_after):
     assert_rows(table.read(), [("a", 3), ("c", 1), (None, 3), (None, 3)])
 
 
+def test_a_keyed_table_is_rewritten_only_once_its_changes_outgrow_it(spark, tmp_path):
+    def rows(count: int):
+        return spark.range(count, numPartitions=1).selectExpr("id", "md5(string(id)) AS text")
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    live = []
+    for count in (5000, 1, 1, 9000, 1):
+        table.upsert(rows(count))
+        live.append(len(ParquetTable(spark, str(tmp_path)).live_batches()))
+    assert live == [1, 2, 3, 4, 2] and table.read().count() == 9000
+
+
+def test_content_labels_follow_the_rows_but_not_their_order(spark):
+    rows = [("a", None), ("b", "c")]
+    tables = [rows, rows[::-1], [(None, "a"), rows[1]], rows * 2, []]
+    labels = [content_label(frame(spark, "x string, y string", each)) for each in tables]
+    assert labels[0] == labels[1] and len(set(labels)) == 4
+
+
+def test_scratch_frees_what_was_staged_in_it_and_nothing_else(spark):
+    def folders() -> set[Path]:
+        return set(Path(urlparse(shared_root(spark)).path).glob("stage-*"))
+
+    kept = stage(spark.range(9).selectExpr("id AS node", "id + 1 AS other"))
+    before = folders()
+    with scratch(spark):
+        labels, _ = run_together(spark, lambda: connected_components(kept), lambda: stage(kept))
+        assert len(folders() - before) == 2 and labels.count() == 10
+    assert folders() == before and kept.count() == 9
+
+
+def declared_types(spark, database, table: str) -> list[tuple[str, str]]:
+    """The name and type of each column of a table, from the database's own catalogue."""
+    columns = f"""(
+        SELECT columnname, CAST(columndatatype AS VARCHAR(99)) AS declared, columnnumber
+        FROM sys.syscolumns JOIN sys.systables ON referenceid = tableid
+        WHERE tablename = '{table.upper()}') listed"""
+    found = spark.read.jdbc(database.url, columns).orderBy("columnnumber")
+    return rows_of(found, "columnname", "declared")
+
+
+def test_the_created_order_table_has_the_declared_types_and_an_index(spark, database, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database, {ORDERS.store: "made"})
+    warehouse.load(frame(spark, ORDERS.text_schema, []), ORDERS, LoadOptions())
+    # Derby counts UTF-16 units, so 512 characters may need twice as many.
+    types = {
+        Kind.TEXT: "VARCHAR(1024)",
+        Kind.TIME: "TIMESTAMP",
+        Kind.COUNT: "DECIMAL(19,0)",
+        Kind.MONEY: "DECIMAL(19,2)",
+    }
+    assert declared_types(spark, database, "made") == [
+        ("row_id", "DECIMAL(19,0)"),
+        *((field.name, types[field.kind]) for field in ORDERS.store_fields),
+    ]
+    indexes = "(SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex) listed"
+    assert ("MADE_BY_ROW",) in rows_of(spark.read.jdbc(database.url, indexes))
+
+
+def test_a_load_appends_to_a_table_of_other_tools_without_changing_it(spark, database, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database, {REFUNDS.store: "维权表"})
+    kinds = {field.header: field.kind.value for field in reversed(REFUNDS.store_fields)}
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in (kinds | {"维权完成时间": "string"}).items())
+    warehouse.store(REFUNDS).create(frame(spark, columns, []).schema)
+    definition = declared_types(spark, database, "维权表")
+
+    old = {"sub_order_id": "007\t", "claim_completed_at": datetime(2024, 1, 1)}
+    stored = [{**old, "row_id": 1}, {**old, "row_id": 2}, {"row_id": 3, "shop": "长" * 513}]
+    warehouse.take_over(frame(spark, REFUNDS.store_schema, stored), REFUNDS)
+    times = ("order_settled_at", "claim_completed_at")
+    new = [{"sub_order_id": str(n), **dict.fromkeys(times, f"2024-3-{n}")} for n in range(1, 17)]
+    warehouse.load(frame(spark, REFUNDS.text_schema, new), REFUNDS, LoadOptions())
+
+    rows = warehouse.read(REFUNDS)
+    assert_rows(
+        rows.select("sub_order_id", "claim_completed_at"),
+        [tuple(old.values())] * 2 + [(str(n), datetime(2024, 3, n)) for n in range(1, 17)],
+    )
+    assert declared_types(spark, database, "维权表") == definition
+    assert rows_of(warehouse.quarantine(REFUNDS).read(), "reason") == [("over-long text in shop",)]
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(tasks, "count") == [(2,)] * 9
+    with pytest.raises(MissingColumnsError, match="lacks the needed columns: other"):
+        warehouse.store(REFUNDS).append(frame(spark, "row_id bigint, other int", []))
+
+
+def test_a_load_stopped_between_its_parts_is_finished_before_it_is_read(spark, database, monkeypatch):
+    table, move = DatabaseTable(spark, database, "parted"), DatabaseTable._move
+
+    def move_only_the_first(self, staging, values, ids):
+        if ids[0] != "0":
+            raise InterruptedError
+        move(self, staging, values, ids)
+
+    rows = spark.range(4).selectExpr("id * 1000000 AS row_id")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DatabaseTable, "_move", move_only_the_first)
+        table.append(rows, "once")
+    assert spark.read.jdbc(database.url, "parted").count() == 1
+    assert_rows(table.read(), rows_of(rows))
+    table.append(rows, "once")
+    assert table.read().count() == 4
+
+
 def test_declared_column_types(spark):
     schema = frame(spark, "a string, b bigint, c decimal(19,2), d timestamp_ntz", []).schema
     assert column_types(schema) == {"a": "VARCHAR(512)", "b": "DECIMAL(19,0)", "c": "DECIMAL(19,2)"}
