@@ -36,19 +36,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return first_per_key(df, keys, [f"{quote(name)} DESC NULLS FIRST" for name in order_by])
 
 
-def flag_latest(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str
-) -> DataFrame:
-    """Add a column ``name`` that is true on the row that ``latest_per_key`` keeps, else null.
-
-    The last ``order_by`` column must identify a row. The flag is joined back on it, so the rows
-    of a key never meet in one task as they would in a window.
-    """
-    row_key = order_by[-1]
-    latest = latest_per_key(df.select(*keys, *order_by), keys, order_by)
-    return df.join(latest.selectExpr(quote(row_key), f"true AS {quote(name)}"), row_key, "left")
-
-
 def keep_on_last_row(
     df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str], where: str = "true"
 ) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Every step is a left join. A key that a lookup lists twice multiplies its lines rather than having
 one entry silently win; ``quality.lookup_key_conflicts`` finds such keys.
+
+Coupons, affiliates and products grow with the business. Once they are too large for a broadcast,
+the lines of a huge order, a busy affiliate or a best seller are salted. ``counted`` may name the
+same lines in a form that is cheaper to read, in which those keys are found.
 """
 
 from __future__ import annotations
@@ -13,11 +17,12 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
 from ordermart.functions.values import concat_key, sku_or_default, yes_no
-from ordermart.operators.joins import lookup, lookup_with_default, override
-from ordermart.operators.latest import flag_latest, keep_on_last_row
+from ordermart.operators.joins import lookup, override, salted_lookup
+from ordermart.operators.latest import keep_on_last_row, latest_per_key
 from ordermart.plans.current import DEAL_AMOUNTS, LINE, read_lines
 from ordermart.schemas import CITIES, COUPONS, PLACE_ALIASES, PRODUCTS
 from ordermart.sources.catalog import read_lookup
+from ordermart.workspace import stage
 
 DEAL_COLUMNS = ("affiliate", "leader", "settled_at", *(f"net_{name}" for name in DEAL_AMOUNTS))
 
@@ -37,14 +42,18 @@ def attach_commission(lines: DataFrame, deals: DataFrame) -> DataFrame:
     return lines.join(deals.select("sub_order_id", *DEAL_COLUMNS), "sub_order_id", "left")
 
 
-def attach_coupons(lines: DataFrame, coupons: DataFrame) -> DataFrame:
+def attach_coupons(
+    lines: DataFrame, coupons: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     """Repeat an order's coupon on each of its lines."""
-    return lookup(lines, coupons, COUPONS.keys)
+    return salted_lookup(lines, coupons, COUPONS.keys, "sub_order_id", counted)
 
 
-def attach_affiliates(lines: DataFrame, affiliates: DataFrame) -> DataFrame:
+def attach_affiliates(
+    lines: DataFrame, affiliates: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     """Add the affiliate's attributes. An entry without a nickname describes direct sales."""
-    return lookup_with_default(lines, affiliates, "affiliate", spread_by="sub_order_id")
+    return salted_lookup(lines, affiliates, ["affiliate"], "sub_order_id", counted, null_safe=True)
 
 
 def presence_flags(lines: DataFrame, flags: Mapping[str, str] = FLAGS) -> DataFrame:
@@ -77,9 +86,16 @@ def attach_geography(lines: DataFrame, aliases: DataFrame, cities: DataFrame) ->
     return lookup(apply_place_aliases(lines, aliases), cities.drop("population"), CITIES.keys)
 
 
-def attach_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+def attach_products(
+    lines: DataFrame, products: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     """Add the attributes of exactly the line's item and SKU, a missing SKU read as ``-``."""
-    return lookup(lines.withColumn("sku_id", sku_or_default()), products, PRODUCTS.keys)
+    counted = (lines if counted is None else counted).withColumn("sku_id", sku_or_default())
+    lines = lines.withColumn("sku_id", sku_or_default())
+    if "sub_order_id" not in lines.columns:
+        # Totals per product have no hot key left.
+        return lookup(lines, products, PRODUCTS.keys)
+    return salted_lookup(lines, products, PRODUCTS.keys, "sub_order_id", counted)
 
 
 def attach_one_product(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -91,9 +107,15 @@ def attach_one_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def mark_last_lines(lines: DataFrame) -> DataFrame:
-    """Mark the line that will carry its order's voucher; see ``count_voucher_once``."""
-    return flag_latest(lines, ["order_id"], ["ordered_at", "sub_order_id"], "_last_line")
+def attach_vouchers(lines: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``attach_coupons``, marking the line that will carry the voucher; see ``count_voucher_once``.
+
+    The last line's id travels with the coupon, so marking costs the lines no join of their own.
+    """
+    order = ["ordered_at", "sub_order_id"]
+    last = latest_per_key(lines.select("order_id", *order), ["order_id"], order)
+    owned = lookup(coupons, last.selectExpr("order_id", "sub_order_id AS _last_line"), ["order_id"])
+    return attach_coupons(lines, owned).withColumn("_last_line", F.expr("_last_line = sub_order_id"))
 
 
 def count_voucher_once(
@@ -101,7 +123,7 @@ def count_voucher_once(
 ) -> DataFrame:
     """Keep the order-wide ``voucher_amount`` on one row only, so that sums count it once.
 
-    That is the last row, by ``row_order``, of the line that ``mark_last_lines`` marked. Choosing
+    That is the last row, by ``row_order``, of the line that ``attach_vouchers`` marked. Choosing
     the line first means that no window has to hold a whole order.
     """
     kept = keep_on_last_row(rows, "voucher_amount", line_key, row_order, where="_last_line")
@@ -127,8 +149,8 @@ def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voucher_once_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current line with its order's voucher, the amount on only one line of the order."""
-    lines = mark_last_lines(read_lines(spark, data_dir))
-    rows = attach_coupons(lines, read_lookup(spark, data_dir, COUPONS))
+    lines = stage(read_lines(spark, data_dir).select("order_id", "sub_order_id", "ordered_at"))
+    rows = attach_vouchers(lines, read_lookup(spark, data_dir, COUPONS))
     rows = presence_flags(rows, {"used_voucher": FLAGS["used_voucher"]})
     return count_voucher_once(rows, ["voucher_amount", "voucher_type"]).select(
         "order_id", "sub_order_id", "voucher_type", "used_voucher", "voucher_amount"

@@ -21,7 +21,7 @@ from ordermart.session import run_together
 from ordermart.sources.catalog import Lookups, Stores, read_lookups, read_stores, read_table
 from ordermart.sources.csv_files import write_csv
 from ordermart.sources.tables import BatchFolder, save_table
-from ordermart.workspace import new_folder
+from ordermart.workspace import new_folder, scratch, stage
 
 LINE_COLUMNS = (
     "order_id", "sub_order_id", "status", "ordered_at", "paid_at", "shipped_at", "closed_at",
@@ -39,25 +39,35 @@ REPORT_NAMES = {
 }
 
 
-def promoted_lines(stores: Stores, lookups: Lookups) -> DataFrame:
-    """Current lines with their deals, coupons and affiliates."""
-    return _attach_promotions(_lines(stores), stores, _with_distinct_extras(lookups))
+def lines_with_deals(stores: Stores) -> DataFrame:
+    """All that the mart takes from the stores: the current lines with their deals.
+
+    The steps below may read some of its columns more than once, so jobs stage it.
+    """
+    lines = latest_orders(stores.orders).selectExpr(*LINE_COLUMNS, "discount_detail")
+    return enrich.attach_commission(lines, net_settlements(stores.settlements, stores.refunds))
+
+
+def promoted_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
+    """``lines_with_deals`` with their coupons and affiliates."""
+    affiliates = _with_distinct_extras(lookups).affiliates
+    return enrich.attach_affiliates(enrich.attach_coupons(lines, lookups.coupons), affiliates, lines)
 
 
-def enriched_lines(stores: Stores, lookups: Lookups) -> DataFrame:
+def enriched_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """The rows of the mart, unsorted and with the voucher amount still on every line."""
-    return _attach_all(_lines(stores), stores, lookups)
+    return _attach_rest(enrich.attach_coupons(lines, lookups.coupons), lines, lookups)
 
 
-def mart_rows(stores: Stores, lookups: Lookups) -> DataFrame:
-    """The mart without its order and numbers, which spares the sort."""
-    rows = _attach_all(enrich.mark_last_lines(_lines(stores)), stores, lookups)
+def mart_rows(lines: DataFrame, lookups: Lookups) -> DataFrame:
+    """The mart of whole orders' ``lines_with_deals``, without the sort and the numbers."""
+    rows = _attach_rest(enrich.attach_vouchers(lines, lookups.coupons), lines, lookups)
     return enrich.count_voucher_once(rows, ["voucher_amount", *_looked_up_columns(rows)])
 
 
-def numbered_mart(stores: Stores, lookups: Lookups) -> DataFrame:
+def numbered_mart(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """The mart, sorted by order time, order and line, and numbered from 0 in ``row_no``."""
-    rows = _attach_all(enrich.mark_last_lines(_lines(stores)), stores, lookups)
+    rows = _attach_rest(enrich.attach_vouchers(lines, lookups.coupons), lines, lookups)
     line_order = ["_undated", "ordered_at", "order_id", "sub_order_id"]
     row_order = ["_voucher", *_looked_up_columns(rows)]
     keyed = rows.selectExpr("*", "ordered_at IS NULL AS _undated", "voucher_amount AS _voucher")
@@ -68,22 +78,11 @@ def numbered_mart(stores: Stores, lookups: Lookups) -> DataFrame:
     return number_rows(ordered.drop("_undated", "_voucher"))
 
 
-def _lines(stores: Stores) -> DataFrame:
-    return latest_orders(stores.orders).selectExpr(*LINE_COLUMNS, "discount_detail")
-
-
-def _attach_promotions(lines: DataFrame, stores: Stores, lookups: Lookups) -> DataFrame:
-    # Deals come first, while the lines are still partitioned by their id.
-    lines = enrich.attach_commission(lines, net_settlements(stores.settlements, stores.refunds))
-    lines = enrich.attach_coupons(lines, lookups.coupons)
-    return enrich.attach_affiliates(lines, lookups.affiliates)
-
-
-def _attach_all(lines: DataFrame, stores: Stores, lookups: Lookups) -> DataFrame:
+def _attach_rest(couponed: DataFrame, lines: DataFrame, lookups: Lookups) -> DataFrame:
     lookups = _with_distinct_extras(lookups)
-    rows = enrich.presence_flags(_attach_promotions(lines, stores, lookups))
+    rows = enrich.presence_flags(enrich.attach_affiliates(couponed, lookups.affiliates, lines))
     rows = enrich.attach_geography(rows, lookups.place_aliases, lookups.cities)
-    rows = enrich.attach_products(rows, lookups.products).drop("discount_detail")
+    rows = enrich.attach_products(rows, lookups.products, lines).drop("discount_detail")
     middle = (quote(name) for name in rows.columns if name not in ("order_id", "voucher_amount"))
     return rows.selectExpr("order_id", *middle, "voucher_amount")
 
@@ -147,12 +146,15 @@ def run_mart(
     """
     spark = stores.orders.sparkSession
     write = partial(_write_outputs, stores, lookups, chinese_headers)
-    return read_table(spark, BatchFolder(spark, output).publish(write, label).path, "mart")
+    with scratch(spark):
+        batch = BatchFolder(spark, output).publish(write, label)
+    return read_table(spark, batch.path, "mart")
 
 
 def _write_outputs(stores: Stores, lookups: Lookups, chinese_headers: bool, folder: str) -> None:
     spark = stores.orders.sparkSession
     headers, names = (MART_HEADERS, REPORT_NAMES) if chinese_headers else ({}, {})
+    lines = stage(lines_with_deals(stores))
 
     def save(name: str, df: DataFrame) -> None:
         write_csv(df, f"{folder}/{names.get(name, name)}", headers)
@@ -168,17 +170,16 @@ def _write_outputs(stores: Stores, lookups: Lookups, chinese_headers: bool, fold
         run_together(spark, *(partial(save, name, rows) for name, rows in reports.items()))
 
     def save_mart() -> None:
-        mart = numbered_mart(stores, lookups)
+        mart = numbered_mart(lines, lookups)
         run_together(
             spark,
             lambda: save("profile", profile_during(mart, partial(save, "mart"))),
             lambda: save_table_and_reports(mart),
         )
 
-    # This report precedes the place and product joins. Reading its few columns again costs less
-    # than storing the wide rows halfway.
+    # This report precedes the place and product joins, and needs only a few columns of the lines.
     def save_unclassified() -> None:
-        save("unclassified_orders", unclassified_orders(promoted_lines(stores, lookups)))
+        save("unclassified_orders", unclassified_orders(promoted_lines(lines, lookups)))
 
     run_together(spark, save_mart, save_unclassified)
 
@@ -189,15 +190,26 @@ def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return affiliate_roster(net_commissions(spark, data_dir).join(known_lines, "sub_order_id"))
 
 
-def build_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and publish the mart and its reports from the stores and lookups."""
-    stores, lookups = read_stores(spark, data_dir), read_lookups(spark, data_dir)
+def read_mart_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookups]:
+    """The ``lines_with_deals`` and the lookups of a data folder."""
+    return lines_with_deals(read_stores(spark, data_dir)), read_lookups(spark, data_dir)
+
+
+def build_mart(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build and publish the mart and its reports from the stores and lookups.
+
+    With ``strict``, a malformed number in a lookup stops the job before it writes.
+    """
+    stores, lookups = read_stores(spark, data_dir), read_lookups(spark, data_dir, strict)
     return run_mart(stores, lookups, output or new_folder(spark, "mart"))
 
 
 def profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null and distinct counts per mart column, which show how far each lookup reaches."""
-    return profile_values(mart_rows(read_stores(spark, data_dir), read_lookups(spark, data_dir)))
+    lines, lookups = read_mart_inputs(spark, data_dir)
+    return profile_values(mart_rows(stage(lines), lookups))
 
 
 def report_affiliate_roster(
@@ -211,7 +223,7 @@ def report_unclassified_orders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The order lines that still need a discount group."""
-    promoted = promoted_lines(read_stores(spark, data_dir), read_lookups(spark, data_dir))
+    promoted = promoted_lines(*read_mart_inputs(spark, data_dir))
     return save_table(unclassified_orders(promoted), output, "unclassified-orders")
 
 
@@ -219,7 +231,7 @@ def report_unmapped_places(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The order lines whose place the city list does not resolve."""
-    rows = enriched_lines(read_stores(spark, data_dir), read_lookups(spark, data_dir))
+    rows = enriched_lines(*read_mart_inputs(spark, data_dir))
     return save_table(unmapped_places(rows), output, "unmapped-places")
 
 
@@ -227,5 +239,5 @@ def report_unmapped_products(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The order lines whose item and SKU still need a product group."""
-    rows = enriched_lines(read_stores(spark, data_dir), read_lookups(spark, data_dir))
+    rows = enriched_lines(*read_mart_inputs(spark, data_dir))
     return save_table(unmapped_products(rows), output, "unmapped-products")

@@ -1,6 +1,7 @@
 """Bringing the mart up to date with the waiting exports: in full, or only where they touch it.
 
-Every stage publishes under the label of the run, so a restart skips the finished stages.
+Every stage publishes under a label, so a restart skips the finished stages. Unless the caller names
+the run, labels follow the content of each stage's input, so new input is never taken for old.
 """
 
 from __future__ import annotations
@@ -9,13 +10,14 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import union_by_name
 from ordermart.operators.joins import matching
-from ordermart.plans.current import LINE, latest_orders, with_line_ids
+from ordermart.plans.current import LINE, with_line_ids
 from ordermart.plans.loads import LoadOptions, Warehouse
-from ordermart.plans.mart import mart_rows, run_mart
-from ordermart.schemas import EXPORTS, Export
+from ordermart.plans.mart import lines_with_deals, mart_rows, run_mart
+from ordermart.schemas import EXPORTS, LOOKUPS, Export
 from ordermart.session import run_together
 from ordermart.sources.catalog import (
     DEFAULT_YEAR,
@@ -23,51 +25,56 @@ from ordermart.sources.catalog import (
     Stores,
     import_lookups,
     read_lookups,
-    read_stores,
     read_table,
+    restore_inbox,
     table_in,
 )
-from ordermart.sources.tables import KeyedTable
-from ordermart.workspace import new_folder, stage
+from ordermart.sources.tables import BatchFolder, KeyedTable, content_label, label_of
+from ordermart.workspace import new_folder, scratch, stage
 
+# The tables that a mart is built from.
+MART_INPUTS = (*(export.store for export in EXPORTS), *(lookup.name for lookup in LOOKUPS))
+_INPUTS = (*MART_INPUTS, *(export.name for export in EXPORTS))
 
-def grow_stores(
-    warehouse: Warehouse,
-    exports: Mapping[Export, DataFrame],
-    options: LoadOptions,
-    starting_with: Stores | None = None,
-) -> Stores:
-    """Run the three loads side by side and return the stores after them.
 
-    A store that does not exist yet begins as a copy of its part of ``starting_with``.
-    """
-
-    def grow(export: Export, start: DataFrame | None) -> DataFrame:
-        if start is not None:
-            warehouse.start_with(start, export)
-        warehouse.load(exports[export], export, options)
-        return warehouse.read(export)
-
-    starts = starting_with or [None] * len(EXPORTS)
-    loads = (partial(grow, export, start) for export, start in zip(EXPORTS, starts))
-    return Stores(*run_together(warehouse.spark, *loads))
+def table_labels(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...], output: str | None
+) -> dict[str, str]:
+    """A label for the content of each table. A run into a new folder need not read them for it."""
+    if output is None:
+        return dict.fromkeys(names, "first")
+    labels = (partial(content_label, read_table(spark, data_dir, name)) for name in names)
+    return dict(zip(names, run_together(spark, *labels)))
 
 
 def publish_mart(
-    warehouse: Warehouse, root: str, label: str | None = None, chinese_headers: bool = False
+    warehouse: Warehouse, root: str, options: LoadOptions, chinese_headers: bool = False
 ) -> DataFrame:
     """Build the mart of a warehouse with the lookup files below ``root``, and return it."""
     stores = warehouse.read_all()
-    lookups = import_lookups(warehouse.spark, root, warehouse.folder, label)
-    return run_mart(stores, lookups, warehouse.mart_folder, label, chinese_headers)
+    lookups = import_lookups(warehouse.spark, root, warehouse.folder, options.label, options.strict)
+    return run_mart(stores, lookups, warehouse.mart_folder, options.label, chinese_headers)
 
 
 def refresh_from_downloads(
     warehouse: Warehouse, root: str, options: LoadOptions, chinese_headers: bool = False
 ) -> DataFrame:
     """The daily run: load all files below ``root``, then publish the mart and return it."""
+    lookups = import_lookups(warehouse.spark, root, warehouse.folder, options.label, options.strict)
     warehouse.load_files(root, EXPORTS, options)
-    return publish_mart(warehouse, root, options.label, chinese_headers)
+    stores = warehouse.read_all()
+    return run_mart(stores, lookups, warehouse.mart_folder, options.label, chinese_headers)
+
+
+def store_whole_mart(mart: KeyedTable, stores: Stores, lookups: Lookups, content: str) -> str:
+    """Build a stored mart afresh unless it was last built from ``content``; return that label."""
+    builds = [label for label in mart.labels() if label.startswith("whole-")]
+    if builds and builds[-1].endswith(content):
+        return builds[-1]
+    label = f"whole-{len(builds) + 1}-{content}"
+    with scratch(stores.orders.sparkSession):
+        mart.replace(mart_rows(stage(lines_with_deals(stores)), lookups), label)
+    return label
 
 
 def rebuild_touched_orders(
@@ -77,28 +84,51 @@ def rebuild_touched_orders(
 
     ``mart`` is keyed by ``order_id``, and ``stores`` already hold the arrived rows. Whole orders
     are rebuilt because a voucher may move to another line. An order that a line has left is
-    touched as well as the one that it has joined. Edits to the lookups reach only the rebuilt
-    orders, so they call for a full refresh.
+    touched as well as the one that it has joined. Of the mart only the ids are read, and each
+    store is read once.
     """
     settlements, refunds = with_line_ids(stores.settlements), with_line_ids(stores.refunds)
     arrivals = (arrived.orders, with_line_ids(arrived.settlements), with_line_ids(arrived.refunds))
-    touched_lines = stage(union_by_name(rows.select(*LINE) for rows in arrivals).distinct())
+    with scratch(stores.orders.sparkSession):
+        touched_lines = stage(union_by_name(rows.select(*LINE) for rows in arrivals).distinct())
+        ids = mart.read().select("order_id", *LINE)
+        before = stage(matching(ids, touched_lines, LINE))
+        # A line belongs to the greatest order that it was ever seen under.
+        after = (
+            before.unionByName(arrived.orders.select("order_id", *LINE))
+            .groupBy(*LINE)
+            .agg(F.expr("max(order_id) AS order_id"))
+        )
+        touched_orders = stage(before.unionByName(after).select("order_id").distinct())
+
+        siblings = matching(ids, touched_orders, ["order_id"]).select(*LINE)
+        wanted = stage(touched_lines.unionByName(siblings).distinct())
+        needed = (matching(rows, wanted, LINE) for rows in (stores.orders, settlements, refunds))
+        lines = stage(lines_with_deals(Stores(*needed)))
+        return mart.upsert(mart_rows(lines, lookups), label, also_clear=touched_orders)
+
+
+def _take_over_stores(warehouse: Warehouse, data_dir: str, labels: Mapping[str, str]) -> Stores:
+    """Bring the rows of a data folder's stores into the warehouse, and return its stores."""
+
+    def copy(export: Export) -> DataFrame:
+        rows = read_table(warehouse.spark, data_dir, export.store)
+        warehouse.take_over(rows, export, f"stored-{labels[export.store]}")
+        return warehouse.read(export)
 
-    before = mart.read().select("order_id", *LINE)
-    after = latest_orders(matching(stores.orders, touched_lines, LINE)).select("order_id", *LINE)
-    holders = matching(before, touched_lines, LINE).unionByName(after)
-    touched_orders = stage(holders.select("order_id").distinct())
+    return Stores(*run_together(warehouse.spark, *(partial(copy, export) for export in EXPORTS)))
 
-    siblings = matching(before, touched_orders, ["order_id"]).select(*LINE)
-    lines = stage(touched_lines.unionByName(siblings).distinct())
-    needed = (matching(rows, lines, LINE) for rows in (stores.orders, settlements, refunds))
-    return mart.upsert(mart_rows(Stores(*needed), lookups), label, also_clear=touched_orders)
 
+def _load_exports(warehouse: Warehouse, data_dir: str, year: int, labels: list[str]) -> Stores:
+    """Run the three loads side by side and return the stores after them."""
 
-def _grow_copies(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> Stores:
-    spark = warehouse.spark
-    exports = {export: read_table(spark, data_dir, export.name) for export in EXPORTS}
-    return grow_stores(warehouse, exports, options, read_stores(spark, data_dir))
+    def load(export: Export, label: str) -> DataFrame:
+        rows = read_table(warehouse.spark, data_dir, export.name)
+        warehouse.load(rows, export, LoadOptions(year, label=label))
+        return warehouse.read(export)
+
+    loads = (partial(load, export, label) for export, label in zip(EXPORTS, labels))
+    return Stores(*run_together(warehouse.spark, *loads))
 
 
 def full_refresh(
@@ -106,12 +136,24 @@ def full_refresh(
     data_dir: str,
     output: str | None = None,
     year: int = DEFAULT_YEAR,
-    label: str = "refresh",
+    label: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load all waiting exports into copies of the stores, then rebuild the mart and reports."""
+    """Load all waiting exports into copies of the stores, then rebuild the mart and reports.
+
+    With ``strict``, a malformed number in a lookup stops the job before it writes.
+    """
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
-    stores = _grow_copies(warehouse, data_dir, LoadOptions(year, label=label))
-    return run_mart(stores, read_lookups(spark, data_dir), warehouse.mart_folder, label)
+    lookups = read_lookups(spark, data_dir, strict)
+    labels = table_labels(spark, data_dir, _INPUTS, output)
+    loads = [label or label_of(labels[export.name], year) for export in EXPORTS]
+    _take_over_stores(warehouse, data_dir, labels)
+    stores = _load_exports(warehouse, data_dir, year, loads)
+
+    # Other jobs may load into the same warehouse, so the mart follows all batches of its stores.
+    stored = [table_in(spark, warehouse.folder, export.store).latest().label for export in EXPORTS]
+    marts = BatchFolder(spark, warehouse.mart_folder)
+    return run_mart(stores, lookups, marts.path, label or marts.label_for(label_of(labels, stored)))
 
 
 def refresh_mart_increment(
@@ -119,19 +161,36 @@ def refresh_mart_increment(
     data_dir: str,
     output: str | None = None,
     year: int = DEFAULT_YEAR,
-    label: str = "refresh",
+    label: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load the waiting exports and rebuild only the orders that they touch in a stored mart."""
+    """Load the waiting exports and rebuild only the orders that they touch in a stored mart.
+
+    The whole mart is built first if there is none, or if the given stores or lookups have changed.
+    With ``strict``, a malformed number in a lookup stops the job before it writes.
+    """
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
-    lookups = read_lookups(spark, data_dir)
+    lookups = read_lookups(spark, data_dir, strict)
+    labels = table_labels(spark, data_dir, _INPUTS, output)
+    loads = [label or label_of(labels[export.name], year) for export in EXPORTS]
     mart = KeyedTable(spark, f"{warehouse.folder}/mart_rows", ["order_id"])
 
-    def store_first_mart() -> None:
-        if not mart.exists():
-            mart.replace(mart_rows(read_stores(spark, data_dir), lookups))
-
-    load = partial(_grow_copies, warehouse, data_dir, LoadOptions(year, label=label))
-    stores, _ = run_together(spark, load, store_first_mart)
+    stores = _take_over_stores(warehouse, data_dir, labels)
+    whole = store_whole_mart(mart, stores, lookups, label_of(*map(labels.get, MART_INPUTS)))
+    stores = _load_exports(warehouse, data_dir, year, loads)
     tables = (table_in(spark, warehouse.folder, export.store) for export in EXPORTS)
-    arrived = Stores(*(table.read_batches([table.find(label)]) for table in tables))
-    return rebuild_touched_orders(mart, stores, arrived, lookups, label)
+    arrived = Stores(*(table.read_batches([table.find(load)]) for table, load in zip(tables, loads)))
+    return rebuild_touched_orders(mart, stores, arrived, lookups, label_of(whole, loads))
+
+
+def mart_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = DEFAULT_YEAR,
+    strict: bool = False,
+) -> DataFrame:
+    """The daily run from files alone: load a download folder and build the mart with its lookups."""
+    warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
+    root = restore_inbox(spark, data_dir, "download_files")
+    return refresh_from_downloads(warehouse, root, LoadOptions(year, strict), chinese_headers=True)

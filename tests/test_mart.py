@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.cli import main
+from ordermart.errors import MalformedValuesError
 from ordermart.expected import expected_sql
-from ordermart.plans import mart, refresh
+from ordermart.plans import edits, mart, refresh
 from ordermart.plans.current import read_lines
 from ordermart.plans.loads import Warehouse, waiting_rows
 from ordermart.plans.merges import merge_lines, merge_roster
-from ordermart.schemas import AFFILIATES, EXPORTS, ORDERS
+from ordermart.schemas import AFFILIATES, EXPORTS, LOOKUPS, ORDERS
 from ordermart.sources.catalog import read_lookup, read_lookups, read_stores, read_table
 from ordermart.sources.database import embedded_database
 from ordermart.sources.tables import BatchFolder, KeyedTable
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    data_folder,
     database_of,
+    inbox_database,
     read_csv_folder,
     rows_of,
+    use_lookup_files,
     write_files,
 )
 
@@ -174,3 +180,86 @@ def test_merging_again_changes_only_the_action(spark, awkward_data):
     for merge, (target, source) in ((merge_lines, lines), (merge_roster, roster)):
         once = merge(target, source)
         assert_rows(merge(once, source).drop("action"), rows_of(once.drop("action")))
+
+
+def test_the_mart_from_downloads_is_a_refresh_of_empty_stores(spark, small_data):
+    connection = inbox_database(small_data, archive="download_files")
+    for store in (export.store for export in EXPORTS):
+        empty = f"FROM '{small_data}/{store}.parquet' WHERE false"
+        connection.execute(f"CREATE OR REPLACE VIEW {store} AS {empty}")
+    for lookup in LOOKUPS:
+        use_lookup_files(connection, small_data, lookup)
+    listed = connection.sql(expected_sql("full_refresh")).columns
+    built = refresh.mart_from_downloads(spark, small_data)
+    # Columns that the files add take part in numbering a line's several rows.
+    wanted = f"SELECT * EXCLUDE (row_no) FROM ({expected_sql('full_refresh')})"
+    assert_matches_sql(built.select(*listed[1:]), connection, wanted)
+
+
+@pytest.mark.parametrize("job", [refresh.full_refresh, refresh.refresh_mart_increment])
+def test_the_next_days_input_reaches_the_mart_of_a_used_folder(spark, tiny_data, tmp_path, job):
+    def table(name: str):
+        return read_table(spark, tiny_data, name)
+
+    orders, early = table(ORDERS.name), F.crc32("source_file") % 2 == 0
+    first_day = {
+        ORDERS.name: orders.where(early),
+        ORDERS.store: table(ORDERS.store).where(F.crc32("sub_order_id") % 9 > 0),
+        "products": table("products").withColumn("product_group", F.lit("to be edited")),
+    }
+    output = str(tmp_path / "out")
+    job(spark, data_folder(tmp_path / "1", tiny_data, **first_day), output)
+    built = job(spark, data_folder(tmp_path / "2", tiny_data, order_exports=orders.where(~early)), output)
+    if job is refresh.refresh_mart_increment:
+        built = KeyedTable(spark, f"{output}/mart_rows", ["order_id"]).read()
+    wanted = f"SELECT * EXCLUDE (row_no) FROM ({expected_sql('full_refresh')})"
+    assert_matches_sql(built.drop("row_no"), database_of(tiny_data), wanted)
+
+
+def test_content_that_returns_is_published_again(spark, tmp_path):
+    folder = BatchFolder(spark, str(tmp_path))
+    for content in ("a", "a", "b", "a"):
+        folder.publish(lambda path: Path(path).mkdir(), folder.label_for(content))
+    assert [batch.label for batch in folder.batches()] == ["a-1", "b-2", "a-3"]
+
+
+@pytest.mark.parametrize("job", [mart.build_mart, refresh.full_refresh, refresh.mart_from_downloads])
+def test_strict_mart_jobs_stop_on_a_malformed_lookup_before_writing(spark, awkward_data, tmp_path, job):
+    with pytest.raises(MalformedValuesError, match="Malformed lookup values"):
+        job(spark, awkward_data, str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("size", ["small_data", "awkward_data"])
+def test_lookup_edits_give_the_rebuilt_mart_even_after_a_stop(
+    request, spark, size, tmp_path, monkeypatch
+):
+    data_dir = request.getfixturevalue(size)
+    connection = database_of(data_dir)
+    statement = f"SELECT * EXCLUDE (row_no) FROM ({expected_sql('build_mart')})"
+    columns, marts = connection.sql(statement).columns, []
+    for edited in ((), LOOKUPS[1:]):
+        for lookup in edited:
+            use_lookup_files(connection, data_dir, lookup)
+        marts.append(defaultdict(list))
+        for row in connection.execute(statement).fetchall():
+            marts[-1][row[1]].append(row)
+    expected = []
+    for line, old in marts[0].items():
+        if Counter(old) != Counter(new := marts[1][line]):
+            values = zip(columns, zip(*old), zip(*new))
+            names = sorted(name for name, before, after in values if set(before) != set(after))
+            amount = old[0][columns.index("amount_payable")]
+            expected.append((line, old[0][0], amount, len(old), len(new), ",".join(names)))
+    assert 0 < len(expected) < len(marts[0])
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        edits.apply_lookup_edits(spark, data_dir, str(tmp_path))
+    for _ in range(2):
+        assert_rows(edits.apply_lookup_edits(spark, data_dir, str(tmp_path)), expected)
+    stored = KeyedTable(spark, f"{tmp_path}/mart_lines", ["sub_order_id"]).read()
+    assert_matches_sql(stored, connection, statement)

@@ -8,7 +8,8 @@ import pytest
 
 from ordermart.analytics import affiliates, history, items, sales
 from ordermart.operators.joins import lookup, matching
-from ordermart.plans import current, export, mart, quality
+from ordermart.plans import current, enrich, export, mart, quality
+from ordermart.session import temporary_settings
 from ordermart.sources.catalog import read_lookups, read_stores
 
 
@@ -54,7 +55,7 @@ def test_the_export_shuffles_its_rows_twice(many_partitions, tiny_data):
 
 def test_voucher_and_row_order_share_one_shuffle_and_sort(many_partitions, tiny_data, monkeypatch):
     monkeypatch.setattr(mart, "number_rows", plan_of)
-    inputs = read_stores(many_partitions, tiny_data), read_lookups(many_partitions, tiny_data)
+    inputs = mart.read_mart_inputs(many_partitions, tiny_data)
     after_shuffle, before = mart.numbered_mart(*inputs).split("Exchange rangepartitioning")
     assert re.findall(r"- (Exchange|Sort) ", after_shuffle) == ["Sort"] and "Join" in before
 
@@ -77,3 +78,28 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, join):
     totals = joined.groupBy("k").agg(dict.fromkeys(joined.columns[1:], "max"))
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_mart_run_reads_each_stored_order_once(spark, tiny_data, tmp_path):
+    stores, read = read_stores(spark, tiny_data), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = stores._replace(orders=stores.orders.mapInArrow(count_rows, stores.orders.schema))
+    mart.run_mart(counted, read_lookups(spark, tiny_data), str(tmp_path))
+    assert read.value == stores.orders.count()
+
+
+def test_no_task_of_the_product_join_holds_a_best_seller(many_partitions):
+    lines = many_partitions.range(30_000).selectExpr(
+        "string(id) AS sub_order_id", "string(IF(id % 3 = 0, 0, id)) item_id", "string(NULL) sku_id"
+    )
+    products = many_partitions.range(30_000).selectExpr("string(id) item_id", "'-' sku_id", "id")
+    settings = {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}
+    with temporary_settings(many_partitions, settings):
+        joined = enrich.attach_products(lines, products).selectExpr("spark_partition_id() task", "id")
+        tasks = joined.groupBy("task").agg({"id": "count"}).collect()
+    assert sum(rows for _, rows in tasks) == 30_000 and max(rows for _, rows in tasks) < 3000
