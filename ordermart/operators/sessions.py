@@ -26,10 +26,15 @@ def event_slots(events: DataFrame, keys: Sequence[str], time: str, gap_minutes:
 
 
 def sessions_from_slots(slots: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
-    """One row per session, with ``session_start``, ``session_end`` and ``events``."""
-    window = f"OVER (PARTITION BY {quote_all(keys)} ORDER BY slot)"
+    """One row per session, with ``session_start``, ``session_end`` and ``events``.
+
+    Earlier sessions may be given as slots too, and may overlap the others.
+    """
+    order = f"PARTITION BY {quote_all(keys)} ORDER BY first_at"
+    window = f"OVER ({order})"
+    earlier = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        slots.selectExpr("*", f"first_at - lag(last_at) {window} AS pause")
+        slots.selectExpr("*", f"first_at - max(last_at) {earlier} AS pause")
         .selectExpr("*", f"count_if(pause > INTERVAL '{gap_minutes:d}' MINUTE) {window} AS session")
         .groupBy(*keys, "session")
         .agg(

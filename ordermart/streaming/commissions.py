@@ -21,9 +21,9 @@ from ordermart.plans.current import (
     with_line_ids,
 )
 from ordermart.schemas import REFUNDS, SETTLEMENTS
-from ordermart.sources.tables import KeyedTable
-from ordermart.streaming.job import StreamJob, consume
+from ordermart.streaming.job import StreamJob, touching_days
 from ordermart.streaming.replay import replay_stores
+from ordermart.workspace import stage
 
 
 class NetCommissions(StreamJob):
@@ -70,11 +70,13 @@ class DailyCommissions(StreamJob):
 class AffiliateBursts(StreamJob):
     """Each affiliate's sessions of deals, with ``is_burst`` on the long ones.
 
-    State is kept per time slot rather than per affiliate, which spreads a busy one over all tasks.
-    As a late deal can join two sessions, those of a touched affiliate are rebuilt from the slots.
+    State is kept per deal rather than per affiliate, which spreads a busy one over all tasks. New
+    deals can only extend or join sessions, so a batch merges them with the stored sessions of the
+    days around them and reads no others.
     """
 
-    keys = ("affiliate",)
+    keys = ("affiliate", "session_start")
+    sort_by = "first_day"
 
     def __init__(
         self,
@@ -85,20 +87,30 @@ class AffiliateBursts(StreamJob):
     ):
         super().__init__(spark, folder)
         self._gap_minutes, self._burst_events = gap_minutes, burst_events
-        self._slots = KeyedTable(spark, f"{self.folder}/slots", ["affiliate", "slot"])
 
     def updates(self, settlements: DataFrame) -> DataFrame:
         events = with_line_ids(settlements).select("affiliate", *LINE, "created_at").dropna()
-        return event_slots(events.dropDuplicates(), self.keys, "created_at", self._gap_minutes)
+        return events.dropDuplicates()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self._slots.has(label):
-            consume(batch)
-        changed = self._slots.upsert(batch, label)
-        slots = matching(self._slots.read(), changed, self.keys)
-        sessions = sessions_from_slots(slots, self.keys, self._gap_minutes)
-        is_burst = f"events >= {self._burst_events:d} AS is_burst"
-        self.table.upsert(sessions.selectExpr("*", is_burst), label)
+        slots = stage(event_slots(batch, ["affiliate"], "created_at", self._gap_minutes), self.spark)
+        pieces, near = slots.drop("slot"), None
+        if self.table.exists():
+            gap = f"INTERVAL '{self._gap_minutes:d}' MINUTE"
+            reach = f"explode(sequence(date(first_at - {gap}), date(last_at + {gap}))) AS day"
+            stored = self.table.read(touching_days(slots.selectExpr(reach), "first_day", "last_day"))
+            near = stage(matching(stored, slots, ["affiliate"]))
+            pieces = pieces.union(near.select("affiliate", "session_start", "session_end", "events"))
+        sessions = sessions_from_slots(pieces, ["affiliate"], self._gap_minutes).selectExpr(
+            "*",
+            f"events >= {self._burst_events:d} AS is_burst",
+            "date(session_start) AS first_day",
+            "date(session_end) AS last_day",
+        )
+        self.table.upsert(sessions, label, also_clear=near)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("first_day", "last_day")
 
 
 def stream_net_commissions(

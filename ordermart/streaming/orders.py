@@ -2,54 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote_all
 from ordermart.functions.times import hour_of
-from ordermart.functions.values import count_sum, money_sum, sku_or_default
-from ordermart.operators.cleaning import union_by_name
-from ordermart.operators.joins import lookup, matching, not_matching
-from ordermart.operators.latest import first_per_key, latest_per_key
+from ordermart.functions.values import money_sum, sku_or_default
+from ordermart.operators.joins import matching, not_matching
 from ordermart.plans.current import LINE, SNAPSHOT_ORDER
 from ordermart.plans.loads import LoadOptions, accepted_rows, check_export, quarantine_entries
 from ordermart.schemas import FILE_ORDER, ORDERS, PRODUCTS, SOURCE_FILE
 from ordermart.sources.catalog import DEFAULT_YEAR, read_lookup, read_table
 from ordermart.sources.tables import KeyedTable, ParquetTable
-from ordermart.streaming.job import StreamJob
+from ordermart.streaming.job import StreamJob, consume, touching_days
 from ordermart.streaming.replay import TableFeed, replay, replay_stores
 from ordermart.workspace import stage
 
 
-def _newer_than_stored(
-    arrived: DataFrame,
-    table: KeyedTable,
-    order: Sequence[str],
-    recall: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The arrived lines that the table lacks, or holds in a lesser version by ``order``.
+class OrderLoad(StreamJob):
+    """The current version of each line, from export rows of which each file arrives whole.
 
-    ``recall`` maps further result columns to the columns of the stored row that they hold.
+    A batch writes its own latest versions without reading the table, which keeps the greatest.
     """
-    recall = recall or {}
-    version = f"struct({quote_all(order)})"
-    stored = matching(table.read(), arrived, LINE) if table.exists() else arrived.where("false")
-    stored = stored.selectExpr(
-        *LINE, f"{version} AS _stored", *(f"{old} AS {name}" for name, old in recall.items())
-    )
-    return (
-        arrived.join(stored, "sub_order_id", "left")
-        .where(f"_stored IS NULL OR {version} > _stored")
-        .selectExpr(*arrived.columns, *recall)
-    )
-
-
-class OrderLoad(StreamJob):
-    """The current version of each line, from export rows of which each file arrives whole."""
 
     keys = LINE
+    newest_by = (*ORDERS.version_order, *FILE_ORDER)
 
     def __init__(self, spark: SparkSession, folder: str | None, year: int):
         super().__init__(spark, folder)
@@ -62,9 +39,7 @@ class OrderLoad(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         checked = stage(check_export(batch, ORDERS, self._options), self.spark)
         self.quarantine.append(quarantine_entries(checked, ORDERS), label)
-        order = [*ORDERS.version_order, *FILE_ORDER]
-        newer = _newer_than_stored(accepted_rows(checked, ORDERS), self.table, order)
-        self.table.upsert(newer, label)
+        self.table.upsert(accepted_rows(checked, ORDERS), label)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(*FILE_ORDER)
@@ -73,8 +48,9 @@ class OrderLoad(StreamJob):
 class HourlySales(StreamJob):
     """A board of paid sales per shop and hour, from a stream of snapshots.
 
-    A newer snapshot takes back what its line put on the board before, so a second table remembers
-    each line's current contribution.
+    The state of a line is its current version and the hours in which it has ever counted. A second
+    table has what each line adds to those hours now. A batch totals its own hours again from that
+    table, and reads only their days.
     """
 
     keys = ("shop", "hour_start")
@@ -82,37 +58,35 @@ class HourlySales(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._lines = KeyedTable(spark, f"{self.folder}/lines", LINE)
+        keys = ["day", *self.keys, *LINE]
+        self._sales = KeyedTable(spark, f"{self.folder}/sales", keys, sort_by="day")
 
     def updates(self, snapshots: DataFrame) -> DataFrame:
-        sale = "struct(shop, hour_start, amount_payable AS amount, refund_amount AS refunds)"
-        return snapshots.withColumn("hour_start", hour_of("paid_at")).selectExpr(
-            *LINE, *SNAPSHOT_ORDER, f"IF(paid_at IS NULL, NULL, {sale}) AS sale"
+        hour = "IF(paid_at IS NULL, NULL, struct(shop, hour_start))"
+        sale = "struct(amount_payable AS amount, refund_amount AS refunds)"
+        version = f"struct({quote_all(SNAPSHOT_ORDER)}, {hour} AS hour, {sale} AS sale)"
+        return (
+            snapshots.withColumn("hour_start", hour_of("paid_at"))
+            .groupBy(*LINE)
+            .agg(F.expr(f"max({version}) AS latest"), F.expr(f"collect_set({hour}) AS hours"))
+            .selectExpr(*LINE, "latest", "explode(hours) AS hour")
+            .selectExpr(
+                "date(hour.hour_start) AS day",
+                "hour.*",
+                *LINE,
+                "IF(hour <=> latest.hour, latest.sale, NULL) AS sale",
+            )
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = stage(latest_per_key(batch, LINE, SNAPSHOT_ORDER), self.spark)
-        newer = _newer_than_stored(arrived, self._lines, SNAPSHOT_ORDER, {"replaced": "sale"})
-        # The lines are stored with the sale that they replace. A restart between the two writes
-        # therefore reads the same corrections back.
-        changed = self._lines.upsert(newer, label)
-        corrections = union_by_name(
-            changed.where(f"{sale} IS NOT NULL").selectExpr(
-                f"{sale}.shop",
-                f"{sale}.hour_start",
-                f"{sign}L AS lines",
-                f"{sign} * {sale}.amount AS amount",
-                f"{sign} * {sale}.refunds AS refunds",
-            )
-            for sale, sign in (("sale", 1), ("replaced", -1))
-        )
-        parts = [corrections]
-        if self.table.exists():
-            parts.append(matching(self.table.read(), corrections, self.keys))
+        if self._sales.has(label):
+            consume(batch)
+        changed = self._sales.upsert(batch, label)
         totals = (
-            union_by_name(parts)
+            matching(self._sales.read(touching_days(changed, "day", "day")), changed, self.keys)
+            .selectExpr(*self.keys, "sale", "sale.*")
             .groupBy(*self.keys)
-            .agg(count_sum("lines"), money_sum("amount"), money_sum("refunds"))
+            .agg(F.expr("count(sale) AS lines"), money_sum("amount"), money_sum("refunds"))
         )
         self.table.upsert(totals.where("lines > 0"), label, also_clear=totals.where("lines = 0"))
 
@@ -151,8 +125,8 @@ class UnmappedProducts(StreamJob):
 class OverdueShipments(StreamJob):
     """One alert per line that was seen unshipped too long after payment, and when it cleared.
 
-    A late snapshot can move both times, so the telling snapshots are kept in a table, and the
-    alerts of the lines in a batch are worked out again from it.
+    A late snapshot can move both times. The state of a line is therefore its first overdue
+    snapshot and the distinct download times at which it was seen finished.
     """
 
     keys = LINE
@@ -161,33 +135,27 @@ class OverdueShipments(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, hours: int = 48):
         super().__init__(spark, folder)
         self._hours = hours
-        self._sightings = ParquetTable(spark, f"{self.folder}/sightings")
 
     def updates(self, snapshots: DataFrame) -> DataFrame:
-        return snapshots.selectExpr(
-            *LINE,
-            "downloaded_at",
-            "row_id",
-            "shop",
-            "paid_at",
-            "coalesce(shipped_at, closed_at) IS NOT NULL AS finished",
-        ).where(f"finished OR downloaded_at - paid_at > INTERVAL '{self._hours:d}' HOUR")
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        distinct = first_per_key(batch, [*LINE, "downloaded_at", "finished"], ["row_id"])
-        self._sightings.compact()
-        arrived = self._sightings.append(distinct, label)
-        sightings = matching(self._sightings.read(), arrived, LINE)
-        raised = first_per_key(
-            sightings.where("NOT finished"), LINE, ["downloaded_at", "row_id"]
-        ).selectExpr(*LINE, "shop", "paid_at", "downloaded_at AS raised_at")
-        cleared = (
-            lookup(sightings.where("finished"), raised.select(*LINE, "raised_at"), LINE)
-            .where("downloaded_at > raised_at")
+        finished = "coalesce(shipped_at, closed_at) IS NOT NULL"
+        late = f"downloaded_at - paid_at > INTERVAL '{self._hours:d}' HOUR"
+        overdue = f"IF({finished}, NULL, struct(downloaded_at, row_id, shop, paid_at))"
+        return (
+            snapshots.where(f"{finished} OR {late}")
             .groupBy(*LINE)
-            .agg(F.expr("min(downloaded_at) AS cleared_at"))
+            .agg(
+                F.expr(f"min({overdue}) AS raised"),
+                F.expr(f"collect_set(IF({finished}, downloaded_at, NULL)) AS finished_at"),
+            )
+            .where("raised IS NOT NULL")
+            .selectExpr(
+                *LINE,
+                "raised.shop",
+                "raised.paid_at",
+                "raised.downloaded_at AS raised_at",
+                "array_min(filter(finished_at, seen -> seen > raised.downloaded_at)) AS cleared_at",
+            )
         )
-        self.table.upsert(raised.join(cleared, "sub_order_id", "left"), label)
 
 
 def stream_order_load(

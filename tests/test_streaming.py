@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ordermart.expected import expected_sql
 from ordermart.plans.loads import Warehouse
 from ordermart.schemas import ORDERS, PRODUCTS, REFUNDS, SETTLEMENTS, SOURCE_FILE
+from ordermart.session import temporary_settings
 from ordermart.sources.catalog import read_lookup, read_table
 from ordermart.sources.downloads import watch_files
 from ordermart.sources.filesystem import FileSystem
@@ -121,6 +122,52 @@ def test_a_late_deal_joins_two_sessions(spark, tmp_path):
     assert sizes == [[(2, False), (2, False)], [(5, True)]]
 
 
+def rows_read_by_recent_stages(spark) -> dict[int, int]:
+    """The rows that each of the session's latest stages has taken from files."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    newest = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages.take(60))
+    return {stage.stageId(): stage.inputRecords() for stage in newest}
+
+
+@pytest.mark.parametrize("job_class", [HourlySales, OverdueShipments, AffiliateBursts, OrderLoad])
+def test_a_small_batch_does_not_read_a_long_history(spark, tmp_path, job_class):
+    def rows(first: int, end: int):
+        time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(id))"
+        values = {
+            **dict.fromkeys(("row_id", "source_seq", "order_id", "sub_order_id"), "id"),
+            **dict.fromkeys(("paid_at", "created_at"), time),
+            "downloaded_at": f"{time} + INTERVAL 3 DAYS",
+            "affiliate": "'busy'",
+            "source_file": "'order_export06010900.xlsx.csv'",
+        }
+        cells = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in types)
+        return spark.range(first, end).selectExpr(*cells)
+
+    schemas = {AffiliateBursts: SETTLEMENTS.store_schema, OrderLoad: ORDERS.text_schema}
+    schema = schemas.get(job_class, ORDERS.store_schema)
+    types = frame(spark, schema, []).dtypes
+    job = OrderLoad(spark, None, 2024) if job_class is OrderLoad else job_class(spark)
+    for delivery in (rows(0, 5000), rows(9000, 9001)):
+        delivery.write.mode("append").parquet(str(tmp_path))
+        earlier = rows_read_by_recent_stages(spark)
+        job.catch_up(spark.readStream.schema(schema).parquet(str(tmp_path)))
+    later = rows_read_by_recent_stages(spark)
+    assert 0 < sum(count for stage, count in later.items() if stage > max(earlier)) < 50
+    assert job.result().count() == 5001
+
+
+def test_watched_files_are_known_beyond_the_compaction_of_the_checkpoint(spark, tmp_path):
+    texts = {f"结算明细_{n}.csv": "affiliate,settled_at\nu,2024-6-1\n" * (n % 2) for n in range(3)}
+    root = write_files(tmp_path / "in", texts)
+    job = SettlementIngest(spark, str(tmp_path / "out [1]"), root)
+    with temporary_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+        job.catch_up(watch_files(spark, root, SETTLEMENTS.keyword, files_per_batch=1))
+    assert_rows(job.result().select("file_path", "loaded_rows"), zip(texts, (0, 1, 0)))
+
+
 def test_each_watched_file_is_loaded_once_however_old(spark, tmp_path, monkeypatch):
     text = "affiliate,settled_at,commission\nu,2024-6-1,2\n,2024-6-1,9\n"
     root = write_files(tmp_path / "in", {"a/s/结算明细_1.csv": text})
