@@ -1,8 +1,8 @@
 """What the snapshot log says about the past.
 
 The log is first cut down to one *version* per line and download. That step is safe for any number
-of repeats. Download times are whole minutes, so the windows after it hold at most one row per
-minute of a line's life, however large its share of the log.
+of repeats. The versions are then cut into evenly sized blocks of their order, so the windows along
+a line stay small however many versions it has.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from ordermart.functions.times import month_of, seconds_between
 from ordermart.functions.values import money_sum, ratio
 from ordermart.operators.asof import join_as_of
 from ordermart.operators.latest import latest_per_key
+from ordermart.operators.running import running_sum, with_adjacent, with_range_block
 from ordermart.plans.current import LINE, SNAPSHOT_ORDER, with_line_ids
 from ordermart.schemas import ORDERS, SETTLEMENTS
 from ordermart.sources.catalog import read_table
 from ordermart.sources.tables import save_table
+from ordermart.workspace import stage
 
 TRACKED_COLUMNS = ("order_id", "status", "amount_payable", "refund_status", "refund_amount")
 
-_ALONG_LINE = "OVER (PARTITION BY sub_order_id ORDER BY downloaded_at)"
+_TIME = ("downloaded_at",)
 
 
 def line_versions(snapshots: DataFrame) -> DataFrame:
@@ -33,20 +35,31 @@ def line_versions(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(snapshots, [*LINE, "downloaded_at"], ["order_id", "row_id"])
 
 
+def _in_blocks(versions: DataFrame) -> DataFrame:
+    return with_range_block(versions, [*LINE, *_TIME], "_range")
+
+
+def _with_previous(blocks: DataFrame, value: str, name: str) -> DataFrame:
+    return with_adjacent(blocks, LINE, _TIME, value, name, "_range")
+
+
 def _where_changed(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A line's first version, and each that differs from the one before in one of ``columns``."""
+    """In blocks: a line's first version, and each that differs in ``columns`` from the last."""
     state = f"struct({quote_all(columns)})"
-    compared = versions.selectExpr("*", f"{state} <=> lag({state}) {_ALONG_LINE} AS _same")
-    return compared.where("NOT _same").drop("_same")
+    compared = _with_previous(_in_blocks(versions), state, "_before")
+    return stage(compared.where(f"NOT {state} <=> _before").drop("_before"))
 
 
 def state_periods(snapshots: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """One row per unbroken stretch in which a line's ``tracked`` columns stayed the same."""
-    return _where_changed(line_versions(snapshots), tracked).selectExpr(
+    versions = line_versions(snapshots).selectExpr(*LINE, *_TIME, *map(quote, tracked))
+    starts = _where_changed(versions, tracked)
+    periods = with_adjacent(starts, LINE, _TIME, "downloaded_at", "valid_to", "_range", ahead=True)
+    return running_sum(periods, LINE, _TIME, {"period_no": "1"}, "_range").selectExpr(
         *LINE,
-        f"row_number() {_ALONG_LINE} AS period_no",
+        "int(period_no) AS period_no",
         "downloaded_at AS valid_from",
-        f"lead(downloaded_at) {_ALONG_LINE} AS valid_to",
+        "valid_to",
         *map(quote, tracked),
     )
 
@@ -54,12 +67,10 @@ def state_periods(snapshots: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS
 def field_changes(snapshots: DataFrame) -> DataFrame:
     """One row per field that was ``filled``, ``cleared`` or ``altered`` between two versions."""
     fields = [name for name in ORDERS.store_columns if name not in (*LINE, "downloaded_at")]
-    paired = (
-        line_versions(snapshots)
-        .selectExpr(*LINE, "downloaded_at", f"struct(downloaded_at, {quote_all(fields)}) AS new")
-        .selectExpr("*", f"lag(new) {_ALONG_LINE} AS old")
-        .where("old IS NOT NULL")
+    versions = line_versions(snapshots).selectExpr(
+        *LINE, *_TIME, f"struct(downloaded_at, {quote_all(fields)}) AS new"
     )
+    paired = _with_previous(_in_blocks(versions), "new", "old").where("old IS NOT NULL")
     changes = ", ".join(
         f"IF(old.{name} <=> new.{name}, NULL, struct({literal(name)} AS column_name, "
         f"CASE WHEN old.{name} IS NULL THEN 'filled' WHEN new.{name} IS NULL THEN 'cleared' "
@@ -76,14 +87,13 @@ def field_changes(snapshots: DataFrame) -> DataFrame:
 
 def status_moves(snapshots: DataFrame) -> DataFrame:
     """Per shop and pair of statuses: the moves, their mean wait and their share of the exits."""
-    entered = _where_changed(line_versions(snapshots).where("status IS NOT NULL"), ["status"])
-    moves = entered.selectExpr(
-        "shop",
-        f"lag(status) {_ALONG_LINE} AS from_status",
-        "status AS to_status",
-        f"lag(downloaded_at) {_ALONG_LINE} AS since",
-        "downloaded_at",
-    ).where("from_status IS NOT NULL")
+    versions = line_versions(snapshots).select(*LINE, *_TIME, "shop", "status")
+    entered = _where_changed(versions.where("status IS NOT NULL"), ["status"])
+    moves = (
+        _with_previous(entered, "struct(status AS from_status, downloaded_at AS since)", "earlier")
+        .where("earlier IS NOT NULL")
+        .selectExpr("shop", "earlier.*", "status AS to_status", "downloaded_at")
+    )
     return (
         moves.withColumn("seconds", seconds_between("since", "downloaded_at"))
         .groupBy("shop", "from_status", "to_status")

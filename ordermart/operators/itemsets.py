@@ -6,22 +6,31 @@ the baskets that they share. To find those that share ``t`` baskets, prefix filt
 ``t - 1`` largest baskets of either set, so candidates are sought only in the others, and the
 largest are then probed for each candidate. A wholesale order that holds the whole catalogue thus
 proposes nothing, yet counts for every set that it contains.
+
+Most sets are *rare*: they lie in hardly more than ``t`` baskets. Two of those are not paired inside
+a basket at all. They meet on each choice of ``t`` of their baskets, so only frequent pairs arise.
+Other candidates must have frequent subsets, and only frequent sets are stored.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, count
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import union_by_name
 from ordermart.operators.joins import lookup, matching
 from ordermart.operators.latest import first_per_key
-from ordermart.workspace import stage
+from ordermart.workspace import stage, staged
 
 _SET = ("stem", "item")  # A sorted set, as an array of all items but the last, and the last.
 _TILE_ITEMS = 256  # The candidates of a basket are split into one task's work per this many items.
+_RARE_CHOICES = 32  # A set is rare if there are at most this many choices of enough baskets.
 
 
+@staged
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """The sets of 2 to ``max_size`` items that at least ``min_baskets`` baskets contain.
 
@@ -40,55 +49,99 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     )
     levels = []
     for size in range(2, max_size + 1):
-        occurrences = _grow(occurrences.where(f"basket.size >= {size}"), min_baskets)
+        grown = _grow(occurrences.where(f"basket.size >= {size}"), min_baskets, size)
+        counts = grown.groupBy(*_SET).agg(F.expr("count(*) AS baskets"))
+        counts = counts.where(f"baskets >= {min_baskets:d}")
         if size < max_size:
-            occurrences = stage(occurrences)
-        levels.append(occurrences)
-    return (
-        union_by_name(levels)
-        .groupBy(F.expr("array_append(stem, item) AS items"))
-        .agg(F.expr("count(*) AS baskets"))
-        .where(f"baskets >= {min_baskets:d}")
-    )
+            occurrences = stage(matching(grown, counts, _SET))
+            counts = occurrences.groupBy(*_SET).agg(F.expr("count(*) AS baskets"))
+        levels.append(counts)
+    return union_by_name(levels).selectExpr("array_append(stem, item) AS items", "baskets")
 
 
-def _grow(occurrences: DataFrame, min_baskets: int) -> DataFrame:
-    """From rows of set and basket, all such rows of the next larger sets that may be frequent."""
-    # Per frequent set: its min_baskets largest baskets, of which only the smallest may propose.
-    limits = (
-        first_per_key(occurrences, _SET, ["basket DESC"], limit=min_baskets)
+def _grow(occurrences: DataFrame, min_baskets: int, size: int) -> DataFrame:
+    """From rows of set and basket, all such rows of the sets of ``size`` that may be frequent."""
+    most = next(n for n in count(min_baskets) if comb(n + 1, min_baskets) > _RARE_CHOICES)
+    # Per frequent set: its largest baskets in ascending order, which for a rare set are all.
+    sets = stage(
+        first_per_key(occurrences, _SET, ["basket DESC"], limit=most + 1)
         .groupBy(*_SET)
-        .agg(F.expr("sort_array(collect_list(basket)) AS largest"))
-        .where(f"size(largest) = {min_baskets:d}")
+        .agg(F.expr("sort_array(collect_list(basket)) AS baskets"))
+        .where(f"size(baskets) >= {min_baskets:d}")
+        .selectExpr("*", f"size(baskets) <= {most:d} AS rare")
     )
-    proposing = lookup(occurrences, limits.selectExpr(*_SET, "largest[0] AS cutoff"), _SET).where(
-        "basket <= cutoff"
+    pairs = _rare_pairs(sets.where("rare"), min_baskets, most).unionByName(
+        _other_pairs(occurrences, sets, min_baskets, size)
     )
+    return pairs.selectExpr(
+        "array_append(stem, least(item, partner)) AS stem",
+        "greatest(item, partner) AS item",
+        "basket",
+    )
+
+
+def _rare_pairs(rare: DataFrame, min_baskets: int, most: int) -> DataFrame:
+    """Each ``basket`` of each rare set and rare ``partner`` that share enough of them."""
+    places = ", ".join(
+        f"array({', '.join(map(str, chosen))})" for chosen in combinations(range(most), min_baskets)
+    )
+    possible = f"filter(array({places}), chosen -> array_max(chosen) < size(baskets))"
+    picked = f"transform({possible}, chosen -> transform(chosen, at -> baskets[at]))"
+    choices = rare.selectExpr(*_SET, "baskets", f"explode({picked}) AS choice")
+    tiles = f"ceil(choice[0].size / {_TILE_ITEMS})"
+    left = choices.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    right = choices.selectExpr(
+        "stem",
+        "choice",
+        f"pmod(xxhash64(item), {tiles}) AS tile",
+        "item AS partner",
+        "baskets AS partner_baskets",
+    )
+    return (
+        left.join(right, ["stem", "choice", "tile"])
+        .selectExpr("*", "array_intersect(baskets, partner_baskets) AS shared")
+        # A pair may meet on several choices, and counts on the first.
+        .where(f"item < partner AND choice = slice(shared, 1, {min_baskets:d})")
+        .selectExpr(*_SET, "partner", "explode(shared) AS basket")
+    )
+
+
+def _other_pairs(occurrences: DataFrame, sets: DataFrame, min_baskets: int, size: int) -> DataFrame:
+    """Each ``basket`` of each set and ``partner``, not both rare, that may share enough of them."""
+    # Of a set's min_baskets largest baskets, only the smallest may propose.
+    limits = sets.selectExpr(*_SET, "rare", f"slice(baskets, -{min_baskets}, {min_baskets}) largest")
+    cutoffs = limits.selectExpr(*_SET, "rare", "largest[0] AS cutoff")
+    proposing = lookup(occurrences, cutoffs, _SET).where("basket <= cutoff")
 
     tiles = f"ceil(basket.size / {_TILE_ITEMS})"
-    left = proposing.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    left = proposing.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile").selectExpr(
+        "*", "explode(IF(rare, array(false), array(false, true))) AS rare_partner"
+    )
     right = proposing.selectExpr(
         "stem",
         "basket",
         f"pmod(xxhash64(item), {tiles}) AS tile",
+        "rare AS rare_partner",
         "item AS partner",
         "struct(cutoff, item) AS partner_rank",
     )
     # The set with the lower cutoff is on the left, so each shared basket up to that cutoff is
     # found here, and each above it is among that set's largest.
     proposed = (
-        left.join(right, ["stem", "basket", "tile"])
+        left.join(right, ["stem", "basket", "tile", "rare_partner"])
         .where("struct(cutoff, item) < partner_rank")
         .select(*_SET, "partner", "basket")
     )
+    frequent = sets.selectExpr("array_append(stem, item) AS subset")
+    for dropped in range(size - 2):
+        rest = f"filter(stem, (_, at) -> at != {dropped})"
+        subset = f"{rest} || sort_array(array(item, partner)) AS subset"
+        proposed = matching(proposed.selectExpr("*", subset), frequent, ["subset"]).drop("subset")
+
     probes = lookup(proposed.drop("basket").distinct(), limits, _SET).selectExpr(
         *_SET, "partner", "explode(slice(largest, 2, size(largest))) AS basket"
     )
     confirmed = matching(
         probes, occurrences.withColumnRenamed("item", "partner"), ["stem", "partner", "basket"]
     )
-    return proposed.unionByName(confirmed).selectExpr(
-        "array_append(stem, least(item, partner)) AS stem",
-        "greatest(item, partner) AS item",
-        "basket",
-    )
+    return proposed.unionByName(confirmed)

@@ -80,6 +80,34 @@ def with_range_block(df: DataFrame, order_by: Sequence[str], name: str) -> DataF
     return checkpoint(ranged.withColumn(name, F.spark_partition_id()))
 
 
+def with_adjacent(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    name: str,
+    block: str,
+    ahead: bool = False,
+) -> DataFrame:
+    """Add as ``name`` the ``value`` of a key's previous row, or of its next one if ``ahead``.
+
+    ``block`` is a column of ``with_range_block`` over keys and order. Only the row at the edge of
+    a block can matter to another, so one row per block is passed on.
+    """
+    step, pick = ("lead", "min_by") if ahead else ("lag", "max_by")
+    group, order = ", ".join(map(quote, keys)), ", ".join(order_by)
+    edge = f"{pick}(struct(struct({group}) AS owner, {value} AS value), ({group}, {order}))"
+    carried = (
+        df.groupBy(block)
+        .agg(F.expr(f"{edge} AS edge"))
+        .selectExpr(block, f"{step}(edge) OVER (ORDER BY {block}) AS _carried")
+    )
+    window = f"OVER (PARTITION BY {block}, {group} ORDER BY {order})"
+    across = f"IF(_carried.owner <=> struct({group}), _carried.value, NULL)"
+    adjacent = f"IF({step}(true) {window}, {step}({value}) {window}, {across}) AS {quote(name)}"
+    return df.join(carried, block).selectExpr(*map(quote, df.columns), adjacent)
+
+
 def _running(
     fold: _Fold,
     df: DataFrame,

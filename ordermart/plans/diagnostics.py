@@ -55,16 +55,18 @@ def lookup_matches(lines: DataFrame, deals: DataFrame, lookups: Lookups) -> Data
 
 
 def lost_fields(snapshots: DataFrame) -> DataFrame:
-    """Each ``LASTING_FIELDS`` cell that a current line lacks but an earlier version had."""
+    """Each ``LASTING_FIELDS`` cell that a current line lacks but an earlier download had."""
     lacking = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in LASTING_FIELDS)
     gaps = latest_orders(snapshots).selectExpr(
-        *LINE, f"explode(array_compact(array({lacking}))) AS column_name"
+        *LINE,
+        "downloaded_at AS lost_at",
+        f"explode(array_compact(array({lacking}))) AS column_name",
     )
     cell = " ".join(f"WHEN '{name}' THEN string({name})" for name in LASTING_FIELDS)
     offers = (
         lookup(snapshots, gaps, LINE)
         .selectExpr("*", f"CASE column_name {cell} END AS last_known_value")
-        .where("last_known_value IS NOT NULL")
+        .where("last_known_value IS NOT NULL AND downloaded_at < lost_at")
     )
     return latest_per_key(offers, [*LINE, "column_name"], SNAPSHOT_ORDER).selectExpr(
         *LINE, "column_name", "last_known_value", "downloaded_at AS known_at"

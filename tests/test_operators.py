@@ -12,12 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.errors import MissingColumnsError
-from ordermart.operators import cleaning
+from ordermart.operators import cleaning, itemsets
 from ordermart.operators.asof import join_as_of
 from ordermart.operators.fuzzy import join_within_distance
 from ordermart.operators.graphs import follow_chains, linked_groups
 from ordermart.operators.itemsets import frequent_sets
-from ordermart.operators.joins import lookup, lookup_with_default, matching, not_matching, override
+from ordermart.operators.joins import lookup, matching, not_matching, override, salted_lookup
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.ordering import number_rows, sort_rows
 from ordermart.operators.percentiles import exact_percentiles
@@ -82,7 +82,7 @@ def test_lookups_multiply_rows_and_match_null_only_on_request(spark):
 def test_rows_without_a_key_get_each_default_once_and_spread_evenly(many_partitions):
     facts = many_partitions.range(7000).selectExpr("id", "IF(id = 0, 'a', NULL) AS k")
     entries = frame(many_partitions, "k string, v int", [("a", 1), (None, 2), (None, 3)])
-    joined = lookup_with_default(facts, entries, "k", spread_by="id")
+    joined = salted_lookup(facts, entries, ["k"], "id", null_safe=True)
     assert_rows(joined.groupBy("v").count(), [(1, 1), (2, 6999), (3, 6999)])
     per_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(per_task)[0] < 14000 / 3
@@ -201,6 +201,16 @@ def test_wholesale_baskets_count_without_being_paired_up(spark):
     assert rows_of(found.groupBy("baskets").count()) == [(3, 300 * 299 // 2)]
 
 
+def test_many_large_baskets_without_a_frequent_pair_give_no_candidate(spark):
+    # Items on a grid, in one basket per row, column and diagonal: no two share even two baskets.
+    baskets = "array(id DIV 101, 1000 + id % 101, 2000 + (id DIV 101 + id) % 101)"
+    contents = spark.range(101 * 101).selectExpr("id AS item", f"explode({baskets}) AS basket")
+    occurrences = contents.selectExpr(
+        "slice(array(item), 1, 0) AS stem", "item", "struct(101L AS size, basket AS id) AS basket"
+    )
+    assert itemsets._grow(occurrences, min_baskets=3, size=2).isEmpty()
+
+
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for i, a in enumerate(first, start=1):

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from hashlib import sha256
 
 from ordermart.analytics import affiliates, fulfilment, history, items, promotions
 from ordermart.plans import current, diagnostics, enrich, mart, upkeep
-from ordermart.schemas import COUPONS, ORDERS, PLACE_ALIASES, PRODUCTS, Lookup
-from ordermart.sources.catalog import prepare_lookup
+from ordermart.schemas import (
+    AFFILIATES,
+    CITIES,
+    COUPONS,
+    ORDERS,
+    PLACE_ALIASES,
+    PRODUCTS,
+    REFUNDS,
+    SETTLEMENTS,
+    Lookup,
+)
+from ordermart.sources.catalog import Lookups, prepare_lookup
 from tests.support import assert_rows, frame
 
 
@@ -61,9 +71,9 @@ def test_products_match_as_a_pair_without_any_fallback(spark):
 
 
 def test_one_row_of_the_last_line_by_text_carries_the_voucher(spark):
-    lines = enrich.mark_last_lines(snapshots(spark, "sub_order_id", ("9",), ("10",)))
+    lines = snapshots(spark, "sub_order_id", ("9",), ("10",))
     coupons = entries(spark, COUPONS, "order_id voucher_amount", ("A", "5"), ("A", "20"))
-    rows = enrich.count_voucher_once(enrich.attach_coupons(lines, coupons), ["voucher_amount"])
+    rows = enrich.count_voucher_once(enrich.attach_vouchers(lines, coupons), ["voucher_amount"])
     assert_rows(
         rows.select("sub_order_id", "voucher_amount"),
         [("10", None), ("10", None), ("9", None), ("9", 20)],
@@ -163,3 +173,94 @@ def test_the_audit_sample_of_a_large_affiliate_is_exact(spark):
         affiliates.audit_sample(deals, one_in=20).select("sub_order_id", "weight"),
         drawn(range(21), 2) + drawn(range(21, 30_001), 1499),
     )
+
+
+def deals(spark, columns: str, *rows):
+    """The deals of settlements with the named columns, by default each on a line of its own."""
+    records = (
+        {"row_id": number, "sub_order_id": str(number), "settled_at": day(1)}
+        | dict(zip(columns.split(), row))
+        for number, row in enumerate(rows)
+    )
+    settlements = frame(spark, SETTLEMENTS.store_schema, records)
+    return current.net_settlements(settlements, frame(spark, REFUNDS.store_schema, []))
+
+
+def test_only_an_earlier_download_can_supply_a_lost_field(spark):
+    log = snapshots(
+        spark,
+        "sub_order_id order_id downloaded_at city district",
+        ("moved", "A", day(1), "earlier", None),
+        ("moved", "B", day(2), None, None),
+        ("moved", "A", day(3), "later", "later"),
+    )
+    assert_rows(diagnostics.lost_fields(log), [("moved", "city", "earlier", day(1))])
+
+
+def test_repeated_lookup_keys_multiply_a_line_by_their_product(spark):
+    lines = snapshots(
+        spark,
+        "order_id province city item_id amount_payable",
+        ("A", "P", "C", "1", Decimal(10)),
+        ("B", "P", "other", "1", None),
+        ("C", "P", "other", "2", Decimal(10)),
+    )
+    lookups = Lookups(
+        entries(spark, COUPONS, "order_id coupon_type", ("A", "x"), ("A", "y"), ("C", "x")),
+        entries(spark, AFFILIATES, "affiliate", ("u",)),
+        entries(spark, PLACE_ALIASES, "alias_key"),
+        entries(spark, CITIES, "province city area", *(("P", "C", area) for area in "xyz")),
+        entries(spark, PRODUCTS, "item_id sku_id product_group", ("1", "-", "x"), ("1", "-", "y")),
+    )
+    assert_rows(
+        diagnostics.lookup_matches(lines, deals(spark, "affiliate", ("u",)), lookups),
+        [("A", "0", 12, 2, 1, 3, 2, 110), ("B", "1", 2, 1, 1, 1, 2, 0)],
+    )
+
+
+def test_orders_contradict_themselves_by_values_or_times_but_not_by_gaps(spark):
+    lines = snapshots(
+        spark,
+        "order_id shop ordered_at paid_at",
+        ("A", "x", day(2), day(1)),
+        ("A", "y", day(2), day(2)),
+        ("B", "x", day(1), day(1)),
+        ("B", None, None, day(1)),
+    )
+    assert_rows(
+        diagnostics.contradictions(lines),
+        [("A", "differing shop", 2), ("A", "paid_at before ordered_at", 2)],
+    )
+
+
+def test_nicknames_that_differ_in_case_or_spaces_are_one_person(spark):
+    rows = [(name, Decimal(2)) for name in ("ann ", "ann ", "Ann", "a\u3000nn", "anne")]
+    found = affiliates.nickname_variants(deals(spark, "affiliate commission", *rows))
+    assert_rows(
+        found.select("affiliate", "deals", "usual_spelling", "spellings", "combined_commission"),
+        [(name, count, "ann ", 3, 8) for name, count in (("ann ", 2), ("Ann", 1), ("a\u3000nn", 1))],
+    )
+
+
+def test_a_line_of_very_many_versions_is_followed_across_blocks(many_partitions):
+    def moment(number: int) -> datetime:
+        return day(1) + timedelta(microseconds=number)
+
+    versions = [("busy", moment(n), "ab"[n // 1000 % 2] if n < 3000 else "a") for n in range(9000)]
+    versions += [("busy", moment(9000), "c"), ("calm", day(1), "c"), ("a", day(1), "a")]
+    log = snapshots(many_partitions, "sub_order_id downloaded_at status", *versions)
+    blocks = history._in_blocks(log).groupBy("_range").count().collect()
+    assert max(block["count"] for block in blocks) < len(versions) / 4
+
+    starts = [moment(n) for n in (0, 1000, 2000, 9000)]
+    assert_rows(
+        history.state_periods(log, ["status"]),
+        [("busy", *row) for row in zip((1, 2, 3, 4), starts, [*starts[1:], None], "abac")]
+        + [("calm", 1, day(1), None, "c"), ("a", 1, day(1), None, "a")],
+    )
+    assert_rows(
+        history.field_changes(log),
+        [("busy", moment(n), "status", moment(n - 1), "altered") for n in (1000, 2000, 9000)],
+    )
+    moves = history.status_moves(log).select("from_status", "to_status", "moves")
+    assert_rows(moves, [("a", "b", 1), ("b", "a", 1), ("a", "c", 1)])
