@@ -1,21 +1,25 @@
 """Finding the recurring requests in buyer messages.
 
 Messages are short lists of requests, such as "leave it at the door, no invoice". They are split
-into phrases, and a phrase that recurs in enough orders is a request. Phrases that nearly always
-come together, or differ only in width or Unicode form, share a topic. No list of topics is given,
-so new ones turn up by themselves, each named by its commonest wording.
+into phrases, and so is a phrase that consists wholly of commoner ones. Phrases that are worded
+nearly alike, or nearly always come together, share a topic, which must recur in enough orders. No
+list of topics is given, so new ones turn up by themselves, each named by its commonest wording.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.quoting import literal
+from ordermart.functions.quoting import literal, literals
+from ordermart.operators.fuzzy import join_within_distance
 from ordermart.operators.graphs import connected_components
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, matching, not_matching
 from ordermart.plans.current import read_lines
-from ordermart.workspace import stage
+from ordermart.schemas import MISSING_TOKENS
+from ordermart.workspace import stage, staged
 
 # Punctuation and line breaks end a phrase. So does a space, except between two Latin words.
 _PHRASE_BREAK = r"[,;!?，；。！？、\r\n\t]+|\.(?!\d)|(?<![a-z]) +| +(?![a-z ])"
@@ -23,38 +27,99 @@ _PHRASE_BREAK = r"[,;!?，；。！？、\r\n\t]+|\.(?!\d)|(?<![a-z]) +| +(?![a-
 # Two phrases are one request if each stands next to the other in this share of its orders.
 _TOGETHER_SHARE = 0.8
 
+# A phrase like this is a misspelling of one that is one edit away and so much commoner.
+_LATIN_WORDS = r"\A[a-z ']{8,}\z"
+_TYPO_RARITY = 10
+
+# What tools write for "no message".
+_PLACEHOLDERS = sorted({"none", *(token.lower() for token in MISSING_TOKENS)})
+
 
 def message_phrases(messages: DataFrame) -> DataFrame:
     """The distinct phrases of each order, with their first ``position`` and what ``follows``."""
     pieces = f"split(lower(buyer_message), {literal(_PHRASE_BREAK)})"
-    phrases = rf"filter(transform({pieces}, piece -> trim(piece)), piece -> piece RLIKE r'\p{{L}}')"
+    tidied = f"transform({pieces}, piece -> regexp_replace(trim(piece), ' +', ' '))"
+    phrases = rf"filter({tidied}, piece -> piece RLIKE r'\p{{L}}')"
     entry = "struct(phrase, position, get(phrases, position + 1) AS follows)"
     return (
         messages.selectExpr("order_id", f"{phrases} AS phrases")
         .selectExpr("order_id", f"inline(transform(phrases, (phrase, position) -> {entry}))")
+        .where(f"exists(split(phrase, ' '), word -> word NOT IN ({literals(_PLACEHOLDERS)}))")
         .groupBy("order_id", "phrase", "follows")
-        .agg(F.expr("min(position) AS position"))
+        .agg(F.expr("double(min(position)) AS position"))
     )
 
 
-def discover_topics(phrases: DataFrame, min_orders: int) -> DataFrame:
-    """The ``topic`` of each ``phrase`` that at least ``min_orders`` orders hold."""
-    recurring = stage(
-        phrases.groupBy("phrase")
-        .agg(F.expr("count(DISTINCT order_id) AS orders"))
-        .where(f"orders >= {min_orders:d}")
+def _count_orders(phrases: DataFrame) -> DataFrame:
+    return stage(phrases.groupBy("phrase").agg(F.expr("count(DISTINCT order_id) AS orders")))
+
+
+def split_compounds(phrases: DataFrame, min_orders: int) -> DataFrame:
+    """Put its parts in place of each phrase whose words all lie in commoner, recurring phrases.
+
+    Only a space may stand between two Latin requests, so punctuation alone cannot tell them apart.
+    """
+    counts = _count_orders(phrases).withColumn("words", F.split("phrase", " "))
+    recurring = counts.where(f"orders >= {min_orders:d}")
+    # Each stretch of words that is as long as some recurring phrase with the same first word.
+    shapes = recurring.selectExpr("words[0] AS word", "size(words) AS length").distinct()
+    starts = counts.where("size(words) > 1").selectExpr("*", "posexplode(words) AS (start, word)")
+    stretches = (
+        lookup(starts, shapes, ["word"])
+        .where("start + length <= size(words)")
+        .selectExpr("*", "array_join(slice(words, start + 1, length), ' ') AS part")
+    )
+    found = stage(
+        lookup(stretches, recurring.selectExpr("phrase AS part", "orders AS part_orders"), ["part"])
+        .where("part_orders > orders")
+        .selectExpr("phrase", "size(words) AS words", "start", "start + length AS end", "part")
+    )
+    covered = "size(array_distinct(flatten(collect_list(sequence(start, end - 1)))))"
+    compounds = found.groupBy("phrase", "words").agg(F.expr(f"{covered} AS covered"))
+    compounds = compounds.where("covered = words").select("phrase")
+
+    inside = "other != it AND other.start <= it.start AND it.end <= other.end"
+    parts = (
+        not_matching(matching(found, compounds, ["phrase"]), compounds.toDF("part"), ["part"])
+        .groupBy("phrase", "words")
+        .agg(F.expr("collect_list(struct(start, end, part)) AS parts"))
+        .selectExpr("phrase", "words", f"inline(filter(parts, it -> NOT exists(parts, other -> {inside})))")
+    )
+    return lookup(phrases, parts, ["phrase"]).selectExpr(
+        "order_id",
+        "coalesce(part, phrase) AS phrase",
+        "IF(end < words, NULL, follows) AS follows",
+        "position + coalesce(start / words, 0) AS position",
     )
+
+
+def _near_wordings(counts: DataFrame) -> DataFrame:
+    """Pairs of phrases that differ in spacing, punctuation, accents or width, or by a rare typo."""
+    letters = r"regexp_replace(phrase, r'[\s\p{P}]', '')"
+    folded = counts.selectExpr("phrase AS node", f"collate({letters}, 'UNICODE_CI_AI') AS folded")
+    least = folded.groupBy("folded").agg(F.expr("min(node) AS other"))
+    # One Chinese character or one digit can reverse a request, so only Latin words may differ.
+    latin = counts.where(f"phrase RLIKE {literal(_LATIN_WORDS)}")
+    usual = latin.where(f"orders >= {_TYPO_RARITY}").toDF("usual", "usual_orders")
+    close = join_within_distance(latin.select("phrase"), usual.select("usual"), "phrase", "usual", 1)
+    typos = lookup(lookup(close, latin, ["phrase"]), usual, ["usual"]).where(
+        f"usual_orders >= {_TYPO_RARITY} * orders"
+    )
+    respelled = lookup(folded, least, ["folded"]).select("node", "other")
+    return respelled.union(typos.select("phrase", "usual"))
+
+
+def discover_topics(phrases: DataFrame, min_orders: int) -> DataFrame:
+    """The ``topic`` of each ``phrase``. Phrases are halves of one only from ``min_orders`` on."""
+    counts = _count_orders(phrases)
     neighbours = phrases.groupBy("phrase", "follows").agg(F.expr("count(*) AS together"))
-    neighbours = lookup(neighbours, recurring, ["phrase"])
-    neighbours = lookup(neighbours, recurring.toDF("follows", "orders_after"), ["follows"])
+    neighbours = lookup(neighbours.where(f"together >= {min_orders:d}"), counts, ["phrase"])
+    neighbours = lookup(neighbours, counts.toDF("follows", "orders_after"), ["follows"])
     halves = neighbours.where(
         f"together >= {_TOGETHER_SHARE} * orders AND together >= {_TOGETHER_SHARE} * orders_after"
     )
-    folded = recurring.selectExpr("phrase AS node", "collate(phrase, 'UNICODE_CI') AS folded")
-    least = folded.groupBy("folded").agg(F.expr("min(node) AS other"))
-    respelled = lookup(folded, least, ["folded"]).select("node", "other")
-    requests = connected_components(respelled.union(halves.select("phrase", "follows")))
-    labelled = lookup(recurring, requests.toDF("phrase", "label"), ["phrase"]).withColumn(
+    requests = connected_components(_near_wordings(counts).union(halves.select("phrase", "follows")))
+    labelled = lookup(counts, requests.toDF("phrase", "label"), ["phrase"]).withColumn(
         "label", F.coalesce("label", "phrase")
     )
     names = labelled.groupBy("label").agg(
@@ -63,31 +128,36 @@ def discover_topics(phrases: DataFrame, min_orders: int) -> DataFrame:
     return lookup(labelled, names, ["label"]).select("phrase", "topic")
 
 
-def tag_orders(lines: DataFrame, min_orders: int) -> DataFrame:
+@staged
+def tag_orders(lines: DataFrame, min_orders: int, min_share: float = 0.0) -> DataFrame:
     """One row per order with a message and topic in it.
 
     ``is_main`` marks the topic that the buyer put first, and ``topic_orders`` counts the orders of
-    the topic. A message without any recurring request gets one row with a null topic, which tells
-    the packing desk to read it.
+    the topic. A topic needs ``min_orders`` orders and ``min_share`` of all messages, so that chance
+    repeats do not pile up as the data grows. A message without any such request gets one row with
+    a null topic, which tells the packing desk to read it.
     """
     messages = stage(
         lines.where("buyer_message IS NOT NULL").select("order_id", "buyer_message").distinct()
     )
-    phrases = stage(message_phrases(messages))
+    needed = max(min_orders, math.ceil(min_share * messages.count()))
+    phrases = stage(split_compounds(stage(message_phrases(messages)), needed))
     tags = stage(
-        lookup(phrases, discover_topics(phrases, min_orders), ["phrase"])
-        .where("topic IS NOT NULL")
+        lookup(phrases, discover_topics(phrases, needed), ["phrase"])
         .groupBy("order_id", "topic")
         .agg(F.expr("min(position) AS position"))
     )
-    main = tags.groupBy("order_id").agg(F.expr("min_by(topic, struct(position, topic)) AS main"))
     sizes = tags.groupBy("topic").agg(F.expr("count(*) AS topic_orders"))
+    tags = stage(lookup(tags, sizes, ["topic"]).where(f"topic_orders >= {needed:d}"))
+    main = tags.groupBy("order_id").agg(F.expr("min_by(topic, struct(position, topic)) AS main"))
     orders = messages.select("order_id").distinct().join(main, "order_id", "left")
-    return lookup(orders.join(tags, "order_id", "left"), sizes, ["topic"]).selectExpr(
+    return orders.join(tags, "order_id", "left").selectExpr(
         "order_id", "topic", "topic <=> main AS is_main", "topic_orders"
     )
 
 
-def buyer_message_topics(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+def buyer_message_topics(
+    spark: SparkSession, data_dir: str, min_orders: int = 3, min_share: float = 0.003
+) -> DataFrame:
     """The recurring requests in each order's buyer message, for the packing desk."""
-    return tag_orders(read_lines(spark, data_dir), min_orders)
+    return tag_orders(read_lines(spark, data_dir), min_orders, min_share)

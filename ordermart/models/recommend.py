@@ -1,94 +1,127 @@
 """Suggesting items to affiliates from what their peers sell.
 
-An affiliate's *specialities* are the few items that they sell most. All who share a speciality form
-a *circle*, and an item's score in a circle is about the share of members who sell it. Everyone is
-also in one general circle, whose scores are small and so only fill up short lists. An item's score
-for an affiliate is its best in any of their circles.
+Implicit matrix factorisation (Hu, Koren and Volinsky, 2008) learns a vector of *factors* for each
+affiliate and item from all deals, and an item's score for an affiliate is the product of the two.
+A fixed number of affiliates are the centres of *circles*, and everyone joins the nearest. Each
+circle ranks all items once, and exact scores are worked out for the leading items of that ranking.
 
 No pairs of affiliates or of items are formed: every table grows linearly with the deals.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup, not_matching
+from ordermart.operators.joins import not_matching, salted_lookup
 from ordermart.operators.latest import first_per_key
+from ordermart.operators.ordering import number_rows, sort_rows
 from ordermart.operators.running import running_sum
 from ordermart.plans.current import net_commissions
 from ordermart.sources.tables import save_table
-from ordermart.workspace import stage
+from ordermart.workspace import scratch, stage
 
-SPECIALITIES = 5
-PRIOR_MEMBERS = 5  # Imaginary members who sell nothing, so that tiny circles count for less.
-GENERAL_WEIGHT = 0.05
+_SEED = 1
+
+
+def _product(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (all, x) -> all + x)"
 
 
 def items_sold(deals: DataFrame) -> DataFrame:
-    """One row per affiliate and item that they have sold."""
-    return (
-        deals.where("item_id IS NOT NULL")
-        .groupBy("affiliate", "item_id")
-        .agg(F.expr("count(*) AS deals"), F.expr("max(settled_at) AS last_settled_at"))
-    )
+    """One row per affiliate and item that they have sold, with the number of ``deals``."""
+    sales = deals.where("item_id IS NOT NULL").groupBy("affiliate", "item_id")
+    return sales.agg(F.expr("count(*) AS deals"))
 
 
-def circle_members(sold: DataFrame) -> DataFrame:
-    """``affiliate``, ``circle`` (null for the general one) and how many items they sell."""
-    order = ["deals DESC", "last_settled_at DESC", "item_id"]
-    specialities = (
-        first_per_key(sold, ["affiliate"], order, SPECIALITIES)
-        .groupBy("affiliate")
-        .agg(F.expr("collect_list(item_id) AS circles"))
-    )
-    breadth = sold.groupBy("affiliate").agg(F.expr("count(*) AS items_sold"))
-    return specialities.join(breadth, "affiliate").selectExpr(
-        "affiliate", "items_sold", "explode(circles || array(string(NULL))) AS circle"
-    )
+def learn_factors(sold: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFrame]:
+    """The ``factors`` of each ``affiliate`` and of each ``item_id``, and their ``partners``."""
 
+    def numbered(key: str) -> DataFrame:
+        counted = sold.groupBy(key).agg(F.expr("count(*) AS partners"))
+        return stage(number_rows(sort_rows(counted, [key]), "id"))
 
-def circle_scores(sold: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``score`` of each item in each ``circle``. Those who sell everything say less."""
-    votes = (
-        lookup(sold, members, ["affiliate"])
-        .groupBy("circle", "item_id")
-        # A decimal sum does not depend on the order of rows, so ties fall the same way every time.
-        .agg(F.expr("double(sum(CAST(1 / sqrt(items_sold) AS DECIMAL(10, 9)))) AS votes"))
+    affiliates, items = numbered("affiliate"), numbered("item_id")
+    sellers = affiliates.selectExpr("affiliate", "id AS user")
+    ratings = salted_lookup(sold, sellers, ["affiliate"], "item_id")
+    ratings = salted_lookup(
+        ratings, items.selectExpr("item_id", "id AS item"), ["item_id"], "affiliate", counted=sold
+    )
+    blocks = sold.sparkSession.sparkContext.defaultParallelism
+    model = (
+        ALS(rank=rank, maxIter=10, regParam=1.0, implicitPrefs=True, alpha=10.0, seed=_SEED)
+        .setNumBlocks(blocks)
+        .fit(stage(ratings.selectExpr("user", "item", "log1p(deals) AS rating")))
     )
-    sizes = members.groupBy("circle").agg(F.expr("count(*) AS members"))
-    weight = f"IF(circle IS NULL, {GENERAL_WEIGHT}, 1)"
-    return lookup(votes, sizes, ["circle"], null_safe=True).selectExpr(
-        "circle", "item_id", f"{weight} * votes / (members + {PRIOR_MEMBERS}) AS score"
+    return (
+        stage(affiliates.join(model.userFactors.toDF("id", "factors"), "id").drop("id")),
+        stage(items.join(model.itemFactors.toDF("id", "factors"), "id").drop("id")),
     )
 
 
-def recommend_items(deals: DataFrame, top: int) -> DataFrame:
-    """For each affiliate, the ``top`` best-scoring items among those that they have not sold."""
-    sold = stage(items_sold(deals))
-    members = stage(circle_members(sold))
-    ranked = running_sum(
-        circle_scores(sold, members), ["circle"], ["-score", "item_id"], {"rank": "1"}
+def _centres(affiliates: DataFrame, circles: int) -> Column:
+    """The directions of at most ``circles`` affiliates drawn by hash, as a constant."""
+    drawn = affiliates.orderBy(F.xxhash64("affiliate")).select("factors").take(circles)
+    units = [[value / (math.hypot(*factors) or 1) for value in factors] for (factors,) in drawn]
+    return F.from_json(F.lit(json.dumps(units)), "array<array<double>>")
+
+
+def best_unsold(
+    sold: DataFrame,
+    affiliates: DataFrame,
+    items: DataFrame,
+    top: int,
+    circles: int = 128,
+    candidates: int = 200,
+) -> DataFrame:
+    """From ``learn_factors``, each affiliate's ``top`` items among those that they have not sold.
+
+    At least ``candidates`` unsold items of the affiliate's circle are scored, or all there are.
+    """
+    centres = _centres(affiliates, circles)
+    nearness = f"transform(centres, (centre, circle) -> ({_product('centre', 'factors')}, circle))"
+    members = stage(
+        affiliates.withColumn("centres", centres).selectExpr(
+            *affiliates.columns, f"array_max({nearness}).circle AS circle"
+        )
     )
-    # However many of a circle's best items are the affiliate's own, this many ranks hold enough
-    # others, so the result is the same as if all items had been scored.
-    deepest = f"items_sold + {top:d}"
+    appeal = items.select("item_id", "factors", F.posexplode(centres).alias("circle", "centre"))
+    appeal = appeal.selectExpr("circle", "item_id", f"{_product('centre', 'factors')} AS appeal")
+    ranked = running_sum(stage(appeal), ["circle"], ["-appeal", "item_id"], {"rank": "1"})
+
+    # However many of a circle's best items are the affiliate's own, this many ranks hold enough.
+    deepest = f"partners + {max(top, candidates):d}"
     # Ranks are fetched in pages of growing length, which keeps both a page and their number small.
     wanted = members.selectExpr("*", f"explode(sequence(1L, floor(sqrt({deepest})))) AS page")
-    pages = ranked.selectExpr("*", "floor(sqrt(rank)) AS page")
+    last_rank = members.selectExpr(f"max({deepest})").first()[0]
+    pages = stage(
+        ranked.where(f"rank <= {last_rank:d}")
+        .join(items.selectExpr("item_id", "factors AS item_factors"), "item_id")
+        .selectExpr("*", "floor(sqrt(rank)) AS page")
+    )
     scores = (
-        lookup(wanted, pages, ["circle", "page"], null_safe=True)
+        salted_lookup(wanted, pages, ["circle", "page"], "affiliate")
         .where(f"rank <= {deepest}")
-        .groupBy("affiliate", "item_id")
-        .agg(F.expr("max(score) AS score"))
+        .selectExpr("affiliate", "item_id", f"{_product('factors', 'item_factors')} AS score")
     )
     unsold = not_matching(scores, sold, ["affiliate", "item_id"])
     best = first_per_key(unsold, ["affiliate"], ["score DESC", "item_id"], top, "position")
     return best.select("affiliate", "position", "item_id", "score")
 
 
+def recommend_items(deals: DataFrame, top: int) -> DataFrame:
+    """For each affiliate, ``top`` items that they have not sold, with ``position`` and ``score``."""
+    sold = stage(items_sold(deals))
+    if sold.isEmpty():
+        return sold.selectExpr("affiliate", "1 AS position", "item_id", "0D AS score")
+    return best_unsold(sold, *learn_factors(sold), top)
+
+
 def recommend_items_to_affiliates(
     spark: SparkSession,
     data_dir: str,
@@ -98,4 +131,5 @@ def recommend_items_to_affiliates(
 ) -> DataFrame:
     """Write ten items for each affiliate to promote, learned from the deals before a day."""
     deals = net_commissions(spark, data_dir).where(f"date(settled_at) < DATE '{train_before}'")
-    return save_table(recommend_items(deals, top), output, "recommendations")
+    with scratch(spark):
+        return save_table(recommend_items(deals, top), output, "recommendations")

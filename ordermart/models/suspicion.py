@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.analytics.links import order_parcels
 from ordermart.functions.values import count_sum, money_sum
 from ordermart.operators.cleaning import union_by_name
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, matching
 from ordermart.operators.sessions import sessionize
 from ordermart.plans.current import LINE, latest_orders, latest_settlements, net_settlements
 from ordermart.sources.catalog import Stores, read_stores
@@ -23,6 +23,10 @@ MARKS = ("refund", "burst", "shared_parcel", "same_place")
 
 _BURST_GAP_MINUTES = 30
 _BURST_ORDERS = 5
+_LINE_COLUMNS = (
+    "order_id", "sub_order_id", "tracking_no", "line_tracking_no", "refund_amount",
+    "province", "city", "district",
+)
 
 
 def marked_orders(stores: Stores) -> DataFrame:
@@ -30,26 +34,27 @@ def marked_orders(stores: Stores) -> DataFrame:
 
     Orders are counted rather than lines, because the lines of an order share time, parcel and place
     in any case. ``refund``: it has a claim or a refund. ``burst``: it is one of five or more that
-    came at most 30 minutes apart. ``shared_parcel``: another order has the same tracking number.
-    ``same_place``: it goes to the affiliate's commonest district, and is not the first to do so.
+    came at most 30 minutes apart. ``shared_parcel``: another order has one of its tracking numbers,
+    its own or a line's. ``same_place``: it goes to the affiliate's commonest district, and is not
+    the first to do so.
     """
-    lines = latest_orders(stores.orders)
+    lines = stage(latest_orders(stores.orders).select(*_LINE_COLUMNS))
+    parcels = order_parcels(lines)
     shared = (
-        order_parcels(lines)
-        .groupBy("parcel")
+        parcels.groupBy("parcel")
         .agg(F.expr("min(order_id) != max(order_id) AS shared"))
         .where("shared")
     )
+    sharing = matching(parcels, shared, ["parcel"]).selectExpr("order_id", "true AS shared")
     created = latest_settlements(stores.settlements).select(*LINE, "created_at")
     deals = (
         net_settlements(stores.settlements, stores.refunds)
         .join(created, "sub_order_id")
-        .join(lines.drop("shop", "item_id"), "sub_order_id", "left")
-        .selectExpr("*", "coalesce(line_tracking_no, tracking_no) AS parcel")
+        .join(lines, "sub_order_id", "left")
     )
     place = "IF(district IS NULL, NULL, struct(province, city, district))"
     orders = stage(
-        lookup(deals, shared, ["parcel"])
+        lookup(deals, sharing.distinct(), ["order_id"])
         .groupBy("affiliate", F.expr("coalesce(order_id, sub_order_id) AS order_id"))
         .agg(
             money_sum("net_commission"),

@@ -140,22 +140,62 @@ def test_recommendations_beat_popularity(spark, large_data):
     assert len(suggested & later) > len(by_popularity & later)
 
 
-def test_recommendations_equal_scoring_every_item(spark, tiny_data):
-    deals = net_commissions(spark, tiny_data)
-    sold = recommend.items_sold(deals)
-    members = recommend.circle_members(sold)
-    own, scores = set(rows_of(sold, "affiliate", "item_id")), defaultdict(dict)
-    in_circles = rows_of(recommend.circle_scores(sold, members))
-    for affiliate, joined in rows_of(members, "affiliate", "circle"):
-        for circle, item, score in in_circles:
-            if circle == joined and (affiliate, item) not in own:
-                scores[affiliate][item] = max(score, scores[affiliate].get(item, 0))
-    expected = [
-        (affiliate, position, item, items[item])
-        for affiliate, items in scores.items()
-        for position, item in enumerate(sorted(items, key=lambda i: (-items[i], i))[:4], start=1)
+def test_recommendations_equal_scoring_every_item(many_partitions, tiny_data):
+    sold = recommend.items_sold(net_commissions(many_partitions, tiny_data))
+    affiliates, items = recommend.learn_factors(sold)
+    own, offers = set(rows_of(sold, "affiliate", "item_id")), rows_of(items, "item_id", "factors")
+    expected = []
+    for affiliate, taste in rows_of(affiliates, "affiliate", "factors"):
+        scores = {
+            item: float(np.cumsum(np.multiply(taste, factors))[-1])
+            for item, factors in offers
+            if (affiliate, item) not in own
+        }
+        best = sorted(scores, key=lambda item: (-scores[item], item))[:4]
+        expected += [(affiliate, at, item, scores[item]) for at, item in enumerate(best, start=1)]
+    assert_rows(recommend.best_unsold(sold, affiliates, items, top=4), expected)
+
+
+def test_even_an_affiliates_least_sold_item_finds_peers(spark):
+    sales = [("wide", f"own{number}") for number in range(5) for _ in range(2)] + [("wide", "sixth")]
+    sales += [(f"peer{number}", item) for number in range(4) for item in ("sixth", "wanted")]
+    sales += [(f"other{number}", f"popular{number % 3}") for number in range(30)]
+    deals = frame(spark, "affiliate string, item_id string", sales)
+    found = recommend.recommend_items(deals, top=1)
+    assert rows_of(found.where("affiliate = 'wide'"), "item_id") == [("wanted",)]
+    assert recommend.recommend_items(deals.limit(0), top=1).dtypes == found.dtypes
+
+
+def test_joined_requests_are_split_and_near_wordings_merged(spark):
+    # These buyer messages are made up for the test.
+    wrap, call = "gift wrap please", "call me first"
+    messages_and_topics = [
+        *[(wrap, [wrap]), (call, [call])] * 20,
+        *[(f"{wrap} {call}", [wrap, call]), (f"{call} {call}", [call]), ("na na", [None])] * 4,
+        (f"{call}  {wrap} {call}", [wrap, call]),
+        ("Gift-wrap please", [wrap]),
+        ("gift wrap pleese", [wrap]),
+        *[("None", [None]), ("by chance", [None])] * 4,
     ]
-    assert_rows(recommend.recommend_items(deals, top=4), expected)
+    texts, topics = zip(*messages_and_topics)
+    lines = frame(spark, "order_id int, buyer_message string", enumerate(texts))
+    assert_rows(
+        messages.tag_orders(lines, min_orders=3, min_share=0.1).select("order_id", "topic"),
+        [(order, topic) for order, own in enumerate(topics) for topic in own],
+    )
+
+
+def test_a_parcel_shared_by_either_tracking_number_is_a_mark(spark):
+    numbers = [("shared", "own1"), ("own2", "shared"), ("own3", "own4")]
+    ids = [{"row_id": n, "order_id": str(n), "sub_order_id": str(n)} for n in range(3)]
+    lines = [row | dict(zip(("tracking_no", "line_tracking_no"), own)) for row, own in zip(ids, numbers)]
+    stores = Stores(
+        frame(spark, ORDERS.store_schema, lines),
+        frame(spark, SETTLEMENTS.store_schema, [row | {"affiliate": row["order_id"]} for row in ids]),
+        frame(spark, REFUNDS.store_schema, []),
+    )
+    marks = suspicion.marked_orders(stores).select("affiliate", "shared_parcel")
+    assert_rows(marks, [("0", 1), ("1", 1), ("2", 0)])
 
 
 def test_recurring_requests_become_topics(spark):
