@@ -44,7 +44,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a marker and ``n_chars`` to match."""
     text = F.col("text")
-    cleaned = docs.select(F.struct("*").alias("row"), redact(text, find_secrets(text)).alias("text"))
+    cleaned = docs.select(
+        F.struct("*").alias("row"), redact(text, find_secrets(text)).alias("text")
+    )
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         length = F.when(text != F.col("row.text"), F.length(text)).otherwise(F.col("row.n_chars"))

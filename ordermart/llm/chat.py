@@ -78,12 +78,12 @@ def _render(pieces: Column, loss_role: str) -> Column:
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """Format ``turns (conv_id, turn, role, text)`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
+    """Format ``turns (conv_id, turn, role, text)`` as ``(conv_id, part, text, loss_spans)``.
 
     The loss mask is a ``start`` and ``end`` (code points from 0, end exclusive) for each text of
-    ``loss_role``. Turn numbers are expected to count up. Each range of ``turns_per_part`` of them is
-    a part, so a huge conversation spreads over many tasks and rows. Parts are well-formed on their
-    own, and in order they make up the whole conversation.
+    ``loss_role``. Turn numbers are expected to count up. Each range of ``turns_per_part`` of them
+    is a part, so a huge conversation spreads over many tasks and rows. Parts are well-formed on
+    their own, and in order they make up the whole conversation.
 
     Null roles and texts are empty, and a null id is a conversation like any other. Turns of equal
     number, repeated rows included, all stay, ordered by role and text. Turns without a number come

@@ -30,7 +30,7 @@ _MAX_CELLS = 2**22
 # A fingerprint sets the bits of its cell that are named by its own six bits from these places.
 _BIT_SOURCES = (22, 28, 34)
 
-# ``before`` holds the words in front of a fingerprint, nearest first; ``after`` begins with its own.
+# ``before`` holds the words in front of a fingerprint, nearest first; ``after`` starts at its own.
 _SEEDS = pa.list_(
     pa.struct(
         [
@@ -125,7 +125,8 @@ def find_contamination(
     items = stage(
         benchmark.select("item_id", per_text("text", winnow_item, _WINNOWED).alias("found"))
         .selectExpr("item_id", f"least(found.n_words, {span:d}) AS span", "inline(found.seeds)")
-        .selectExpr("fingerprint", "item_id", "span", "before AS item_before", "after AS item_after")
+        .drop("position")
+        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
         .distinct()
     )
     # Items shorter than the span are winnowed with their own length, and so must documents be.

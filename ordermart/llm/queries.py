@@ -1,8 +1,8 @@
 """Each operator applied, with its production settings, to the whole tables of a data folder.
 
 The folder holds ``documents (doc_id, text, source, ...)``, ``labels (doc_id, quality, toxic)``,
-``benchmark (item_id, text)``, ``embeddings (vec_id, embedding)`` and ``pages (page_id, url, html)``.
-The results are flat reports; the operators themselves give spans, texts and files.
+``benchmark (item_id, text)``, ``embeddings (vec_id, embedding)`` and ``pages (page_id, url,
+html)``. The results are flat reports; the operators themselves give spans, texts and files.
 """
 
 from __future__ import annotations

@@ -91,7 +91,7 @@ def build_levels(codes: np.ndarray) -> list[Level]:
 def search_levels(
     levels: list[Level], max_distance: int, exact_bits: np.uint64
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the positions of all pairs within ``max_distance`` that agree in ``exact_bits``."""
+    """In batches, the positions of all pairs within the distance that agree in ``exact_bits``."""
     codes = levels[-1].patterns
     for first in range(0, len(codes), _SEARCHES_AT_ONCE):
         seekers = np.arange(first, min(first + _SEARCHES_AT_ONCE, len(codes)))

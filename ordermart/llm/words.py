@@ -16,12 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ordermart.llm.documents import or_empty
 
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 
 
 def split_words(text: bytes) -> list[bytes]:
     """The words that ``documents.WORD`` finds once A to Z are lower-cased."""
-    return text.translate(_WORD_BYTES).split()
+    return text.translate(_WORD_BYTES).lower().split()
 
 
 def hash_words(words: Sequence[bytes]) -> np.ndarray:

@@ -65,7 +65,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(many_partitions, turns_per_
 
 
 def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
-    huge = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
+    huge = turns(spark, [(1, number, "user", "x") for number in range(5000)])
     sizes = [row.text.count("x") for row in format_conversations(huge).orderBy("part").collect()]
     assert sizes == [1024] * 4 + [904]
 

@@ -50,7 +50,9 @@ def test_a_shared_span_always_shares_a_fingerprint_at_the_same_place(shared, bef
 
 
 @pytest.mark.parametrize(("gram", "cells"), [(7, 2**22), (3, 1)], ids=["filtered", "filter full"])
-def test_repetitive_texts_and_short_items_equal_brute_force(many_partitions, gram, cells, monkeypatch):
+def test_repetitive_texts_and_short_items_equal_brute_force(
+    many_partitions, gram, cells, monkeypatch
+):
     monkeypatch.setattr(decontamination, "_MAX_CELLS", cells)
     random = Random(8)
     items = [(n, prose(random, words, 3)) for n, words in enumerate([6, 8, 9, 10, 11, 40, 90])]

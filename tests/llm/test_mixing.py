@@ -70,7 +70,8 @@ def test_limits_missing_weights_and_repeated_rows(spark):
     docs = documents(spark, [(1, "x", "a"), (1, "x", "a"), (2, "y", "b"), (3, "z", "c")])
     weights = frame(spark, WEIGHTS, [("a", 1.0), ("a", 2.0), ("b", None), ("unused", 5.0)])
     mix = mix_sources(docs, weights, F.length("text"), F.col("doc_id"), budget=9.0, max_copies=2)
-    assert_rows(mix.select("row.doc_id", "target", "copies"), [(1, 4, 2)] * 2 + [(2, 0, 0), (3, 0, 0)])
+    expected = [(1, 4, 2), (1, 4, 2), (2, 0, 0), (3, 0, 0)]
+    assert_rows(mix.select("row.doc_id", "target", "copies"), expected)
     repeated = repeat_rows(mix, "copies")
     assert repeated.columns == docs.columns
     assert_rows(repeated.select("doc_id", "copies"), [(1, 1), (1, 2)] * 2)

@@ -74,7 +74,8 @@ def test_the_index_factors_out_every_bit_once_and_finds_every_pair(count):
     paths = [level.masks[np.arange(count) // 4**up] for up, level in enumerate(reversed(levels))]
     assert (np.bitwise_count(paths).sum(axis=0) == 64).all()
 
-    found = [pair for batch in simhash.search_levels(levels, 3, np.uint64(0)) for pair in zip(*batch)]
+    batches = simhash.search_levels(levels, 3, np.uint64(0))
+    found = [pair for batch in batches for pair in zip(*batch)]
     near = np.tril(np.bitwise_count(codes[:, None] ^ codes) <= 3, -1)
     assert sorted(found) == list(zip(*np.nonzero(near)))
 
@@ -89,7 +90,8 @@ def test_splitting_crowded_buckets_loses_no_link(many_partitions, distance, buck
     found = least_reachable(codes, [(a % 2**64, b % 2**64) for a, b in links])
     assert found == least_reachable(codes, every)
 
-    buckets = simhash._shards(prints, distance, bucket_rows).selectExpr("bits", "fingerprint & bits")
+    shards = simhash._shards(prints, distance, bucket_rows)
+    buckets = shards.selectExpr("bits", "fingerprint & bits")
     assert buckets.groupBy(1, 2).count().where(f"count > {bucket_rows}").isEmpty()
 
 

@@ -48,7 +48,8 @@ def test_revisits_match_their_sql_and_store_no_payload(many_partitions, tmp_path
 
 def test_chunks_carry_running_digests_and_survive_a_second_archive(spark, tmp_path):
     texts = ["", "1234567", "12345678", FORGED * 9]
-    chunks = warc.page_chunks(pages(spark, [(n, None, t) for n, t in enumerate(texts)]), chunk_bytes=4)
+    table = pages(spark, [(number, None, text) for number, text in enumerate(texts)])
+    chunks = warc.page_chunks(table, chunk_bytes=4)
     warc.write_archives(chunks.coalesce(1), f"{tmp_path}/first", split_bytes=1)
     assert spark.read.parquet(f"{tmp_path}/first/manifest").count() == len(texts)
     # What a failed task left behind is not in the manifest.
@@ -77,7 +78,8 @@ def test_null_ids_repeated_rows_and_no_rows(spark, tmp_path):
 
 def test_archives_of_other_tools_are_read_and_their_digests_checked(spark, tmp_path):
     good, altered = foreign_record(b"abc", b"abc"), foreign_record(b"abcd", b"abc")
-    folder = write_files(tmp_path, {"a 1.warc": good + altered, "b.warc.gz": gzip.compress(good * 2)})
+    files = {"a 1.warc": good + altered, "b.warc.gz": gzip.compress(good * 2)}
+    folder = write_files(tmp_path, files)
     records = warc.list_records(warc.read_archives(spark, folder))
     assert_rows(records.select("payload_bytes", "intact"), [(3, True)] * 3 + [(4, False)])
 
