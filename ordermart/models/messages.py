@@ -83,7 +83,8 @@ def split_compounds(phrases: DataFrame, min_orders: int) -> DataFrame:
         not_matching(matching(found, compounds, ["phrase"]), compounds.toDF("part"), ["part"])
         .groupBy("phrase", "words")
         .agg(F.expr("collect_list(struct(start, end, part)) AS parts"))
-        .selectExpr("phrase", "words", f"inline(filter(parts, it -> NOT exists(parts, other -> {inside})))")
+        .withColumn("parts", F.expr(f"filter(parts, it -> NOT exists(parts, other -> {inside}))"))
+        .selectExpr("phrase", "words", "inline(parts)")
     )
     return lookup(phrases, parts, ["phrase"]).selectExpr(
         "order_id",
@@ -101,7 +102,7 @@ def _near_wordings(counts: DataFrame) -> DataFrame:
     # One Chinese character or one digit can reverse a request, so only Latin words may differ.
     latin = counts.where(f"phrase RLIKE {literal(_LATIN_WORDS)}")
     usual = latin.where(f"orders >= {_TYPO_RARITY}").toDF("usual", "usual_orders")
-    close = join_within_distance(latin.select("phrase"), usual.select("usual"), "phrase", "usual", 1)
+    close = join_within_distance(latin.drop("orders"), usual.select("usual"), "phrase", "usual", 1)
     typos = lookup(lookup(close, latin, ["phrase"]), usual, ["usual"]).where(
         f"usual_orders >= {_TYPO_RARITY} * orders"
     )
@@ -118,7 +119,8 @@ def discover_topics(phrases: DataFrame, min_orders: int) -> DataFrame:
     halves = neighbours.where(
         f"together >= {_TOGETHER_SHARE} * orders AND together >= {_TOGETHER_SHARE} * orders_after"
     )
-    requests = connected_components(_near_wordings(counts).union(halves.select("phrase", "follows")))
+    links = _near_wordings(counts).union(halves.select("phrase", "follows"))
+    requests = connected_components(links)
     labelled = lookup(counts, requests.toDF("phrase", "label"), ["phrase"]).withColumn(
         "label", F.coalesce("label", "phrase")
     )

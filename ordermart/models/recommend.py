@@ -115,7 +115,7 @@ def best_unsold(
 
 
 def recommend_items(deals: DataFrame, top: int) -> DataFrame:
-    """For each affiliate, ``top`` items that they have not sold, with ``position`` and ``score``."""
+    """For each affiliate, ``top`` items that they have not sold, by ``position`` and ``score``."""
     sold = stage(items_sold(deals))
     if sold.isEmpty():
         return sold.selectExpr("affiliate", "1 AS position", "item_id", "0D AS score")

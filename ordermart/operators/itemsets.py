@@ -109,7 +109,7 @@ def _rare_pairs(rare: DataFrame, min_baskets: int, most: int) -> DataFrame:
 def _other_pairs(occurrences: DataFrame, sets: DataFrame, min_baskets: int, size: int) -> DataFrame:
     """Each ``basket`` of each set and ``partner``, not both rare, that may share enough of them."""
     # Of a set's min_baskets largest baskets, only the smallest may propose.
-    limits = sets.selectExpr(*_SET, "rare", f"slice(baskets, -{min_baskets}, {min_baskets}) largest")
+    limits = sets.withColumn("largest", F.slice("baskets", -min_baskets, min_baskets))
     cutoffs = limits.selectExpr(*_SET, "rare", "largest[0] AS cutoff")
     proposing = lookup(occurrences, cutoffs, _SET).where("basket <= cutoff")
 

@@ -49,7 +49,7 @@ def affected_orders(lines: DataFrame, before: Lookups, after: Lookups) -> DataFr
     lines = lines.withColumns({"sku_id": sku_or_default(), "_place": F.struct(*_PLACE)})
     # Aliases lead to further aliases and to cities, so each distinct place is resolved both ways.
     places = stage(lines.select("_place", *_PLACE).distinct())
-    resolved = (attach_geography(places, each.place_aliases, each.cities) for each in (before, after))
+    resolved = (attach_geography(places, it.place_aliases, it.cities) for it in (before, after))
     editions = {
         ("_place",): tuple(resolved),
         COUPONS.keys: (before.coupons, after.coupons),
@@ -135,7 +135,7 @@ def apply_lookup_edits(spark: SparkSession, data_dir: str, output: str | None =
     def edition(lookup: Lookup) -> tuple[str, DataFrame]:
         earlier = getattr(before, lookup.name)
         edited = prepare_lookup(read_dataset(spark, root, lookup), lookup)
-        conformed = union_by_name([earlier.limit(0), edited]).selectExpr(*map(quote, earlier.columns))
+        conformed = union_by_name([earlier.limit(0), edited]).select(*map(quote, earlier.columns))
         return lookup.name, stage(conformed)
 
     with scratch(spark):
@@ -144,7 +144,8 @@ def apply_lookup_edits(spark: SparkSession, data_dir: str, output: str | None =
             partial(store_whole_mart, mart, stores, before, content),
             *(partial(edition, lookup) for lookup in (AFFILIATES, PLACE_ALIASES, CITIES, PRODUCTS)),
         )
-        report, after = ParquetTable(spark, f"{folder}/edited_lines"), before._replace(**dict(editions))
+        report = ParquetTable(spark, f"{folder}/edited_lines")
+        after = before._replace(**dict(editions))
         return carry_edits(mart, report, stores, before, after, f"edits-{whole}")
 
 

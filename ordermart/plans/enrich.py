@@ -115,7 +115,8 @@ def attach_vouchers(lines: DataFrame, coupons: DataFrame) -> DataFrame:
     order = ["ordered_at", "sub_order_id"]
     last = latest_per_key(lines.select("order_id", *order), ["order_id"], order)
     owned = lookup(coupons, last.selectExpr("order_id", "sub_order_id AS _last_line"), ["order_id"])
-    return attach_coupons(lines, owned).withColumn("_last_line", F.expr("_last_line = sub_order_id"))
+    rows = attach_coupons(lines, owned)
+    return rows.withColumn("_last_line", F.expr("_last_line = sub_order_id"))
 
 
 def count_voucher_once(

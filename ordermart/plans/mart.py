@@ -51,7 +51,8 @@ def lines_with_deals(stores: Stores) -> DataFrame:
 def promoted_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """``lines_with_deals`` with their coupons and affiliates."""
     affiliates = _with_distinct_extras(lookups).affiliates
-    return enrich.attach_affiliates(enrich.attach_coupons(lines, lookups.coupons), affiliates, lines)
+    couponed = enrich.attach_coupons(lines, lookups.coupons)
+    return enrich.attach_affiliates(couponed, affiliates, lines)
 
 
 def enriched_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:

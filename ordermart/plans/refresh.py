@@ -179,7 +179,7 @@ def refresh_mart_increment(
     whole = store_whole_mart(mart, stores, lookups, label_of(*map(labels.get, MART_INPUTS)))
     stores = _load_exports(warehouse, data_dir, year, loads)
     tables = (table_in(spark, warehouse.folder, export.store) for export in EXPORTS)
-    arrived = Stores(*(table.read_batches([table.find(load)]) for table, load in zip(tables, loads)))
+    arrived = Stores(*(each.read_batches([each.find(load)]) for each, load in zip(tables, loads)))
     return rebuild_touched_orders(mart, stores, arrived, lookups, label_of(whole, loads))
 
 
@@ -190,7 +190,7 @@ def mart_from_downloads(
     year: int = DEFAULT_YEAR,
     strict: bool = False,
 ) -> DataFrame:
-    """The daily run from files alone: load a download folder and build the mart with its lookups."""
+    """The daily run from files alone: load a download folder, lookups too, and build the mart."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
     root = restore_inbox(spark, data_dir, "download_files")
     return refresh_from_downloads(warehouse, root, LoadOptions(year, strict), chinese_headers=True)

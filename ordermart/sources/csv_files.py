@@ -125,7 +125,8 @@ class CsvFiles:
         per_file = [*SOURCE_FILE, f"{positions} AS positions"]
         cells = [f"get(cells, positions[{index}])" for index in range(len(names))]
         if added is Added.COMPARE:
-            others = f"transform(names, name -> IF(array_contains({_texts(names)}, name), NULL, name))"
+            is_wanted = f"array_contains({_texts(names)}, name)"
+            others = f"transform(names, name -> IF({is_wanted}, NULL, name))"
             per_file.append(f"IF(array_max({others}) IS NULL, NULL, {others}) AS others")
             filled = _cells_under("others", missing_tokens)
             cells.append(f"IF(array_max({filled}) IS NULL, NULL, to_json({filled}))")

@@ -79,7 +79,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                 found = store.get_file_info(fs.FileSelector(f"{base}/{folder}"))
                 shown = [entry for entry in found if not entry.base_name.startswith(("_", "."))]
                 sizes = {folder + entry.base_name: entry.size for entry in shown if entry.is_file}
-                below = [f"{folder}{e.base_name}/" for e in shown if e.type == fs.FileType.Directory]
+                inner = (entry.base_name for entry in shown if entry.type == fs.FileType.Directory)
+                below = [f"{folder}{name}/" for name in inner]
                 if to_end:
                     folders += below
                 else:

@@ -93,14 +93,15 @@ class AffiliateBursts(StreamJob):
         return events.dropDuplicates()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        slots = stage(event_slots(batch, ["affiliate"], "created_at", self._gap_minutes), self.spark)
+        slots = event_slots(batch, ["affiliate"], "created_at", self._gap_minutes)
+        slots = stage(slots, self.spark)
         pieces, near = slots.drop("slot"), None
         if self.table.exists():
             gap = f"INTERVAL '{self._gap_minutes:d}' MINUTE"
             reach = f"explode(sequence(date(first_at - {gap}), date(last_at + {gap}))) AS day"
-            stored = self.table.read(touching_days(slots.selectExpr(reach), "first_day", "last_day"))
-            near = stage(matching(stored, slots, ["affiliate"]))
-            pieces = pieces.union(near.select("affiliate", "session_start", "session_end", "events"))
+            days = touching_days(slots.selectExpr(reach), "first_day", "last_day")
+            near = stage(matching(self.table.read(days), slots, ["affiliate"]))
+            pieces = pieces.union(near.select(*self.keys, "session_end", "events"))
         sessions = sessions_from_slots(pieces, ["affiliate"], self._gap_minutes).selectExpr(
             "*",
             f"events >= {self._burst_events:d} AS is_burst",

@@ -75,7 +75,7 @@ def _store(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
-    """Free what is staged inside a ``with`` block when it ends; no frame of it may be read later."""
+    """Free what is staged inside a ``with`` block when it ends; none of it may be read later."""
     folders: list[str] = []
     token = _staged_folders.set(folders)
     try:

@@ -211,7 +211,8 @@ def test_a_very_long_cell_is_read_whole(spark, tmp_path):
 
 
 def test_there_may_be_any_number_of_columns(spark, tmp_path):
-    names = {f"k{n}.csv": [f"c{n}_{at}" for at in range(width)] for n, width in enumerate([64, 2100])}
+    widths = enumerate([64, 2100])
+    names = {f"k{n}.csv": [f"c{n}_{at}" for at in range(width)] for n, width in widths}
     files = {
         path: ",".join(own) + "\n" + ",".join(f'"{name},"' for name in own)
         for path, own in names.items()

@@ -209,7 +209,8 @@ def test_the_next_days_input_reaches_the_mart_of_a_used_folder(spark, tiny_data,
     }
     output = str(tmp_path / "out")
     job(spark, data_folder(tmp_path / "1", tiny_data, **first_day), output)
-    built = job(spark, data_folder(tmp_path / "2", tiny_data, order_exports=orders.where(~early)), output)
+    second_day = data_folder(tmp_path / "2", tiny_data, order_exports=orders.where(~early))
+    built = job(spark, second_day, output)
     if job is refresh.refresh_mart_increment:
         built = KeyedTable(spark, f"{output}/mart_rows", ["order_id"]).read()
     wanted = f"SELECT * EXCLUDE (row_no) FROM ({expected_sql('full_refresh')})"
@@ -223,8 +224,10 @@ def test_content_that_returns_is_published_again(spark, tmp_path):
     assert [batch.label for batch in folder.batches()] == ["a-1", "b-2", "a-3"]
 
 
-@pytest.mark.parametrize("job", [mart.build_mart, refresh.full_refresh, refresh.mart_from_downloads])
-def test_strict_mart_jobs_stop_on_a_malformed_lookup_before_writing(spark, awkward_data, tmp_path, job):
+@pytest.mark.parametrize(
+    "job", [mart.build_mart, refresh.full_refresh, refresh.mart_from_downloads]
+)
+def test_strict_jobs_stop_on_a_malformed_lookup_before_writing(spark, awkward_data, tmp_path, job):
     with pytest.raises(MalformedValuesError, match="Malformed lookup values"):
         job(spark, awkward_data, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())

@@ -157,7 +157,7 @@ def test_recommendations_equal_scoring_every_item(many_partitions, tiny_data):
 
 
 def test_even_an_affiliates_least_sold_item_finds_peers(spark):
-    sales = [("wide", f"own{number}") for number in range(5) for _ in range(2)] + [("wide", "sixth")]
+    sales = [("wide", f"own{number}") for number in range(5)] * 2 + [("wide", "sixth")]
     sales += [(f"peer{number}", item) for number in range(4) for item in ("sixth", "wanted")]
     sales += [(f"other{number}", f"popular{number % 3}") for number in range(30)]
     deals = frame(spark, "affiliate string, item_id string", sales)
@@ -188,10 +188,14 @@ def test_joined_requests_are_split_and_near_wordings_merged(spark):
 def test_a_parcel_shared_by_either_tracking_number_is_a_mark(spark):
     numbers = [("shared", "own1"), ("own2", "shared"), ("own3", "own4")]
     ids = [{"row_id": n, "order_id": str(n), "sub_order_id": str(n)} for n in range(3)]
-    lines = [row | dict(zip(("tracking_no", "line_tracking_no"), own)) for row, own in zip(ids, numbers)]
+    lines = [
+        row | {"tracking_no": of_order, "line_tracking_no": of_line}
+        for row, (of_order, of_line) in zip(ids, numbers)
+    ]
+    settlements = [row | {"affiliate": row["order_id"]} for row in ids]
     stores = Stores(
         frame(spark, ORDERS.store_schema, lines),
-        frame(spark, SETTLEMENTS.store_schema, [row | {"affiliate": row["order_id"]} for row in ids]),
+        frame(spark, SETTLEMENTS.store_schema, settlements),
         frame(spark, REFUNDS.store_schema, []),
     )
     marks = suspicion.marked_orders(stores).select("affiliate", "shared_parcel")

@@ -100,6 +100,7 @@ def test_no_task_of_the_product_join_holds_a_best_seller(many_partitions):
     products = many_partitions.range(30_000).selectExpr("string(id) item_id", "'-' sku_id", "id")
     settings = {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}
     with temporary_settings(many_partitions, settings):
-        joined = enrich.attach_products(lines, products).selectExpr("spark_partition_id() task", "id")
+        joined = enrich.attach_products(lines, products)
+        joined = joined.selectExpr("spark_partition_id() AS task", "id")
         tasks = joined.groupBy("task").agg({"id": "count"}).collect()
     assert sum(rows for _, rows in tasks) == 30_000 and max(rows for _, rows in tasks) < 3000

@@ -238,7 +238,7 @@ def test_nicknames_that_differ_in_case_or_spaces_are_one_person(spark):
     found = affiliates.nickname_variants(deals(spark, "affiliate commission", *rows))
     assert_rows(
         found.select("affiliate", "deals", "usual_spelling", "spellings", "combined_commission"),
-        [(name, count, "ann ", 3, 8) for name, count in (("ann ", 2), ("Ann", 1), ("a\u3000nn", 1))],
+        [(name, n, "ann ", 3, 8) for name, n in (("ann ", 2), ("Ann", 1), ("a\u3000nn", 1))],
     )
 
 

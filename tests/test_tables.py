@@ -188,7 +188,7 @@ def test_a_load_appends_to_a_table_of_other_tools_without_changing_it(spark, dat
         warehouse.store(REFUNDS).append(frame(spark, "row_id bigint, other int", []))
 
 
-def test_a_load_stopped_between_its_parts_is_finished_before_it_is_read(spark, database, monkeypatch):
+def test_a_load_stopped_between_its_parts_is_finished_before_a_read(spark, database, monkeypatch):
     table, move = DatabaseTable(spark, database, "parted"), DatabaseTable._move
 
     def move_only_the_first(self, staging, values, ids):
