@@ -10,6 +10,7 @@ Null texts count as empty, null and repeated ids are allowed, and no rows in giv
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,15 @@ from ordermart.llm.mixing import repeat_rows
 from ordermart.llm.queries import TOXICITY_LIMIT, toxicity_chain, training_mix
 from ordermart.llm.secret_scan import find_secrets, redact
 from ordermart.llm.simhash import drop_near_duplicates
-from ordermart.llm.toxicity import reject
+from ordermart.llm.toxicity import drop_toxic
 from ordermart.session import build_session
 from ordermart.sources.catalog import read_table
-from ordermart.workspace import stage
+from ordermart.workspace import staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, learned from the folder's labelled documents, finds toxic."""
-    return reject(docs, toxicity_chain(spark, sf_dir), "toxic", TOXICITY_LIMIT)
+    return drop_toxic(docs, toxicity_chain(spark, sf_dir), "toxic", TOXICITY_LIMIT)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        docs = staged(partial(function, spark))(docs, sf_dir)
     return docs
 
 

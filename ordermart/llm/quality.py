@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.learning import SparseRows, fit_logistic, labelled_sample
 from ordermart.llm.words import per_text
+from ordermart.workspace import scratch
 
 _LEVEL = 3
 
@@ -101,17 +102,18 @@ def fit_compression_classifier(
     """
     if folds < 2:
         raise ValueError("Calibration needs at least two folds")
-    sample = (
-        labelled_sample(docs, labels, [label], max_rows, max_bytes)
-        .select(
-            "draw",
-            F.col("text").cast("binary"),
-            F.col("labels")[0].alias("good"),
-            F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
+    with scratch(docs.sparkSession):
+        sample = (
+            labelled_sample(docs, labels, [label], max_rows, max_bytes)
+            .select(
+                "draw",
+                F.col("text").cast("binary"),
+                F.col("labels")[0].alias("good"),
+                F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
+            )
+            .toArrow()
+            .sort_by("draw")
         )
-        .toArrow()
-        .sort_by("draw")
-    )
     rows = list(zip(*(sample[name].to_pylist() for name in ("text", "good", "fold"))))
 
     def dictionary(kind: int, part: int) -> bytes:

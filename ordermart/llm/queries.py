@@ -61,12 +61,14 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it is ``toxic``, the probability of that, and those of the chain."""
+    """Per document, whether it is ``toxic``, the probability of that, and that of ``junk``."""
     chain = toxicity_chain(spark, data_dir)
     docs = read_table(spark, data_dir, "documents")
-    score = F.col("categories.toxic")
-    return docs.select("doc_id", chain.probabilities("text").alias("categories")).select(
-        "doc_id", (score > TOXICITY_LIMIT).alias("toxic"), score.alias("score"), "categories"
+    return docs.select("doc_id", chain.probabilities("text").alias("chain")).selectExpr(
+        "doc_id",
+        f"chain.toxic > {TOXICITY_LIMIT} AS toxic",
+        "chain.toxic AS score",
+        "chain.junk AS junk_probability",
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.learning import SparseRows, fit_logistic, labelled_sample, sigmoid
 from ordermart.llm.words import hash_words, per_text, split_words
+from ordermart.workspace import scratch
 
 _SLOTS = 2**20
 # A word has its full effect once it makes up one in this many; short texts are padded by as many.
@@ -84,14 +85,15 @@ def fit_chain(
     extracts its features; only those are collected. Equal texts share a fold. A null label leaves
     a row out of that category's model, and a category without any label predicts one half.
     """
-    sample = (
-        labelled_sample(docs, labels, categories, max_rows, max_bytes)
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
-        .withColumn("features", per_text("text", _word_rates, _FEATURES))
-        .select("draw", "fold", "labels", "features.*")
-        .toArrow()
-        .sort_by("draw")
-    )
+    with scratch(docs.sparkSession):
+        sample = (
+            labelled_sample(docs, labels, categories, max_rows, max_bytes)
+            .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+            .withColumn("features", per_text("text", _word_rates, _FEATURES))
+            .select("draw", "fold", "labels", "features.*")
+            .toArrow()
+            .sort_by("draw")
+        )
     height, fold = len(sample), sample["fold"].to_numpy()
     targets = pc.list_flatten(sample["labels"]).to_numpy().reshape(height, len(categories))
     words = SparseRows(
@@ -154,6 +156,8 @@ def _telling_words(words: SparseRows, target: np.ndarray) -> tuple[np.ndarray, n
     return seen[telling], log_odds[telling]
 
 
-def reject(docs: DataFrame, chain: ClassifierChain, category: str, limit: float = 0.5) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, chain: ClassifierChain, category: str = "toxic", limit: float = 0.5
+) -> DataFrame:
     """The rows of ``docs``, unchanged, whose probability of ``category`` is not above ``limit``."""
     return docs.where(chain.probabilities("text")[category] <= limit)
