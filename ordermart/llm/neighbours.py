@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 from ordermart.operators.latest import first_per_key
 from ordermart.workspace import stage
 
-_BLOCK_QUERIES = 1024
+_BLOCK_QUERIES = 8192
 _ROWS_AT_ONCE = 1024
 _FOUND = "query_id long, vec_id long, score double, depth double"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Stored tables ``vectors (shard, id, vector)`` and ``postings (shard, pivot, ids, ranks)``."""
+    """Stored tables ``vectors (shard, id, vector)`` and ``postings (shard, pivot, entries)``.
+
+    An entry is a vector's place by id in its shard, times ``prefix``, plus the pivot's rank.
+    """
 
     pivots: np.ndarray
     prefix: int
@@ -47,10 +50,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     """``id`` and ``vector`` of the rows that take part."""
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return (
-        embeddings.select(
-            F.col("vec_id").cast("long").alias("id"),
-            F.col("embedding").cast("array<double>").alias("vector"),
-        )
+        embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
         .where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
@@ -58,9 +58,9 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of ``width`` components."""
+    """The vectors as rows of ``width`` components in double precision."""
     padded = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return np.asarray(pc.list_flatten(padded).fill_null(0)).reshape(-1, width)
+    return np.asarray(pc.list_flatten(padded).fill_null(0), np.float64).reshape(-1, width)
 
 
 def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -81,8 +81,10 @@ def _permutation(pivots: np.ndarray, prefix: int) -> Column:
         nearest = np.zeros((len(vectors), prefix), np.int32)
         for at in range(0, len(vectors), _ROWS_AT_ONCE):
             rows = slice(at, at + _ROWS_AT_ONCE)
-            nearness = _matrix(vectors[rows], pivots.shape[1]) @ pivots.T
-            nearest[rows] = np.argsort(-nearness, axis=1)[:, :prefix]
+            farness = -(_matrix(vectors[rows], pivots.shape[1]) @ pivots.T)
+            chosen = np.argpartition(farness, prefix - 1, axis=1)[:, :prefix]
+            order = np.take_along_axis(farness, chosen, axis=1).argsort(axis=1)
+            nearest[rows] = np.take_along_axis(chosen, order, axis=1)
         return pa.array(list(nearest), pa.list_(pa.int32()))
 
     return F.arrow_udf(nearest_pivots, "array<int>")("vector")
@@ -117,10 +119,10 @@ def build_index(
     entries = F.posexplode(_permutation(directions, prefix)).alias("rank", "pivot")
     postings = (
         vectors.repartition(shards, "shard")
-        .select("shard", "id", entries)
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY shard ORDER BY id) - 1"))
+        .select("shard", "place", entries)
         .groupBy("shard", "pivot")
-        .agg(F.collect_list(F.struct("id", "rank")).alias("entries"))
-        .selectExpr("shard", "pivot", "entries.id AS ids", "entries.rank AS ranks")
+        .agg(F.collect_list(F.col("place") * prefix + F.col("rank")).alias("entries"))
     )
     return PermutationIndex(directions, prefix, shards, vectors, stage(postings))
 
@@ -133,16 +135,23 @@ def footrule_distances(
     A pivot outside a prefix has the rank just behind it. Vectors start at the distance of two
     prefixes with nothing in common, and each shared pivot takes its part of that away.
     """
-    prefix = len(permutation)
-    distances = np.full(size, prefix * (prefix + 1))
-    for own_rank, pivot in enumerate(permutation):
-        if pivot in files:
-            rows, ranks = files[pivot]
-            distances[rows] -= 2 * (prefix - np.maximum(ranks, own_rank))
-    return distances
+    prefix, nothing = len(permutation), (np.zeros(0, int), np.zeros(0, np.int16))
+    rows, ranks = zip(*(files.get(pivot, nothing) for pivot in permutation))
+    own_ranks = np.arange(prefix, dtype=np.int16).repeat([len(each) for each in rows])
+    shared = prefix - np.maximum(np.concatenate(ranks), own_ranks)
+    return prefix * (prefix + 1) - 2 * np.bincount(np.concatenate(rows), shared, size).astype(int)
+
+
+def _largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` largest scores, ties going to the earlier."""
+    least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+    leading = np.flatnonzero(scores >= least)
+    return leading[np.argsort(-scores[leading], kind="stable")[:k]]
 
 
-def _search_shard(k: int, share: float, width: int, postings: pa.Table, rows: pa.Table) -> pa.Table:
+def _search_shard(
+    k: int, share: float, width: int, prefix: int, postings: pa.Table, rows: pa.Table
+) -> pa.Table:
     """The best ``k`` of a shard for each query of a block; queries are the rows with a permutation.
 
     ``depth`` is the share of the shard that must be reranked for a result to be found.
@@ -150,10 +159,10 @@ def _search_shard(k: int, share: float, width: int, postings: pa.Table, rows: pa
     is_query = pc.is_valid(rows["permutation"])
     queries, members = rows.filter(is_query), rows.filter(pc.invert(is_query)).sort_by("id")
     ids, vectors = members["id"].to_numpy(), _matrix(members["vector"], width)
-    files = {
-        pivot.as_py(): (np.searchsorted(ids, listed.values.to_numpy()), ranks.values.to_numpy())
-        for pivot, listed, ranks in zip(postings["pivot"], postings["ids"], postings["ranks"])
-    }
+    files = {}
+    for pivot, entries in zip(postings["pivot"].to_pylist(), postings["entries"]):
+        places, ranks = np.divmod(entries.values.to_numpy(), prefix)
+        files[pivot] = places.astype(int), ranks.astype(np.int16)
     # One more than k, as the query's own row may be among them.
     reranked = min(len(ids), max(k + 1, math.ceil(share * len(ids))))
 
@@ -161,12 +170,13 @@ def _search_shard(k: int, share: float, width: int, postings: pa.Table, rows: pa
     asked = (queries["id"].to_numpy(), _matrix(queries["vector"], width), queries["permutation"])
     for query_id, vector, permutation in zip(*asked) if reranked else ():
         distances = footrule_distances(permutation.as_py(), files, len(ids))
-        ordered = np.sort(distances)
-        shortlist = np.flatnonzero((distances <= ordered[reranked - 1]) & (ids != query_id))
+        tied = np.bincount(distances)
+        within = tied.cumsum()
+        shortlist = np.flatnonzero((distances <= within.searchsorted(reranked)) & (ids != query_id))
         # Unlike a matrix product, this adds up every row in the same order, so copies tie.
-        scores = np.einsum("ij,j->i", vectors[shortlist], vector)
-        best = np.argsort(-scores, kind="stable")[:k]
-        depths = (np.searchsorted(ordered, distances[shortlist[best]]) + 1) / len(ids)
+        scores = np.einsum("ij,j->i", vectors.take(shortlist, axis=0), vector)
+        best = _largest(scores, k)
+        depths = (within - tied + 1)[distances[shortlist[best]]] / len(ids)
         found.append((np.full(len(best), query_id), ids[shortlist[best]], scores[best], depths))
     columns = [np.concatenate(parts) for parts in zip(*found)]
     return pa.table(columns, ["query_id", "vec_id", "score", "depth"])
@@ -180,7 +190,7 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, share: float) -
         table.withColumn("block", _every_part(blocks)) for table in (index.vectors, index.postings)
     )
     rows = members.unionByName(asking, allowMissingColumns=True)
-    search_shard = partial(_search_shard, k, share, index.pivots.shape[1])
+    search_shard = partial(_search_shard, k, share, index.pivots.shape[1], index.prefix)
     found = (
         postings.groupBy("shard", "block")
         .cogroup(rows.groupBy("shard", "block"))
