@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import bind, record, running_totals
 from ordermart.llm.documents import or_empty
+from ordermart.operators.joins import lookup
+from ordermart.workspace import stage
 
 START, MORE, END = "<|im_start|>", "<|im_more|>", "<|im_end|>\n"
 
@@ -83,7 +85,7 @@ def format_conversations(
     The loss mask is a ``start`` and ``end`` (code points from 0, end exclusive) for each text of
     ``loss_role``. Turn numbers are expected to count up. Each range of ``turns_per_part`` of them
     is a part, so a huge conversation spreads over many tasks and rows. Parts are well-formed on
-    their own, and in order they make up the whole conversation.
+    their own, and in order they make up the whole conversation; ``n_parts`` counts them.
 
     Null roles and texts are empty, and a null id is a conversation like any other. Turns of equal
     number, repeated rows included, all stay, ordered by role and text. Turns without a number come
@@ -91,14 +93,19 @@ def format_conversations(
     """
     turn = record(number=F.col("turn"), role=or_empty("role"), text=or_empty("text"))
     pieces = F.flatten(F.transform(merge_same_role(F.col("turns")), _pieces))
-    return (
-        turns.select(
-            "conv_id", F.expr(f"turn DIV {turns_per_part:d}").alias("part"), turn.alias("turn")
-        )
-        .groupBy("conv_id", "part")
+    parted = turns.select(
+        "conv_id", F.expr(f"turn DIV {turns_per_part:d}").alias("part"), turn.alias("turn")
+    )
+    # Stored, so that Spark knows their size and can leave the texts in place while they are few.
+    counts = parted.select("conv_id", "part").distinct().groupBy("conv_id").count()
+    split = stage(counts.where("count > 1"))
+    formatted = (
+        parted.groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("rendered", bind(pieces, lambda each: _render(each, loss_role)))
-        .select("conv_id", "part", "rendered.*")
+        .select("conv_id", "part", bind(pieces, lambda each: _render(each, loss_role)).alias("out"))
+    )
+    return lookup(formatted, split, ["conv_id"], null_safe=True).selectExpr(
+        "conv_id", "part", "out.*", "coalesce(count, 1) AS n_parts"
     )
 
 
@@ -130,28 +137,38 @@ def summarise_formatted(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and
     ``loss_sha256`` the masked texts. They let a consumer check an export against its source. A
-    digest cannot be computed in parts, so here a conversation must fit in one row.
+    digest cannot be computed in parts, so a conversation of several is gathered and must fit in
+    one row. Of all others only the summary is shuffled.
     """
+
+    def summary(turns: Column, loss: Column) -> Column:
+        return record(
+            n_turns=F.size(turns).cast("long"),
+            turns_sha256=F.sha2(F.array_join(turns, ""), 256),
+            loss_chars=F.length(loss).cast("long"),
+            loss_sha256=F.sha2(loss, 256),
+        )
+
     turns = F.transform(
         parse_turns("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    part = record(
-        is_unnumbered=F.isnull("part"),
-        part=F.col("part"),
-        turns=turns,
-        loss=F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), ""),
-    )
+    loss = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
+    is_whole = F.col("n_parts") == 1
+    gathered = summary(F.flatten("parts.turns"), F.array_join("parts.loss", ""))
     return (
-        formatted.select("conv_id", part.alias("part"), F.length("text").alias("chars"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("chars").alias("chars"))
-        .withColumns({"turns": F.flatten("parts.turns"), "loss": F.array_join("parts.loss", "")})
-        .selectExpr(
+        formatted.withColumns({"turns": turns, "loss": loss})
+        .select(
             "conv_id",
-            "bigint(size(turns)) AS n_turns",
-            "sha2(array_join(turns, ''), 256) AS turns_sha256",
-            "bigint(length(loss)) AS loss_chars",
-            "sha2(loss, 256) AS loss_sha256",
-            "chars AS formatted_chars",
+            F.length("text").alias("chars"),
+            F.when(is_whole, summary(F.col("turns"), F.col("loss"))).alias("whole"),
+            F.when(~is_whole, F.struct(F.isnull("part"), "part", "turns", "loss")).alias("part"),
+        )
+        .groupBy("conv_id")
+        .agg(
+            F.max("whole").alias("whole"),
+            F.sort_array(F.collect_list("part")).alias("parts"),
+            F.sum("chars").alias("formatted_chars"),
         )
+        .withColumn("summary", F.coalesce("whole", gathered))
+        .select("conv_id", "summary.*", "formatted_chars")
     )
