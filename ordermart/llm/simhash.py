@@ -210,6 +210,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
 
     Rows are unchanged. Among rows of equal id, hashes of the text and of the whole row decide.
     """
-    originals = find_near_duplicates(docs, shingle, max_distance).selectExpr("original AS key")
-    once = first_per_key(keyed_rows(docs), ["key"], ["xxhash64(string(row))"])
-    return once.join(originals.distinct(), "key", "left_semi").select("row.*")
+    groups = find_near_duplicates(docs, shingle, max_distance)
+    originals = groups.selectExpr("string(original) AS key").distinct()
+    # As text both keys have the very same type, so the join reuses the shuffle of the window.
+    rows = keyed_rows(docs).selectExpr("string(key) AS key", "row")
+    once = first_per_key(rows, ["key"], ["xxhash64(string(row))"])
+    return once.join(originals, "key", "left_semi").select("row.*")
