@@ -77,6 +77,14 @@ class SparseRows(NamedTuple):
             self.width + dense.shape[1],
         )
 
+    def only(self, columns: np.ndarray) -> SparseRows:
+        """This matrix cut down to some of its columns, in their order."""
+        place = np.full(self.width, -1, np.int32)
+        place[columns] = np.arange(len(columns))
+        kept = (place >= 0)[self.columns]
+        renumbered = place[self.columns[kept]]
+        return SparseRows(self.rows[kept], renumbered, self.values[kept], self.height, len(columns))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 

@@ -120,20 +120,17 @@ def _predict_out_of_fold(
     predicted = np.zeros(len(target))
     for held_out in (fold == each for each in np.unique(fold)):
         link = _fit_link(words, earlier, np.where(held_out, np.nan, target), penalty)
-        predicted[held_out] = link.probability(words.times(link.word_weights), earlier)[held_out]
+        weighed = np.flatnonzero(link.word_weights)
+        margins = words.only(weighed).times(link.word_weights[weighed])
+        predicted[held_out] = link.probability(margins, earlier)[held_out]
     return predicted
 
 
 def _fit_link(words: SparseRows, earlier: np.ndarray, target: np.ndarray, penalty: float) -> Link:
     """Logistic regression on the telling words, scaled by log odds (Wang and Manning, 2012)."""
     telling, log_odds = _telling_words(words, target)
-    place = np.full(_SLOTS, -1, np.int32)
-    place[telling] = np.arange(len(telling))
-    kept = place[words.columns] >= 0
-    columns = place[words.columns[kept]]
-    values = words.values[kept] * log_odds[columns]
-    features = SparseRows(words.rows[kept], columns, values, words.height, len(telling))
-
+    features = words.only(telling)
+    features = features._replace(values=features.values * log_odds[features.columns])
     weights, intercept = fit_logistic(features.beside(earlier), target, penalty)
     word_weights = np.zeros(_SLOTS, np.float32)
     word_weights[telling] = weights[: len(telling)] * log_odds
