@@ -1,8 +1,9 @@
 """Toxicity by a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Categories are predicted one after the other. Each has a linear model over the hashed words of the
-text and the probabilities of the categories before it. Those inputs are out-of-fold predictions
-during training, so that a later model learns how far the earlier ones can be trusted on new text.
+Categories are predicted one after the other. Each has a linear model over the hashed words and word
+stems of the text and the probabilities of the categories before it. Those inputs are out-of-fold
+predictions during training, so that a later model learns how far the earlier ones can be trusted on
+new text.
 
 A word's feature is its rate, not its presence, so that a long text is not condemned by the few
 ambiguous words that any long text has. Null and empty texts have no words and get the chain's
@@ -28,6 +29,8 @@ from ordermart.workspace import scratch
 _SLOTS = 2**20
 # A word has its full effect once it makes up one in this many; short texts are padded by as many.
 _RATE_WORDS = 100
+# The first bytes of a longer word stand for its stem, which carries over to forms never labelled.
+_STEM_BYTES = 5
 # A model weighs the words whose tie to its label exceeds this many standard deviations.
 _MIN_EVIDENCE = 2.5
 _FEATURES = pa.struct([("slots", pa.list_(pa.int32())), ("rates", pa.list_(pa.float32()))])
@@ -65,7 +68,8 @@ class ClassifierChain:
 
 def _word_rates(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(text)
-    slots, counts = np.unique((hash_words(words) % _SLOTS).astype(np.int32), return_counts=True)
+    hashes = hash_words(words + [word[:_STEM_BYTES] for word in words if len(word) > _STEM_BYTES])
+    slots, counts = np.unique((hashes % _SLOTS).astype(np.int32), return_counts=True)
     rates = np.minimum(1, counts * (_RATE_WORDS / (len(words) + _RATE_WORDS)))
     return slots, rates.astype(np.float32)
 
@@ -76,8 +80,8 @@ def fit_chain(
     categories: Sequence[str],
     folds: int = 3,
     penalty: float = 0.2,
-    max_rows: int = 16_000,
-    max_bytes: int = 48 * 2**20,
+    max_rows: int = 10_000,
+    max_bytes: int = 32 * 2**20,
 ) -> ClassifierChain:
     """Learn a chain from ``labels``, which has ``doc_id`` and a 0/1 column per category.
 
