@@ -4,9 +4,10 @@ A vector is represented by its nearest *pivots* in order, and posted in one inve
 (Amato and Savino, 2008). A query reads the files of its own nearest pivots, ranks the vectors by
 Spearman's footrule distance between the two orders, and reranks the best by their exact product.
 
-The index is cut into shards and the queries into blocks, both by a hash of the id, so a task's
-memory is bounded however the vectors cluster. The share of a shard that is reranked is not fixed:
-``share_for_recall`` measures against brute force what the data needs.
+The vectors are laid out by their nearest pivot and cut into shards of even size, so a crowded pivot
+spreads over many and a task's memory is bounded. Blocks of queries visit the shards of their own
+leading pivots. How many pivots lead, and what share of a shard is reranked, is not fixed:
+``effort_for_recall`` measures against brute force what the data needs.
 
 Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, take
 no part. An id with several vectors counts once, with the least. Missing components count as zero.
@@ -14,9 +15,12 @@ no part. An id with several vectors counts once, with the least. Missing compone
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +33,30 @@ from ordermart.workspace import stage
 
 _BLOCK_QUERIES = 8192
 _ROWS_AT_ONCE = 1024
-_FOUND = "query_id long, vec_id long, score double, depth double"
+_FOUND = "query_id long, vec_id long, score double, probes long, share double"
+
+
+class Effort(NamedTuple):
+    """A query visits the shards of its first ``probes`` pivots and reranks a ``share`` of each."""
+
+    probes: int
+    share: float
+
+
+EXHAUSTIVE = Effort(probes=2**31, share=1.0)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Stored tables ``vectors (shard, id, vector)`` and ``postings (shard, pivot, entries)``.
+    """Stored tables ``vectors (shard, id, vector, lead)`` and ``postings (shard, pivot, entries)``.
 
     An entry is a vector's place by id in its shard, times ``prefix``, plus the pivot's rank.
+    ``homes`` has, for each pivot, the first and last shard of the vectors that it leads, if any.
     """
 
     pivots: np.ndarray
     prefix: int
-    shards: int
+    homes: list[tuple[int, int] | None]
     vectors: DataFrame
     postings: DataFrame
 
@@ -90,12 +105,8 @@ def _permutation(pivots: np.ndarray, prefix: int) -> Column:
     return F.arrow_udf(nearest_pivots, "array<int>")("vector")
 
 
-def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-
-def _every_part(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _constant(rows: list) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<long>>")
 
 
 def build_index(
@@ -114,9 +125,22 @@ def build_index(
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     directions = _spread_pivots(_matrix(sample["vector"], width or 1), pivots)
     prefix, shards = min(prefix, len(directions)), math.ceil(rows / shard_rows) or 1
+    vectors = stage(
+        vectors.withColumn("permutation", _permutation(directions, prefix)).withColumn(
+            "lead", F.col("permutation")[0]
+        )
+    )
+
+    # Each pivot gets a stretch of one long line, on which a hash places the vectors that it leads.
+    led = dict(vectors.groupBy("lead").count().collect())
+    sizes = [led.get(pivot, 0) for pivot in range(len(directions))]
+    stretches, per_shard = list(zip(accumulate(sizes, initial=0), sizes)), math.ceil(rows / shards)
+    homes = [(at // per_shard, (at + n - 1) // per_shard) if n else None for at, n in stretches]
+    stretch = _constant(stretches)[F.col("lead")]
+    position = stretch[0] + F.pmod(F.xxhash64("id"), stretch[1])
+    vectors = vectors.withColumn("shard", F.floor(position / per_shard))
 
-    vectors = vectors.withColumn("shard", _part(shards))
-    entries = F.posexplode(_permutation(directions, prefix)).alias("rank", "pivot")
+    entries = F.posexplode("permutation").alias("rank", "pivot")
     postings = (
         vectors.repartition(shards, "shard")
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY shard ORDER BY id) - 1"))
@@ -124,7 +148,7 @@ def build_index(
         .groupBy("shard", "pivot")
         .agg(F.collect_list(F.col("place") * prefix + F.col("rank")).alias("entries"))
     )
-    return PermutationIndex(directions, prefix, shards, vectors, stage(postings))
+    return PermutationIndex(directions, prefix, homes, vectors.drop("permutation"), stage(postings))
 
 
 def footrule_distances(
@@ -154,7 +178,7 @@ def _search_shard(
 ) -> pa.Table:
     """The best ``k`` of a shard for each query of a block; queries are the rows with a permutation.
 
-    ``depth`` is the share of the shard that must be reranked for a result to be found.
+    ``probes`` and ``share`` are the least effort with which each result would be found.
     """
     is_query = pc.is_valid(rows["permutation"])
     queries, members = rows.filter(is_query), rows.filter(pc.invert(is_query)).sort_by("id")
@@ -165,32 +189,47 @@ def _search_shard(
         files[pivot] = places.astype(int), ranks.astype(np.int16)
     # One more than k, as the query's own row may be among them.
     reranked = min(len(ids), max(k + 1, math.ceil(share * len(ids))))
+    leads = set(members["lead"].to_pylist())
 
-    found = [(ids[:0], ids[:0], np.zeros(0), np.zeros(0))]
+    found = [(ids[:0], ids[:0], np.zeros(0), ids[:0], np.zeros(0))]
     asked = (queries["id"].to_numpy(), _matrix(queries["vector"], width), queries["permutation"])
-    for query_id, vector, permutation in zip(*asked) if reranked else ():
-        distances = footrule_distances(permutation.as_py(), files, len(ids))
+    for query_id, vector, listed in zip(*asked) if reranked else ():
+        permutation = listed.values.to_numpy().tolist()
+        distances = footrule_distances(permutation[:prefix], files, len(ids))
         tied = np.bincount(distances)
         within = tied.cumsum()
         shortlist = np.flatnonzero((distances <= within.searchsorted(reranked)) & (ids != query_id))
         # Unlike a matrix product, this adds up every row in the same order, so copies tie.
         scores = np.einsum("ij,j->i", vectors.take(shortlist, axis=0), vector)
         best = _largest(scores, k)
-        depths = (within - tied + 1)[distances[shortlist[best]]] / len(ids)
-        found.append((np.full(len(best), query_id), ids[shortlist[best]], scores[best], depths))
+        chosen, each = shortlist[best], np.ones(len(best), np.int64)
+        probes = next((n for n, pivot in enumerate(permutation, start=1) if pivot in leads), 0)
+        shares = (within - tied + 1)[distances[chosen]] / len(ids)
+        found.append((query_id * each, ids[chosen], scores[best], probes * each, shares))
     columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, ["query_id", "vec_id", "score", "depth"])
+    return pa.table(columns, ["query_id", "vec_id", "score", "probes", "share"])
 
 
-def _search(index: PermutationIndex, queries: DataFrame, k: int, share: float) -> DataFrame:
-    queries = stage(queries.withColumn("permutation", _permutation(index.pivots, index.prefix)))
+def _search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+    probes = min(effort.probes, len(index.pivots))
+    permutation = _permutation(index.pivots, max(index.prefix, probes))
+    queries = stage(queries.withColumn("permutation", permutation))
     blocks = math.ceil(queries.count() / _BLOCK_QUERIES) or 1
-    asking = queries.withColumns({"block": _part(blocks), "shard": _every_part(index.shards)})
+
+    def shards_of(pivot: Column) -> Column:
+        home = _constant(index.homes)[pivot]
+        return F.coalesce(F.sequence(home[0], home[1]), F.array())
+
+    visited = F.array_distinct(F.flatten(F.transform(F.slice("permutation", 1, probes), shards_of)))
+    asking = queries.withColumns(
+        {"block": F.pmod(F.hash("id"), F.lit(blocks)), "shard": F.explode(visited)}
+    )
     members, postings = (
-        table.withColumn("block", _every_part(blocks)) for table in (index.vectors, index.postings)
+        table.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        for table in (index.vectors, index.postings)
     )
     rows = members.unionByName(asking, allowMissingColumns=True)
-    search_shard = partial(_search_shard, k, share, index.pivots.shape[1], index.prefix)
+    search_shard = partial(_search_shard, k, effort.share, index.pivots.shape[1], index.prefix)
     found = (
         postings.groupBy("shard", "block")
         .cogroup(rows.groupBy("shard", "block"))
@@ -199,17 +238,22 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, share: float) -
     return first_per_key(found, ["query_id"], ["score DESC", "vec_id"], k, position_as="rank")
 
 
-def share_for_recall(
+def effort_for_recall(
     index: PermutationIndex, queries: DataFrame, k: int, recall: float, sample_queries: int = 200
-) -> float:
-    """The share of each shard to rerank so that ``recall`` of the true neighbours are found.
+) -> Effort:
+    """The effort with which ``recall`` of the true neighbours are found.
 
-    At most ``sample_queries`` of the queries are compared with every row, and the footrule ranks
-    of their true neighbours give the answer.
+    At most ``sample_queries`` of the queries are compared with every row, which tells what each
+    true neighbour needs. A quarter of the allowed misses goes to unvisited shards.
     """
     sample = _usable(queries).orderBy(F.xxhash64("id", F.lit(1))).limit(sample_queries)
-    depths = _search(index, sample, k, share=1.0).select("depth").toArrow()["depth"].to_numpy()
-    return float(np.quantile(depths, recall, method="higher")) if len(depths) else 1.0
+    needs = _search(index, sample, k, EXHAUSTIVE).select("probes", "share").toArrow()
+    if not len(needs):
+        return EXHAUSTIVE
+    probes, shares = (column.to_numpy() for column in needs.columns)
+    enough = np.quantile(probes, 1 - (1 - recall) / 4, method="higher")
+    share = np.quantile(np.where(probes <= enough, shares, 1), recall, method="higher")
+    return Effort(int(enough), float(share))
 
 
 def search(
@@ -217,14 +261,19 @@ def search(
     queries: DataFrame,
     k: int,
     recall: float = 0.97,
-    share: float | None = None,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """The ``k`` nearest indexed rows for each row of ``queries (vec_id, embedding)``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
-    precision. Ties go to the smaller id, and a query never finds its own id. The reranked
-    ``share`` is measured for the wanted ``recall`` unless it is given; 1 makes the search exact.
+    precision. Ties go to the smaller id, and a query never finds its own id. The ``effort`` is
+    measured for the wanted ``recall`` unless it is given; ``EXHAUSTIVE`` makes the search exact. So
+    it is for any query that has found fewer than ``k`` rows.
     """
-    if share is None:
-        share = share_for_recall(index, queries, k, recall)
-    return _search(index, _usable(queries), k, share).select("query_id", "rank", "vec_id", "score")
+    effort, asked = effort or effort_for_recall(index, queries, k, recall), _usable(queries)
+    found = stage(_search(index, asked, k, effort))
+    served = found.where(F.col("rank") == k).select("query_id")
+    short = asked.join(served.toDF("id"), "id", "left_anti")
+    if effort != EXHAUSTIVE and not short.isEmpty():
+        found = found.join(served, "query_id").unionByName(_search(index, short, k, EXHAUSTIVE))
+    return found.select("query_id", "rank", "vec_id", "score")

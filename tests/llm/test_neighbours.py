@@ -7,7 +7,14 @@ import math
 import numpy as np
 import pytest
 
-from ordermart.llm.neighbours import build_index, footrule_distances, search, share_for_recall
+from ordermart.llm.neighbours import (
+    EXHAUSTIVE,
+    Effort,
+    build_index,
+    effort_for_recall,
+    footrule_distances,
+    search,
+)
 from ordermart.llm.queries import nearest_neighbours
 from ordermart.sources.catalog import read_table
 from tests.llm.support import with_clashing_columns
@@ -43,10 +50,24 @@ def test_recall_over_many_shards_with_uneven_lengths_and_a_third_of_copies(many_
     table = embeddings(many_partitions, enumerate(vectors.tolist()))
     index = build_index(table, pivots=128, prefix=16, shard_rows=400)
     queries = table.where("vec_id % 20 = 0")
-    share = share_for_recall(index, queries, 10, recall=0.97, sample_queries=40)
-    assert index.shards == 4 and share < 0.5
-    assert recall(search(index, queries, 10, share=share), vectors, 10) >= 0.9
-    assert recall(search(index, queries, 10, share=1.0), vectors, 10) == 1
+    effort = effort_for_recall(index, queries, 10, recall=0.97, sample_queries=40)
+    sizes = [size for _, size in index.vectors.groupBy("shard").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 450 and effort.share < 0.5
+    assert recall(search(index, queries, 10, effort=effort), vectors, 10) >= 0.9
+    assert recall(search(index, queries, 10, effort=EXHAUSTIVE), vectors, 10) == 1
+
+
+def test_queries_on_clustered_vectors_visit_few_shards_and_still_get_all_their_rows(spark):
+    random = np.random.default_rng(7)
+    centres = random.normal(size=(40, 32))
+    vectors = centres[random.integers(40, size=2000)] + 0.2 * random.normal(size=(2000, 32))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(table, pivots=64, prefix=8, shard_rows=100)
+    queries = table.where("vec_id % 20 = 0")
+    effort = effort_for_recall(index, queries, 10, recall=0.97, sample_queries=40)
+    assert effort.probes <= 4
+    assert recall(search(index, queries, 10, effort=effort), vectors, 10) >= 0.9
+    assert recall(search(index, queries, 300, effort=Effort(1, 0.1)), vectors, 300) == 1
 
 
 def test_inverted_files_give_the_footrule_distance():
