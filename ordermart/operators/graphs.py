@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, salted_lookup
 from ordermart.workspace import stage, staged
 
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = renamings.pop()
     for renaming in reversed(renamings):
         later = labels.selectExpr("node AS label", "label AS later")
-        labels = lookup(renaming, later, ["label"]).selectExpr(
+        labels = salted_lookup(renaming, later, ["label"], "node").selectExpr(
             "node", "coalesce(later, label) AS label"
         )
     return labels
@@ -46,9 +46,10 @@ def _least_neighbours(edges: DataFrame, draw: str) -> DataFrame:
 
 
 def _rename_ends(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    half = lookup(edges, renaming, ["node"]).selectExpr("other AS node", "label AS other")
+    half = salted_lookup(edges, renaming, ["node"], "other")
+    half = half.selectExpr("other AS node", "label AS other", "node AS origin")
     return (
-        lookup(half, renaming, ["node"])
+        salted_lookup(half, renaming, ["node"], "origin", counted=edges.selectExpr("other AS node"))
         .where("label != other")
         .selectExpr("least(label, other) AS node", "greatest(label, other) AS other")
         .distinct()
