@@ -28,7 +28,7 @@ def catalogue(spark: SparkSession, root: str) -> DataFrame:
 def header_drift(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     """Per file of a dataset: its header's size, respelled names, and missing and extra columns."""
     files = find_files(spark, root, [dataset.keyword]).select("file_path")
-    found = open_dataset(spark, root, dataset, must_match=False).headers
+    found = open_dataset(spark, root, dataset, must_match=False, headers_only=True).headers
     headers = files.join(found.select("file_path", "header"), "file_path", "left")
     expected = f"array({literals(dataset.columns)})"
     return (

@@ -228,7 +228,7 @@ class Warehouse:
     def take_over(self, table: DataFrame, export: Export, label: str = "starting-rows") -> None:
         """Copy the rows of an existing table that the store lacks into it, once per label.
 
-        A new store keeps their ids; in any other they come after its own rows, in their order.
+        A new Parquet store keeps their ids; in any other they follow its own rows, in their order.
         """
         store = self.store(export)
         if store.has(label):
@@ -241,7 +241,7 @@ class Warehouse:
             measured = _check_lengths(rows.selectExpr("*", *place))
             self.quarantine(export).append(quarantine_entries(measured, export), label)
             rows = measured.where("rejection IS NULL").select(*rows.columns)
-        if store.exists():
+        if store.exists() or self.database:
             digest = f"unhex(sha2(to_json(struct({quote_all(export.store_columns)})), 256)) AS _row"
             new = not_matching(
                 rows.selectExpr("*", digest), self.read(export).selectExpr(digest), ["_row"]

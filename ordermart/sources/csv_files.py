@@ -22,7 +22,7 @@ from ordermart.operators.joins import salted_lookup
 from ordermart.schemas import FILE_ORDER, MISSING_TOKENS, SOURCE_FILE, Dataset
 from ordermart.sources.downloads import is_visible, matching_options, require_folder, with_lineage
 from ordermart.sources.filesystem import escape_glob, has_input_files
-from ordermart.sources.records import read_records, scan_lines
+from ordermart.sources.records import read_record_no, read_records, scan_lines
 from ordermart.workspace import stage
 
 # The form that spreadsheets expect: quotes are doubled, spaces kept, and times have no "T".
@@ -118,7 +118,7 @@ class CsvFiles:
         """The records as ``source_dir``, ``source_file``, ``source_seq`` and text ``columns``.
 
         A cell that a file or a record lacks is null. ``missing_tokens`` apply only to compared
-        cells. Only keeping the added columns needs their names on the driver.
+        cells. Only keeping the added columns collects their names.
         """
         names = list(dict.fromkeys([*columns, *(self._names() if added is Added.KEEP else ())]))
         positions = f"transform({_texts(names)}, name -> int(array_position(names, name)) - 1)"
@@ -191,11 +191,13 @@ def open_csv_files(
     names_by_header: Mapping[str, str] | None = None,
     paths: Sequence[str] | None = None,
     must_match: bool = True,
+    headers_only: bool = False,
 ) -> CsvFiles:
     """Read each file below ``root`` that matches one of ``keywords``, once.
 
     ``header_row`` records precede the header. ``names_by_header`` translates header names, and
     ``paths`` limits the scan to the given files. With ``must_match``, finding no file is an error.
+    With ``headers_only``, the headers are the only records, which is far cheaper.
     """
     require_folder(spark, root)
     lines = scan_lines(spark, paths or [root], matching_options(keywords))
@@ -203,12 +205,15 @@ def open_csv_files(
         wanted = " or ".join(map(repr, keywords))
         raise NoMatchingFilesError(f"No CSV file below {root} has {wanted} in its name")
     visible = lines.where(is_visible(spark, root, F.col("_metadata.file_path")))
-    records = read_records(visible, encoding).withColumn(
-        "source_seq", F.col("record_no") - (header_row + 1)
-    )
+    header_no = header_row + 1
+    if headers_only:
+        records = read_record_no(visible, header_no, encoding)
+    else:
+        records = read_records(visible, encoding)
+    records = records.withColumn("source_seq", F.col("record_no") - header_no)
     first_only = "transform(names, (name, at) -> IF(array_position(names, name) > at, name, NULL))"
     headers = (
-        with_lineage(records.where(f"record_no = {header_row + 1:d}"), root)
+        with_lineage(records.where(f"record_no = {header_no:d}"), root)
         .selectExpr("uri", "file_path", *SOURCE_FILE, "cells AS header")
         .withColumn("names", clean_header("header", names_by_header))
         .withColumn("names", F.expr(first_only))

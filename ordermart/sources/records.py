@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import literal
+from ordermart.operators.joins import matching, not_matching
+from ordermart.operators.latest import first_per_key
 from ordermart.session import temporary_settings
 from ordermart.sources.filesystem import escape_glob
 from ordermart.workspace import stage
@@ -52,7 +54,25 @@ def read_records(lines: DataFrame, encoding: str = "utf-8") -> DataFrame:
     ``cut_off``. The encoding must spell line feeds as ASCII does, like UTF-8 and GBK. Bytes that do
     not decode read as U+FFFD, as does the non-character U+FFFF, and a byte-order mark is skipped.
     """
-    numbered = stage(_number_lines(_decoded(lines, encoding)))
+    return _assemble(_decoded(lines, encoding))
+
+
+def read_record_no(lines: DataFrame, record_no: int, encoding: str = "utf-8") -> DataFrame:
+    """One early record of each file, exactly as ``read_records`` gives it.
+
+    Only the first lines of a file are shuffled, unless the record does not end within them.
+    """
+    lines, is_wanted = _decoded(lines, encoding), F.col("record_no") == record_no
+    heads = stage(first_per_key(lines.where("split = 0"), ["uri"], ["place"], limit=record_no))
+    found = _assemble(heads).where(is_wanted & ~F.col("cut_off"))
+    unsettled = stage(not_matching(heads.select("uri").distinct(), found, ["uri"]))
+    if unsettled.isEmpty():
+        return found
+    return found.unionByName(_assemble(matching(lines, unsettled, ["uri"])).where(is_wanted))
+
+
+def _assemble(lines: DataFrame) -> DataFrame:
+    numbered = stage(_number_lines(lines))
     whole = numbered.where("whole").selectExpr(
         "uri", "record_no", "line_no", "cut_off", "text AS record"
     )
@@ -101,8 +121,9 @@ def _with_cells(records: DataFrame) -> DataFrame:
     )
     schema = ", ".join(f"c{index} string" for index in range(_PARSER_COLUMNS))
     parsed = f"transform({portions}, portion -> from_csv(portion, '{schema}', {_PARSER_OPTIONS}))"
-    listed = ", ".join(f"coalesce(row.c{index}, '')" for index in range(_PARSER_COLUMNS))
-    cells = f"slice(flatten(transform({parsed}, row -> array({listed}))), 1, width)"
+    listed = ", ".join(f"row.c{index}" for index in range(_PARSER_COLUMNS))
+    values = f"slice(flatten(transform({parsed}, row -> array({listed}))), 1, width)"
+    cells = f"transform({values}, cell -> coalesce(cell, ''))"
     return (
         records.selectExpr("*", f"{outline} AS outline")
         .selectExpr("*", f"{width} AS width")

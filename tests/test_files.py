@@ -172,10 +172,12 @@ def test_random_text_gives_the_records_of_pythons_reader(spark, tmp_path, split_
     # Short splits put borders everywhere, also inside quoted cells.
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         found = open_csv_files(spark, write_files(tmp_path, files), [""], header_row=2)
-    assert_rows(
-        found.headers.select("source_file", "header"),
-        [(name, rows[2]) for name, rows in parsed.items()],
-    )
+        heads = open_csv_files(spark, str(tmp_path), [""], header_row=2, headers_only=True)
+    for headers in (found.headers, heads.headers):
+        assert_rows(
+            headers.select("source_file", "header"),
+            [(name, rows[2]) for name, rows in parsed.items()],
+        )
     assert_rows(
         found.records.selectExpr("substring_index(uri, '/', -1)", "source_seq", "cells"),
         [(name, *row) for name, rows in parsed.items() for row in enumerate(rows, start=-2)],
