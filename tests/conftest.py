@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -37,21 +38,48 @@ def many_partitions(spark):
     return session
 
 
+def data_folder(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output again and again, as it does when executors die."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = Event()
+
+    def lose() -> None:
+        # The pauses grow, so that even a slow machine gets every stage through in the end.
+        pause = 0.4
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from threading import Event, Thread
-
 import pytest
 
 from ordermart.analytics.items import item_abc_classes
@@ -12,26 +10,6 @@ from ordermart.plans.refresh import full_refresh
 from tests.support import assert_matches_sql, database_of
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle output again and again, as it does when executors die."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = Event()
-
-    def lose() -> None:
-        # The pauses grow, so that even a slow machine gets every stage through in the end.
-        pause = 0.4
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.15
-
-    thread = Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_shuffles")
 @pytest.mark.parametrize("query", [full_refresh, item_abc_classes])
 def test_row_ids_numbers_and_ranks_survive_lost_output(many_partitions, awkward_data, query):
