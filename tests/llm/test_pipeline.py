@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from ordermart.sources.catalog import read_table
 from ordermart.workspace import stage
@@ -44,8 +46,17 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, small_data)
     assert_rows(mixed.where("copy_no = 1").drop("copy_no"), rows_of(docs))
 
 
-def test_the_whole_run_gives_a_mix_without_leaks_copies_or_secrets(spark, tiny_data):
-    mix = corpus_pipeline.run(spark, tiny_data).collect()
+@pytest.fixture(scope="module")
+def mix(spark, tiny_data):
+    return corpus_pipeline.run(spark, tiny_data).collect()
+
+
+@pytest.mark.usefixtures("losing_shuffles")
+def test_a_run_that_loses_shuffle_output_gives_the_same_mix(many_partitions, tiny_data, mix):
+    assert_rows(corpus_pipeline.run(many_partitions, tiny_data), mix)
+
+
+def test_the_whole_run_gives_a_mix_without_leaks_copies_or_secrets(spark, tiny_data, mix):
     items = [row.text for row in read_table(spark, tiny_data, "benchmark").collect()]
     assert {row.copy_no for row in mix} == {1, 2}
     assert len({(row.text, row.copy_no) for row in mix}) == len(mix) > 150
