@@ -1,8 +1,9 @@
 """Text quality by compression.
 
 Zstandard dictionaries are trained on good and on bad texts. A text compresses better with those of
-the kind that it resembles, and the normalised difference of the two sizes becomes a probability by
-Platt scaling.
+the kind that it resembles, and the difference of the two sizes, divided by the text's own, becomes
+a probability by Platt scaling. The whole text is compressed in short pieces, because a long one
+would soon be its own best dictionary and drown the difference.
 
 The sample is cut into folds with one pair of dictionaries each. Adding up their sizes steadies the
 difference, and every labelled text can help to calibrate it through the pairs that never saw it.
@@ -26,6 +27,9 @@ from ordermart.llm.words import per_text
 from ordermart.workspace import scratch
 
 _LEVEL = 3
+_PIECE_BYTES = 1024
+# What zstandard writes even for an empty text.
+_FRAME_BYTES = 9
 
 
 @dataclass(frozen=True)
@@ -53,13 +57,14 @@ class DictionaryPair:
 
     def sizes(self, text: bytes) -> list[int]:
         """The size of a text compressed with the bad and with the good dictionary."""
-        return [len(compressor.compress(text)) for compressor in self._compressors]
+        pieces = [text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES)]
+        return [sum(map(len, map(each.compress, pieces))) for each in self._compressors]
 
 
 def size_difference(text: bytes, pairs: Sequence[DictionaryPair]) -> float:
-    """What the good dictionaries save against the bad ones, from -1 to 1."""
+    """What the good dictionaries save against the bad ones, on average and per byte of text."""
     bad, good = map(sum, zip(*(pair.sizes(text) for pair in pairs)))
-    return (bad - good) / (bad + good)
+    return (bad - good) / len(pairs) / (len(text) + _FRAME_BYTES)
 
 
 @dataclass(frozen=True)

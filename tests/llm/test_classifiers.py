@@ -89,7 +89,7 @@ def test_quality_scores_are_accurate_and_calibrated_on_held_out_rows(spark, larg
     assert list(rows.held_out) == [zlib.crc32(str(n).encode()) % 5 == 0 for n in rows.doc_id]
     assert (rows.predicted == (rows.score >= 0.3)).all()
     rows = rows[rows.held_out]
-    assert (rows.predicted == rows.quality).mean() > 0.96
+    assert (rows.predicted == rows.quality).mean() > 0.97
     assert rows.score.mean() == pytest.approx(rows.quality.mean(), abs=0.03)
 
 
