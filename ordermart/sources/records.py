@@ -110,10 +110,9 @@ def _with_cells(records: DataFrame) -> DataFrame:
     quoted = literal(f'"(?<![^,]"){_IN_QUOTES}"')
     outline = f"""IF(contains(record, '"'), regexp_replace(record, {quoted}, '"'), record)"""
     width = "octet_length(outline) - octet_length(replace(outline, ',')) + 1"
-    regular = f"""IF(',' || outline RLIKE ',"[^,]', {_closing_quotes_last("record")}, record)"""
-    # The parser takes U+FFFF for the end of its input.
-    readable = rf"replace({regular}, '\uFFFF', '\uFFFD')"
-    padded = f"{readable} || repeat(',', pmod(-width, {_PARSER_COLUMNS}))"
+    is_irregular = """contains(outline, '"') AND outline RLIKE '"(?<![^,]")[^,]'"""
+    regular = f"IF({is_irregular}, {_closing_quotes_last('record')}, record)"
+    padded = f"{regular} || repeat(',', pmod(-width, {_PARSER_COLUMNS}))"
 
     portion = literal(f",({_CELL}(?:,{_CELL}){{{_PARSER_COLUMNS - 1}}})")
     portions = (
@@ -124,8 +123,11 @@ def _with_cells(records: DataFrame) -> DataFrame:
     listed = ", ".join(f"row.c{index}" for index in range(_PARSER_COLUMNS))
     values = f"slice(flatten(transform({parsed}, row -> array({listed}))), 1, width)"
     cells = f"transform({values}, cell -> coalesce(cell, ''))"
+    # The parser takes U+FFFF for the end of its input.
+    readable = r"IF(contains(record, '\uFFFF'), replace(record, '\uFFFF', '\uFFFD'), record)"
     return (
-        records.selectExpr("*", f"{outline} AS outline")
+        records.withColumn("record", F.expr(readable))
+        .selectExpr("*", f"{outline} AS outline")
         .selectExpr("*", f"{width} AS width")
         .selectExpr("*", f"{padded} AS text")
         # As a generator, so that no later filter on a cell is pushed down and parses again.
