@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.cleaning import data_columns, parse_and_report, require_columns
+from ordermart.operators.cleaning import (
+    data_columns,
+    parse_and_report,
+    parse_columns,
+    require_columns,
+)
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.ordering import sort_rows
 from ordermart.operators.profiling import profile, profile_during
@@ -21,17 +26,19 @@ _KINDS = {name: Kind.NUMBER if kind is Kind.MONEY else kind for name, kind in OR
 
 
 def latest_orders_for_export(rows: DataFrame, options: LoadOptions) -> DataFrame:
-    """The latest row of each line with every source column, unknown ones included."""
+    """The latest row of each line with every source column, unknown ones included, still as text.
+
+    No typed value takes part in the choice, so only the chosen rows need be typed.
+    """
     require_columns(rows, ORDERS.columns, ORDERS.name)
     # Unknown columns go by other names meanwhile, in case one is called "shop" or the like.
     unknown = [name for name in data_columns(rows) if name not in ORDERS.columns]
     aliases = {name: f"_unknown_{index}" for index, name in enumerate(unknown)}
     cleaned = clean_export(rows.withColumnsRenamed(aliases), ORDERS, options)
-    typed = parse_and_report(cleaned, _KINDS)
     if options.strict:
-        typed = checkpoint(typed)
-        stop_on_malformed(typed)
-    complete = typed.drop("malformed", "shop").dropna(subset=list(ORDERS.required))
+        cleaned = checkpoint(cleaned)
+        stop_on_malformed(parse_and_report(cleaned, _KINDS))
+    complete = cleaned.drop("shop").dropna(subset=list(ORDERS.required))
     latest = latest_per_key(complete, LINE, [*ORDERS.version_order, "image_url", *FILE_ORDER])
     return latest.drop("downloaded_at", *FILE_ORDER).toDF(*data_columns(rows))
 
@@ -41,7 +48,8 @@ def run_export(
 ) -> DataFrame:
     """Publish the sorted export as ``orders``, beside its ``profile``; return it as written."""
     spark = rows.sparkSession
-    export = sort_rows(latest_orders_for_export(rows, options), ["order_id", "sub_order_id"])
+    ordered = sort_rows(latest_orders_for_export(rows, options), ["order_id", "sub_order_id"])
+    export = parse_columns(ordered, _KINDS)
     headers = ORDERS.headers_by_name if chinese_headers else None
 
     def write(folder: str) -> None:
@@ -67,4 +75,4 @@ def export_orders(
 def profile_order_export(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The type and non-null count of each column of the deduplicated export."""
     rows = read_table(spark, data_dir, ORDERS.name)
-    return profile(latest_orders_for_export(rows, LoadOptions(year)))
+    return profile(parse_columns(latest_orders_for_export(rows, LoadOptions(year)), _KINDS))
