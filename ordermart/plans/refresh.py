@@ -32,19 +32,27 @@ from ordermart.sources.catalog import (
 from ordermart.sources.tables import BatchFolder, KeyedTable, content_label, label_of
 from ordermart.workspace import new_folder, scratch, stage
 
+_STORES = tuple(export.store for export in EXPORTS)
 # The tables that a mart is built from.
-MART_INPUTS = (*(export.store for export in EXPORTS), *(lookup.name for lookup in LOOKUPS))
+MART_INPUTS = (*_STORES, *(lookup.name for lookup in LOOKUPS))
 _INPUTS = (*MART_INPUTS, *(export.name for export in EXPORTS))
 
 
 def table_labels(
     spark: SparkSession, data_dir: str, names: tuple[str, ...], output: str | None
 ) -> dict[str, str]:
-    """A label for the content of each table. A run into a new folder need not read them for it."""
+    """A label for the content of each table; a run into a new folder needs none.
+
+    The stores are large and only ever grow, so their files stand for their content.
+    """
+
+    def label(name: str) -> str:
+        table = table_in(spark, data_dir, name)
+        return table.files_label() if name in _STORES else content_label(table.read())
+
     if output is None:
         return dict.fromkeys(names, "first")
-    labels = (partial(content_label, read_table(spark, data_dir, name)) for name in names)
-    return dict(zip(names, run_together(spark, *labels)))
+    return dict(zip(names, run_together(spark, *(partial(label, name) for name in names))))
 
 
 def publish_mart(

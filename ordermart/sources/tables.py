@@ -161,6 +161,11 @@ class ParquetTable(BatchFolder):
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         return self.spark.read.parquet(*(escape_glob(batch.path) for batch in batches))
 
+    def files_label(self) -> str:
+        """A label that changes with the names, sizes and times of the files. None is opened."""
+        files = self.spark.read.load(escape_glob(self.path), "binaryFile", recursiveFileLookup=True)
+        return content_label(files.select("_metadata.file_name", "length", "modificationTime"))
+
     def last_row_id(self) -> int:
         """The greatest ``row_id``; 0 for an empty or absent table.
 
