@@ -5,7 +5,7 @@ A vector is represented by its nearest *pivots* in order, and posted in one inve
 Spearman's footrule distance between the two orders, and reranks the best by their exact product.
 
 The vectors are laid out by their nearest pivot and cut into shards of even size, so a crowded pivot
-spreads over many and a task's memory is bounded. Blocks of queries visit the shards of their own
+spreads over many and a task's memory is bounded. Queries visit, in blocks, the shards of their
 leading pivots. How many pivots lead, and what share of a shard is reranked, is not fixed:
 ``effort_for_recall`` measures against brute force what the data needs.
 
@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import salted_lookup
 from ordermart.operators.latest import first_per_key
 from ordermart.workspace import stage
 
@@ -214,18 +215,24 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort)
     probes = min(effort.probes, len(index.pivots))
     permutation = _permutation(index.pivots, max(index.prefix, probes))
     queries = stage(queries.withColumn("permutation", permutation))
-    blocks = math.ceil(queries.count() / _BLOCK_QUERIES) or 1
 
     def shards_of(pivot: Column) -> Column:
         home = _constant(index.homes)[pivot]
         return F.coalesce(F.sequence(home[0], home[1]), F.array())
 
     visited = F.array_distinct(F.flatten(F.transform(F.slice("permutation", 1, probes), shards_of)))
-    asking = queries.withColumns(
-        {"block": F.pmod(F.hash("id"), F.lit(blocks)), "shard": F.explode(visited)}
+    visits = queries.withColumn("shard", F.explode(visited))
+    # A shard is copied once per block of the queries that visit it, and not at all without any.
+    blocks = F.ceil(F.count("*") / _BLOCK_QUERIES).alias("blocks")
+    demand = stage(visits.groupBy("shard").agg(blocks))
+    asking = (
+        salted_lookup(visits, demand, ["shard"], "id")
+        .withColumn("block", F.pmod(F.hash("id"), "blocks"))
+        .drop("blocks")
     )
+    every_block = F.expr("explode(sequence(0L, blocks - 1))")
     members, postings = (
-        table.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        table.join(demand, "shard").withColumn("block", every_block).drop("blocks")
         for table in (index.vectors, index.postings)
     )
     rows = members.unionByName(asking, allowMissingColumns=True)

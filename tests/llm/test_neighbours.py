@@ -43,7 +43,8 @@ def test_recall_on_the_embeddings_table(spark, large_data):
     assert recall(nearest_neighbours(spark, large_data), vectors, 20) >= 0.9
 
 
-def test_recall_over_many_shards_with_uneven_lengths_and_a_third_of_copies(many_partitions):
+def test_recall_with_many_shards_uneven_lengths_and_a_third_of_copies(many_partitions, monkeypatch):
+    monkeypatch.setattr("ordermart.llm.neighbours._BLOCK_QUERIES", 30)
     random = np.random.default_rng(5)
     vectors = random.normal(size=(1500, 16)) * random.uniform(0.5, 2, size=(1500, 1))
     vectors[::3] = vectors[0]
