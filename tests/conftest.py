@@ -38,7 +38,7 @@ def many_partitions(spark):
     return session
 
 
-def data_folder(name: str) -> str:
+def folder_of_scale(name: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
@@ -47,17 +47,17 @@ def data_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return data_folder("sf0.001")
+    return folder_of_scale("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return data_folder("sf0.01")
+    return folder_of_scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return data_folder("sf0.1")
+    return folder_of_scale("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,7 @@ from ordermart.session import temporary_settings
 from ordermart.sources.catalog import read_lookup, read_table
 from ordermart.sources.downloads import watch_files
 from ordermart.sources.filesystem import FileSystem
+from ordermart.sources.tables import KeyedTable
 from ordermart.streaming.commissions import AffiliateBursts, DailyCommissions, NetCommissions
 from ordermart.streaming.ingest import SettlementIngest
 from ordermart.streaming.orders import HourlySales, OrderLoad, OverdueShipments, UnmappedProducts
@@ -122,18 +123,17 @@ def test_a_late_deal_joins_two_sessions(spark, tmp_path):
     assert sizes == [[(2, False), (2, False)], [(5, True)]]
 
 
-def rows_read_by_recent_stages(spark) -> dict[int, int]:
-    """The rows that each of the session's latest stages has taken from files."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-    newest = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages.take(60))
-    return {stage.stageId(): stage.inputRecords() for stage in newest}
+def rows_scanned(df) -> int:
+    """The rows that the Parquet scans of a frame give, after they have skipped what they can."""
+    scans, rows = df._jdf.queryExecution().sparkPlan().collectLeaves(), 0
+    for scan in map(scans.apply, range(scans.size())):
+        scan.executeColumnar().count()
+        rows += scan.metrics().apply("numOutputRows").value()
+    return rows
 
 
 @pytest.mark.parametrize("job_class", [HourlySales, OverdueShipments, AffiliateBursts, OrderLoad])
-def test_a_small_batch_does_not_read_a_long_history(spark, tmp_path, job_class):
+def test_a_small_batch_does_not_read_a_long_history(spark, tmp_path, job_class, monkeypatch):
     def rows(first: int, end: int):
         time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(id))"
         values = {
@@ -150,12 +150,18 @@ def test_a_small_batch_does_not_read_a_long_history(spark, tmp_path, job_class):
     schema = schemas.get(job_class, ORDERS.store_schema)
     types = frame(spark, schema, []).dtypes
     job = OrderLoad(spark, None, 2024) if job_class is OrderLoad else job_class(spark)
+    read, reads = KeyedTable.read, []
+
+    def noted_read(*arguments):
+        reads.append(read(*arguments))
+        return reads[-1]
+
+    monkeypatch.setattr(KeyedTable, "read", noted_read)
     for delivery in (rows(0, 5000), rows(9000, 9001)):
         delivery.write.mode("append").parquet(str(tmp_path))
-        earlier = rows_read_by_recent_stages(spark)
+        reads.clear()
         job.catch_up(spark.readStream.schema(schema).parquet(str(tmp_path)))
-    later = rows_read_by_recent_stages(spark)
-    assert 0 < sum(count for stage, count in later.items() if stage > max(earlier)) < 50
+    assert sum(map(rows_scanned, reads)) < 50 and rows_scanned(job.result()) > 5000
     assert job.result().count() == 5001
 
 
