@@ -54,7 +54,8 @@ def test_toxic_documents_are_caught_and_clean_ones_left(spark, large_data, tmp_p
 def test_a_later_category_learns_from_earlier_ones_what_its_own_labels_cannot_teach(spark):
     random = Random(4)
     kinds = [random.choice(["insult", "threat", "calm", "calm"]) for _ in range(1500)]
-    texts = [f"{prose(random, 20)} {kind}{random.randrange(40)}" for kind in kinds]
+    # The number comes first, so that the telling words share no stem.
+    texts = [f"{prose(random, 20)} {random.randrange(40)}{kind}" for kind in kinds]
     # Only the first rows have the overall label, far too few to show every telling word.
     marks = [
         (n, int(kind == "insult"), int(kind == "threat"), int(kind != "calm") if n < 60 else None)
