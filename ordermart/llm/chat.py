@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import bind, record, running_totals
 from ordermart.llm.documents import or_empty
-from ordermart.operators.joins import lookup
+from ordermart.llm.numbering import with_places
+from ordermart.operators.cleaning import union_by_name
+from ordermart.operators.joins import salted_lookup
 from ordermart.workspace import stage
 
 START, MORE, END = "<|im_start|>", "<|im_more|>", "<|im_end|>\n"
@@ -47,18 +49,30 @@ def merge_same_role(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _pieces(message: Column) -> Column:
-    """Each text of a message, escaped, with the control strings before and after it."""
-    heading = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
-    return F.transform(
-        message["texts"],
-        lambda text, at: record(
-            role=message["role"],
-            opening=F.when(at == 0, heading).otherwise(MORE),
-            body=escape(text),
-            closing=F.when(at == F.size(message["texts"]) - 1, END).otherwise(""),
-        ),
-    )
+def _heading(role: Column) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+
+
+def _pieces(messages: Column, begun: Column, unfinished: Column) -> Column:
+    """Each text of some messages, escaped, with the control strings before and after it.
+
+    The first message may have been ``begun`` in an earlier part, and the last be ``unfinished``.
+    """
+
+    def of_message(message: Column, number: Column) -> Column:
+        opens = (number > 0) | ~begun
+        closes = (number < F.size(messages) - 1) | ~unfinished
+        return F.transform(
+            message["texts"],
+            lambda text, at: record(
+                role=message["role"],
+                opening=F.when(opens & (at == 0), _heading(message["role"])).otherwise(MORE),
+                body=escape(text),
+                closing=F.when(closes & (at == F.size(message["texts"]) - 1), END).otherwise(""),
+            ),
+        )
+
+    return F.flatten(F.transform(messages, of_message))
 
 
 def _render(pieces: Column, loss_role: str) -> Column:
@@ -77,40 +91,75 @@ def _render(pieces: Column, loss_role: str) -> Column:
     )
 
 
+def _cut_into_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each ``turn`` with its ``part``, and rows without a turn for the roles beside each part."""
+    placed = with_places(turns, ["conv_id"], ["turn"]).selectExpr(
+        "conv_id", f"place DIV {size:d} AS part", "n_parts", "turn", f"place % {size:d} AS place"
+    )
+    before = placed.where(f"place = {size - 1:d} AND part + 1 < n_parts").selectExpr(
+        "conv_id", "part + 1 AS part", "turn.role AS role_before"
+    )
+    after = placed.where("place = 0 AND part > 0").selectExpr(
+        "conv_id", "part - 1 AS part", "turn.role AS role_after"
+    )
+    return union_by_name([placed.drop("place"), before, after])
+
+
+def _collect_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` sorted ``turns`` per part, with the ``role_before`` and ``role_after`` it.
+
+    Turns are counted first, so that only those of longer conversations need to be numbered.
+    """
+    counts = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / size).alias("n_parts"))
+    split, cut = stage(counts.where("n_parts > 1")), []
+    if not split.isEmpty():
+        marked = salted_lookup(turns, split, ["conv_id"], "turn", null_safe=True)
+        turns = marked.where("n_parts IS NULL")
+        cut = [_cut_into_parts(marked.where("n_parts IS NOT NULL"), size)]
+    alone = ("0L part", "1L n_parts", "string(NULL) role_before", "string(NULL) role_after")
+    return (
+        union_by_name([turns.selectExpr("conv_id", "turn", *alone), *cut])
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            *(F.max(name).alias(name) for name in ("n_parts", "role_before", "role_after")),
+        )
+    )
+
+
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
     """Format ``turns (conv_id, turn, role, text)`` as ``(conv_id, part, text, loss_spans)``.
 
     The loss mask is a ``start`` and ``end`` (code points from 0, end exclusive) for each text of
-    ``loss_role``. Turn numbers are expected to count up. Each range of ``turns_per_part`` of them
-    is a part, so a huge conversation spreads over many tasks and rows. Parts are well-formed on
-    their own, and in order they make up the whole conversation; ``n_parts`` counts them.
+    ``loss_role``. Every ``turns_per_part`` turns make a part, whatever their numbers, so a huge
+    conversation spreads over many tasks and rows. ``n_parts`` counts them, and joined in order they
+    give the same text at any part size. If a part goes on with a message of the one before it,
+    ``open_role`` is that message's role, and otherwise null.
 
     Null roles and texts are empty, and a null id is a conversation like any other. Turns of equal
     number, repeated rows included, all stay, ordered by role and text. Turns without a number come
-    last, in a part whose number is null. Other columns are ignored.
+    last. Other columns are ignored, and no rows give no rows.
     """
-    turn = record(number=F.col("turn"), role=or_empty("role"), text=or_empty("text"))
-    pieces = F.flatten(F.transform(merge_same_role(F.col("turns")), _pieces))
-    parted = turns.select(
-        "conv_id", F.expr(f"turn DIV {turns_per_part:d}").alias("part"), turn.alias("turn")
-    )
-    # Stored, so that Spark knows their size and can leave the texts in place while they are few.
-    counts = parted.select("conv_id", "part").distinct().groupBy("conv_id").count()
-    split = stage(counts.where("count > 1"))
-    formatted = (
-        parted.groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conv_id", "part", bind(pieces, lambda each: _render(each, loss_role)).alias("out"))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    turn = record(
+        last=F.isnull("turn"), number=F.col("turn"), role=or_empty("role"), text=or_empty("text")
     )
-    return lookup(formatted, split, ["conv_id"], null_safe=True).selectExpr(
-        "conv_id", "part", "out.*", "coalesce(count, 1) AS n_parts"
+    begun = F.expr("role_before <=> turns[0].role")
+    unfinished = F.expr("role_after <=> element_at(turns, -1).role")
+    pieces = bind(merge_same_role(F.col("turns")), lambda each: _pieces(each, begun, unfinished))
+    return (
+        _collect_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+        .withColumn("out", bind(pieces, lambda each: _render(each, loss_role)))
+        .withColumn("open_role", F.when(begun, F.col("role_before")))
+        .select("conv_id", "part", "out.*", "n_parts", "open_role")
     )
 
 
-def parse_turns(text: Column | str) -> Column:
-    """The turns ``(role, text)`` that a formatted text was made of."""
+def parse_turns(text: Column | str, open_role: Column | None = None) -> Column:
+    """The turns ``(role, text)`` of a formatted conversation, or of a part with its open role."""
 
     def turns_of(message: Column) -> Column:
         def split(halves: Column) -> Column:
@@ -120,6 +169,9 @@ def parse_turns(text: Column | str) -> Column:
 
         return bind(F.split(message, "\n", 2), split)
 
+    if open_role is not None:
+        reopened = F.concat(_heading(open_role), F.substr(text, F.lit(len(MORE) + 1)))
+        text = F.coalesce(F.when(open_role.isNotNull(), reopened), text)
     messages = F.filter(F.split(text, re.escape(START)), lambda message: message != "")
     return F.flatten(F.transform(messages, turns_of))
 
@@ -150,7 +202,8 @@ def summarise_formatted(formatted: DataFrame) -> DataFrame:
         )
 
     turns = F.transform(
-        parse_turns("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+        parse_turns("text", F.col("open_role")),
+        lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")),
     )
     loss = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
     is_whole = F.col("n_parts") == 1
@@ -161,7 +214,7 @@ def summarise_formatted(formatted: DataFrame) -> DataFrame:
             "conv_id",
             F.length("text").alias("chars"),
             F.when(is_whole, summary(F.col("turns"), F.col("loss"))).alias("whole"),
-            F.when(~is_whole, F.struct(F.isnull("part"), "part", "turns", "loss")).alias("part"),
+            F.when(~is_whole, F.struct("part", "turns", "loss")).alias("part"),
         )
         .groupBy("conv_id")
         .agg(

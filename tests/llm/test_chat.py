@@ -70,6 +70,26 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     assert sizes == [1024] * 4 + [904]
 
 
+@pytest.mark.parametrize("number", [7, None])
+def test_parts_stay_bounded_when_all_turns_share_a_number(many_partitions, number):
+    huge = turns(many_partitions, [(None, number, "user", "x")] * 250)
+    parts = format_conversations(huge, turns_per_part=100).orderBy("part").collect()
+    assert [(row.text.count("x"), row.n_parts) for row in parts] == [(100, 3), (100, 3), (50, 3)]
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 2, 1024])
+def test_merging_depends_neither_on_the_parts_nor_on_gaps_in_the_numbers(spark, turns_per_part):
+    numbers = [-5000, 0, 1023, 1024, 10**12, None]
+    roles = ["user", "user", "user", "assistant", "assistant", "assistant"]
+    rows = [(1, *turn) for turn in zip(numbers, roles, "abcdef")]
+    formatted = format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
+    parts = formatted.orderBy("part").collect()
+    assert "".join(row.text for row in parts) == (
+        f"{START}user\na{MORE}b{MORE}c{END}{START}assistant\nd{MORE}e{MORE}f{END}"
+    )
+    assert [row.text[start:end] for row in parts for start, end in row.loss_spans] == [*"def"]
+
+
 def test_the_conversations_table_is_read_back_without_python(spark, small_data):
     table = read_table(spark, small_data, "conversations")
     summary = summarise_formatted(format_conversations(table))
