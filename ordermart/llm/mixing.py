@@ -18,14 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup, salted_lookup
+from ordermart.llm.numbering import with_places
+from ordermart.operators.joins import lookup, matching, not_matching, salted_lookup
 from ordermart.operators.ordering import number_rows, sort_rows
 from ordermart.operators.running import running_sum
 from ordermart.workspace import stage
 
 # Tilted around the mean preference, the probabilities stay within 0 and 1 and keep their total.
 _INCLUSION = "(fraction + least(fraction, 1 - fraction) * (preference - mean_preference))"
-_PARETO_RANK = f"try_divide(draw / (1 - draw) * (1 - {_INCLUSION}), greatest({_INCLUSION}, 0))"
+# A row's ``ticket`` is a hash, whose upper 52 bits make a uniform number between 0 and 1.
+_UNIFORM = f"((shiftrightunsigned(ticket, 12) + 0.5D) / {2**52}D)"
+_RANDOM_ODDS = f"{_UNIFORM} / (1 - {_UNIFORM})"
+_PARETO_RANK = f"try_divide({_RANDOM_ODDS} * (1 - {_INCLUSION}), greatest({_INCLUSION}, 0))"
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -40,6 +44,24 @@ def favour_short(size: Column, half_at: float = 1000.0) -> Column:
     return half_at / (half_at + size)
 
 
+def _with_own_tickets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows``, no two of which share a ``ticket``, and a stored copy without the column ``row``.
+
+    Only rows with a shared ticket are sorted, by their content, to hash their place into it.
+    """
+    items = stage(rows.drop("row"))
+    shared = stage(items.groupBy("ticket").count().where("count > 1"))
+    if shared.isEmpty():
+        return rows, items
+    placed = with_places(matching(rows, shared, ["ticket"]), ["ticket"], ["xxhash64(string(row))"])
+    reissued = placed.withColumn("ticket", F.xxhash64("ticket", "place")).drop("place")
+    rows, items = (
+        not_matching(df, shared, ["ticket"]).unionByName(reissued.select(*df.columns))
+        for df in (rows, items)
+    )
+    return rows, stage(items)
+
+
 def _allocate(items: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Each source's ``target``, its ``certain`` copies and the ``fraction`` left to be drawn.
 
@@ -124,23 +146,22 @@ def mix_sources(
 
     Returns each ``row`` as a struct, in which no name can clash, with ``size``, ``source_size``,
     the source's ``target`` and ``copies``. A source misses its target by at most half its largest
-    document. Rows of equal identity and preference tie and are taken together, like one document.
+    document. Rows of equal identity, repeated rows included, are still drawn one by one.
     Null is a source like any other; a source without a positive weight gets nothing, and one with
     several has the greatest. A null size or preference counts as zero.
     """
     preference = F.lit(0) if preference is None else preference
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 12) + 0.5) / float(2**52)
     rows = docs.select(
         F.struct("*").alias("row"),
         "source",
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.least(F.greatest(preference.cast("double"), F.lit(0)), F.lit(1)).alias("preference"),
-        draw.alias("draw"),
+        F.xxhash64(F.lit(seed), identity).alias("ticket"),
     )
-    items = stage(rows.drop("row"))
+    rows, items = _with_own_tickets(rows)
 
     def with_plan(df: DataFrame, plan: DataFrame) -> DataFrame:
-        return salted_lookup(df, plan, ["source"], "draw", counted=items, null_safe=True)
+        return salted_lookup(df, plan, ["source"], "ticket", counted=items, null_safe=True)
 
     shares = _allocate(items, weights, budget, max_copies)
     plan = stage(lookup(shares, _cut_offs(with_plan(items, shares)), ["source"], null_safe=True))

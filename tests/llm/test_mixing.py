@@ -77,6 +77,22 @@ def test_limits_missing_weights_and_repeated_rows(spark):
     assert_rows(repeated.select("doc_id", "copies"), [(1, 1), (1, 2)] * 2)
 
 
+@pytest.mark.parametrize("shared_id", [0, None])
+def test_a_third_of_the_rows_with_one_identity_are_drawn_one_by_one(many_partitions, shared_id):
+    rows = [(n, "own", "s") for n in range(1, 401)]
+    rows += [(shared_id, f"copy {n % 2}", "s") for n in range(200)]
+    weights = frame(many_partitions, WEIGHTS, [("s", 1.0)])
+
+    def drawn(docs) -> list[tuple]:
+        mix = mix_sources(docs, weights, F.lit(1), F.col("doc_id"), budget=0.5)
+        return rows_of(mix, "row.doc_id", "row.text", "copies")
+
+    first = drawn(documents(many_partitions, rows))
+    assert (len(first), sum(copies for *_, copies in first)) == (600, 300)
+    assert 70 < sum(copies for _, text, copies in first if text != "own") < 130
+    assert_rows(drawn(documents(many_partitions, rows[::-1]).repartition(3)), first)
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(mix_report(spark, str(tmp_path))) == []
