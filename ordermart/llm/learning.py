@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.documents import or_empty
+from ordermart.llm.sampling import bounded_sample
 from ordermart.workspace import stage
 
 # The intercept is a feature of this constant value, which all but frees it from the penalty.
@@ -29,14 +30,13 @@ def labelled_sample(
     out. Of conflicting labels the greatest counts, and repeated documents count once.
     """
     marks = F.array(*((F.max(labels[name]).cast("double") > 0).cast("double") for name in columns))
-    chosen = (
+    labelled = stage(
         labels.where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(marks.alias("labels"))
         .where(F.exists("labels", F.isnotnull))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    chosen = bounded_sample(labelled, F.xxhash64("doc_id"), max_rows)
     texts = stage(
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
