@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -28,12 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import salted_lookup
+from ordermart.llm.sampling import bounded_sample
+from ordermart.operators.joins import matching, not_matching, salted_lookup
 from ordermart.operators.latest import first_per_key
 from ordermart.workspace import stage
 
 _BLOCK_QUERIES = 8192
 _ROWS_AT_ONCE = 1024
+_POSTINGS = "shard long, pivot int, entries array<int>"
 _FOUND = "query_id long, vec_id long, score double, probes long, share double"
 
 
@@ -63,14 +66,15 @@ class PermutationIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """``id`` and ``vector`` of the rows that take part."""
+    """``id`` and ``vector`` of the rows that take part. Only those of repeated ids are shuffled."""
+    rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector").dropna(subset="id")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return (
-        embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
-        .where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    valid = rows.where(finite & F.exists("vector", lambda value: value != 0))
+    repeated = stage(rows.groupBy("id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return valid
+    least = matching(valid, repeated, ["id"]).groupBy("id").agg(F.min("vector").alias("vector"))
+    return not_matching(valid, repeated, ["id"]).unionByName(least)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -97,11 +101,11 @@ def _permutation(pivots: np.ndarray, prefix: int) -> Column:
         nearest = np.zeros((len(vectors), prefix), np.int32)
         for at in range(0, len(vectors), _ROWS_AT_ONCE):
             rows = slice(at, at + _ROWS_AT_ONCE)
-            farness = -(_matrix(vectors[rows], pivots.shape[1]) @ pivots.T)
+            farness = -_matrix(vectors[rows], pivots.shape[1]) @ pivots.T
             chosen = np.argpartition(farness, prefix - 1, axis=1)[:, :prefix]
             order = np.take_along_axis(farness, chosen, axis=1).argsort(axis=1)
             nearest[rows] = np.take_along_axis(chosen, order, axis=1)
-        return pa.array(list(nearest), pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * prefix, nearest.ravel())
 
     return F.arrow_udf(nearest_pivots, "array<int>")("vector")
 
@@ -110,6 +114,17 @@ def _constant(rows: list) -> Column:
     return F.from_json(F.lit(json.dumps(rows)), "array<array<long>>")
 
 
+def _invert(shard: pa.Table, prefix: int) -> pa.Table:
+    """The postings of one shard, from the ``permutation`` of each of its vectors."""
+    pivot_of_entry = pc.list_flatten(shard.sort_by("id")["permutation"]).to_numpy()
+    pivots, sizes = np.unique(pivot_of_entry, return_counts=True)
+    entries = pivot_of_entry.argsort(kind="stable").astype(np.int32)
+    files = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), entries)
+    return pa.table(
+        {"shard": pa.repeat(shard["shard"][0], len(pivots)), "pivot": pivots, "entries": files}
+    )
+
+
 def build_index(
     embeddings: DataFrame,
     pivots: int = 1024,
@@ -121,9 +136,9 @@ def build_index(
 
     The pivots are picked from a sample of at most ``sample_rows`` vectors.
     """
-    vectors = stage(_usable(embeddings))
+    vectors = _usable(embeddings)
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+    sample = bounded_sample(vectors, F.xxhash64("id"), sample_rows, rows).toArrow()
     directions = _spread_pivots(_matrix(sample["vector"], width or 1), pivots)
     prefix, shards = min(prefix, len(directions)), math.ceil(rows / shard_rows) or 1
     vectors = stage(
@@ -141,30 +156,39 @@ def build_index(
     position = stretch[0] + F.pmod(F.xxhash64("id"), stretch[1])
     vectors = vectors.withColumn("shard", F.floor(position / per_shard))
 
-    entries = F.posexplode("permutation").alias("rank", "pivot")
     postings = (
-        vectors.repartition(shards, "shard")
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY shard ORDER BY id) - 1"))
-        .select("shard", "place", entries)
-        .groupBy("shard", "pivot")
-        .agg(F.collect_list(F.col("place") * prefix + F.col("rank")).alias("entries"))
+        vectors.select("shard", "id", "permutation")
+        .repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _invert(shard, prefix), _POSTINGS)
     )
     return PermutationIndex(directions, prefix, homes, vectors.drop("permutation"), stage(postings))
 
 
-def footrule_distances(
-    permutation: list[int], files: dict[int, tuple[np.ndarray, np.ndarray]], size: int
-) -> np.ndarray:
-    """The distance of a query to each of ``size`` vectors, from the rows and ranks in its files.
+class InvertedFiles:
+    """The files of a shard of ``size`` vectors, unpacked to one small number per pivot and vector.
 
-    A pivot outside a prefix has the rank just behind it. Vectors start at the distance of two
-    prefixes with nothing in common, and each shared pivot takes its part of that away.
+    That number is how far the pivot stands from the end of the vector's prefix, and 0 outside it.
+    A query then adds up whole files instead of scattering single entries.
     """
-    prefix, nothing = len(permutation), (np.zeros(0, int), np.zeros(0, np.int16))
-    rows, ranks = zip(*(files.get(pivot, nothing) for pivot in permutation))
-    own_ranks = np.arange(prefix, dtype=np.int16).repeat([len(each) for each in rows])
-    shared = prefix - np.maximum(np.concatenate(ranks), own_ranks)
-    return prefix * (prefix + 1) - 2 * np.bincount(np.concatenate(rows), shared, size).astype(int)
+
+    def __init__(self, entries: Mapping[int, np.ndarray], pivots: int, prefix: int, size: int):
+        self._disjoint = prefix * (prefix + 1)
+        self._files = np.zeros((pivots, size), np.min_scalar_type(prefix))
+        self._own = np.arange(prefix, 0, -1).astype(self._files.dtype)[:, None].repeat(size, axis=1)
+        for pivot, posted in entries.items():
+            places, ranks = np.divmod(posted, prefix)
+            self._files[pivot, places] = prefix - ranks
+
+    def footrule_distances(self, permutation: Sequence[int]) -> np.ndarray:
+        """The distance of each vector to a query with these nearest pivots.
+
+        A pivot outside a prefix has the rank just behind it. Vectors start at the distance of two
+        prefixes with nothing in common, and each shared pivot takes its part of that away.
+        """
+        shared = self._files.take(permutation[: len(self._own)], axis=0)
+        np.minimum(shared, self._own, out=shared)
+        return self._disjoint - 2 * shared.sum(axis=0, dtype=np.min_scalar_type(self._disjoint))
 
 
 def _largest(scores: np.ndarray, k: int) -> np.ndarray:
@@ -175,7 +199,7 @@ def _largest(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _search_shard(
-    k: int, share: float, width: int, prefix: int, postings: pa.Table, rows: pa.Table
+    k: int, share: float, pivots: int, width: int, prefix: int, postings: pa.Table, rows: pa.Table
 ) -> pa.Table:
     """The best ``k`` of a shard for each query of a block; queries are the rows with a permutation.
 
@@ -184,10 +208,9 @@ def _search_shard(
     is_query = pc.is_valid(rows["permutation"])
     queries, members = rows.filter(is_query), rows.filter(pc.invert(is_query)).sort_by("id")
     ids, vectors = members["id"].to_numpy(), _matrix(members["vector"], width)
-    files = {}
-    for pivot, entries in zip(postings["pivot"].to_pylist(), postings["entries"]):
-        places, ranks = np.divmod(entries.values.to_numpy(), prefix)
-        files[pivot] = places.astype(int), ranks.astype(np.int16)
+    entries = (posted.values.to_numpy() for posted in postings["entries"])
+    by_pivot = dict(zip(postings["pivot"].to_pylist(), entries))
+    files = InvertedFiles(by_pivot, pivots, prefix, len(ids))
     # One more than k, as the query's own row may be among them.
     reranked = min(len(ids), max(k + 1, math.ceil(share * len(ids))))
     leads = set(members["lead"].to_pylist())
@@ -196,7 +219,7 @@ def _search_shard(
     asked = (queries["id"].to_numpy(), _matrix(queries["vector"], width), queries["permutation"])
     for query_id, vector, listed in zip(*asked) if reranked else ():
         permutation = listed.values.to_numpy().tolist()
-        distances = footrule_distances(permutation[:prefix], files, len(ids))
+        distances = files.footrule_distances(permutation)
         tied = np.bincount(distances)
         within = tied.cumsum()
         shortlist = np.flatnonzero((distances <= within.searchsorted(reranked)) & (ids != query_id))
@@ -236,7 +259,7 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort)
         for table in (index.vectors, index.postings)
     )
     rows = members.unionByName(asking, allowMissingColumns=True)
-    search_shard = partial(_search_shard, k, effort.share, index.pivots.shape[1], index.prefix)
+    search_shard = partial(_search_shard, k, effort.share, *index.pivots.shape, index.prefix)
     found = (
         postings.groupBy("shard", "block")
         .cogroup(rows.groupBy("shard", "block"))
@@ -253,7 +276,7 @@ def effort_for_recall(
     At most ``sample_queries`` of the queries are compared with every row, which tells what each
     true neighbour needs. A quarter of the allowed misses goes to unvisited shards.
     """
-    sample = _usable(queries).orderBy(F.xxhash64("id", F.lit(1))).limit(sample_queries)
+    sample = bounded_sample(_usable(queries), F.xxhash64("id", F.lit(1)), sample_queries)
     needs = _search(index, sample, k, EXHAUSTIVE).select("probes", "share").toArrow()
     if not len(needs):
         return EXHAUSTIVE
@@ -277,6 +300,7 @@ def search(
     measured for the wanted ``recall`` unless it is given; ``EXHAUSTIVE`` makes the search exact. So
     it is for any query that has found fewer than ``k`` rows.
     """
+    queries = stage(queries.select("vec_id", "embedding"))
     effort, asked = effort or effort_for_recall(index, queries, k, recall), _usable(queries)
     found = stage(_search(index, asked, k, effort))
     served = found.where(F.col("rank") == k).select("query_id")

@@ -10,9 +10,9 @@ import pytest
 from ordermart.llm.neighbours import (
     EXHAUSTIVE,
     Effort,
+    InvertedFiles,
     build_index,
     effort_for_recall,
-    footrule_distances,
     search,
 )
 from ordermart.llm.queries import nearest_neighbours
@@ -71,19 +71,21 @@ def test_queries_on_clustered_vectors_visit_few_shards_and_still_get_all_their_r
     assert recall(search(index, queries, 300, effort=Effort(1, 0.1)), vectors, 300) == 1
 
 
-def test_inverted_files_give_the_footrule_distance():
-    random = np.random.default_rng(6)
-    query, *orders = (random.permutation(12)[:5].tolist() for _ in range(30))
-    files = {
-        pivot: tuple(np.array([(n, o.index(pivot)) for n, o in enumerate(orders) if pivot in o]).T)
-        for pivot in range(12)
+@pytest.mark.parametrize(("pivots", "prefix"), [(12, 5), (20, 15), (100, 64), (300, 260)])
+def test_inverted_files_give_the_footrule_distance(pivots, prefix):
+    random, every = np.random.default_rng(6), range(pivots)
+    orders = [random.permutation(pivots)[:prefix].tolist() for _ in range(30)]
+    entries = {
+        p: np.array([n * prefix + o.index(p) for n, o in enumerate(orders) if p in o], int)
+        for p in every
     }
 
     def rank(order: list[int], pivot: int) -> int:
         return order.index(pivot) if pivot in order else len(order)
 
-    expected = [sum(abs(rank(query, p) - rank(order, p)) for p in range(12)) for order in orders]
-    assert footrule_distances(query, files, len(orders)).tolist() == expected
+    expected = [sum(abs(rank(orders[0], p) - rank(order, p)) for p in every) for order in orders]
+    files = InvertedFiles(entries, pivots, prefix, len(orders))
+    assert files.footrule_distances(orders[0]).tolist() == expected
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
