@@ -2,8 +2,9 @@
 
 Both sides hash every run of ``gram`` words and keep the least hash of each sliding window. Any
 shared stretch of ``span`` words covers a whole window, so both sides keep the same *fingerprint*
-from it. Equal fingerprints are joined, and each hit is extended over the words around it. Words are
-compared as text there, so the result is exact.
+from it. Equal fingerprints are joined, and each hit is extended to the few windows that cover it.
+Those are looked up as text among the benchmark's, so the result is exact, and a phrase that is
+common on both sides never pairs each of its documents with each of its items.
 
 Documents are read once and their texts are never shuffled. A Bloom filter of the benchmark, of
 bounded size, keeps nearly all fingerprints that cannot match from leaving their task.
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import merge_spans
@@ -29,15 +30,17 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_CELLS = 2**22
 # A fingerprint sets the bits of its cell that are named by its own six bits from these places.
 _BIT_SOURCES = (22, 28, 34)
+# The hits of a long document are merged in stretches of this many words before they meet.
+_STRETCH_WORDS = 4096
 
-# ``before`` holds the words in front of a fingerprint, nearest first; ``after`` starts at its own.
+# ``context`` holds the words of all windows on a fingerprint, the first of them at ``start``.
 _SEEDS = pa.list_(
     pa.struct(
         [
             ("fingerprint", pa.int64()),
-            ("position", pa.int64()),
-            ("before", pa.list_(pa.binary())),
-            ("after", pa.list_(pa.binary())),
+            ("span", pa.int32()),
+            ("start", pa.int64()),
+            ("context", pa.binary()),
         ]
     )
 )
@@ -70,10 +73,9 @@ def _seeds(
         if cells is not None:
             passing = _may_contain(cells, prints)
             positions, prints = positions[passing], prints[passing]
-        seeds += [
-            (fingerprint, at, words[max(0, at - reach) : at][::-1], words[at : at + span])
-            for fingerprint, at in zip(prints.view(np.int64).tolist(), positions.tolist())
-        ]
+        for fingerprint, at in zip(prints.view(np.int64).tolist(), positions.tolist()):
+            start = max(0, at - reach)
+            seeds.append((fingerprint, span, start, b" ".join(words[start : at + span])))
     return seeds
 
 
@@ -98,10 +100,57 @@ def _may_contain(cells: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return passing.astype(bool)
 
 
-def _agreeing(words: str, others: str) -> Column:
-    """The number of leading words that two lists have in common."""
-    same = F.zip_with(words, others, lambda word, other: word.eqNullSafe(other))
-    return F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1
+def _extend(seeds: DataFrame, owner: str) -> DataFrame:
+    """``start``, ``end`` and text of each ``window`` on a seed, with the seed's ``owner``."""
+    return (
+        seeds.withColumn("words", F.split(F.col("context").cast("string"), " "))
+        .withColumn("shift", F.expr("explode(sequence(0, size(words) - span))"))
+        .selectExpr(
+            owner,
+            "start + shift AS start",
+            "start + shift + span AS end",
+            "array_join(slice(words, shift + 1, span), ' ') AS window",
+        )
+    )
+
+
+def _windows_of(seeds: DataFrame) -> DataFrame:
+    """Each distinct ``window`` of the benchmark, its ``item_ids`` and their digest, ``owners``."""
+    return (
+        _extend(seeds, "item_id")
+        .groupBy("window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    )
+
+
+def _shared_stretches(seeds: DataFrame, item_seeds: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document ``row`` that has some of the ``windows``, its ``spans`` and their ``owners``."""
+    known = stage(item_seeds.selectExpr("fingerprint", "true AS hit").distinct())
+    hits = salted_lookup(seeds, known, ["fingerprint"], "row").where("hit")
+    extended = salted_lookup(_extend(hits, "row"), windows.drop("item_ids"), ["window"], "row")
+    merged = merge_spans(F.col("spans.start"), F.col("spans.end"))
+    return (
+        extended.where("owners IS NOT NULL")
+        .groupBy("row", F.expr(f"start DIV {_STRETCH_WORDS}"))
+        .agg(F.expr("collect_set((start, end)) AS spans"), F.expr("collect_set(owners) AS owners"))
+        .withColumn("spans", merged)
+        .groupBy("row")
+        .agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "owners")))
+        .withColumn("spans", merged)
+    )
+
+
+def _items_per_row(shared: DataFrame, windows: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each ``row``, fetched once for all windows of the same owners."""
+    lists = stage(windows.select("owners", "item_ids").distinct())
+    owners = shared.select("row", F.explode("owners").alias("owners"))
+    return (
+        salted_lookup(owners, lists, ["owners"], "row")
+        .select("row", F.explode("item_ids").alias("item_id"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
 
 
 def find_contamination(
@@ -124,10 +173,7 @@ def find_contamination(
 
     items = stage(
         benchmark.select("item_id", per_text("text", winnow_item, _WINNOWED).alias("found"))
-        .selectExpr("item_id", f"least(found.n_words, {span:d}) AS span", "inline(found.seeds)")
-        .drop("position")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        .distinct()
+        .select("item_id", F.inline("found.seeds"))
     )
     # Items shorter than the span are winnowed with their own length, and so must documents be.
     counts = dict(items.groupBy("span").count().collect())
@@ -141,18 +187,9 @@ def find_contamination(
         docs.select(document_key(), per_text("text", winnow_document, _WINNOWED).alias("found"))
         .select(F.monotonically_increasing_id().alias("row"), "key", "found.*")
     )
-    hits = (
-        salted_lookup(scanned.select("row", F.inline("seeds")), items, ["fingerprint"], "row")
-        .withColumn("start", F.col("position") - _agreeing("before", "item_before"))
-        .withColumn("end", F.col("position") + _agreeing("after", "item_after"))
-        .where(F.col("end") - F.col("start") >= F.col("span"))
-        .groupBy("row")
-        .agg(
-            F.collect_set(F.struct("start", "end")).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .withColumn("spans", merge_spans(F.col("spans.start"), F.col("spans.end")))
-    )
+    windows = stage(_windows_of(items))
+    shared = stage(_shared_stretches(scanned.select("row", F.inline("seeds")), items, windows))
+    hits = shared.join(_items_per_row(shared, windows), "row", "left")
     return scanned.join(hits, "row", "left").select(
         "key",
         "key.doc_id",
@@ -163,7 +200,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    found = find_contamination(docs, benchmark, span)
+    # Without ids, no document has to list the items that it shares words with.
+    found = find_contamination(docs, benchmark.selectExpr("int(NULL) AS item_id", "text"), span)
     # Stored, so that Spark knows their size and can leave the texts unshuffled while they are few.
     contaminated = stage(found.where(F.size("spans") > 0).select("key").distinct())
     return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")

@@ -54,6 +54,7 @@ def test_repetitive_texts_and_short_items_equal_brute_force(
     many_partitions, gram, cells, monkeypatch
 ):
     monkeypatch.setattr(decontamination, "_MAX_CELLS", cells)
+    monkeypatch.setattr(decontamination, "_STRETCH_WORDS", 16)
     random = Random(8)
     items = [(n, prose(random, words, 3)) for n, words in enumerate([6, 8, 9, 10, 11, 40, 90])]
     items += [(7, "Éa"), (7, "x, Y"), (None, "only hits"), (8, None), (9, "!"), items[5]]
@@ -84,6 +85,17 @@ def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_phrase_common_on_both_sides_does_not_pair_documents_with_items(spark):
+    # Pairing them would take over a billion rows. Only every third document has all ten words.
+    stem = "which one of the following statements is correct about"
+    items = spark.range(30_000).selectExpr("id AS item_id", f"'{stem} this q' || id AS text")
+    docs = spark.range(60_000).selectExpr(
+        "id AS doc_id", f"'{stem} ' || IF(id % 3 = 0, 'this', 'that') || ' d' || id AS text"
+    )
+    kept = drop_contaminated(docs, items).selectExpr("doc_id % 3 AS kind").groupBy("kind").count()
+    assert_rows(kept, [(1, 20_000), (2, 20_000)])
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b")]), frame(spark, ITEMS, [(1, "a")])
     assert rows_of(find_contamination(docs, items.limit(0)).drop("key")) == [(1, 2, [], [])]
