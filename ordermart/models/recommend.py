@@ -3,9 +3,13 @@
 Implicit matrix factorisation (Hu, Koren and Volinsky, 2008) learns a vector of *factors* for each
 affiliate and item from all deals, and an item's score for an affiliate is the product of the two.
 A fixed number of affiliates are the centres of *circles*, and everyone joins the nearest. Each
-circle ranks all items once, and exact scores are worked out for the leading items of that ranking.
+circle ranks all items once. The leading items of that ranking give an affiliate a *bar*, the score
+of the last suggestion so far, and every later item is scored unless a bound puts it below the bar.
+The result is thus that of scoring every item.
 
-No pairs of affiliates or of items are formed: every table grows linearly with the deals.
+The bound splits both vectors into a part *along* the centre and a part *across* it: their product
+is at most ``along * along + across * across``. The less affiliates resemble their centres, the less
+it rules out, and at worst the work grows with affiliates times items.
 """
 
 from __future__ import annotations
@@ -28,11 +32,20 @@ from ordermart.workspace import scratch, stage
 
 _SEED = 1
 
+# Squared lengths are raised by this share, so that rounding never puts a bound below its score.
+_ROUNDING_ROOM = 1e-9
+
 
 def _product(left: str, right: str) -> str:
     return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (all, x) -> all + x)"
 
 
+def _across(along: str) -> str:
+    """The length of what is left of ``factors`` without its part ``along`` a centre."""
+    squared = f"{_product('factors', 'factors')} * {1 + _ROUNDING_ROOM}D"
+    return f"sqrt({squared} - {along} * {along})"
+
+
 def items_sold(deals: DataFrame) -> DataFrame:
     """One row per affiliate and item that they have sold, with the number of ``deals``."""
     sales = deals.where("item_id IS NOT NULL").groupBy("affiliate", "item_id")
@@ -81,37 +94,69 @@ def best_unsold(
 ) -> DataFrame:
     """From ``learn_factors``, each affiliate's ``top`` items among those that they have not sold.
 
-    At least ``candidates`` unsold items of the affiliate's circle are scored, or all there are.
+    The first ``candidates`` unsold items of the affiliate's circle, or more, set the bar. That
+    number and ``circles`` change only the amount of work, never the result.
     """
     centres = _centres(affiliates, circles)
-    nearness = f"transform(centres, (centre, circle) -> ({_product('centre', 'factors')}, circle))"
+    along = _product("centre", "factors")
+    nearness = f"transform(centres, (centre, circle) -> ({along} AS along, circle))"
     members = stage(
-        affiliates.withColumn("centres", centres).selectExpr(
-            *affiliates.columns, f"array_max({nearness}).circle AS circle"
-        )
+        affiliates.withColumn("centres", centres)
+        .selectExpr(*affiliates.columns, f"inline(array(array_max({nearness})))")
+        .selectExpr("*", f"{_across('along')} AS across")
     )
     appeal = items.select("item_id", "factors", F.posexplode(centres).alias("circle", "centre"))
-    appeal = appeal.selectExpr("circle", "item_id", f"{_product('centre', 'factors')} AS appeal")
+    appeal = appeal.selectExpr("circle", "item_id", f"{along} AS appeal")
     ranked = running_sum(stage(appeal), ["circle"], ["-appeal", "item_id"], {"rank": "1"})
-
-    # However many of a circle's best items are the affiliate's own, this many ranks hold enough.
-    deepest = f"partners + {max(top, candidates):d}"
     # Ranks are fetched in pages of growing length, which keeps both a page and their number small.
-    wanted = members.selectExpr("*", f"explode(sequence(1L, floor(sqrt({deepest})))) AS page")
-    last_rank = members.selectExpr(f"max({deepest})").first()[0]
     pages = stage(
-        ranked.where(f"rank <= {last_rank:d}")
-        .join(items.selectExpr("item_id", "factors AS item_factors"), "item_id")
-        .selectExpr("*", "floor(sqrt(rank)) AS page")
+        ranked.join(items.select("item_id", "factors"), "item_id")
+        .selectExpr("*", "floor(sqrt(rank)) AS page", f"{_across('appeal')} AS item_across")
+        .withColumnRenamed("factors", "item_factors")
+    )
+
+    def unsold_scores(wanted: DataFrame, condition: str) -> DataFrame:
+        scores = (
+            salted_lookup(wanted, pages, ["circle", "page"], "affiliate")
+            .selectExpr("*", f"{_product('factors', 'item_factors')} AS score")
+            .where(condition)
+            .select("affiliate", "item_id", "score")
+        )
+        return not_matching(scores, sold, ["affiliate", "item_id"])
+
+    def best(scores: DataFrame) -> DataFrame:
+        return first_per_key(scores, ["affiliate"], ["score DESC", "item_id"], top, "position")
+
+    # However many of a circle's best items are the affiliate's own, this many ranks hold enough.
+    depth = f"partners + {max(top, candidates):d}"
+    first_pages = members.selectExpr("*", f"explode(sequence(1L, floor(sqrt({depth})))) AS page")
+    leading = stage(best(unsold_scores(first_pages, f"rank <= {depth}")))
+
+    # An affiliate with too few suggestions for a bar has been through all items already.
+    bars = leading.where(f"position = {top:d}").selectExpr("affiliate", "score AS bar")
+    later = unsold_scores(
+        _pages_in_reach(members.join(bars, "affiliate"), pages, depth),
+        f"rank > {depth} AND IF(along * appeal + across * item_across < bar, false, score >= bar)",
     )
-    scores = (
-        salted_lookup(wanted, pages, ["circle", "page"], "affiliate")
-        .where(f"rank <= {deepest}")
-        .selectExpr("affiliate", "item_id", f"{_product('factors', 'item_factors')} AS score")
+    found = best(leading.drop("position").unionByName(later))
+    return found.select("affiliate", "position", "item_id", "score")
+
+
+def _pages_in_reach(members: DataFrame, pages: DataFrame, depth: str) -> DataFrame:
+    """Each member with each ``page`` beyond rank ``depth`` on which an item may reach their bar."""
+    extremes = pages.groupBy("circle", "page").agg(
+        F.expr("max(rank) AS last_rank"),
+        F.expr("min(appeal) AS least_appeal"),
+        F.expr("max(appeal) AS most_appeal"),
+        F.expr("max(item_across) AS most_across"),
+    )
+    # Even the nearest centre may point away from an affiliate, who then prefers the least appeal.
+    bound = "greatest(along * least_appeal, along * most_appeal) + across * most_across"
+    return (
+        salted_lookup(members, stage(extremes), ["circle"], "affiliate")
+        .where(f"last_rank > {depth} AND {bound} >= bar")
+        .select(*members.columns, "page")
     )
-    unsold = not_matching(scores, sold, ["affiliate", "item_id"])
-    best = first_per_key(unsold, ["affiliate"], ["score DESC", "item_id"], top, "position")
-    return best.select("affiliate", "position", "item_id", "score")
 
 
 def recommend_items(deals: DataFrame, top: int) -> DataFrame:

@@ -156,6 +156,31 @@ def test_recommendations_equal_scoring_every_item(many_partitions, tiny_data):
     assert_rows(recommend.best_unsold(sold, affiliates, items, top=4), expected)
 
 
+@pytest.mark.parametrize("circles", [1, 8])
+def test_items_that_the_circle_ranks_low_are_still_recommended(many_partitions, circles):
+    # Whole numbers give exact scores and many ties. Affiliate 0 has sold all but two items.
+    random = np.random.default_rng(5)
+    tastes = random.integers(-3, 4, (40, 4))
+    offers = random.integers(-3, 4, (300, 4)) * random.integers(1, 4, (300, 1))
+    tastes[1] = 0
+    own = [random.choice(300, 5 if at else 298, replace=False).tolist() for at in range(40)]
+    expected = []
+    for affiliate, scores in enumerate((tastes @ offers.T).tolist()):
+        best = sorted((-scores[item], item) for item in set(range(300)) - set(own[affiliate]))[:10]
+        expected += [(affiliate, at, it, float(scores[it])) for at, (_, it) in enumerate(best, 1)]
+
+    def factors(key: str, vectors: np.ndarray, partners: list[int]):
+        rows = zip(range(len(vectors)), partners, vectors.astype(float).tolist())
+        return frame(many_partitions, f"{key} int, partners bigint, factors array<float>", rows)
+
+    sales = [(affiliate, item) for affiliate, items in enumerate(own) for item in items]
+    sellers = Counter(item for _, item in sales)
+    sold = frame(many_partitions, "affiliate int, item_id int", sales)
+    affiliates = factors("affiliate", tastes, list(map(len, own)))
+    items = factors("item_id", offers, [sellers[item] for item in range(300)])
+    assert_rows(recommend.best_unsold(sold, affiliates, items, 10, circles, 20), expected)
+
+
 def test_even_an_affiliates_least_sold_item_finds_peers(spark):
     sales = [("wide", f"own{number}") for number in range(5)] * 2 + [("wide", "sixth")]
     sales += [(f"peer{number}", item) for number in range(4) for item in ("sixth", "wanted")]
