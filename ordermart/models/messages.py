@@ -135,31 +135,33 @@ def tag_orders(lines: DataFrame, min_orders: int, min_share: float = 0.0) -> Dat
     """One row per order with a message and topic in it.
 
     ``is_main`` marks the topic that the buyer put first, and ``topic_orders`` counts the orders of
-    the topic. A topic needs ``min_orders`` orders and ``min_share`` of all messages, so that chance
-    repeats do not pile up as the data grows. A message without any such request gets one row with
-    a null topic, which tells the packing desk to read it.
+    the topic. A topic needs ``min_orders`` orders, however many other messages there are; a caller
+    who wants only the large topics may also ask for ``min_share`` of all messages. An order with a
+    phrase that has no topic, or with a message but no phrase, gets one row with a null topic, which
+    tells the packing desk to read it. That row is the main one only if the order has no other.
     """
     messages = stage(
         lines.where("buyer_message IS NOT NULL").select("order_id", "buyer_message").distinct()
     )
     needed = max(min_orders, math.ceil(min_share * messages.count()))
-    phrases = stage(split_compounds(stage(message_phrases(messages)), needed))
+    phrases = stage(split_compounds(stage(message_phrases(messages)), min_orders))
     tags = stage(
-        lookup(phrases, discover_topics(phrases, needed), ["phrase"])
+        lookup(phrases, discover_topics(phrases, min_orders), ["phrase"])
         .groupBy("order_id", "topic")
         .agg(F.expr("min(position) AS position"))
     )
     sizes = tags.groupBy("topic").agg(F.expr("count(*) AS topic_orders"))
-    tags = stage(lookup(tags, sizes, ["topic"]).where(f"topic_orders >= {needed:d}"))
+    sized = stage(lookup(tags, sizes, ["topic"]))
+    tags = sized.where(f"topic_orders >= {needed:d}")
     main = tags.groupBy("order_id").agg(F.expr("min_by(topic, struct(position, topic)) AS main"))
-    orders = messages.select("order_id").distinct().join(main, "order_id", "left")
-    return orders.join(tags, "order_id", "left").selectExpr(
+    untagged = sized.where(f"topic_orders < {needed:d}").select("order_id")
+    wordless = not_matching(messages.select("order_id"), sized, ["order_id"])
+    rows = tags.unionByName(untagged.union(wordless).distinct(), allowMissingColumns=True)
+    return rows.join(main, "order_id", "left").selectExpr(
         "order_id", "topic", "topic <=> main AS is_main", "topic_orders"
     )
 
 
-def buyer_message_topics(
-    spark: SparkSession, data_dir: str, min_orders: int = 3, min_share: float = 0.003
-) -> DataFrame:
+def buyer_message_topics(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The recurring requests in each order's buyer message, for the packing desk."""
-    return tag_orders(read_lines(spark, data_dir), min_orders, min_share)
+    return tag_orders(read_lines(spark, data_dir), min_orders)

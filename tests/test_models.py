@@ -210,6 +210,20 @@ def test_joined_requests_are_split_and_near_wordings_merged(spark):
     )
 
 
+def test_rare_requests_do_not_vanish_among_common_ones(spark, monkeypatch):
+    # These buyer messages are made up for the test.
+    wrap, ring = "gift wrap please", "ring the bell twice"
+    texts = [*[ring] * 3, f"{wrap} {ring}", f"no peanuts, {wrap}, a red bow", f"no {wrap}"]
+    lines = frame(spark, "order_id int, buyer_message string", enumerate(texts + [wrap] * 3000))
+    monkeypatch.setattr(messages, "read_lines", lambda *_: lines)
+    assert_rows(
+        messages.buyer_message_topics(spark, "unused").where(f"order_id < {len(texts)}"),
+        [(order, ring, order != 3, 4) for order in range(4)]
+        + [(order, wrap, True, 3002) for order in (3, 4)]
+        + [(4, None, False, None), (5, None, True, None)],
+    )
+
+
 def test_a_parcel_shared_by_either_tracking_number_is_a_mark(spark):
     numbers = [("shared", "own1"), ("own2", "shared"), ("own3", "own4")]
     ids = [{"row_id": n, "order_id": str(n), "sub_order_id": str(n)} for n in range(3)]
@@ -245,6 +259,7 @@ def test_recurring_requests_become_topics(spark):
         [(order, "帮忙写张卡片", True, 3) for order in (0, 1, 2)]
         + [(order, wrap, order == 3, 3) for order in (3, 4, 5)]
         + [(order, weekend, order != 3, 3) for order in (3, 4, 5)]
+        + [(5, None, False, None)]
         + [(order, None, True, None) for order in (6, 7)],
     )
 
