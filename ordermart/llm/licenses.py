@@ -92,6 +92,27 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.sort_array(F.concat(none, *each))
 
 
+def _spelled_out(words: Column, wordings: Sequence[list[str]]) -> Column:
+    """Of the templates whose words all lie in another, those that stand verbatim on their own."""
+
+    def spaced(wording: list[str]) -> str:
+        return f" {' '.join(wording)} "
+
+    def search(text: Column) -> Column:
+        found = []
+        for number, wording in enumerate(wordings):
+            wider = [spaced(other) for other in wordings if set(wording) < set(other)]
+            rest = text
+            for other in wider:
+                if spaced(wording) in other:
+                    rest = F.regexp_replace(rest, f"{re.escape(other[:-1])}(?= )", " -")
+            if wider:
+                found.append(F.when(rest.contains(spaced(wording)), number))
+        return F.array_compact(F.array(*found).cast("array<int>"))
+
+    return bind(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), search)
+
+
 def _rarest_first(blocks: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
     """Each template word's place in the global order. One count per such word is collected."""
     counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
@@ -131,9 +152,8 @@ def _containment_join(blocks: DataFrame, templates: list[dict]) -> DataFrame:
         .where("reachable >= needed")
         .withColumn("overlap", F.size(F.array_intersect("tokens", "wanted")))
         .where("overlap >= needed")
-        .selectExpr(
-            "row", "block", "template", "label", "overlap", "overlap / size(wanted) AS containment"
-        )
+        .withColumn("containment", F.expr("overlap / size(wanted)"))
+        .select("row", "block", "template", "label", "wanted", "overlap", "containment")
     )
 
 
@@ -169,11 +189,14 @@ def scan_licenses(
     ``phrases`` lists the first ``word`` (from 0) and ``label`` of every phrase. ``matches`` lists
     every ``block`` (from 0) and ``template`` (its place in ``templates``) that reach
     ``min_containment``, with ``label``, ``overlap`` and ``containment``. Related licences contain
-    each other's words, so ``is_best`` marks the greatest overlap of each block, ties included.
+    each other's words, so ``is_best`` is false where a match of greater overlap in the same block
+    has all of a template's words, unless the block also spells that template out on its own. A
+    block with several notices thus has several best matches.
 
     Null and empty texts have no words and two empty lists. Null and repeated ids are kept as they
     are, and other columns are ignored. ``block_break`` is a pattern that must not match in a word.
     """
+    wordings = [_words(text) for _, text in templates]
     word_sets = [(label, set(_words(text))) for label, text in templates]
     if not word_sets or not all(words for _, words in word_sets) or not all(map(_words, phrases)):
         raise ValueError("There must be templates, and every template and phrase needs a word")
@@ -191,6 +214,7 @@ def scan_licenses(
                 n_words=F.size(words).cast("long"),
                 phrases=_phrase_places(words, phrases),
                 blocks=F.transform(blocks, template_words),
+                spelled_out=F.transform(blocks, lambda block: _spelled_out(block, wordings)),
             ),
         )
 
@@ -204,12 +228,21 @@ def scan_licenses(
         )
     )
     match = F.struct("block", "template", "label", "overlap", "containment", "is_best")
+    rivals = "collect_list(struct(overlap, wanted)) OVER (PARTITION BY row, block)"
+    covers = "rival.overlap > overlap AND size(array_except(wanted, rival.wanted)) = 0"
     matches = (
         _match_blocks(scanned, word_sets, vocabulary, min_containment)
-        .withColumn("is_best", F.expr("overlap = max(overlap) OVER (PARTITION BY row, block)"))
+        .withColumn("rivals", F.expr(rivals))
+        .withColumn("is_best", F.expr(f"NOT exists(rivals, rival -> {covers})"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
+
+    def settle(found: Column) -> Column:
+        on_its_own = F.array_contains(F.col("spelled_out")[found["block"]], found["template"])
+        return found.withField("is_best", found["is_best"] | on_its_own)
+
+    settled = F.coalesce(F.transform("matches", settle), F.array())
     return scanned.join(matches, "row", "left").select(
-        "doc_id", "n_words", "phrases", F.coalesce("matches", F.array()).alias("matches")
+        "doc_id", "n_words", "phrases", settled.alias("matches")
     )

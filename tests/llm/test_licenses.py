@@ -62,6 +62,28 @@ def test_the_report_on_notices_and_odd_rows(spark, tmp_path):
     )
 
 
+def test_every_notice_of_a_block_gives_its_label(spark, tmp_path):
+    mit, apache = "Released under the MIT License", "Licensed under the Apache License, Version 2.0"
+    gpl, lgpl = (f"GNU {kind}General Public License version 3" for kind in ("", "Lesser "))
+    cases = {
+        f"{mit}. {apache}.": "apache-2.0,mit",
+        f"{mit} or the {lgpl}": "gpl,lgpl-3.0,mit",
+        f"{gpl} or the {lgpl}": "gpl,gpl-3.0,lgpl-3.0",
+        f"Terms.\n{lgpl}, {gpl}": "gpl,gpl-3.0,lgpl-3.0",
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = license_report(spark, str(tmp_path))
+    assert_rows(report.select("doc_id", "labels"), enumerate(cases.values()))
+
+
+def test_a_wording_inside_a_longer_one_counts_only_on_its_own(spark):
+    templates = [("old", "Open Terms 2"), ("new", "Open Terms 2.1")]
+    texts = ["Open Terms 2.1, Open Terms 2.1", "Open Terms 2.1, Open Terms 2"]
+    scanned = licenses.scan_licenses(documents(spark, enumerate(texts)), templates)
+    best = scanned.selectExpr("doc_id", "inline(matches)").where("is_best")
+    assert_rows(best.select("doc_id", "label"), [(0, "new"), (1, "new"), (1, "old")])
+
+
 def test_no_step_runs_python(spark, tiny_data, monkeypatch):
     monkeypatch.setattr(licenses, "stage", lambda df: df)
     assert_native(license_report(spark, tiny_data))
