@@ -3,7 +3,8 @@
 Two detectors run over each whole text. *Rules* match the known shapes of secrets. The *entropy*
 detector finds random-looking strings of any shape: it slides a window over every long run of a
 character class and reports the run if the Shannon entropy of some window reaches the class's
-threshold, unless the allow-list excuses it.
+threshold, unless the allow-list excuses it. A smaller alphabet gives fewer bits, so single-case and
+base32 keys have classes of their own, with lower thresholds.
 
 Null and empty texts hold no secrets. Everything here is a column expression, so repeated rows get
 equal results and other columns play no part.
@@ -54,10 +55,13 @@ RULES = (
     Rule("hex", "[0-9a-f]{32,}"),
 )
 
-# Random windows have about 3.6 and 4.25 bits per character.
+# Random windows have about 3.6, 4.25, 4.0, 4.0 and 3.95 bits per character.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 32, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 24, 3.5),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 24, 3.5),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.4),
 )
 
 ALLOW_LIST = (
@@ -101,7 +105,10 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     def slide(symbols: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
             counts, entering, leaving = state["counts"], symbols[at], F.get(symbols, at - window)
-            change = gains[counts[entering]] - F.coalesce(gains[counts[leaving] - 1], F.lit(0))
+            # Nothing leaves the first window. With [] instead of get, Spark's optimizer would take
+            # the loss for never null and drop the coalesce.
+            loss = F.coalesce(F.get(gains, F.get(counts, leaving) - 1), F.lit(0))
+            change = gains[counts[entering]] - loss
             mass = state["mass"] + F.when(entering == leaving, 0).otherwise(change)
 
             def recount(count: Column, symbol: Column) -> Column:
@@ -145,6 +152,19 @@ def _by_rule(text: Column, detector: int, rule: Rule) -> Column:
     )
 
 
+def _once_per_span(findings: Column, classes: int) -> Column:
+    """Of sorted findings, drop those whose span an earlier character class has reported."""
+
+    def is_first(found: Column, at: Column) -> Column:
+        def same(other: Column) -> Column:
+            span = (other["start"] == found["start"]) & (other["end"] == found["end"])
+            return other["entropy"].isNotNull() & span
+
+        return ~F.exists(F.array(*(F.get(findings, at - back) for back in range(1, classes))), same)
+
+    return F.filter(findings, is_first) if classes > 1 else findings
+
+
 def _by_entropy(
     text: Column, detector: int, symbols: CharacterClass, allow_list: Sequence[str]
 ) -> Column:
@@ -171,15 +191,16 @@ def find_secrets(
 
     Each has its ``kind``, its ``start`` and ``end`` (code points from 0, end exclusive), the
     ``secret_start`` at which the secret itself begins, and the peak ``entropy`` (null for rules).
-    Findings of different detectors may overlap. The allow-list, of regular expressions, suppresses
-    entropy findings only: what a rule matches always stays.
+    Findings of different detectors may overlap, but a span that several classes find is reported
+    by the first of them. The allow-list, of regular expressions, suppresses entropy findings only:
+    what a rule matches always stays.
     """
     text = or_empty(text)
     findings = [
         *(_by_rule(text, at, rule) for at, rule in enumerate(rules)),
         *(_by_entropy(text, at, each, allow_list) for at, each in enumerate(classes, len(rules))),
     ]
-    return F.sort_array(F.concat(*findings))
+    return bind(F.sort_array(F.concat(*findings)), lambda it: _once_per_span(it, len(classes)))
 
 
 def redact(text: Column, findings: Column, marker: str = "[SECRET]") -> Column:
