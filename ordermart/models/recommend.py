@@ -2,48 +2,43 @@
 
 Implicit matrix factorisation (Hu, Koren and Volinsky, 2008) learns a vector of *factors* for each
 affiliate and item from all deals, and an item's score for an affiliate is the product of the two.
-A fixed number of affiliates are the centres of *circles*, and everyone joins the nearest. Each
-circle ranks all items once. The leading items of that ranking give an affiliate a *bar*, the score
-of the last suggestion so far, and every later item is scored unless a bound puts it below the bar.
-The result is thus that of scoring every item.
-
-The bound splits both vectors into a part *along* the centre and a part *across* it: their product
-is at most ``along * along + across * across``. The less affiliates resemble their centres, the less
-it rules out, and at worst the work grows with affiliates times items.
+
+Items are ranked by the length of their vectors and cut into *pages*. The first page gives an
+affiliate a *bar*, the score of the last suggestion so far. No score exceeds the product of the two
+lengths, so a later item is scored only if it is long enough to reach the bar. The result is thus
+that of scoring every item.
+
+The affiliates who visit a page are dealt into *circles*, and a task multiplies one circle by one
+page. Both are bounded, and only the best items of each visit become rows. The more alike the items
+are in length, the fewer are ruled out; at worst the arithmetic grows with affiliates times items.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import not_matching, salted_lookup
+from ordermart.operators.joins import lookup, salted_lookup
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.ordering import number_rows, sort_rows
-from ordermart.operators.running import running_sum
 from ordermart.plans.current import net_commissions
 from ordermart.sources.tables import save_table
 from ordermart.workspace import scratch, stage
 
 _SEED = 1
 
-# Squared lengths are raised by this share, so that rounding never puts a bound below its score.
+# Bounds are widened by this share, so that rounding never rules out an item.
 _ROUNDING_ROOM = 1e-9
 
-
-def _product(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (all, x) -> all + x)"
-
-
-def _across(along: str) -> str:
-    """The length of what is left of ``factors`` without its part ``along`` a centre."""
-    squared = f"{_product('factors', 'factors')} * {1 + _ROUNDING_ROOM}D"
-    return f"sqrt({squared} - {along} * {along})"
+_TASK_ROWS = 16_384  # The most items of a page, and about the most affiliates of a circle.
+_STRIP_ROWS = 64  # The affiliates whose scores a task holds at a time.
 
 
 def items_sold(deals: DataFrame) -> DataFrame:
@@ -77,11 +72,10 @@ def learn_factors(sold: DataFrame, rank: int = 32) -> tuple[DataFrame, DataFrame
     )
 
 
-def _centres(affiliates: DataFrame, circles: int) -> Column:
-    """The directions of at most ``circles`` affiliates drawn by hash, as a constant."""
-    drawn = affiliates.orderBy(F.xxhash64("affiliate")).select("factors").take(circles)
-    units = [[value / (math.hypot(*factors) or 1) for value in factors] for (factors,) in drawn]
-    return F.from_json(F.lit(json.dumps(units)), "array<array<double>>")
+def _with_length(vectors: DataFrame) -> DataFrame:
+    """Add the ``length`` of the ``factors``, rounded up."""
+    squared = "aggregate(factors, 0D, (all, x) -> all + double(x) * x)"
+    return vectors.selectExpr("*", f"sqrt({squared} * {1 + _ROUNDING_ROOM}D) AS length")
 
 
 def best_unsold(
@@ -89,75 +83,126 @@ def best_unsold(
     affiliates: DataFrame,
     items: DataFrame,
     top: int,
-    circles: int = 128,
-    candidates: int = 200,
+    circles: int = 16,
+    candidates: int = 2048,
 ) -> DataFrame:
     """From ``learn_factors``, each affiliate's ``top`` items among those that they have not sold.
 
-    The first ``candidates`` unsold items of the affiliate's circle, or more, set the bar. That
-    number and ``circles`` change only the amount of work, never the result.
+    The ``candidates`` longest items set the bar, and a page that everyone visits is shared among at
+    least ``circles``. These two numbers change only the amount of work, never the result.
     """
-    centres = _centres(affiliates, circles)
-    along = _product("centre", "factors")
-    nearness = f"transform(centres, (centre, circle) -> ({along} AS along, circle))"
-    members = stage(
-        affiliates.withColumn("centres", centres)
-        .selectExpr(*affiliates.columns, f"inline(array(array_max({nearness})))")
-        .selectExpr("*", f"{_across('along')} AS across")
-    )
-    appeal = items.select("item_id", "factors", F.posexplode(centres).alias("circle", "centre"))
-    appeal = appeal.selectExpr("circle", "item_id", f"{along} AS appeal")
-    ranked = running_sum(stage(appeal), ["circle"], ["-appeal", "item_id"], {"rank": "1"})
-    # Ranks are fetched in pages of growing length, which keeps both a page and their number small.
-    pages = stage(
-        ranked.join(items.select("item_id", "factors"), "item_id")
-        .selectExpr("*", "floor(sqrt(rank)) AS page", f"{_across('appeal')} AS item_across")
-        .withColumnRenamed("factors", "item_factors")
+    first_page = min(max(top, candidates), _TASK_ROWS)
+    ranked = number_rows(_with_length(items).orderBy(F.desc("length"), "item_id"), "rank")
+    page = f"int((rank + {_TASK_ROWS - first_page:d}) DIV {_TASK_ROWS}) AS page"
+    pages = stage(ranked.selectExpr(page, "rank", "item_id", "factors", "length"))
+    places = pages.select("item_id", "page", "rank")
+    own = stage(
+        salted_lookup(sold.select("affiliate", "item_id"), places, ["item_id"], "affiliate")
+        .groupBy("affiliate", "page")
+        .agg(F.expr("collect_list(rank) AS own_ranks"))
     )
+    members = _with_length(affiliates.select("affiliate", "factors"))
+    circle_size = min(affiliates.count() / circles, _TASK_ROWS)
 
-    def unsold_scores(wanted: DataFrame, condition: str) -> DataFrame:
-        scores = (
-            salted_lookup(wanted, pages, ["circle", "page"], "affiliate")
-            .selectExpr("*", f"{_product('factors', 'item_factors')} AS score")
-            .where(condition)
-            .select("affiliate", "item_id", "score")
-        )
-        return not_matching(scores, sold, ["affiliate", "item_id"])
+    def unsold_scores(visits: DataFrame) -> DataFrame:
+        return _score_visits(visits, own, pages, top, circle_size)
 
     def best(scores: DataFrame) -> DataFrame:
         return first_per_key(scores, ["affiliate"], ["score DESC", "item_id"], top, "position")
 
-    # However many of a circle's best items are the affiliate's own, this many ranks hold enough.
-    depth = f"partners + {max(top, candidates):d}"
-    first_pages = members.selectExpr("*", f"explode(sequence(1L, floor(sqrt({depth})))) AS page")
-    leading = stage(best(unsold_scores(first_pages, f"rank <= {depth}")))
+    no_bar = f"{np.finfo(float).min}D"
+    first_visits = members.selectExpr("*", f"{no_bar} AS bar", "0D AS reach", "0 AS page")
+    leading = stage(best(unsold_scores(first_visits)))
 
-    # An affiliate with too few suggestions for a bar has been through all items already.
+    # An affiliate with too few suggestions for a bar goes through all pages.
     bars = leading.where(f"position = {top:d}").selectExpr("affiliate", "score AS bar")
-    later = unsold_scores(
-        _pages_in_reach(members.join(bars, "affiliate"), pages, depth),
-        f"rank > {depth} AND IF(along * appeal + across * item_across < bar, false, score >= bar)",
+    barred = lookup(members, bars, ["affiliate"], null_safe=True).selectExpr(
+        *members.columns,
+        f"coalesce(bar, {no_bar}) AS bar",
+        "coalesce(try_divide(bar, length), 0) AS reach",
     )
+    later = unsold_scores(_pages_in_reach(stage(barred), pages))
     found = best(leading.drop("position").unionByName(later))
     return found.select("affiliate", "position", "item_id", "score")
 
 
-def _pages_in_reach(members: DataFrame, pages: DataFrame, depth: str) -> DataFrame:
-    """Each member with each ``page`` beyond rank ``depth`` on which an item may reach their bar."""
-    extremes = pages.groupBy("circle", "page").agg(
-        F.expr("max(rank) AS last_rank"),
-        F.expr("min(appeal) AS least_appeal"),
-        F.expr("max(appeal) AS most_appeal"),
-        F.expr("max(item_across) AS most_across"),
+def _pages_in_reach(members: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each member with each ``page`` after the first that has an item as long as their ``reach``.
+
+    One length per page is collected.
+    """
+    longest = sorted(pages.where("page > 0").groupBy("page").max("length").collect())
+    lengths = F.lit([length for _, length in longest]).cast("array<double>")
+    last = F.size(F.filter(lengths, lambda length: length >= F.col("reach")))
+    return members.withColumn("page", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+
+
+def _score_visits(
+    visits: DataFrame, own: DataFrame, pages: DataFrame, top: int, circle_size: float
+) -> DataFrame:
+    """For each visit of an affiliate to a page, its ``top`` unsold items that reach their bar."""
+    visitors = dict(visits.groupBy("page").count().collect())
+    needed = [
+        math.ceil(visitors.get(page, 0) / max(circle_size, 1))
+        for page in range(max(visitors, default=0) + 1)
+    ]
+    circles = F.get(F.lit(needed), "page")
+    members = lookup(visits, own, ["affiliate", "page"], null_safe=True).withColumn(
+        "circle", F.pmod(F.xxhash64("affiliate"), circles).cast("int")
     )
-    # Even the nearest centre may point away from an affiliate, who then prefers the least appeal.
-    bound = "greatest(along * least_appeal, along * most_appeal) + across * most_across"
-    return (
-        salted_lookup(members, stage(extremes), ["circle"], "affiliate")
-        .where(f"last_rank > {depth} AND {bound} >= bar")
-        .select(*members.columns, "page")
+    copies = pages.withColumn(
+        "circle", F.explode(F.when(circles > 0, F.sequence(F.lit(0), circles - 1)))
     )
 
+    def score(circle: pa.Table, page: pa.Table) -> pa.Table:
+        circle, page = circle.sort_by("reach"), page.sort_by("rank")
+        nothing = np.empty(0, int), np.empty(0, int), np.empty(0)
+        who, what, scores = map(np.concatenate, zip(nothing, *_best_of_page(circle, page, top)))
+        found = [circle["affiliate"].take(who), page["item_id"].take(what), scores]
+        return pa.table(found, names=["affiliate", "item_id", "score"])
+
+    kinds = dict(visits.dtypes + pages.dtypes)
+    schema = f"affiliate {kinds['affiliate']}, item_id {kinds['item_id']}, score double"
+    paired = members.groupBy("page", "circle").cogroup(copies.groupBy("page", "circle"))
+    return paired.applyInArrow(score, schema)
+
+
+def _factors_of(rows: pa.Table) -> np.ndarray:
+    values = rows["factors"].combine_chunks().flatten()
+    return values.to_numpy().reshape(len(rows), -1).astype(float)
+
+
+def _best_of_page(circle: pa.Table, page: pa.Table, top: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per member their row, the rows of their best items, and the scores of these.
+
+    ``circle`` is sorted by reach and ``page`` by rank. A matrix product rounds differently from
+    shape to shape, so it only finds the contenders; their scores are then added up in order.
+    """
+    if not len(circle):
+        return
+    tastes, offers = _factors_of(circle), _factors_of(page)
+    lengths, first_rank = page["length"].to_numpy(), page["rank"][0].as_py()
+    id_order = np.argsort(page.select(["item_id", "rank"]).sort_by("item_id")["rank"].to_numpy())
+    reach, own = circle["reach"].to_numpy(), circle["own_ranks"].combine_chunks()
+    room = circle["length"].to_numpy() * lengths[0] * _ROUNDING_ROOM
+    bars = circle["bar"].to_numpy() - room
+
+    for start in range(0, len(circle), _STRIP_ROWS):
+        strip, depth = slice(start, start + _STRIP_ROWS), np.count_nonzero(lengths >= reach[start])
+        rough = tastes[strip] @ offers[:depth].T
+        sellers = own[strip].value_parent_indices().to_numpy()
+        sold = own[strip].flatten().to_numpy() - first_rank
+        rough[sellers[sold < depth], sold[sold < depth]] = -np.inf
+        for member in start + np.flatnonzero(rough.max(axis=1) >= bars[strip]):
+            scores = rough[member - start]
+            near = np.flatnonzero(scores >= bars[member])
+            if len(near) > top:
+                near = near[scores[near] >= np.partition(scores[near], -top)[-top] - room[member]]
+            # Adding zero turns -0.0 into 0.0.
+            exact = np.cumsum(offers[near] * tastes[member], axis=1)[:, -1] + 0.0
+            best = np.lexsort((id_order[near], -exact))[:top]
+            yield np.full(len(best), member), near[best], exact[best]
+
 
 def recommend_items(deals: DataFrame, top: int) -> DataFrame:
     """For each affiliate, ``top`` items that they have not sold, by ``position`` and ``score``."""

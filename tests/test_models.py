@@ -181,6 +181,28 @@ def test_items_that_the_circle_ranks_low_are_still_recommended(many_partitions,
     assert_rows(recommend.best_unsold(sold, affiliates, items, 10, circles, 20), expected)
 
 
+def test_items_too_short_to_win_are_never_sent_to_be_scored(many_partitions, monkeypatch):
+    # Items 0 to 39 are long. The plain affiliate's best ones among them lie on the second page.
+    offers = [(1.0 + at, 100.0 - at) for at in range(40)] + [(1 / 64, 0.0)] * 160
+    tastes = {"plain": (1.0, 0.0), "busy": (1.0, 0.0), "contrary": (-1.0, 0.0)}
+    sales = [("plain", 39), *(("busy", item) for item in range(199)), ("contrary", 40)]
+    sold = frame(many_partitions, "affiliate string, item_id int", sales)
+    affiliates = frame(many_partitions, "affiliate string, factors array<float>", tastes.items())
+    items = frame(many_partitions, "item_id int, factors array<float>", enumerate(offers))
+    visited, score_visits = Counter(), recommend._score_visits
+
+    def count_visits(visits, *arguments):
+        visited.update(affiliate for (affiliate,) in rows_of(visits, "affiliate"))
+        return score_visits(visits, *arguments)
+
+    monkeypatch.setattr(recommend, "_TASK_ROWS", 32)
+    monkeypatch.setattr(recommend, "_score_visits", count_visits)
+    found = recommend.best_unsold(sold, affiliates, items, top=2, circles=2, candidates=8)
+    expected = [("plain", 1, 38, 39.0), ("plain", 2, 37, 38.0), ("busy", 1, 199, 1 / 64)]
+    assert_rows(found, [*expected, ("contrary", 1, 41, -1 / 64), ("contrary", 2, 42, -1 / 64)])
+    assert visited == {"plain": 2, "busy": 7, "contrary": 7}
+
+
 def test_even_an_affiliates_least_sold_item_finds_peers(spark):
     sales = [("wide", f"own{number}") for number in range(5)] * 2 + [("wide", "sixth")]
     sales += [(f"peer{number}", item) for number in range(4) for item in ("sixth", "wanted")]
