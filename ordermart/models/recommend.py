@@ -16,11 +16,13 @@ are in length, the fewer are ruled out; at worst the arithmetic grows with affil
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ from ordermart.plans.current import net_commissions
 from ordermart.sources.tables import save_table
 from ordermart.workspace import scratch, stage
 
+# Tasks are sent the code that they run, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SEED = 1
 
 # Bounds are widened by this share, so that rounding never rules out an item.
