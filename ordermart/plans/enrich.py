@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
 from ordermart.functions.values import concat_key, sku_or_default, yes_no
-from ordermart.operators.joins import lookup, override, salted_lookup
+from ordermart.operators.joins import is_small, lookup, override, salted_join, salted_lookup
 from ordermart.operators.latest import keep_on_last_row, latest_per_key
 from ordermart.plans.current import DEAL_AMOUNTS, LINE, read_lines
 from ordermart.schemas import CITIES, COUPONS, PLACE_ALIASES, PRODUCTS
@@ -56,6 +56,17 @@ def attach_affiliates(
     return salted_lookup(lines, affiliates, ["affiliate"], "sub_order_id", counted, null_safe=True)
 
 
+def attach_affiliates_to_staged(lines: DataFrame, affiliates: DataFrame) -> DataFrame:
+    """``attach_affiliates`` that may read the lines twice, so as not to shuffle direct sales."""
+    if is_small(affiliates):
+        return attach_affiliates(lines, affiliates)
+    direct = F.col("affiliate").isNull()
+    unnamed = stage(affiliates.where(direct))
+    return attach_affiliates(lines.where(~direct), affiliates).unionByName(
+        attach_affiliates(lines.where(direct), unnamed)
+    )
+
+
 def presence_flags(lines: DataFrame, flags: Mapping[str, str] = FLAGS) -> DataFrame:
     """Add a yes or no column per flag."""
     return lines.withColumns(
@@ -107,28 +118,34 @@ def attach_one_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def attach_vouchers(lines: DataFrame, coupons: DataFrame) -> DataFrame:
+def attach_vouchers(
+    rows: DataFrame, coupons: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """``attach_coupons``, marking the line that will carry the voucher; see ``count_voucher_once``.
 
     The last line's id travels with the coupon, so marking costs the lines no join of their own.
+    ``lines`` may name the same lines as ``rows`` in a form that is cheaper to read.
     """
+    lines = rows if lines is None else lines
     order = ["ordered_at", "sub_order_id"]
     last = latest_per_key(lines.select("order_id", *order), ["order_id"], order)
-    owned = lookup(coupons, last.selectExpr("order_id", "sub_order_id AS _last_line"), ["order_id"])
-    rows = attach_coupons(lines, owned)
-    return rows.withColumn("_last_line", F.expr("_last_line = sub_order_id"))
+    owned = coupons.join(last.selectExpr("order_id", "sub_order_id AS _last_line"), "order_id")
+    couponed = salted_join(rows, owned, COUPONS.keys, "sub_order_id", lines)
+    return couponed.withColumn("_last_line", F.expr("_last_line = sub_order_id"))
 
 
 def count_voucher_once(
-    rows: DataFrame, row_order: Sequence[str], line_key: Sequence[str] = LINE
+    rows: DataFrame, row_order: Sequence[str], line_key: Sequence[str] | None = None
 ) -> DataFrame:
     """Keep the order-wide ``voucher_amount`` on one row only, so that sums count it once.
 
     That is the last row, by ``row_order``, of the line that ``attach_vouchers`` marked. Choosing
-    the line first means that no window has to hold a whole order.
+    the line first means that no window has to hold a whole order. ``line_key`` tells lines apart;
+    without one the rows stay where the coupon join has put them.
     """
-    kept = keep_on_last_row(rows, "voucher_amount", line_key, row_order, where="_last_line")
-    return kept.drop("_last_line")
+    in_place = [name for name in (*COUPONS.keys, "_salt", *LINE) if name in rows.columns]
+    kept = keep_on_last_row(rows, "voucher_amount", line_key or in_place, row_order, "_last_line")
+    return kept.drop("_last_line", "_salt")
 
 
 def correct_places(spark: SparkSession, data_dir: str) -> DataFrame:

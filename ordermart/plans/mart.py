@@ -6,6 +6,7 @@ the match, so an entry that exists but was left blank is reported too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,18 @@ def promoted_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
 
 def enriched_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """The rows of the mart, unsorted and with the voucher amount still on every line."""
-    return _attach_rest(enrich.attach_coupons(lines, lookups.coupons), lines, lookups)
+    return _attach_lookups(lines, lookups, enrich.attach_affiliates, enrich.attach_coupons)
 
 
 def mart_rows(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """The mart of whole orders' ``lines_with_deals``, without the sort and the numbers."""
-    rows = _attach_rest(enrich.attach_vouchers(lines, lookups.coupons), lines, lookups)
+    rows = _rows_with_vouchers(lines, lookups)
     return enrich.count_voucher_once(rows, ["voucher_amount", *_looked_up_columns(rows)])
 
 
 def numbered_mart(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """The mart, sorted by order time, order and line, and numbered from 0 in ``row_no``."""
-    rows = _attach_rest(enrich.attach_vouchers(lines, lookups.coupons), lines, lookups)
+    rows = _rows_with_vouchers(lines, lookups)
     line_order = ["_undated", "ordered_at", "order_id", "sub_order_id"]
     row_order = ["_voucher", *_looked_up_columns(rows)]
     keyed = rows.selectExpr("*", "ordered_at IS NULL AS _undated", "voucher_amount AS _voucher")
@@ -79,13 +80,27 @@ def numbered_mart(lines: DataFrame, lookups: Lookups) -> DataFrame:
     return number_rows(ordered.drop("_undated", "_voucher"))
 
 
-def _attach_rest(couponed: DataFrame, lines: DataFrame, lookups: Lookups) -> DataFrame:
-    lookups = _with_distinct_extras(lookups)
-    rows = enrich.presence_flags(enrich.attach_affiliates(couponed, lookups.affiliates, lines))
+def _rows_with_vouchers(lines: DataFrame, lookups: Lookups) -> DataFrame:
+    steps = enrich.attach_affiliates_to_staged, enrich.attach_vouchers
+    return _attach_lookups(lines, lookups, *steps)
+
+
+def _attach_lookups(
+    lines: DataFrame,
+    lookups: Lookups,
+    attach_affiliates: Callable[..., DataFrame],
+    attach_coupons: Callable[..., DataFrame],
+) -> DataFrame:
+    """Join the growing lookups first, while the rows that they may shuffle are still narrow."""
+    lookups, lines = _with_distinct_extras(lookups), lines.drop("discount_detail")
+    rows = attach_affiliates(lines, lookups.affiliates)
+    rows = enrich.attach_products(rows, lookups.products, lines)
+    rows = enrich.presence_flags(attach_coupons(rows, lookups.coupons, lines))
     rows = enrich.attach_geography(rows, lookups.place_aliases, lookups.cities)
-    rows = enrich.attach_products(rows, lookups.products, lines).drop("discount_detail")
-    middle = (quote(name) for name in rows.columns if name not in ("order_id", "voucher_amount"))
-    return rows.selectExpr("order_id", *middle, "voucher_amount")
+    first = ["order_id", *lines.columns, *lookups.coupons.columns, *lookups.affiliates.columns]
+    last = [*(name for name in lookups.products.columns if name not in first), "voucher_amount"]
+    others = (name for name in dict.fromkeys([*first, *rows.columns]) if name not in last)
+    return rows.selectExpr(*map(quote, [*others, *last]))
 
 
 def _with_distinct_extras(lookups: Lookups) -> Lookups:
@@ -103,8 +118,8 @@ def _with_distinct_extras(lookups: Lookups) -> Lookups:
 
 def _looked_up_columns(rows: DataFrame) -> list[str]:
     """The columns that order a line's several matches after their voucher amounts, by name."""
-    same_on_all = {*LINE_COLUMNS, *enrich.DEAL_COLUMNS, "_last_line"} - {"province", "city"}
-    return sorted(set(rows.columns) - same_on_all - {"voucher_amount"})
+    same_on_all = {*LINE_COLUMNS, *enrich.DEAL_COLUMNS} - {"province", "city"}
+    return sorted(set(rows.columns) - same_on_all - {"voucher_amount", "_last_line", "_salt"})
 
 
 def affiliate_roster(lines: DataFrame) -> DataFrame:

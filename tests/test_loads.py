@@ -10,6 +10,7 @@ import pytest
 
 from ordermart.cli import main
 from ordermart.errors import MalformedValuesError, MissingColumnsError, NoMatchingFilesError
+from ordermart.plans import loads
 from ordermart.plans.current import net_settlements
 from ordermart.plans.export import run_export
 from ordermart.plans.loads import LoadOptions, Warehouse, load_affiliate_files
@@ -49,6 +50,27 @@ def test_rejected_rows_and_malformed_cells_are_quarantined(spark, tmp_path):
     assert (entries[0].content, json.loads(entries[2].content)["sub_order_id"]) == ("x", "8")
 
 
+@pytest.mark.parametrize(("hot_rows", "shuffles"), [(0, 1), (200, 2)])
+def test_an_order_load_shuffles_once_unless_a_line_is_hot(many_partitions, hot_rows, shuffles):
+    rows = order_rows(
+        many_partitions,
+        *({"sub_order_id": "a", "quantity": quantity} for quantity in ("x", "2", "x")),
+        {"sub_order_id": "a", "order_id": None},
+        *({"sub_order_id": missing} for missing in (None, "--", FAILED_FETCH)),
+        *({"sub_order_id": str(number)} for number in range(400)),
+        *({"sub_order_id": "0", "quantity": str(number)} for number in range(hot_rows)),
+    )
+    sifted = loads.sift_export(rows, ORDERS, LoadOptions(2024))
+    accepted = loads.accepted_rows(sifted, ORDERS)
+    assert accepted._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
+
+    positions = {"a": 2, **{str(number): 8 + number for number in range(400)}}
+    positions["0"] = 407 + hot_rows if hot_rows else 8
+    assert_rows(accepted.select("sub_order_id", "source_seq"), positions.items())
+    entries = loads.quarantine_entries(sifted, ORDERS).select("source_seq", "scope")
+    assert_rows(entries, [(1, "cell"), (4, "row"), (5, "row"), (7, "row")])
+
+
 def test_strict_jobs_stop_before_writing(spark, tmp_path):
     rows, strict = order_rows(spark, {"sub_order_id": "1", "price": "1,2"}), LoadOptions(2024, True)
     with pytest.raises(MalformedValuesError, match="row 1: '1,2' in price is no money"):

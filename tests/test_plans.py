@@ -7,10 +7,12 @@ import re
 import pytest
 
 from ordermart.analytics import affiliates, history, items, sales
-from ordermart.operators.joins import lookup, matching
-from ordermart.plans import current, enrich, export, mart, quality
+from ordermart.operators.joins import lookup, matching, matching_evenly
+from ordermart.plans import current, enrich, export, mart, quality, refresh
 from ordermart.session import temporary_settings
 from ordermart.sources.catalog import read_lookups, read_stores
+from ordermart.workspace import stage
+from tests.support import assert_rows, frame, rows_of
 
 
 def plan_of(df) -> str:
@@ -60,6 +62,32 @@ def test_voucher_and_row_order_share_one_shuffle_and_sort(many_partitions, tiny_
     assert re.findall(r"- (Exchange|Sort) ", after_shuffle) == ["Sort"] and "Join" in before
 
 
+def test_the_voucher_is_counted_in_the_shuffle_of_the_coupon_join(many_partitions):
+    lines = many_partitions.range(900).selectExpr(
+        "string(IF(id % 3 = 0, 0, id)) AS order_id", "string(id) AS sub_order_id", "id ordered_at"
+    )
+    coupons = many_partitions.range(900).selectExpr("string(id) AS order_id", "1 voucher_amount")
+    rows = enrich.count_voucher_once(enrich.attach_vouchers(lines, coupons), ["voucher_amount"])
+    assert "Exchange" not in plan_of(rows).partition("Join")[0]
+    assert rows_of(rows.selectExpr("count(*)", "sum(voucher_amount)")) == [(900, 601)]
+
+
+def test_many_touched_lines_add_no_shuffle_of_the_stores(many_partitions, awkward_data):
+    stores = read_stores(many_partitions, awkward_data)
+    wanted = stage(stores.orders.select("sub_order_id").where("crc32(sub_order_id) % 2 = 0"))
+    whole, found = mart.lines_with_deals(stores), refresh._wanted_lines(stores, wanted)
+    assert plan_of(found).count("Exchange") == plan_of(whole).count("Exchange") + 1
+    assert_rows(found, rows_of(matching(whole, wanted, ["sub_order_id"])))
+
+
+@pytest.mark.parametrize("keys", [["a", "a", "c"], ["b", None, None]])
+def test_matching_in_a_shared_shuffle_keeps_repeats_and_matches_null(many_partitions, keys):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, None)]
+    wanted = frame(many_partitions, "k string", zip(keys))
+    found = matching_evenly(frame(many_partitions, "n int, k string", rows), wanted, "k")
+    assert_rows(found, [row for row in rows if row[1] in keys])
+
+
 @pytest.mark.parametrize("join", [lookup, matching])
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, join):
     session = spark.newSession()
