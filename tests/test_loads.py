@@ -16,7 +16,8 @@ from ordermart.plans.export import run_export
 from ordermart.plans.loads import LoadOptions, Warehouse, load_affiliate_files
 from ordermart.schemas import FAILED_FETCH, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.sources.database import embedded_database
-from ordermart.sources.tables import BatchFolder
+from ordermart.sources.filesystem import FileSystem
+from ordermart.sources.tables import BatchFolder, ParquetTable
 from tests.support import assert_rows, frame, read_csv_folder, rows_of, write_files
 
 FILE = "order_export06010900.xlsx.csv"
@@ -71,6 +72,46 @@ def test_an_order_load_shuffles_once_unless_a_line_is_hot(many_partitions, hot_r
     assert_rows(entries, [(1, "cell"), (4, "row"), (5, "row"), (7, "row")])
 
 
+def stored_claims(spark):
+    claims = [{"row_id": number, "shop": "shop", "sub_order_id": "1"} for number in (4, 7, 7)]
+    return frame(spark, REFUNDS.store_schema, claims)
+
+
+def file_contents(folder):
+    return sorted(path.read_bytes() for path in Path(folder).glob("*.parquet"))
+
+
+def test_a_new_store_takes_over_the_live_files_without_rewriting_them(spark, tmp_path):
+    source, rows = ParquetTable(spark, tmp_path / "old [1] 5%+"), stored_claims(spark)
+    source.append(rows.limit(1))
+    source.replace(rows.repartition(2))
+    warehouse = Warehouse(spark, str(tmp_path / "new 5%+"))
+    for label in ("first", "first", "second"):
+        warehouse.take_over(source, REFUNDS, label)
+        assert_rows(warehouse.read(REFUNDS), rows_of(rows))
+    copied = warehouse.store(REFUNDS).find("first")
+    assert file_contents(copied.path) == file_contents(source.latest().path) != []
+
+
+@pytest.mark.parametrize("obstacle", ["other names", "other types", "partitions", "unreachable"])
+def test_files_that_cannot_be_copied_are_taken_over_as_rows(spark, tmp_path, monkeypatch, obstacle):
+    rows = stored_claims(spark)
+    writers = {
+        "other names": rows.withColumnsRenamed(REFUNDS.headers_by_name).write,
+        "other types": rows.withColumn("row_id", rows.row_id.cast("int")).write,
+        "partitions": rows.write.partitionBy("shop"),
+        "unreachable": rows.write,
+    }
+    writers[obstacle].parquet(str(tmp_path / "old"))
+    if obstacle == "unreachable":
+        monkeypatch.setattr(FileSystem, "arrow_uri", lambda self, path: "unknown://host/file")
+    warehouse = Warehouse(spark, str(tmp_path / "new"))
+    warehouse.take_over(ParquetTable(spark, tmp_path / "old"), REFUNDS)
+    stored = warehouse.store(REFUNDS).read()
+    assert stored.dtypes == rows.dtypes
+    assert_rows(stored, rows_of(rows))
+
+
 def test_strict_jobs_stop_before_writing(spark, tmp_path):
     rows, strict = order_rows(spark, {"sub_order_id": "1", "price": "1,2"}), LoadOptions(2024, True)
     with pytest.raises(MalformedValuesError, match="row 1: '1,2' in price is no money"):
