@@ -15,6 +15,7 @@ from ordermart.plans.current import net_settlements
 from ordermart.plans.export import run_export
 from ordermart.plans.loads import LoadOptions, Warehouse, load_affiliate_files
 from ordermart.schemas import FAILED_FETCH, ORDERS, REFUNDS, SETTLEMENTS
+from ordermart.session import temporary_settings
 from ordermart.sources.database import embedded_database
 from ordermart.sources.filesystem import FileSystem
 from ordermart.sources.tables import BatchFolder, ParquetTable
@@ -72,6 +73,17 @@ def test_an_order_load_shuffles_once_unless_a_line_is_hot(many_partitions, hot_r
     assert_rows(entries, [(1, "cell"), (4, "row"), (5, "row"), (7, "row")])
 
 
+def test_an_order_load_shuffles_little_more_than_the_text_of_its_cells(many_partitions):
+    rows = order_rows(many_partitions, *({"sub_order_id": str(number)} for number in range(400)))
+    with temporary_settings(many_partitions, {"spark.sql.adaptive.enabled": False}):
+        sifted = loads.sift_export(rows, ORDERS, LoadOptions(2024))
+        assert len(sifted.collect()) == 400
+    step = sifted._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("dataSize").value() < 400 * 300
+
+
 def stored_claims(spark):
     claims = [{"row_id": number, "shop": "shop", "sub_order_id": "1"} for number in (4, 7, 7)]
     return frame(spark, REFUNDS.store_schema, claims)

@@ -16,7 +16,7 @@ from ordermart.plans.current import read_lines
 from ordermart.plans.loads import Warehouse, waiting_rows
 from ordermart.plans.merges import merge_lines, merge_roster
 from ordermart.schemas import AFFILIATES, EXPORTS, LOOKUPS, ORDERS
-from ordermart.sources.catalog import read_lookup, read_lookups, read_stores, read_table
+from ordermart.sources.catalog import Stores, read_lookup, read_lookups, read_stores, read_table
 from ordermart.sources.database import embedded_database
 from ordermart.sources.tables import BatchFolder, KeyedTable
 from tests.support import (
@@ -24,6 +24,7 @@ from tests.support import (
     assert_rows,
     data_folder,
     database_of,
+    frame,
     inbox_database,
     read_csv_folder,
     rows_of,
@@ -174,6 +175,28 @@ def test_an_increment_leaves_the_table_of_a_full_refresh(spark, awkward_data, tm
     assert_matches_sql(stored, database_of(awkward_data), wanted)
 
 
+def test_an_increment_shuffles_few_other_lines(many_partitions, tiny_data, tmp_path, monkeypatch):
+    rows = [{"row_id": n, "order_id": str(n // 2), "sub_order_id": str(n)} for n in range(4000)]
+    deals = [{**row, "sub_order_id": f"{row['sub_order_id']}\t", "leader": "L"} for row in rows]
+    schemas = (export.store_schema for export in EXPORTS)
+    stores = Stores(*(frame(many_partitions, *each) for each in zip(schemas, (rows, deals, deals))))
+    table = KeyedTable(many_partitions, str(tmp_path), ["order_id"])
+    table.replace(stores.orders.select("order_id", "sub_order_id"))
+    shuffled = []
+
+    def count_and_resolve(logs):
+        shuffled.extend(log.count() for log in logs)
+        return mart.lines_with_deals(logs)
+
+    monkeypatch.setattr(refresh, "lines_with_deals", count_and_resolve)
+    arrived = Stores(*(log.where("row_id % 40 = 0") for log in stores))
+    lookups = read_lookups(many_partitions, tiny_data)
+    rebuilt = refresh.rebuild_touched_orders(table, stores, arrived, lookups)
+    expected = [(str(n), "L") for n in range(4000) if n % 40 < 2]
+    assert_rows(rebuilt.select("sub_order_id", "leader"), expected)
+    assert len(shuffled) == 3 and max(shuffled) < 500
+
+
 def test_merging_again_changes_only_the_action(spark, awkward_data):
     lines = read_lines(spark, awkward_data), waiting_rows(spark, awkward_data, ORDERS, 2024)
     roster = read_lookup(spark, awkward_data, AFFILIATES), mart.read_roster(spark, awkward_data)

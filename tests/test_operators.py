@@ -20,9 +20,11 @@ from ordermart.operators.itemsets import frequent_sets
 from ordermart.operators.joins import lookup, matching, not_matching, override, salted_lookup
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.ordering import number_rows, sort_rows
+from ordermart.operators.packing import pack_cells, unpack_cells
 from ordermart.operators.percentiles import exact_percentiles
 from ordermart.operators.profiling import profile, profile_during, profile_values
 from ordermart.operators.running import running_last, running_max, running_sum
+from ordermart.operators.screening import possibly_matching
 from ordermart.operators.sessions import sessionize
 from ordermart.schemas import FAILED_FETCH
 from tests.support import assert_rows, frame, rows_of
@@ -238,3 +240,25 @@ def test_profiles_count_every_column_even_of_an_empty_table(spark):
     assert_rows(profile(rows), [row[:4] for row in expected])
     assert_rows(profile_during(rows, rows_of), [row[:4] for row in expected])
     assert_rows(profile_values(rows.where("false")), [(*row[:2], 0, 0, 0) for row in expected])
+
+
+def test_packed_cells_stay_distinct_and_come_back_unchanged(spark):
+    # Made up for the test: control characters, and bytes that are no UTF-8.
+    cells = [None, b"", b"a", "订单🛒".encode(), b"\x1e", b"\x1f", b"a\x1f", b"\xe8", b"\xae\xa2"]
+    pairs = list(product(cells, cells))
+    raw = frame(spark, "a binary, b binary", pairs * 2)
+    rows = raw.selectExpr("string(a) AS a", "string(b) AS `b.c`")
+    unpacked = unpack_cells(pack_cells(rows, rows.columns).distinct(), rows.columns)
+    assert unpacked.dtypes == rows.dtypes
+    expected = [[None if cell is None else cell.hex().upper() for cell in pair] for pair in pairs]
+    assert_rows(unpacked.selectExpr("hex(a)", "hex(`b.c`)"), expected)
+
+
+@pytest.mark.parametrize(("max_words", "most_rows"), [(1000, 1600), (1, 10_000)])
+def test_screening_loses_no_match_even_with_a_full_filter(many_partitions, max_words, most_rows):
+    rows = many_partitions.range(10_000).selectExpr("id", "nullif(id DIV 2, 0) AS k")
+    keys = many_partitions.range(0, 5000, 10).selectExpr("int(nullif(id, 0)) AS k")
+    (screened,) = possibly_matching([rows], keys, "k", max_words)
+    found = [number for number, _ in rows_of(screened)]
+    assert set(found) >= {number for number in range(10_000) if number % 20 < 2}
+    assert len(set(found)) == len(found) <= most_rows
