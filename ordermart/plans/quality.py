@@ -10,6 +10,7 @@ from ordermart.functions.paths import download_time, shop_of
 from ordermart.functions.quoting import literal, quote, quote_all
 from ordermart.functions.values import count_sum
 from ordermart.operators.cleaning import (
+    BLOCK_ROWS,
     clean_rows,
     clear_marker,
     data_columns,
@@ -198,7 +199,7 @@ def validate_export_cells(
 
 def pad_failed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order exports with each failed fetch filled from the row above it."""
-    return pad_marker(clean_rows(read_table(spark, data_dir, ORDERS.name)))
+    return pad_marker(clean_rows(read_table(spark, data_dir, ORDERS.name), block_rows=BLOCK_ROWS))
 
 
 def load_audit_by_file(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

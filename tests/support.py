@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermart.schemas import EXPORTS, FILE_ORDER, MISSING_TOKENS, Dataset
+from ordermart.session import temporary_settings
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -59,6 +60,19 @@ def _same_value(got: object, want: object) -> bool:
     return got == want
 
 
+def wide_rows_shuffled(df: DataFrame, more_columns_than: int = 40) -> int:
+    """Run a frame that is not planned yet, and count the wide rows that all its shuffles write."""
+    with temporary_settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        df.collect()
+    steps, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange" and step.output().size() > more_columns_than:
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
 def database_of(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table of a data folder."""
     connection = duckdb.connect()

@@ -55,6 +55,37 @@ def test_padding_carries_values_and_nulls_down_within_a_file(spark, block_rows):
     assert found == [None, "a", "a", "a", "a", None, None, "b", None]
 
 
+@pytest.mark.parametrize("block_rows", [1, 3, 100])
+def test_a_repeat_in_any_block_gives_no_value_to_a_marker(many_partitions, block_rows):
+    cells = ["a", "b", "a", FAILED_FETCH, "c", "--", "b", FAILED_FETCH]
+    rows = [("d", "f", seq, cell) for seq, cell in enumerate(cells)]
+    df = frame(many_partitions, f"{LINEAGE}, a string", rows)
+    padded = cleaning.pad_marker(cleaning.clean_rows(df, block_rows=block_rows))
+    assert padded.columns == df.columns
+    assert_rows(padded.select("source_seq", "a"), [(0, "a"), (1, "b"), (3, "b"), (4, "c")])
+
+
+def test_cleaning_in_blocks_treats_odd_rows_like_plain_cleaning(many_partitions):
+    # Made up for the test: cells that read alike when run together, and bytes that are no text.
+    pairs = [(b"x", None), (None, b"x"), (b"x\x1fy", b"z"), (b"x", b"y\x1fz"), (None, None)]
+    pairs += [(b"\xfe", b""), (b"\xff", b"--"), (b"\xff", None)]
+    random = Random(3)
+    files, positions = [("d", "f"), ("d", None), (None, "d"), (None, None)], [None, *range(-2, 9)]
+    rows = [
+        (*random.choice(files), random.choice(positions), *random.choice(pairs)) for _ in range(120)
+    ]
+    df = frame(many_partitions, f"{LINEAGE}, a binary, b binary", rows).selectExpr(
+        "* EXCEPT (a, b)", "string(a) AS a", "string(b) AS `b.c`"
+    )
+
+    def cleaned(texts, **options):
+        kept = cleaning.clean_rows(texts, **options)
+        return rows_of(kept.selectExpr(*df.columns[:3], "hex(a)", "hex(`b.c`)"))
+
+    assert_rows(cleaned(df, block_rows=3), cleaned(df))
+    assert cleaned(df.where("source_seq > 9"), block_rows=3) == []
+
+
 def test_missing_columns_are_all_named(spark):
     with pytest.raises(MissingColumnsError, match="input lacks the needed columns: a, b"):
         cleaning.require_columns(spark.range(1), ["a", "id", "b"], "input")

@@ -9,10 +9,11 @@ import pytest
 from ordermart.analytics import affiliates, history, items, sales
 from ordermart.operators.joins import lookup, matching, matching_evenly
 from ordermart.plans import current, enrich, export, mart, quality, refresh
+from ordermart.schemas import ORDERS, SOURCE_FILE
 from ordermart.session import temporary_settings
-from ordermart.sources.catalog import read_lookups, read_stores
+from ordermart.sources.catalog import read_lookups, read_stores, read_table
 from ordermart.workspace import stage
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, wide_rows_shuffled
 
 
 def plan_of(df) -> str:
@@ -51,6 +52,15 @@ def test_only_needed_columns_are_read(spark, tiny_data):
     }
 
 
+def test_padding_shuffles_each_row_once(many_partitions, tiny_data):
+    rows = read_table(many_partitions, tiny_data, ORDERS.name)
+    blocks = rows.select(*SOURCE_FILE).distinct().count()
+    padded = quality.pad_failed_cells(many_partitions, tiny_data)
+    notes = rows.count() - padded.count()
+    # A block's summary goes to its file and back.
+    assert 0 < wide_rows_shuffled(padded) <= rows.count() + notes + 2 * blocks
+
+
 def test_the_export_shuffles_its_rows_twice(many_partitions, tiny_data):
     assert plan_of(export.profile_order_export(many_partitions, tiny_data)).count("hashpart") == 2
 
