@@ -10,6 +10,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -168,7 +169,7 @@ def refresh(args: argparse.Namespace) -> None:
 
 def export_orders(args: argparse.Namespace) -> None:
     """Publish one deduplicated, sorted export of the order files."""
-    spark, options = build_session(), _options(args)
+    spark, options = build_session(), replace(_options(args), read_once=True)
     with scratch(spark):
         files = open_dataset(spark, args.downloads, ORDERS, options.form)
         if args.strict:

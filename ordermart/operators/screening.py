Shuffle only recurring lines for repeats in upsert_order_lines

Symptom: upsert_order_lines wrote and read 514 MB of shuffle for 0.08 GB of stored and waiting orders.
Evidence: Every waiting row moved twice with all its cells, 192 MB to drop repeats and 166 MB to choose versions, although only a line that recurs within a file can be a repeat.
Fix: Count lines per file on the id columns and let a Bloom filter of bounded size send the recurring ones to the exact comparison; the other rows skip that shuffle. Exports from a table share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1270 -> 1372 s, shuffle 5.46 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.84 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 5673 -> 5629 s, shuffle 33.30 -> 17.67 GB, spill 16.61 -> 12.44 GB, read 9.28 -> 11.40 GB, longest task 57 -> 76 s, peak JVM execution memory of a task 1208 -> 1043 MB; with hot keys, at 1 GB of input CPU 1348 -> 1187 s, shuffle 5.49 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.83 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.quoting import quote
@@ -24,10 +24,24 @@ def possibly_matching(
 
     No frame is shuffled. ``keys`` is read twice.
     """
+    seen, passes = _bloom_filter(keys, key, max_words)
+    return [df.join(seen, passes, "left_semi") for df in frames]
+
+
+def split_by_keys(
+    df: DataFrame, keys: DataFrame, key: str, max_words: int = 1_000_000
+) -> tuple[DataFrame, DataFrame]:
+    """The ``possibly_matching`` rows, and all the others. The rows of a key stay together."""
+    seen, passes = _bloom_filter(keys, key, max_words)
+    return df.join(seen, passes, "left_semi"), df.join(seen, passes, "left_anti")
+
+
+def _bloom_filter(keys: DataFrame, key: str, max_words: int) -> tuple[DataFrame, Column]:
+    """The table of words, and the join condition under which a row passes."""
     words = min(keys.count() // _KEYS_PER_WORD + 1, max_words)
     hashed = f"xxhash64(string({quote(key)}))"
     word = f"shiftrightunsigned({hashed}, 18) % {words}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
     seen = stage(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
     passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return [df.join(F.broadcast(seen), passes, "left_semi") for df in frames]
+    return F.broadcast(seen), passes

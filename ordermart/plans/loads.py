@@ -31,6 +31,7 @@ from ordermart.operators.cleaning import (
 from ordermart.operators.joins import hot_keys, is_small, not_matching
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.packing import pack_cells, unpack_cells
+from ordermart.operators.screening import split_by_keys
 from ordermart.plans.current import LINE, net_settlements
 from ordermart.plans.inbox import stop_on_missing_columns
 from ordermart.schemas import (
@@ -48,7 +49,7 @@ from ordermart.sources.catalog import DEFAULT_YEAR, Stores, conform_store, read_
 from ordermart.sources.csv_files import Added, CsvForm, open_dataset
 from ordermart.sources.database import Database, DatabaseTable, default_database, overlong_columns
 from ordermart.sources.tables import ParquetTable, Store, content_label, label_of
-from ordermart.workspace import checkpoint, new_folder, scratch
+from ordermart.workspace import checkpoint, new_folder, scratch, stage
 
 logger = logging.getLogger(__name__)
 
@@ -66,6 +67,8 @@ _GROUP = (
     f"hash(coalesce(nullif(sub_order_id, {literal(FAILED_FETCH)}), source_dir || source_file)) "
     "AS _group"
 )
+# Equal for a row and its repeats.
+_LINE_IN_FILE = f"xxhash64({quote_all([*SOURCE_FILE, *LINE])}) AS _line_in_file"
 _IS_FAULTY = "rejection IS NOT NULL OR size(malformed) > 0"
 
 
@@ -100,13 +103,34 @@ def clean_export(
     """
     require_columns(rows, [*FILE_ORDER, *export.kept_kinds], export.name)
     filled = drop_blank_rows(nullify_tokens(rows, options.form.missing_tokens))
-    cleaned = _distinct_in_groups(filled) if grouped else distinct_per_file(filled)
+    if grouped:
+        cleaned = _distinct_in_groups(filled)
+    elif export.snapshots and not options.read_once and not is_small(rows):
+        cleaned = _distinct_where_lines_recur(filled, _line_ids(rows, options))
+    else:
+        cleaned = distinct_per_file(filled)
     if export.snapshots:
         cleaned = pad_marker(cleaned) if options.pad_failed_fetches else clear_marker(cleaned)
         cleaned = cleaned.withColumn("downloaded_at", download_time(options.year))
     return cleaned.withColumn("shop", shop_of())
 
 
+def _line_ids(rows: DataFrame, options: LoadOptions) -> DataFrame:
+    """The file and line of every uncleaned row, without reading its other cells."""
+    return nullify_tokens(rows.select(*SOURCE_FILE, *LINE), options.form.missing_tokens)
+
+
+def _distinct_where_lines_recur(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``distinct_per_file``, shuffling little more than the lines that recur in a file of ``ids``.
+
+    The only row of a line in its file is no repeat and has none, so it can stay where it is.
+    """
+    recurring = stage(ids.groupBy(F.expr(_LINE_IN_FILE)).count().where("count > 1"))
+    keyed = rows.selectExpr("*", _LINE_IN_FILE)
+    doubtful, single = split_by_keys(keyed, recurring, "_line_in_file")
+    return single.unionByName(distinct_per_file(doubtful)).drop("_line_in_file")
+
+
 def _distinct_in_groups(rows: DataFrame) -> DataFrame:
     """``distinct_per_file`` in a shuffle by ``_group``, through which the cells travel packed."""
     cells = [name for name, kind in rows.dtypes if kind == "string" and name not in FILE_ORDER]
@@ -136,10 +160,9 @@ def sift_export(rows: DataFrame, export: Export, options: LoadOptions) -> DataFr
     """
     require_columns(rows, [*FILE_ORDER, *export.kept_kinds], export.name)
     if not export.snapshots or options.pad_failed_fetches or options.read_once:
-        return check_export(rows, export, options)
-    ids = nullify_tokens(rows.select(*SOURCE_FILE, *LINE), options.form.missing_tokens)
-    if not is_small(rows) and hot_keys(ids.selectExpr(_GROUP), ["_group"]):
-        return check_export(rows, export, options)
+        return check_export(rows, export, replace(options, read_once=True))
+    if not is_small(rows) and hot_keys(_line_ids(rows, options).selectExpr(_GROUP), ["_group"]):
+        return check_export(rows, export, replace(options, read_once=True))
 
     checked = _check_cleaned(clean_export(rows, export, options, grouped=True), export, "_group")
     newest = ", ".join(f"{name} DESC NULLS FIRST" for name in (*export.version_order, *FILE_ORDER))

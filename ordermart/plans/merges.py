@@ -16,6 +16,7 @@ from ordermart.plans.mart import read_roster
 from ordermart.schemas import AFFILIATES, FILE_ORDER, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.sources.catalog import DEFAULT_YEAR, read_lookup, read_table
 from ordermart.sources.tables import save_table
+from ordermart.workspace import scratch
 
 
 def merge_lines(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -92,8 +93,11 @@ def upsert_order_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Merge the waiting order exports into a table of current lines."""
-    merged = merge_lines(read_lines(spark, data_dir), waiting_rows(spark, data_dir, ORDERS, year))
-    return save_table(merged, output, "merged-lines")
+    with scratch(spark):
+        merged = merge_lines(
+            read_lines(spark, data_dir), waiting_rows(spark, data_dir, ORDERS, year)
+        )
+        return save_table(merged, output, "merged-lines")
 
 
 def merge_affiliate_roster(

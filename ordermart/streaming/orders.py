@@ -30,7 +30,7 @@ class OrderLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, year: int):
         super().__init__(spark, folder)
-        self._options = LoadOptions(year)
+        self._options = LoadOptions(year, read_once=True)
         self.quarantine = ParquetTable(spark, f"{self.folder}/quarantine")
 
     def updates(self, rows: DataFrame) -> DataFrame:

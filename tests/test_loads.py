@@ -10,16 +10,27 @@ import pytest
 
 from ordermart.cli import main
 from ordermart.errors import MalformedValuesError, MissingColumnsError, NoMatchingFilesError
+from ordermart.expected import expected_sql
 from ordermart.plans import loads
 from ordermart.plans.current import net_settlements
 from ordermart.plans.export import run_export
 from ordermart.plans.loads import LoadOptions, Warehouse, load_affiliate_files
+from ordermart.plans.merges import upsert_order_lines
 from ordermart.schemas import FAILED_FETCH, ORDERS, REFUNDS, SETTLEMENTS
 from ordermart.session import temporary_settings
 from ordermart.sources.database import embedded_database
 from ordermart.sources.filesystem import FileSystem
 from ordermart.sources.tables import BatchFolder, ParquetTable
-from tests.support import assert_rows, frame, read_csv_folder, rows_of, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    database_of,
+    frame,
+    read_csv_folder,
+    rows_of,
+    wide_rows_shuffled,
+    write_files,
+)
 
 FILE = "order_export06010900.xlsx.csv"
 
@@ -84,6 +95,46 @@ def test_an_order_load_shuffles_little_more_than_the_text_of_its_cells(many_part
     assert step.metrics().apply("dataSize").value() < 400 * 300
 
 
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_only_recurring_lines_are_shuffled_to_drop_repeats(many_partitions, tmp_path, hot_rows):
+    order_rows(
+        many_partitions,
+        *({"sub_order_id": "a", "quantity": quantity} for quantity in ("1", "2", "1")),
+        *({"sub_order_id": "b", "quantity": missing} for missing in (None, "--")),
+        *({"sub_order_id": str(number)} for number in range(400)),
+        *({"sub_order_id": "0", "quantity": str(number)} for number in range(hot_rows)),
+    ).write.parquet(f"{tmp_path}/{ORDERS.name}.parquet")
+    waiting = loads.waiting_rows(many_partitions, str(tmp_path), ORDERS, 2024)
+    assert 400 < wide_rows_shuffled(waiting) < 440 + hot_rows
+
+    positions = {"a": 2, "b": 4, **{str(number): 6 + number for number in range(400)}}
+    positions["0"] = 405 + hot_rows if hot_rows else 6
+    assert_rows(waiting.select("sub_order_id", "source_seq"), positions.items())
+
+
+def test_repeats_are_dropped_without_a_line_or_a_file_too(many_partitions):
+    rows = order_rows(
+        many_partitions,
+        *({"sub_order_id": missing} for missing in (None, "--", FAILED_FETCH, FAILED_FETCH)),
+        *[{"sub_order_id": "a", "source_dir": None, "source_file": None}] * 2,
+        *[{"sub_order_id": "b", "source_seq": 7}] * 2,
+        {"sub_order_id": "b", "source_dir": "orders/other"},
+        {"order_id": "--"},
+    )
+
+    def positions(texts):
+        return loads.clean_export(texts, ORDERS, LoadOptions(2024)).select("source_seq")
+
+    assert_rows(positions(rows), zip([1, 3, 5, 7, 9]))
+    assert_rows(positions(rows.where("source_seq > 8")), [(9,)])
+    assert_rows(positions(rows.where("source_seq > 10")), [])
+
+
+def test_a_merge_of_tables_too_large_to_broadcast_matches_its_sql(many_partitions, awkward_data):
+    merged = upsert_order_lines(many_partitions, awkward_data)
+    assert_matches_sql(merged, database_of(awkward_data), expected_sql("upsert_order_lines"))
+
+
 def stored_claims(spark):
     claims = [{"row_id": number, "shop": "shop", "sub_order_id": "1"} for number in (4, 7, 7)]
     return frame(spark, REFUNDS.store_schema, claims)
