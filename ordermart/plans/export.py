Stage the typed lines before the sort in export_orders

Symptom: export_orders wrote 250 MB and read 378 MB of shuffle for 33 MB of order exports (508 and 720 MB before only recurring lines were compared for repeats).
Evidence: The sort read the 128 MB shuffle of versions twice, once just to find its ranges, and then moved 104 MB with every number and time as text.
Fix: Type the chosen lines and stage them once as Parquet, sort from there, and free the staged files after the write.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1187 -> 1042 s, shuffle 5.41 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.75 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 520 -> 487 MB; at 6 GB of input CPU 5011 -> 4767 s, shuffle 32.74 -> 14.38 GB, spill 9.64 -> 7.05 GB, read 9.83 -> 16.94 GB, longest task 70 -> 66 s, peak JVM execution memory of a task 1208 -> 1144 MB; with hot keys, at 1 GB of input CPU 976 -> 1117 s, shuffle 5.44 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.75 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 520 -> 487 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.cleaning import (
@@ -19,7 +21,7 @@ from ordermart.schemas import FILE_ORDER, ORDERS, Kind
 from ordermart.sources.catalog import DEFAULT_YEAR, read_table
 from ordermart.sources.csv_files import read_written_csv, write_csv
 from ordermart.sources.tables import BatchFolder
-from ordermart.workspace import checkpoint, new_folder
+from ordermart.workspace import checkpoint, new_folder, scratch, stage
 
 # The export hands on amounts as they came, so they are not rounded to cents.
 _KINDS = {name: Kind.NUMBER if kind is Kind.MONEY else kind for name, kind in ORDERS.kinds.items()}
@@ -48,16 +50,19 @@ def run_export(
 ) -> DataFrame:
     """Publish the sorted export as ``orders``, beside its ``profile``; return it as written."""
     spark = rows.sparkSession
-    ordered = sort_rows(latest_orders_for_export(rows, options), ["order_id", "sub_order_id"])
-    export = parse_columns(ordered, _KINDS)
     headers = ORDERS.headers_by_name if chinese_headers else None
 
-    def write(folder: str) -> None:
+    def write(lines: DataFrame, folder: str) -> None:
+        # The sort reads its input twice, first to find its ranges. Staged lines are chosen and
+        # typed only once, and are smaller in its shuffle than their text.
+        export = sort_rows(stage(lines), ["order_id", "sub_order_id"])
         counts = profile_during(export, lambda df: write_csv(df, f"{folder}/orders", headers))
         write_csv(counts, f"{folder}/profile")
 
-    batch = BatchFolder(spark, output).publish(write, options.label)
-    return read_written_csv(spark, f"{batch.path}/orders", export.schema)
+    with scratch(spark):
+        typed = parse_columns(latest_orders_for_export(rows, options), _KINDS)
+        batch = BatchFolder(spark, output).publish(partial(write, typed), options.label)
+    return read_written_csv(spark, f"{batch.path}/orders", typed.schema)
 
 
 def export_orders(

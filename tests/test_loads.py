@@ -287,3 +287,18 @@ def test_the_export_is_sorted_unrounded_and_keeps_unknown_columns(many_partition
     assert (written[0]["价格"], written[1]["shop"]) == ("1.005", note)
     counts = {row["column_name"]: row["non_null"] for row in read_csv_folder(batch / "profile")}
     assert (counts["order_id"], counts["price"], counts["shop"]) == ("31", "30", "1")
+
+
+def test_the_export_counts_repeats_at_their_first_position(many_partitions, tmp_path):
+    rows = order_rows(
+        many_partitions,
+        *({"sub_order_id": "a", "quantity": quantity} for quantity in ("1", "2", "1")),
+        *({"sub_order_id": missing} for missing in (None, "--", FAILED_FETCH)),
+        {"sub_order_id": "a", "order_id": None},
+        {"sub_order_id": "b", "quantity": "x", "shop": "kept"},
+    ).withColumnRenamed("shop", "added (2); a.b")
+    exported = run_export(rows, str(tmp_path), LoadOptions(2024))
+    found = exported.select("sub_order_id", "quantity", "`added (2); a.b`")
+    assert_rows(found, [("a", 2, None), ("b", None, "kept")])
+    empty = run_export(rows.where("order_id IS NULL"), str(tmp_path), LoadOptions(2024))
+    assert empty.isEmpty() and empty.dtypes == exported.dtypes

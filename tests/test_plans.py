@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ordermart.analytics import affiliates, history, items, sales
 from ordermart.operators.joins import lookup, matching, matching_evenly
+from ordermart.operators.ordering import sort_rows
 from ordermart.plans import current, enrich, export, mart, quality, refresh
 from ordermart.schemas import ORDERS, SOURCE_FILE
 from ordermart.session import temporary_settings
@@ -65,6 +68,20 @@ def test_the_export_shuffles_its_rows_twice(many_partitions, tiny_data):
     assert plan_of(export.profile_order_export(many_partitions, tiny_data)).count("hashpart") == 2
 
 
+def test_the_export_sorts_typed_lines_without_choosing_them_again(spark, tiny_data, monkeypatch):
+    inputs = []
+
+    def record_and_sort(df, columns):
+        inputs.append((plan_of(df), dict(df.dtypes), df.inputFiles()))
+        return sort_rows(df, columns)
+
+    monkeypatch.setattr(export, "sort_rows", record_and_sort)
+    assert not export.export_orders(spark, tiny_data).isEmpty()
+    [(plan, types, staged_files)] = inputs
+    assert "Exchange" not in plan and types["price"] == "double"
+    assert not any(Path(urlparse(uri).path).exists() for uri in staged_files)
+
+
 def test_voucher_and_row_order_share_one_shuffle_and_sort(many_partitions, tiny_data, monkeypatch):
     monkeypatch.setattr(mart, "number_rows", plan_of)
     inputs = mart.read_mart_inputs(many_partitions, tiny_data)
