Split off recurring lines before cleaning in export_orders

Symptom: With fewer shuffles, export_orders took 2104 CPU s per GB, against 1710 at first.
Evidence: The scan for recurring lines took 14 CPU s to pass on 26,445 of 476,859 rows, as its plan cleaned all 56 cells before the filter.
Fix: Split the raw rows first and clean each part afterwards, so that every row is cleaned once. upsert_order_lines shares this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1187 -> 1042 s, shuffle 5.41 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.75 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 520 -> 487 MB; at 6 GB of input CPU 5011 -> 4767 s, shuffle 32.74 -> 14.38 GB, spill 9.64 -> 7.05 GB, read 9.83 -> 16.94 GB, longest task 70 -> 66 s, peak JVM execution memory of a task 1208 -> 1144 MB; with hot keys, at 1 GB of input CPU 976 -> 1117 s, shuffle 5.44 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.75 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 520 -> 487 MB.

@@ -67,8 +67,6 @@ _GROUP = (
     f"hash(coalesce(nullif(sub_order_id, {literal(FAILED_FETCH)}), source_dir || source_file)) "
     "AS _group"
 )
-# Equal for a row and its repeats.
-_LINE_IN_FILE = f"xxhash64({quote_all([*SOURCE_FILE, *LINE])}) AS _line_in_file"
 _IS_FAULTY = "rejection IS NOT NULL OR size(malformed) > 0"
 
 
@@ -106,7 +104,7 @@ def clean_export(
     if grouped:
         cleaned = _distinct_in_groups(filled)
     elif export.snapshots and not options.read_once and not is_small(rows):
-        cleaned = _distinct_where_lines_recur(filled, _line_ids(rows, options))
+        cleaned = _clean_screened(rows, options.form.missing_tokens)
     else:
         cleaned = distinct_per_file(filled)
     if export.snapshots:
@@ -120,15 +118,20 @@ def _line_ids(rows: DataFrame, options: LoadOptions) -> DataFrame:
     return nullify_tokens(rows.select(*SOURCE_FILE, *LINE), options.form.missing_tokens)
 
 
-def _distinct_where_lines_recur(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``distinct_per_file``, shuffling little more than the lines that recur in a file of ``ids``.
+def _clean_screened(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """The rows of ``clean_rows``, shuffling little more than the lines that recur within a file.
 
-    The only row of a line in its file is no repeat and has none, so it can stay where it is.
+    The only row of a line in its file is no repeat and has none, so it can stay where it is. Rows
+    are split before their cells are cleaned, so that neither part cleans those of the other.
     """
-    recurring = stage(ids.groupBy(F.expr(_LINE_IN_FILE)).count().where("count > 1"))
-    keyed = rows.selectExpr("*", _LINE_IN_FILE)
-    doubtful, single = split_by_keys(keyed, recurring, "_line_in_file")
-    return single.unionByName(distinct_per_file(doubtful)).drop("_line_in_file")
+    line, key = F.col("sub_order_id"), "_line_in_file"
+    keyed = rows.withColumn(key, F.xxhash64(*SOURCE_FILE, F.when(~line.isin(list(tokens)), line)))
+    recurring = stage(keyed.groupBy(key).count().where("count > 1"))
+    doubtful, single = (
+        drop_blank_rows(nullify_tokens(part.drop(key), tokens))
+        for part in split_by_keys(keyed, recurring, key)
+    )
+    return single.unionByName(distinct_per_file(doubtful))
 
 
 def _distinct_in_groups(rows: DataFrame) -> DataFrame:

@@ -68,6 +68,12 @@ def test_the_export_shuffles_its_rows_twice(many_partitions, tiny_data):
     assert plan_of(export.profile_order_export(many_partitions, tiny_data)).count("hashpart") == 2
 
 
+def test_the_export_screens_rows_before_it_cleans_their_cells(many_partitions, tiny_data):
+    plan = plan_of(export.profile_order_export(many_partitions, tiny_data))
+    after_filter, _, before = plan.rpartition("LeftSemi")
+    assert "Generate" in after_filter and "Generate" not in before
+
+
 def test_the_export_sorts_typed_lines_without_choosing_them_again(spark, tiny_data, monkeypatch):
     inputs = []
 
